@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
 from afterimage.functions.compare import fingerprint
 from afterimage.functions.times import each_day, month_of
@@ -12,6 +12,7 @@ from afterimage.incidents import lake_versions, usable
 from afterimage.operators.changes import latest_per_key
 from afterimage.operators.timeline import previous
 from afterimage.schemas import BUSINESS_COLUMNS, CONTENT_COLUMNS, DOUBLE, INCIDENTS, KEYLESS_ID, LONG, TEXT, subset
+from afterimage.storage import materialize
 
 
 def latest_versions(lake: DataFrame) -> DataFrame:
@@ -24,12 +25,13 @@ def version_conflicts(lake: DataFrame) -> DataFrame:
     """Versions that came with different contents under one stamp, which a newer-wins merge never notices.
 
     A digest per row singles out the few such versions; only their rows are compared column by column.
+    Writing the suspects down first shows Spark how few they are, so it need not shuffle the lake.
     """
     rows = usable(lake)
     version, digest = INCIDENTS.version_key, _content_digest(lake)
     suspects = rows.groupBy(*version).agg((F.min(digest) != F.max(digest)).alias("differs")).where("differs")
     variants = (
-        rows.join(suspects, version, "left_semi")
+        rows.join(materialize(suspects), version, "left_semi")
         .groupBy(*version, *CONTENT_COLUMNS)
         .agg(F.count("*").alias("rows"), F.min("db_updated").alias("first"), F.max("db_updated").alias("last"))
     )
@@ -50,30 +52,21 @@ def load_audit(lake: DataFrame) -> DataFrame:
     calendar = nightly.agg(F.min("load_date").alias("first"), F.max("load_date").alias("last")).select(
         each_day(F.col("first"), F.col("last")).alias("load_date")
     )
-    sizes = nightly.groupBy("load_date").agg(
-        F.count("*").alias("lake_rows"),
-        F.count_if((F.col("id") == KEYLESS_ID) | F.isnull("updated_on")).alias("unusable_rows"),
-    )
-
-    rows = usable(nightly)
-    first_loads = rows.groupBy("id", "updated_on").agg(F.min("load_date").alias("load_date"))
-    # One row per id and night, so the calendar bounds the window.
-    earlier = Window.partitionBy("id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    id_nights = (
-        rows.groupBy("id", "load_date")
-        .agg(F.min("updated_on").alias("oldest"), F.max("updated_on").alias("newest"))
-        .withColumn("known", F.max("newest").over(earlier))
-    )
-    setbacks = id_nights.where(F.col("oldest") < F.col("known"))
-    stale = rows.join(setbacks, ["id", "load_date"]).where(F.col("updated_on") < F.col("known"))
-
-    tallies = calendar.unionByName(sizes, allowMissingColumns=True)
-    events = {"new_ids": id_nights.where(F.isnull("known")), "new_versions": first_loads, "stale_rows": stale}
-    for name, counted in events.items():
-        tallies = tallies.unionByName(counted.select("load_date", F.lit(1).alias(name)), allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lake_rows", "unusable_rows", *events)]
+    first_load = F.min("load_date").alias("load_date")
+    new_versions = usable(nightly).groupBy("id", "updated_on").agg(first_load)
+    counted = {
+        "lake_rows": nightly,
+        "unusable_rows": nightly.where((F.col("id") == KEYLESS_ID) | F.isnull("updated_on")),
+        "new_ids": new_versions.groupBy("id").agg(first_load),
+        "new_versions": new_versions,
+        "stale_rows": _stale_rows(usable(nightly)),
+    }
+    tallies = calendar.withColumn("kind", F.lit(None).cast(TEXT))
+    for name, rows in counted.items():
+        tallies = tallies.union(rows.select("load_date", F.lit(name)))
+    nights = tallies.groupBy("load_date").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in counted])
     repeats = F.col("lake_rows") - F.col("unusable_rows") - F.col("new_versions")
-    return tallies.groupBy("load_date").agg(*sums).select(
+    return nights.select(
         "load_date", "lake_rows", "unusable_rows", "new_ids", "new_versions", repeats.alias("repeat_rows"), "stale_rows"
     )
 
@@ -86,16 +79,15 @@ def column_profile(lake: DataFrame) -> DataFrame:
     """
     fields = [lake.schema[name] for name in BUSINESS_COLUMNS if name != "location"]
     slots = {field.dataType: field.dataType.typeName() for field in fields}
+    blanks = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
 
-    def cell(number: int, name: str, kind: DataType) -> Column:
-        values = [(F.col(name) if other == kind else F.lit(None).cast(other)).alias(slots[other]) for other in slots]
-        return F.struct(F.lit(number).alias("column_no"), *values).alias(name)
+    def cell(number: int, field: StructField) -> Column:
+        values = {**blanks, field.dataType: F.col(field.name).alias(slots[field.dataType])}
+        return F.struct(F.lit(number).alias("column_no"), *values.values())
 
-    cells = lake.select(
-        month_of("db_updated").alias("load_month"),
-        *[cell(number, field.name, field.dataType) for number, field in enumerate(fields)],
-    ).unpivot("load_month", None, "column_name", "cell")
-    values = cells.select("load_month", "cell.*").groupBy("load_month", "column_no", *slots.values()).count()
+    monthly = lake.withColumn("load_month", month_of("db_updated"))
+    cells = monthly.select("load_month", F.inline(F.array(*[cell(*numbered) for numbered in enumerate(fields)])))
+    values = cells.groupBy(*cells.columns).count()
 
     filled = F.greatest(*[F.isnotnull(slot) for slot in slots.values()])
     placeholder = (
@@ -156,5 +148,17 @@ def revision_activity(lake: DataFrame) -> DataFrame:
     )
 
 
+def _stale_rows(rows: DataFrame) -> DataFrame:
+    """Rows older than one that their id had on an earlier night. The window sees one row per id and night."""
+    earlier = Window.partitionBy("id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    setbacks = (
+        rows.groupBy("id", "load_date")
+        .agg(F.min("updated_on").alias("oldest"), F.max("updated_on").alias("newest"))
+        .withColumn("known", F.max("newest").over(earlier))
+        .where(F.col("oldest") < F.col("known"))
+    )
+    return rows.join(materialize(setbacks), ["id", "load_date"]).where(F.col("updated_on") < F.col("known"))
+
+
 def _content_digest(lake: DataFrame) -> Column:
     return fingerprint(subset(lake.schema, *CONTENT_COLUMNS))

@@ -7,9 +7,9 @@ from pyspark.sql.types import MapType, StructType
 from afterimage.functions.times import lookback_floor, moment
 from afterimage.functions.wire import read_json
 from afterimage.operators.changes import CHANGE_CLASS, STORED, active_snapshot, classify_changes
-from afterimage.operators.decode import FAULTS, decode_json, is_sound, walk
+from afterimage.operators.decode import FAULTS, each_fault, is_sound, required_paths, spread
 from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS
-from afterimage.plans.intake import REJECTED_RECORDS, pull_sizes
+from afterimage.plans.intake import REJECTED_RECORDS, decode_landed, pull_sizes
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, TEXT, VERSION_KEY
 from afterimage.sources.quarantine import Quarantine
 from afterimage.storage import materialize
@@ -17,7 +17,7 @@ from afterimage.storage import materialize
 
 def pulled_versions(pulls: DataFrame) -> DataFrame:
     """`id` and `updated_on` of every landed record, each null unless readable. Nothing else is checked."""
-    return decode_json(pulls, "payload", VERSION_KEY).select("record_no", "pulled_at", "id", "updated_on")
+    return decode_landed(pulls, VERSION_KEY).select("record_no", "pulled_at", "id", "updated_on")
 
 
 def key_profile(pulls: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def key_profile(pulls: DataFrame) -> DataFrame:
         F.map_entries(record), lambda entry: F.struct(entry["key"].alias("field"), entry["value"].isNotNull().alias("filled"))
     )
     # Records mostly share a few shapes, so they are counted by shape before their keys are spread out.
-    shapes = pulls.groupBy("pulled_at", shape.alias("shape")).agg(F.count("*").alias("records"))
+    shapes = spread(pulls, "record_no").groupBy("pulled_at", shape.alias("shape")).agg(F.count("*").alias("records"))
     # The null field stands for the record itself, and the key list is distinct because JSON may repeat a key.
     fields = F.array_append(F.array_distinct("shape.field"), F.lit(None).cast(TEXT))
     filled = F.exists("shape", lambda entry: (entry["field"] == F.col("field")) & entry["filled"])
@@ -51,11 +51,10 @@ def key_profile(pulls: DataFrame) -> DataFrame:
 
 def validate(pulls: DataFrame, schema: StructType, quarantine: Quarantine) -> DataFrame:
     """List every fault of every record against a declared schema, and quarantine the faulty records."""
-    required = [path for path, field in walk(schema) if not field.nullable]
-    decoded = decode_json(pulls, "payload", schema, required)
+    decoded = decode_landed(pulls, schema, set(required_paths(schema)))
     faulty = materialize(decoded.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS))
     quarantine.add(REJECTED_RECORDS, faulty)
-    return faulty.select("record_no", "pulled_at", F.inline(FAULTS))
+    return faulty.select("record_no", "pulled_at", each_fault())
 
 
 def change_classes(pulls: DataFrame, flag_history: DataFrame, lookback_days: int = NIGHTLY_LOOKBACK_DAYS) -> DataFrame:

@@ -14,6 +14,7 @@ from afterimage.functions.flags import is_true
 from afterimage.incidents import lake_versions, offence_class
 from afterimage.operators.timeline import previous
 from afterimage.schemas import CONTENT_COLUMNS
+from afterimage.storage import materialize
 
 TRAITS = ("kind", "class_change", "age", "distance", "time_of_day")
 
@@ -50,7 +51,9 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
     stuck at the source does not define what is normal. The windows run over combinations, whose
     number the traits' few values bound.
     """
-    patterns = revisions.groupBy(*TRAITS).agg(F.count_distinct("id").alias("weight"), F.count("*").alias("revisions"))
+    patterns = materialize(
+        revisions.groupBy(*TRAITS).agg(F.count_distinct("id").alias("weight"), F.count("*").alias("revisions"))
+    )
 
     def weight_of(*traits: str) -> Column:
         return F.sum("weight").over(Window.partitionBy(*traits))

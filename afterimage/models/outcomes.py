@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true
 from afterimage.incidents import first_versions, offence_class
-from afterimage.storage import cached
+from afterimage.storage import materialized
 
 HORIZON = timedelta(days=90)
 
@@ -61,12 +61,12 @@ def train(examples: DataFrame, path: str) -> PipelineModel:
     counted = derive.transform(examples).groupBy(*_PREDICTORS, F.col("outcome").cast("double").alias("label")).count()
     # Half an example of each outcome keeps the fit defined when the data has only one, or none.
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("count"))
-    with cached(encode.transform(counted.unionByName(prior, allowMissingColumns=True))) as cells:
+    with materialized(counted.unionByName(prior, allowMissingColumns=True)) as cells:
         weight = cells.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(
             family="binomial", weightCol="count", regParam=1 / weight, standardization=False, tol=1e-4
         )
-        model = PipelineModel([derive, encode, regression.fit(cells)])
+        model = PipelineModel([derive, encode, regression.fit(encode.transform(cells))])
     model.save(path)
     # The fitted model drags its training summary, and with it the session, into every task; the saved one does not.
     return PipelineModel.load(path)

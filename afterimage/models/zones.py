@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.storage import cached
+from afterimage.storage import materialized
 
 Centre = tuple[float, float]
 
@@ -51,7 +51,7 @@ def _centres_of_grid(points: DataFrame, cell_size: float, zones: int, seed: int)
     grid = points.groupBy(F.floor(F.col("x") / cell_size), F.floor(F.col("y") / cell_size)).agg(
         array_to_vector(F.array(F.avg("x"), F.avg("y"))).alias("features"), F.count("*").alias("weight")
     )
-    with cached(grid) as cells:
+    with materialized(grid) as cells:
         model = KMeans(k=zones, weightCol="weight", seed=seed, tol=cell_size, maxIter=30).fit(cells)
     return [(float(x), float(y)) for x, y in model.clusterCenters()]
 

@@ -1,11 +1,11 @@
 """From wire text to typed columns, with every fault noted on its row.
 
-Each step leaves null where it cannot read a value and adds a `(field, problem)` pair to the row's
-`faults` array. The caller decides whether faulty rows are quarantined, listed or fatal. Nested
-fields are addressed by dotted paths. No step shuffles.
+Each operator leaves null where it cannot read a value and adds `field: problem` to the row's text
+column `faults`. The caller decides whether faulty rows are quarantined, listed or fatal. Nested
+fields are named by dotted paths.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,100 +16,150 @@ from afterimage.functions.wire import as_text_fields, read_json, read_scalar
 FAULTS = "faults"
 
 
-def parse_records(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Spread the JSON objects in `column` over one text column per top-level field of `schema`.
+def decode(rows: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
+    """Give wire columns the types of `schema`; other columns pass through.
 
-    Absent keys become null and unknown keys are dropped. Anything but one complete object is the
-    fault `not_object`.
+    A nested record may arrive as a struct or as JSON text, at any depth. A value without the form of
+    its type is `unreadable`. An absent one at a `required` path is `missing`, unless the whole
+    record around it is absent or broken.
     """
-    parsed = evaluate_once(rows, {"_record": read_json(F.col(column), as_text_fields(schema))})
-    noted = _note_faults(parsed, "not_object", {column: F.isnull("_record")})
-    return noted.select("*", "_record.*").drop("_record")
+    reading = _Reading(required)
+    wire_types = {field.name: field.dataType for field in rows.schema}
+    columns = {field.name: reading.value(F.col(field.name), wire_types[field.name], field) for field in schema}
+    return reading.apply(rows, columns)
 
 
-def parse_nested_json(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
-    """Replace the JSON text at `path` with a struct that holds the fields of `schema` as text."""
-    return _convert(rows, {path: read_json(F.col(path), as_text_fields(schema))})
+def decode_json(rows: DataFrame, column: str, schema: StructType, required: Collection[str] = ()) -> DataFrame:
+    """Spread the JSON objects in `column` over the typed columns of `schema`, as `decode` does.
+
+    Absent keys become null; keys outside `schema` are neither kept nor checked. Anything but one
+    complete object is `not_object`.
+    """
+    reading = _Reading(required)
+    record = reading.once(read_json(F.col(column), as_text_fields(schema)), step=0)
+    reading.note(record.isNull(), column, "not_object")
+    columns = {field.name: reading.value(record[field.name], StringType(), field, record, step=1) for field in schema}
+    return reading.apply(rows, columns)
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Replace the wire text at each path with a value of the type given for it."""
-    return _convert(rows, {path: read_scalar(F.col(path), kind) for path, kind in types.items()})
+    """Replace the wire text of each named column with a value of the type given for it."""
+    return decode(rows, StructType([StructField(name, kind) for name, kind in types.items()]))
 
 
-def decode(rows: DataFrame, schema: StructType, required: Iterable[str] = ()) -> DataFrame:
-    """Give wire columns the types of `schema`; other columns pass through.
+def parse_nested_json(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Replace the JSON text at `path`, which may lie inside a struct, with a struct of type `schema`."""
 
-    A nested record may arrive as a struct or as JSON text, at any depth. An absent value at one of
-    the `required` paths is the fault `missing`, unless the record around it is absent or broken.
-    """
-    required = list(required)
-    intact = is_sound() if FAULTS in rows.columns else F.lit(True)
-    rows = _note_faults(rows, "missing", {path: intact & F.isnull(path) for path in required if "." not in path})
-    scalars = {}
-    for path, field in walk(schema):
-        parent = path.rpartition(".")[0]
-        if parent and path in required:
-            rows = _note_faults(rows, "missing", {path: F.isnotnull(parent) & F.isnull(path)})
-        if isinstance(field.dataType, StructType):
-            if isinstance(dict(walk(rows.schema))[path].dataType, StringType):
-                rows = parse_nested_json(rows, path, field.dataType)
-        elif not isinstance(field.dataType, StringType):
-            scalars[path] = field.dataType
-    return cast_columns(rows, scalars) if scalars else rows
+    def retyped(field: StructField, names: list[str]) -> StructField:
+        if field.name != names[0]:
+            return field
+        kind = StructType([retyped(inner, names[1:]) for inner in field.dataType]) if names[1:] else schema
+        return StructField(field.name, kind)
 
+    names = path.split(".")
+    return decode(rows, StructType([retyped(rows.schema[names[0]], names)]))
 
-def decode_json(rows: DataFrame, column: str, schema: StructType, required: Iterable[str] = ()) -> DataFrame:
-    """Parse and type the JSON objects in `column`. Fields outside `schema` are neither read nor checked."""
-    return decode(parse_records(rows, column, schema), schema, required)
+
+def required_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """The paths of the fields that a schema declares as not nullable."""
+    for field in schema:
+        if not field.nullable:
+            yield prefix + field.name
+        if isinstance(field.dataType, StructType):
+            yield from required_paths(field.dataType, f"{prefix}{field.name}.")
 
 
 def is_sound() -> Column:
     """Whether a decoded row has no fault."""
-    return F.size(FAULTS) == 0
+    return F.col(FAULTS) == ""
+
+
+def each_fault() -> Column:
+    """A generator of `field` and `problem` for each fault of a decoded row."""
+    listed = F.when(~is_sound(), F.str_to_map(FAULTS, F.lit(", "), F.lit(": ")))
+    return F.explode(listed).alias("field", "problem")
 
 
 def fail_on_faults(rows: DataFrame) -> DataFrame:
     """Make the first faulty row fail the job that reads it, for callers that prefer this to a quarantine."""
-    complaint = F.raise_error(F.concat(F.lit("faulty record: "), F.to_json(FAULTS)))
+    complaint = F.raise_error(F.concat(F.lit("faulty record: "), FAULTS))
     return rows.where(F.when(is_sound(), True).otherwise(complaint)).drop(FAULTS)
 
 
-def walk(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructField]]:
-    """Every field with its dotted path, a struct before the fields inside it."""
-    for field in schema:
-        yield prefix + field.name, field
-        if isinstance(field.dataType, StructType):
-            yield from walk(field.dataType, f"{prefix}{field.name}.")
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a scan with fewer splits than there are cores out to all of them, by an evenly spread column.
+
+    Splits are sized for reading, but JSON compresses well and takes far longer to parse than to
+    shuffle. A large input has splits enough and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add or replace costly columns so that each is computed once per row.
 
     Spark copies a projected expression into every filter that mentions it, which would parse each
     payload a dozen times. It does not copy the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def _convert(rows: DataFrame, readings: Mapping[str, Column]) -> DataFrame:
-    """Put each reading in the place of its path; a value that reads as null is `unreadable`."""
-    held = {path: f"_read_{number}" for number, path in enumerate(readings)}
-    rows = evaluate_once(rows, {held[path]: reading for path, reading in readings.items()})
-    rows = _note_faults(rows, "unreadable", {path: F.isnotnull(path) & F.isnull(held[path]) for path in held})
-    columns: dict[str, Column] = {}
-    for path, name in held.items():
-        top, _, inner = path.partition(".")
-        columns[top] = columns.get(top, F.col(top)).withField(inner, F.col(name)) if inner else F.col(name)
-    return rows.withColumns(columns).drop(*held.values())
-
-
-def _note_faults(rows: DataFrame, problem: str, conditions: Mapping[str, Column]) -> DataFrame:
-    marks = [
-        F.when(condition, F.struct(F.lit(path).alias("field"), F.lit(problem).alias("problem")))
-        for path, condition in conditions.items()
-    ]
-    found = F.array_compact(F.array(*marks).cast("array<struct<field:string,problem:string>>"))
-    if FAULTS not in rows.columns:
-        return rows.withColumn(FAULTS, found)
-    return rows.withColumn(FAULTS, F.concat(FAULTS, found)) if marks else rows
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+class _Reading:
+    """Gathers the parses, casts and fault checks of one schema, to apply them in as few steps as it has levels."""
+
+    def __init__(self, required: Collection[str]):
+        self._required = required
+        self._steps: dict[int, dict[str, Column]] = {}
+        self._faults: list[Column] = []
+
+    def once(self, costly: Column, step: int) -> Column:
+        """A stand-in for an expression that may use the stand-ins of earlier steps."""
+        columns = self._steps.setdefault(step, {})
+        name = f"_read_{step}_{len(columns)}"
+        columns[name] = costly
+        return F.col(name)
+
+    def note(self, condition: Column, path: str, problem: str) -> None:
+        self._faults.append(F.when(condition, f"{path}: {problem}"))
+
+    def value(
+        self,
+        wire: Column,
+        wire_type: DataType,
+        field: StructField,
+        parent: Column | None = None,
+        prefix: str = "",
+        step: int = 0,
+    ) -> Column:
+        """The wire value read as the field's type."""
+        path, kind = prefix + field.name, field.dataType
+        if path in self._required:
+            self.note(wire.isNull() if parent is None else wire.isNull() & parent.isNotNull(), path, "missing")
+        if not isinstance(kind, StructType):
+            return wire if wire_type == kind else self._checked(wire, read_scalar(wire, kind), path, step)
+        if isinstance(wire_type, StringType):
+            wire_type = as_text_fields(kind)
+            wire = self._checked(wire, read_json(wire, wire_type), path, step)
+            step += 1
+        members = [
+            self.value(wire[inner.name], wire_type[inner.name].dataType, inner, wire, f"{path}.", step).alias(inner.name)
+            for inner in kind
+        ]
+        return wire if wire_type == kind else F.when(wire.isNotNull(), F.struct(*members))
+
+    def apply(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        """The rows with `columns` in place and the faults added to any that they had."""
+        held = [name for step in self._steps.values() for name in step]
+        for step in sorted(self._steps):
+            rows = rows.withColumns(self._steps[step])
+        if held:
+            rows = evaluate_once(rows, {name: F.col(name) for name in held})
+        earlier = [F.when(~is_sound(), F.col(FAULTS))] if FAULTS in rows.columns else []
+        return rows.withColumns({**columns, FAULTS: F.concat_ws(", ", *earlier, *self._faults)}).drop(*held)
+
+    def _checked(self, wire: Column, reading: Column, path: str, step: int) -> Column:
+        value = self.once(reading, step)
+        self.note(wire.isNotNull() & value.isNull(), path, "unreadable")
+        return value

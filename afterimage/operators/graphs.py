@@ -4,11 +4,10 @@ Every pass is written to shared scratch space, so plans stay short and a lost ex
 pass at most. Neighbours are only ever aggregated, never gathered, so a hub may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.functions.flags import is_true
-from afterimage.storage import materialize
+from afterimage.storage import counting, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014).
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links, moved = _save_and_count(links.where(F.col("node") != F.col("parent")).distinct(), F.lit(True))
-    while moved:
-        links, moved = _save_and_count(_small_star(_large_star(links)), F.col("moved"))
+    links, counts = _save_and_count(links.where(F.col("node") != F.col("parent")).distinct(), moved=F.lit(True))
+    while counts["moved"]:
+        links, counts = _save_and_count(_small_star(_large_star(links)), moved=F.col("moved"))
     return links.select("node", F.col("parent").alias("component"))
 
 
@@ -32,21 +31,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     distance covered. Chains come in every length up to the longest, so once a pass finishes none,
     only those that lead into cycles are left.
     """
-    paths = materialize(pointers.toDF("node", "target").withColumns({"hops": F.lit(1), "done": F.lit(False)}))
-    finished = True
-    while finished:
+    paths = pointers.toDF("node", "target").withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)})
+    while True:
         onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "done").alias("onward"))
         arrives = F.isnull("onward") | F.col("onward.done")
         jumped = paths.where(~F.col("done")).join(onward, "target", "left").select(
             "node",
             F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops").cast("long") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             arrives.alias("done"),
             arrives.alias("just_done"),
         )
         settled = paths.where("done").withColumn("just_done", F.lit(False))
-        paths, finished = _save_and_count(jumped.unionByName(settled), F.col("just_done"))
-    return paths.select("node", *[F.when(F.col("done"), F.col(name)).alias(name) for name in ("target", "hops")])
+        paths, counts = _save_and_count(jumped.unionByName(settled), ended=F.col("just_done"), open=~F.col("done"))
+        if not (counts["ended"] and counts["open"]):
+            ends = [F.when(F.col("done"), F.col(name)).alias(name) for name in ("target", "hops")]
+            return paths.select("node", *ends)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -72,8 +72,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _save_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize rows and count, on the way, those that meet the condition."""
-    seen = Observation()
-    saved = materialize(rows.observe(seen, F.count_if(is_true(condition)).alias("rows")))
-    return saved, seen.get["rows"]
+def _save_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    rows, counts = counting(rows, **conditions)
+    return materialize(rows), counts.get

@@ -6,19 +6,23 @@ version counts.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.functions.flags import is_true
 from afterimage.functions.times import epoch_micros, moment
-from afterimage.operators.changes import dated, latest_per_key, one_per_version
+from afterimage.operators.changes import dated, latest_per_key
 from afterimage.operators.timeline import Timeline, earlier_max, following
 from afterimage.spec import HistorySpec
+from afterimage.storage import materialize
 
 # 2**59 microseconds span every timestamp from the year 1 to the year 9999.
 _BLOCK_LEVELS = 59
+_TICK = timedelta(microseconds=1)
+
+# The order of events that fall on the same moment.
+_RESUMES, _STARTS, _ASKS = range(3)
 
 
 def version_timeline(
@@ -64,55 +68,71 @@ def as_of(history: DataFrame, spec: HistorySpec, at: datetime) -> DataFrame:
 def as_of_join(rows: DataFrame, at: str, history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
     """Add the struct `valid`: stamp and `columns` of the version valid at each row's time `at`, or null.
 
-    `rows` must be unique in key and time. They are sorted in among the versions and take the last
-    one that began before them, so no row is ever paired with all versions of its key. Only if that
-    version has already ended while an older one is still valid does a row need a second lookup.
+    Rows that are equal in key and time are taken to be copies and returned once. The rows are sorted
+    in among the versions and take the one that started last or, if that has ended, the older one
+    that resumed last. So no row is ever paired with all versions of its key.
     """
-    key = list(spec.key)
     end = F.coalesce(spec.expiry, moment(datetime.max))
-    ranges = one_per_version(history.where(end >= F.col(spec.version)), spec).select(
-        *key, F.col(spec.version).alias(at), end.alias("_end"), F.struct(spec.version, *columns).alias("valid")
+    version = F.struct(F.struct(spec.version, *columns).alias("valid"), end.alias("end"))
+    ranges = history.where(end >= F.col(spec.version)).select(
+        *spec.key, F.col(spec.version).alias(at), version.alias("_version"), F.lit(_STARTS).alias("_kind")
     )
-    times = rows.select(*key, at).union(dated(history, spec).select(*spec.version_key))
-    timeline = Timeline.fit(times, key, at, ties=["_asks"])
-
-    ranges = ranges.withColumn("_asks", F.lit(False))
-    mixed = rows.withColumn("_asks", F.lit(True)).unionByName(ranges, allowMissingColumns=True)
-    begun = F.when(~F.col("_asks"), F.struct(at, "_end", "valid"))
-    asked = timeline.scan(mixed, _last=earlier_max(begun), _reach=earlier_max(F.col("_end"))).where("_asks")
-
-    time = F.col(at)
-    falls_back = is_true((F.col("_last._end") < time) & (F.col("_reach") >= time))
-    direct = asked.where(~falls_back).select(
-        *rows.columns, F.when(F.col("_last._end") >= time, F.col("_last.valid")).alias("valid")
+    events = rows.withColumn("_kind", F.lit(_ASKS)).unionByName(ranges, allowMissingColumns=True)
+    timeline = Timeline.fit(events, spec.key, at, ties=["_kind"])
+    events = events.unionByName(_resumptions(ranges, timeline), allowMissingColumns=True)
+
+    kinds = {"_started": _STARTS, "_resumed": _RESUMES}
+    last = {name: earlier_max(F.when(F.col("_kind") == kind, F.struct(at, "_version"))) for name, kind in kinds.items()}
+    asked = timeline.scan(timeline.distinct(events), **last).where(F.col("_kind") == _ASKS)
+    unexpired = [F.when(F.col(f"{name}._version.end") >= F.col(at), F.col(f"{name}._version.valid")) for name in kinds]
+    return asked.select(*rows.columns, F.coalesce(*unexpired).alias("valid"))
+
+
+def _resumptions(ranges: DataFrame, timeline: Timeline) -> DataFrame:
+    """The moments at which a version has just ended and an older one, still valid, can take over again."""
+    key, at = list(timeline.key), timeline.time
+    end = F.col("_version.end")
+    linked = timeline.scan(timeline.distinct(ranges), _next=following(at, end.alias("end")), _reach=earlier_max(end))
+    outlasting = end > F.col("_next.end")
+    # An ending matters only if an older version goes on, and the successor does not hide it.
+    outlasted = (F.col("_reach") > end) & (F.isnull("_next") | (end < F.col("_next")[at]) | outlasting)
+    tangled = materialize(linked.where(outlasted | outlasting))
+
+    endings = tangled.where(outlasted).select(*key, (end + F.lit(_TICK)).alias(at)).distinct()
+    # A version can only count again once its immediate successor has ended.
+    comebacks = tangled.where(outlasting).select(
+        *key, "_version", F.col("_next.end").alias("_after"), end.alias("_through")
     )
-    outlasting = timeline.scan(ranges, _next=following("_end")).where(F.col("_end") > F.col("_next._end"))
-    return direct.unionByName(_newest_outlasting(asked.where(falls_back).select(*rows.columns), at, outlasting, key))
+    return _newest_covering(endings, at, comebacks, key).withColumn("_kind", F.lit(_RESUMES))
 
 
-def _newest_outlasting(rows: DataFrame, at: str, outlasting: DataFrame, key: list[str]) -> DataFrame:
-    """Match rows with versions that are valid again after their successor has ended.
+def _newest_covering(moments: DataFrame, at: str, spans: DataFrame, key: list[str]) -> DataFrame:
+    """For each moment, the greatest `_version` among its key's spans from `_after` (excluded) to `_through`.
 
-    Each such stretch of time is tiled by at most two aligned blocks of every power-of-two length,
-    and each block keeps only its newest version. A moment lies in one block of every length, which
-    turns the range search into an equi-join that is linear in both inputs.
+    Each span is tiled by at most two aligned blocks of every power-of-two length, and each block
+    keeps only its greatest version. A moment lies in one block of every length, which turns the
+    range search into an equi-join that is linear in both inputs.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LEVELS))).alias("_level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LEVELS)))
 
     def block_of(micros: str) -> Column:
         return F.call_function("shiftright", F.col(micros), F.col("_level"))
 
-    stretches = outlasting.select(
-        *key, "valid", epoch_micros(F.col("_next._end")).alias("_before"), (epoch_micros(F.col("_end")) + 1).alias("_after")
-    )
-    first, last = block_of("_before") + 1, block_of("_after") - 1
+    outside = {"_below": epoch_micros(F.col("_after")), "_above": epoch_micros(F.col("_through")) + 1}
+    first, last = block_of("_below") + 1, block_of("_above") - 1
     blocks = (
-        stretches.select("*", level)
+        spans.withColumns(outside)
+        .withColumn("_level", levels)
         .where(first <= last)
-        .select(*key, "valid", "_level", F.explode(F.array_distinct(F.array(first, last))).alias("_block"))
+        .withColumn("_block", F.explode(F.array(first, last)))
         .groupBy(*key, "_level", "_block")
-        .agg(F.max("valid").alias("valid"))
+        .agg(F.max("_version").alias("_version"))
+    )
+    return (
+        moments.withColumn("_micros", epoch_micros(F.col(at)))
+        .withColumn("_level", levels)
+        .withColumn("_block", block_of("_micros"))
+        .join(blocks, [*key, "_level", "_block"])
+        .groupBy(*key, at)
+        .agg(F.max("_version").alias("_version"))
     )
-    lookups = rows.withColumn("_micros", epoch_micros(F.col(at))).select("*", level)
-    matches = lookups.withColumn("_block", block_of("_micros")).join(blocks, [*key, "_level", "_block"])
-    return matches.groupBy(*rows.columns).agg(F.max("valid").alias("valid"))

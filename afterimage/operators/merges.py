@@ -74,16 +74,13 @@ def open_versions(rows: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def close_superseded(history: DataFrame, current: DataFrame, spec: HistorySpec, expire: Expire) -> DataFrame:
-    """End history rows that are strictly older than their key's current row just before that row."""
+    """End history rows that are strictly older than their key's current row just before that row.
+
+    Here and in the merges built on it, `current` holds one row per key.
+    """
 
     def close(rows: DataFrame) -> DataFrame:
-        superseded = F.col(spec.version) < F.col("_newest")
-        ends = {
-            spec.active: F.when(superseded, False).otherwise(F.col(spec.active)),
-            spec.expiry: F.when(superseded, F.col("_newest") - F.lit(spec.gap)).otherwise(F.col(spec.expiry)),
-        }
-        matched = rows.join(newest_versions(current, spec, "_newest"), list(spec.key), "left")
-        return matched.withColumns(ends).select(*history.columns)
+        return _closed(_beside_current(rows, current, spec, "left"), spec, expire).select(*history.columns)
 
     if Expire(expire) is Expire.ALL_OLDER:
         return close(history)
@@ -107,11 +104,20 @@ def insert_missing_versions(history: DataFrame, current: DataFrame, spec: Histor
 def merge_interval_history(
     history: DataFrame, current: DataFrame, spec: HistorySpec, expire: Expire = Expire.ACTIVE
 ) -> DataFrame:
-    """Both halves of a history load in one plan. `current` holds one row per key."""
+    """Both halves of a history load in one plan."""
     closed = close_superseded(history, current, spec, expire)
     return _with_opened(closed, missing_versions(current, history, spec), spec)
 
 
+def revise_interval_history(
+    history: DataFrame, current: DataFrame, spec: HistorySpec, expire: Expire = Expire.ACTIVE
+) -> DataFrame:
+    """The rows that `merge_interval_history` gives the keys in `current`. Other keys do not change."""
+    touched = _beside_current(history, current, spec, "inner")
+    recorded = touched.where(F.col(spec.version) == F.col("_current"))
+    return _with_opened(_closed(touched, spec, expire).drop("_current"), new_keys(current, recorded, spec), spec)
+
+
 def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
     """Set the active flag to false on every row of the keys that occur in `keys`."""
     listed = keys.select(*spec.key).distinct().withColumn("_listed", F.lit(True))
@@ -132,6 +138,18 @@ def revise_flag_history(history: DataFrame, versions: DataFrame, spec: HistorySp
     return earlier.select(*history.columns).unionByName(project(versions, history.columns))
 
 
+def _beside_current(history: DataFrame, current: DataFrame, spec: HistorySpec, how: str) -> DataFrame:
+    return history.join(current.select(*spec.key, F.col(spec.version).alias("_current")), list(spec.key), how)
+
+
+def _closed(rows: DataFrame, spec: HistorySpec, expire: Expire) -> DataFrame:
+    superseded = F.col(spec.version) < F.col("_current")
+    if Expire(expire) is Expire.ACTIVE:
+        superseded &= F.col(spec.active)
+    expiry = F.when(superseded, F.col("_current") - F.lit(spec.gap)).otherwise(F.col(spec.expiry))
+    return _deactivated(rows.withColumn(spec.expiry, expiry), superseded, spec)
+
+
 def _deactivated(rows: DataFrame, condition: Column, spec: HistorySpec) -> DataFrame:
     return rows.withColumn(spec.active, F.when(condition, False).otherwise(F.col(spec.active)))
 

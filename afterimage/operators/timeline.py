@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from afterimage.functions.times import epoch_micros
 from afterimage.operators.changes import first_per_group
 
-SLICE_ROWS_SETTING = "spark.afterimage.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+# Keys with more rows than this setting are hot. If it is unset, keys are hot that have more rows than
+# an average shuffle partition, and enough of them to be worth a second pass.
+HOT_KEY_ROWS_SETTING = "spark.afterimage.hotKeyRows"
+MIN_SLICE_ROWS = 50_000
 
 # The largest keys are sliced. Any further key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -109,27 +111,25 @@ class Timeline:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], time: str, ties: Sequence[str] = ()) -> "Timeline":
-        """Find the keys with more than `spark.afterimage.sliceRows` rows and cut their rows evenly.
+        """Find the hot keys and cut their rows into even slices.
 
         This reads the key and time columns at once, so fit on the stored table and not on a costly
         derivative; the cuts serve any subset of its rows.
         """
-        limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-        hot = dict(sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+        hot, slice_rows = _hot_keys(rows, key)
         if not hot:
             return cls(tuple(key), time, tuple(ties))
-        slices = min(math.ceil(sum(hot.values()) / limit), MAX_SLICES)
+        slices = min(math.ceil(sum(hot.values()) / slice_rows), MAX_SLICES)
         times = rows.where(F.xxhash64(*key).isin(*hot)).select(epoch_micros(F.col(time)).alias("at"))
         cuts = times.approxQuantile("at", [step / slices for step in range(1, slices)], 0.25 / slices)
         return cls(tuple(key), time, tuple(ties), tuple(hot), tuple(sorted(set(cuts))))
 
     def distinct(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-        """One row per key and time: the first by `prefer`, or any if such rows are copies."""
+        """One row per place in the order: the first by `prefer`, or any if such rows are copies."""
         if not self.cuts:
             # No key is large, so one shuffle by key can serve this step and the windows after it.
             rows = rows.repartition(*self.key)
-        return first_per_group(rows, [*self.key, self.time], prefer or [F.col(self.time)])
+        return first_per_group(rows, [*self.key, self.time, *self.ties], prefer or [F.col(self.time)])
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
@@ -192,3 +192,16 @@ class Timeline:
         carried = summaries.select(*group, F.struct(*carries).alias("_carried"))
         merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return within.join(carried, group, "left").withColumns(merged).select(*within.columns)
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[dict[int, int], int]:
+    """The row counts of the hot keys by their hashes, and the number of rows to aim for in a slice."""
+    settings = rows.sparkSession.conf
+    fixed = settings.get(HOT_KEY_ROWS_SETTING, None)
+    slice_rows = int(fixed or MIN_SLICE_ROWS)
+    sizes = rows.groupBy(F.xxhash64(*key)).count()
+    large = dict(sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    if large and not fixed:
+        fair_share = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
+        large = {hashed: size for hashed, size in large.items() if size > fair_share}
+    return large, slice_rows

@@ -21,7 +21,7 @@ from afterimage.plans.lake import with_lake_defaults
 from afterimage.schemas import FLAG_RECORD, INCIDENT, INCIDENTS, LONG, subset
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
-from afterimage.storage import cached
+from afterimage.storage import counting, materialized
 
 NIGHTLY_LOOKBACK_DAYS = 2
 CATCH_UP_LOOKBACK_DAYS = 8
@@ -47,7 +47,7 @@ def refresh(
     Deactivations and inserts appear in one commit, so a stopped run changes nothing, and a repeated
     run finds nothing newer.
     """
-    active = active_snapshot(history.read(), INCIDENTS).count()
+    active = active_snapshot(history.read_or_empty(), INCIDENTS).count()
     with flag_records(landed, quarantine, lookback_days) as records:
         deactivated, inserted = record_versions(records, history)
     report = RefreshReport(landed.count(), active, deactivated, inserted)
@@ -76,13 +76,15 @@ def record_versions(records: DataFrame, history: Table) -> tuple[int, int]:
 
     Only the rows of the incidents concerned are rewritten.
     """
-    stored = history.read()
+    stored = history.read_or_empty()
     pulled = nan_to_null(latest_per_key(records, INCIDENTS, [F.desc("record_no")]))
-    with cached(flag_versions(pulled, stored, INCIDENTS)) as versions:
-        deactivated, inserted = versions.agg(F.count_if(F.col(CHANGE_CLASS) == CHANGED), F.count("*")).first()
-        if inserted:
+    news, counts = counting(
+        flag_versions(pulled, stored, INCIDENTS), deactivated=F.col(CHANGE_CLASS) == CHANGED, inserted=F.lit(True)
+    )
+    with materialized(news) as versions:
+        if counts.get["inserted"] or not history.version:
             history.patch(revise_flag_history(stored, versions, INCIDENTS))
-    return deactivated, inserted
+    return counts.get["deactivated"], counts.get["inserted"]
 
 
 def retire_withdrawn(download: DataFrame, history: Table) -> Written:

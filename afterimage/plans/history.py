@@ -55,7 +55,10 @@ def collapse_restamps(history: Table) -> Written:
 
 
 def roll_back(history: Table, current: Table, restore_point: datetime) -> Written:
-    """Return both tables to the versions stamped up to `restore_point`, reopening each id's last one."""
+    """Return both tables to the versions stamped up to `restore_point`, reopening each id's last one.
+
+    The lake is left alone, and the next load merges all of it again.
+    """
     kept = history.read().where(F.col("updated_on") <= moment(restore_point))
     written = history.replace(chain_versions(kept, INCIDENTS))
     rebuild_current(history, current)

@@ -4,7 +4,7 @@ Landed records have a unique `record_no` and the time `pulled_at` of their pull.
 record itself either as a JSON `payload` or, if they come from a download, as wire columns.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterimage.functions.times import lookback_floor, moment
-from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound
+from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound, spread
 from afterimage.operators.normalize import encode_json
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, TEXT
 from afterimage.sources.quarantine import Quarantine
@@ -44,8 +44,9 @@ def pulls_not_in(table: Table, pulls: Iterable[datetime]) -> list[datetime]:
     return [pull for pull in pulls if held.isdisjoint(pull_notes([pull]))]
 
 
-def decode_landed(landed: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+def decode_landed(landed: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
     """Landed records with the typed columns of `schema`, their `faults` and their untouched `payload`."""
+    landed = spread(landed, "record_no")
     if "payload" in landed.columns:
         return decode_json(landed, "payload", schema, required)
     wire = landed.withColumn("_wire", F.struct(*BUSINESS_COLUMNS))
@@ -58,7 +59,7 @@ def decode_landed(landed: DataFrame, schema: StructType, required: Sequence[str]
 def accepted_records(
     landed: DataFrame,
     schema: StructType,
-    required: Sequence[str],
+    required: Collection[str],
     quarantine: Quarantine,
     lookback_days: int | None,
 ) -> Iterator[DataFrame]:

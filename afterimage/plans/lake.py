@@ -59,7 +59,7 @@ def as_lake_rows(records: DataFrame) -> DataFrame:
 
 
 def append_pulls(records: DataFrame, pulls: Iterable[datetime], lake: Table) -> Written:
-    """Append the accepted records of `pulls` and note that the lake holds these. Nothing is shuffled."""
+    """Append the accepted records of `pulls` and note that the lake holds these."""
     return lake.append(as_lake_rows(records), pull_notes(pulls))
 
 
@@ -86,6 +86,6 @@ def compact(lake: DataFrame, compacted: Table) -> Written:
         F.max("db_updated").alias("last_loaded"),
         F.count("*").alias("lake_rows"),
     )
-    # Gathers each date into few files, yet splits a date that a mass re-stamp has swollen.
-    by_date = distinct.withColumn("load_date", F.to_date("first_loaded")).hint("rebalance", "load_date")
-    return compacted.replace(by_date, check=check_counts)
+    # Ranges gather each date into few files, yet split a date that a mass re-stamp has swollen.
+    writers = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return compacted.replace(distinct.repartitionByRange(writers, "first_loaded", "id"), check=check_counts)

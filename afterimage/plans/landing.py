@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from afterimage.functions.times import moment
 from afterimage.plans.intake import pull_notes, pulls_not_in
 from afterimage.schemas import PULLS
-from afterimage.sources.pages import lost_pages, page_records, settle_pages
+from afterimage.sources.pages import lost_pages, page_records
 from afterimage.sources.portal import Paging, Portal, read_portal
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
@@ -58,7 +58,6 @@ def scan_responses(
 
     Pages that never got a good response are listed in the quarantine, to be asked for again.
     """
-    pages = settle_pages(responses)
-    if lost := quarantine.add(LOST_PAGES, lost_pages(pages)):
+    if lost := quarantine.add(LOST_PAGES, lost_pages(responses)):
         log.warning("%d pages have no good response", lost)
-    return page_records(pages, run_date, lookback_days)
+    return page_records(responses, run_date, lookback_days)

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from afterimage import schemas
 from afterimage.functions import flags
+from afterimage.functions.wire import as_text_fields
 from afterimage.operators import changes, conform, decode, merges, normalize
 from afterimage.operators.intervals import version_timeline
 from afterimage.operators.timeline import previous
@@ -19,8 +20,8 @@ from afterimage.sources.catalog import Sandbox, read_dataset
 
 def source_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulled JSON objects as a table of wire text, null wherever a key is absent."""
-    records = decode.parse_records(read_dataset(spark, data_dir, "portal_pulls"), "payload", INCIDENT)
-    nested = decode.parse_nested_json(records.where(decode.is_sound()), "location", schemas.LOCATION)
+    records = decode.decode_json(read_dataset(spark, data_dir, "portal_pulls"), "payload", as_text_fields(INCIDENT))
+    nested = decode.parse_nested_json(records.where(decode.is_sound()), "location", schemas.WIRE_LOCATION)
     return nested.select("record_no", *BUSINESS_COLUMNS)
 
 
@@ -62,7 +63,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download's times, numbers and booleans in the flag history's types, null where unreadable."""
     types = {field.name: field.dataType for field in schemas.FLAG_RECORD if field.dataType != schemas.TEXT}
     typed = decode.cast_columns(read_dataset(spark, data_dir, "portal_snapshot"), types)
-    return typed.select("line_no", *types, F.size(decode.FAULTS).alias("unreadable_values"))
+    return typed.select("line_no", *types, decode.is_sound().alias("readable"))
 
 
 def cast_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ ACTIVE_SNAPSHOT = "SELECT id, arrest, updated_on, is_active FROM flag_history WH
 
 CAST_COLUMNS = f"""
 SELECT line_no, {", ".join(f"{read_as(f'wire.{name}', kind)} AS {name}" for name, kind in FLAG_TYPES.items())},
-       {" + ".join(f"{unreadable(f'wire.{name}', kind)}::INT" for name, kind in FLAG_TYPES.items())} AS unreadable_values
+       NOT ({" OR ".join(unreadable(f"wire.{name}", kind) for name, kind in FLAG_TYPES.items())}) AS readable
 FROM portal_snapshot wire"""
 
 CAST_WITH_DEFAULTS = f"""
@@ -107,8 +107,10 @@ SELECT line_no, {'latitude': s.location.latitude, 'longitude': s.location.longit
                  'human_address': s.location.human_address} AS location
 FROM portal_snapshot s"""
 
+# DuckDB answers isnan() from Parquet statistics, which leave NaN out, so this compares text.
 NAN_TO_NULL = """
-SELECT * REPLACE (nullif(latitude, 'NaN'::DOUBLE) AS latitude, nullif(longitude, 'NaN'::DOUBLE) AS longitude)
+SELECT * REPLACE (CASE WHEN latitude::VARCHAR <> 'nan' THEN latitude END AS latitude,
+                  CASE WHEN longitude::VARCHAR <> 'nan' THEN longitude END AS longitude)
 FROM incident_current"""
 
 STAMP_LOAD_TIME = f"SELECT *, TIMESTAMP '2024-06-30 21:00:00' AS db_updated FROM {_DOWNLOAD}"

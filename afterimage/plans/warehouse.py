@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.operators.changes import dated, insert_set, latest_per_key, new_keys, rows_of_keys, undated
+from afterimage.operators.changes import dated, insert_set, latest_per_key, new_keys, undated
 from afterimage.operators.conform import project
-from afterimage.operators.merges import Expire, merge_interval_history, upsert
+from afterimage.operators.merges import Expire, merge_interval_history, revise_interval_history, upsert
 from afterimage.plans.intake import land_download
 from afterimage.plans.lake import LOOKBACK_DAYS, ingest
 from afterimage.schemas import INCIDENTS
@@ -79,7 +79,7 @@ def merge_into_current(
 
     The current table decides the columns. Rows without a stamp, on either side, are quarantined.
     """
-    stored = current.read()
+    stored = current.read_or_empty()
     quarantine.add(UNDATED_LAKE_ROWS, project(undated(arrivals, INCIDENTS), [*stored.columns, "db_updated"]))
     arrivals = dated(arrivals, INCIDENTS)
     notes = {**notes, _TIDY: True}
@@ -97,15 +97,14 @@ def update_history(current: Table, history: Table, quarantine: Quarantine, expir
     increment = current.increment_for(history)
     if increment is None:
         return
-    rows = increment.rows
+    stored, rows = history.read_or_empty(), increment.rows
     if not _is_tidy(current):
         quarantine.add(UNDATED_CURRENT_ROWS, undated(rows, INCIDENTS))
         rows = latest_per_key(dated(rows, INCIDENTS), INCIDENTS)
     if increment.is_whole:
-        written = history.replace(merge_interval_history(history.read(), rows, INCIDENTS, expire), increment.note)
+        written = history.replace(merge_interval_history(stored, rows, INCIDENTS, expire), increment.note)
     else:
-        touched = rows_of_keys(history.read(), rows, INCIDENTS)
-        written = history.patch(merge_interval_history(touched, rows, INCIDENTS, expire), increment.note)
+        written = history.patch(revise_interval_history(stored, rows, INCIDENTS, expire), increment.note)
     log.info("wrote %d rows to %s", written.count, history.path)
 
 
@@ -115,7 +114,7 @@ def append_new_ids(lake: DataFrame, current: Table, chunk_rows: int = CHUNK_ROWS
     The rows are written in chunks of at most `chunk_rows`. If one of them breaks the table's
     schema, none is appended.
     """
-    unknown = new_keys(latest_per_key(lake, INCIDENTS, [F.desc("db_updated")]), current.read(), INCIDENTS)
+    unknown = new_keys(latest_per_key(lake, INCIDENTS, [F.desc("db_updated")]), current.read_or_empty(), INCIDENTS)
     # An id may have no stamp in any of its rows, so the next merge has to look at the whole table.
     notes = {_TIDY: False} if current.notes.get(_TIDY) else None
     written = current.append(unknown, notes, rows_per_file=chunk_rows)

@@ -114,9 +114,13 @@ def rate_rollup(current: DataFrame) -> DataFrame:
     dimensions = ["year", "district", "primary_type"]
     counts = {"incidents": F.count("*"), "arrests": F.count_if("arrest"), "domestic_cases": F.count_if("domestic")}
     incidents = latest_per_key(usable(current), INCIDENTS).withColumn("primary_type", offence_class())
-    level = len(dimensions) - F.bit_count(F.grouping_id())
-    totals = incidents.rollup(*dimensions).agg(level.alias("level"), *[count.alias(name) for name, count in counts.items()])
-    return totals.select("level", *dimensions, *counts, (F.col("arrests") / F.col("incidents")).alias("arrest_rate"))
+    groups = incidents.groupBy(*dimensions).agg(*[count.alias(name) for name, count in counts.items()])
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    level = (len(dimensions) - F.bit_count(F.grouping_id())).alias("level")
+    subtotals = groups.rollup(*dimensions).agg(level, *sums).where(F.col("level") > 0)
+    # A rollup of no rows has no grand total, but a plain aggregate has.
+    totals = subtotals.unionByName(groups.agg(F.lit(0).alias("level"), *sums), allowMissingColumns=True)
+    return totals.select("level", *dimensions, *counts, F.try_divide("arrests", "incidents").alias("arrest_rate"))
 
 
 def _cases(flag_history: DataFrame, attribute: str) -> DataFrame:

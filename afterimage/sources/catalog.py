@@ -34,10 +34,16 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at a path that holds either a `Table` or a plain Parquet dataset."""
+    table = Table(spark, path)
+    return table.read() if table.version else spark.read.parquet(path)
+
+
 def lake_table(spark: SparkSession, path: str) -> Table:
     """The append-only lake, partitioned by load date. `record_no` traces a row back to its landing."""
     schema = schemas.extend(schemas.LAKE, record_no=schemas.LONG)
-    return Table(spark, path, schema, partitions={"load_date": F.to_date("db_updated")})
+    return Table(spark, path, schema, partitions={"load_date": F.to_date("db_updated")}, optional=["record_no"])
 
 
 def current_table(spark: SparkSession, path: str) -> Table:

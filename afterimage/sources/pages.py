@@ -1,50 +1,53 @@
-"""Stored responses to a paged request, read as a table of wire records."""
+"""Stored responses to a paged request, read as a table of wire records.
+
+A response is good if it has status 200 and its body is one complete JSON array. A cut-off body
+contributes nothing, not even the records before the cut.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from afterimage.functions.times import lookback_floor
-from afterimage.functions.wire import read_json, read_scalar
-from afterimage.operators.decode import evaluate_once, parse_nested_json, parse_records
-from afterimage.schemas import BUSINESS_COLUMNS, TEXT, TIME, WIRE_LOCATION, WIRE_RECORD
+from afterimage.functions.wire import as_text_fields, read_json, read_scalar
+from afterimage.operators.changes import first_per_group
+from afterimage.operators.decode import evaluate_once, parse_nested_json, spread
+from afterimage.schemas import BUSINESS_COLUMNS, TEXT, TIME, VERSION_KEY, WIRE_LOCATION, WIRE_RECORD
 
 _OK = 200
 
 
-def settle_pages(responses: DataFrame) -> DataFrame:
-    """One row per page, with the `items` of its last good response and an account of its tries.
+def page_records(responses: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
+    """The records in each page's last good response that were stamped within the lookback, as sent.
 
-    A response is good if it has status 200 and its body is one complete JSON array; a cut-off body
-    contributes nothing.
+    `position` is a record's place on its page. One that the portal repeated on another page is
+    returned again.
     """
-    items = F.when(F.col("http_status") == _OK, read_json(F.col("body"), ArrayType(TEXT)))
-    return (
-        evaluate_once(responses, {"items": items})
-        .groupBy("page_no")
-        .agg(
-            F.max_by("items", F.when(F.isnotnull("items"), F.col("response_no"))).alias("items"),
-            F.count("items").alias("good_tries"),
-            F.count("*").alias("tries"),
-            F.max("fetched_at").alias("last_tried_at"),
-            F.max_by("http_status", "response_no").alias("last_status"),
-        )
+    parsed = evaluate_once(spread(responses, "page_no"), {"items": _items(WIRE_RECORD)})
+    pages = first_per_group(parsed.where(F.isnotnull("items")), ["page_no"], [F.desc("response_no")])
+    items = pages.select("page_no", F.posexplode("items").alias("position", "item"))
+    recent = items.where(read_scalar(F.col("item.updated_on"), TIME) >= lookback_floor(run_date, lookback_days))
+    sent = parse_nested_json(recent.select("page_no", "position", "item.*"), "location", WIRE_LOCATION)
+    return sent.select("page_no", "position", *BUSINESS_COLUMNS)
+
+
+def lost_pages(responses: DataFrame) -> DataFrame:
+    """The pages that were asked for but have no good response, with an account of their tries."""
+    judged = spread(responses, "page_no").withColumn("good", _items(VERSION_KEY).isNotNull())
+    pages = judged.groupBy("page_no").agg(
+        F.bool_or("good").alias("answered"),
+        F.count("*").alias("tries"),
+        F.max("fetched_at").alias("last_tried_at"),
+        F.max_by("http_status", "response_no").alias("last_status"),
     )
+    return pages.where(~F.col("answered")).drop("answered")
 
 
-def lost_pages(pages: DataFrame) -> DataFrame:
-    """The settled pages without a good response."""
-    return pages.where(F.col("good_tries") == 0).select("page_no", "tries", "last_tried_at", "last_status")
-
-
-def page_records(pages: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
-    """The records of settled pages that were stamped within the lookback, as the text that was sent.
-
-    `position` is a record's place on its page. One that the portal repeated on another page is returned again.
-    """
-    items = pages.select("page_no", F.posexplode("items").alias("position", "item"))
-    sent = parse_records(items, "item", WIRE_RECORD)
-    recent = sent.where(read_scalar(F.col("updated_on"), TIME) >= lookback_floor(run_date, lookback_days))
-    return parse_nested_json(recent, "location", WIRE_LOCATION).select("page_no", "position", *BUSINESS_COLUMNS)
+def _items(schema: StructType) -> Column:
+    """The items of a good response, null where they are no objects; null altogether for any other response."""
+    body, record = F.col("body"), as_text_fields(schema)
+    # One stray number fails the quick parse of the whole array, so such a page is read item by item.
+    one_by_one = F.transform(read_json(body, ArrayType(TEXT)), lambda item: read_json(item, record))
+    return F.when(F.col("http_status") == _OK, F.coalesce(read_json(body, ArrayType(record)), one_by_one))

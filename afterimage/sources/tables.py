@@ -12,12 +12,12 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from afterimage.operators.conform import conform
-from afterimage.storage import Folder
+from afterimage.storage import Folder, counting
 
 # After this many patches a table is rewritten in one piece, which keeps reads cheap.
 MAX_PATCHES = 16
@@ -80,6 +80,7 @@ class Table:
         schema: The schema of a table that does not exist yet; by default that of the first write.
         key: The columns by which `patch` replaces rows.
         partitions: Partition columns, each with the expression that derives it from a row.
+        optional: Declared columns that an adopted dataset may lack; they are null in its rows.
     """
 
     def __init__(
@@ -89,12 +90,14 @@ class Table:
         schema: StructType | None = None,
         key: Sequence[str] = (),
         partitions: Mapping[str, Column] | None = None,
+        optional: Sequence[str] = (),
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._declared = schema
         self._key = list(key)
         self._partitions = dict(partitions or {})
+        self._optional = optional
 
     @property
     def path(self) -> str:
@@ -114,12 +117,16 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of its last commit, or an earlier one. Later writes do not affect the result."""
-        manifest = self._manifest(version)
+        manifest = self._existing(version)
         return self._rows(manifest, manifest.base)
 
+    def read_or_empty(self) -> DataFrame:
+        """The table, or no rows of its declared schema if the caller is about to create it."""
+        return self.read() if self.version or not self._declared else self._no_rows(self._declared)
+
     def increment_for(self, follower: "Table") -> Increment | None:
         """What a table that is derived from this one still has to take in; None if nothing."""
-        manifest = self._manifest()
+        manifest = self._existing()
         mark = f"table {manifest.table_id}"
         seen = follower.notes.get(mark, 0)
         if seen == manifest.version:
@@ -130,8 +137,7 @@ class Table:
     def adopt(self, dataset: str) -> "Table":
         """Start the table as an existing Parquet dataset, which is neither copied nor ever changed.
 
-        The dataset decides the columns. Declared columns that it lacks are null in its rows, and
-        those declared as required stay so for all later writes.
+        The dataset decides the columns. Those declared as required stay so for all later writes.
         """
         manifest = self._manifest()
         if manifest.version:
@@ -142,9 +148,10 @@ class Table:
             for column in self.spark.read.parquet(dataset).schema
             if column.name not in self._partitions
         }
-        schema = StructType([*columns.values(), *(declared[name] for name in declared if name not in columns)])
+        schema = StructType([*columns.values(), *(declared[name] for name in self._optional if name not in columns)])
+        origin = Folder(self.spark, dataset).absolute_path()
         with self._folder.draft() as draft:
-            self._publish(draft, manifest.changed(version=1, schema=schema.jsonValue(), origin=dataset))
+            self._publish(draft, manifest.changed(version=1, schema=schema.jsonValue(), origin=origin))
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None, rows_per_file: int = 0) -> Written:
@@ -192,17 +199,19 @@ class Table:
             raise ValueError(f"{self.path} holds files but no table; adopt them into a table elsewhere")
         return _Manifest(uuid.uuid4().hex, self._declared.jsonValue() if self._declared else None)
 
+    def _existing(self, version: int | None = None) -> _Manifest:
+        manifest = self._manifest(version)
+        if not manifest.version:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return manifest
+
     def _next(self, notes: Notes | None) -> _Manifest:
         manifest = self._manifest()
         return manifest.changed(version=manifest.version + 1, notes={**manifest.notes, **(notes or {})})
 
     def _rows(self, manifest: _Manifest, first: int) -> DataFrame:
         """The rows of the commits from `first` on, less those whose key a later patch has."""
-        if manifest.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(manifest.schema)
-        if not manifest.version:
-            return self._no_rows(schema)
         stored = self._no_rows(schema).schema if self._partitions else schema
 
         def scan(commits: Sequence[int]) -> DataFrame:
@@ -244,11 +253,11 @@ class Table:
             manifest = manifest.changed(schema=StructType(columns).toNullable().jsonValue())
         rows = conform(rows, StructType.fromJson(manifest.schema), annotations).withColumns(self._partitions)
         reader = self.spark.read.schema(rows.schema)
-        size = Observation()
+        counted, size = counting(rows, written=F.lit(True))
         with self._folder.draft() as draft:
-            writer = rows.observe(size, F.count("*").alias("rows")).write.option("maxRecordsPerFile", rows_per_file)
+            writer = counted.write.option("maxRecordsPerFile", rows_per_file)
             writer.parquet(self._folder.child(draft), mode="append", partitionBy=list(self._partitions))
-            count = size.get["rows"]
+            count = size.get["written"]
             if not (count or always or manifest.version == 1):
                 return Written(rows.limit(0), 0)
             if check:

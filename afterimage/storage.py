@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         root = self._hadoop_path(self.path)
@@ -77,20 +82,25 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for this application, under the shared one that `spark.checkpoint.dir` names.
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder for intermediate results that `spark.checkpoint.dir` names.
 
     Only a local session may leave that unset: on a cluster, executors could not reach a temporary
     folder of the submitting machine.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="afterimage-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).transient()
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which lasts as long as this application."""
+    return shared_folder(spark).transient()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -99,9 +109,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the
     true size of an intermediate result.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a `with` block, so that a long-running job leaves nothing behind."""
+    folder = shared_folder(rows.sparkSession)
+    with folder.draft() as name:
+        yield _written_to(rows, folder.child(name))
+
+
+def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that tells, once they are written, how many met each condition."""
+    seen = Observation()
+    return rows.observe(seen, *[F.count_if(test).alias(name) for name, test in conditions.items()]), seen
 
 
 @contextmanager
@@ -112,3 +134,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -76,8 +76,9 @@ def load_warehouse(
     """Carry each pull through the lake into the current table and the history before taking the next."""
 
     def process(batch: Batch) -> None:
-        # A pull that reached only the lake before a stop is finished first, so that it keeps its own load.
-        warehouse.load(lake, current, history, quarantine)
+        if lake.version:
+            # A pull that reached only the lake before a stop is finished first, so that it keeps its own load.
+            warehouse.load(lake, current, history, quarantine)
         with lake_records(batch.rows, quarantine, lookback_days) as records:
             for pull in pulls_not_in(lake, pull_sizes(batch.rows)):
                 append_pulls(_of_pull(records, pull), [pull], lake)

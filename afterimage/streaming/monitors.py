@@ -18,7 +18,7 @@ from afterimage.operators.timeline import Timeline, earlier_max
 from afterimage.plans.summary import Summary
 from afterimage.schemas import BOOLEAN, INCIDENTS, LAKE, LONG, TEXT, TIME, VERSION_KEY, struct, subset
 from afterimage.sources.tables import Table
-from afterimage.storage import cached
+from afterimage.storage import materialized
 from afterimage.streaming.batches import Batch, Schedule
 
 
@@ -55,10 +55,8 @@ class ArrestAlerts:
             return
         state = F.struct("updated_on", "arrest")
         arrivals = one_per_version(batch.rows, INCIDENTS, [F.asc("db_updated")])
-        newer = arrivals.join(self._standings.read(), "id", "left").where(
-            F.isnull("standing") | (F.col("updated_on") > F.col("standing.updated_on"))
-        )
-        with cached(newer) as news:
+        is_newer = F.isnull("standing") | (F.col("updated_on") > F.col("standing.updated_on"))
+        with materialized(arrivals.join(self._standings.read_or_empty(), "id", "left").where(is_newer)) as news:
             # The standings go last: until they are published, a replay finds the same news.
             if not batch.is_in(self.alerts):
                 scanned = Timeline.fit(news, INCIDENTS.key, "db_updated").scan(news, in_batch=earlier_max(state))
@@ -101,7 +99,7 @@ class UpdateWindows:
             added = increment.rows.groupBy(window["start"].alias("window_start"), "district").agg(
                 F.count("*").alias("versions"), F.count_if("arrest").alias("with_arrest")
             )
-            so_far = self.counts.read().join(added, "window_start", "left_semi")
+            so_far = self.counts.read_or_empty().join(added, "window_start", "left_semi")
             sums = [F.sum(name).alias(name) for name in ("versions", "with_arrest")]
             self.counts.patch(so_far.unionByName(added).groupBy("window_start", "district").agg(*sums), increment.note)
 
@@ -148,7 +146,7 @@ class RevisionSessions:
             single = increment.rows.select(
                 "id", stamp.alias("session_start"), stamp.alias("session_end"), F.lit(1).alias("versions")
             )
-            spans = rows_of_keys(self.sessions.read(), single, INCIDENTS).unionByName(single)
+            spans = rows_of_keys(self.sessions.read_or_empty(), single, INCIDENTS).unionByName(single)
             bursts = Timeline.fit(spans, INCIDENTS.key, "session_start").bursts(spans, self._gap, "session_end")
             merged = bursts.groupBy("id", F.col("burst_start").alias("session_start")).agg(
                 F.max("session_end").alias("session_end"), F.sum("versions").alias("versions")

@@ -44,7 +44,7 @@ def stream_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir, start_empty=True)
     pulls, schedule = _arrivals(spark, data_dir, "portal_pulls"), Schedule(box.path("progress"))
     loads.load_warehouse(pulls, box.lake, box.current, box.history, box.quarantine, schedule).awaitTermination()
-    return box.history.read()
+    return box.history.read_or_empty()
 
 
 def stream_version_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,9 @@ _BAD_WIRE = {
 _BAD_PAYLOADS = [None, "", "null", "7", "[]", '[{"id": "1"}]', "<html>", '{"id": "1"', '{"id": "1"} x', "{'id': '1'}", "{}{}"]
 
 
-def write_awkward_folder(folder: str, seed: int) -> None:
-    """Write all tables into `folder`."""
-    write_folder(folder, _Generator(seed).tables())
+def awkward_tables(seed: int) -> dict[str, list[dict]]:
+    """The rows of all tables."""
+    return _Generator(seed).tables()
 
 
 def write_folder(folder: str, tables: dict[str, list[dict]]) -> None:

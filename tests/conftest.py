@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from afterimage.operators.timeline import SLICE_ROWS_SETTING
+from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
 from afterimage.session import build_session
 from afterimage.sources.quarantine import Quarantine
 from tests.support import settings
@@ -45,5 +45,5 @@ def quarantine(spark, tmp_path) -> Quarantine:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat every key with more than a few rows as hot."""
-    with settings(spark, {SLICE_ROWS_SETTING: "7"}):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "7"}):
         yield

@@ -1,15 +1,69 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from afterimage.sources.catalog import DATASETS, dataset_path
+from afterimage.storage import Folder
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def at(text: str) -> datetime:
+    """A time from ISO text."""
+    return datetime.fromisoformat(text)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: list[tuple] | list[dict]) -> DataFrame:
+    """A small DataFrame. Columns that a dict leaves out are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def pulled(pulled_at: str, first_record_no: int, *records: dict | str | None) -> list[dict]:
+    """The landed rows of one pull. A dict is sent as JSON, with its stamp completed to the wire form."""
+
+    def payload(record: dict | str | None) -> str | None:
+        if not isinstance(record, dict):
+            return record
+        return json.dumps({**record, "updated_on": at(record["updated_on"]).isoformat(timespec="milliseconds")})
+
+    numbered = enumerate(records, first_record_no)
+    return [{"record_no": number, "pulled_at": at(pulled_at), "payload": payload(record)} for number, record in numbered]
+
+
+@contextmanager
+def stopping_before_commit_to(folder_name: str, after: int = 0) -> Iterator[None]:
+    """Let `after` commits to the table in that folder through, and kill the job when the next is written in full."""
+    rename, allowed = Folder.rename, iter(range(after))
+
+    def rename_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if folder.path.endswith(f"/{folder_name}") and next(allowed, None) is None:
+            raise Stop(f"stopped before a commit to {folder_name}")
+        rename(folder, name, new_name)
+
+    with mock.patch.object(Folder, "rename", rename_or_stop):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "999"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -42,9 +96,9 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(map(_comparable, records))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail, showing a few rows from each side, unless both hold the same rows."""
-    assert sorted(actual.columns) == sorted(expected.schema.names)
+    assert sorted(actual.schema.names) == sorted(expected.schema.names)
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
     assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:2]}\n{len(lacking)} lacking: {lacking[:2]}"

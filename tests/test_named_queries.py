@@ -1,10 +1,14 @@
-"""Every exact query against its SQL statement: on typical tables, on awkward ones and on empty ones."""
+"""Every query on typical, awkward and empty tables. Estimates and models are judged in their own tests."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from afterimage.audits import queries as audits
 from afterimage.audits import sql as audits_sql
 from afterimage.models import queries as models
+from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
 from afterimage.plans import queries as jobs
 from afterimage.plans import sql as jobs_sql
 from afterimage.plans import steps, steps_sql
@@ -13,8 +17,8 @@ from afterimage.reports import queries as reports
 from afterimage.reports import sql as reports_sql
 from afterimage.streaming import queries as streams
 from afterimage.streaming import sql as streams_sql
-from tests.awkward_data import write_awkward_folder, write_folder
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_data import awkward_tables, write_folder
+from tests.support import assert_same_rows, run_sql, settings
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -30,47 +34,43 @@ STATEMENTS = {
     if hasattr(statements, name.upper())
 }
 ESTIMATES = {"approx_distinct_by_load_month", "approx_load_lag_quantiles", "approx_heavy_keys", "seen_version_prefilter"}
-INEXACT = sorted(ESTIMATES | queries_of(models).keys())
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_folder(folder, seed=1)
-    return folder
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("empty"))
-    write_folder(folder, {})
-    return folder
-
-
-def test_only_estimates_and_models_lack_a_statement():
-    assert sorted(QUERIES.keys() - STATEMENTS.keys()) == INEXACT
+def folder(tables, data_dir, tmp_path_factory) -> str:
+    if tables == "typical":
+        return data_dir
+    path = str(tmp_path_factory.mktemp(tables))
+    write_folder(path, awkward_tables(seed=1) if tables == "awkward" else {})
+    return path
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_typical_tables(spark, data_dir, name):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_with_hot_keys_sliced(spark, awkward_dir, tiny_slices, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, tables, folder) -> Iterator[dict[str, Future]]:
+    """The selected queries, run side by side because small inputs leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    names = [case["name"] for case in cases if case["tables"] == tables]
+    # On the awkward tables every key with more than a few rows takes the path for hot keys.
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "9"} if tables == "awkward" else {}):
+        pool = ThreadPoolExecutor(5)
+        yield {name: pool.submit(lambda query: QUERIES[query](spark, folder).toArrow(), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(STATEMENTS[name], empty_dir))
+def test_only_estimates_and_models_lack_a_statement():
+    assert QUERIES.keys() - STATEMENTS.keys() == ESTIMATES | queries_of(models).keys()
 
 
-@pytest.mark.parametrize("name", INEXACT)
-def test_inexact_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    assert QUERIES[name](spark, awkward_dir).collect()
-    assert not QUERIES[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_what_its_statement_says(tables, folder, results, name):
+    found = results[name].result()
+    if name in STATEMENTS:
+        assert_same_rows(found, run_sql(STATEMENTS[name], folder))
+    elif tables == "empty":
+        assert found.num_rows == 0
+    assert tables == "empty" or found.num_rows > 0
