@@ -60,7 +60,7 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
     """Lloyd steps on the real points. A zone that is empty or lacking restarts at the point served worst."""
     while True:
         assigned = assign_zones(points, centres)
-        occupied = (
+        occupied = sorted(
             assigned.groupBy("zone")
             .agg(
                 F.count("*").alias("points"),
@@ -75,8 +75,8 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
         gain = sum(zone.points * max(zone.east**2 + zone.north**2 - _NOISE, 0) for zone in occupied)
         can_split = len(occupied) < zones and any(zone.spread for zone in occupied)
         if gain <= _SETTLED_GAIN * error and not can_split:
-            return sorted(centres[zone.zone] for zone in occupied)
-        centres = [(centres[zone.zone][0] + zone.east, centres[zone.zone][1] + zone.north) for zone in sorted(occupied)]
+            return [centres[zone.zone] for zone in occupied]
+        centres = [(centres[zone.zone][0] + zone.east, centres[zone.zone][1] + zone.north) for zone in occupied]
         if can_split:
             worst = assigned.agg(F.max(F.struct("squared_distance", "x", "y"))).first()[0]
             centres.append((float(worst.x), float(worst.y)))

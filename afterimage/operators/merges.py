@@ -85,8 +85,7 @@ def close_superseded(history: DataFrame, current: DataFrame, spec: HistorySpec,
     if Expire(expire) is Expire.ALL_OLDER:
         return close(history)
     # Closed rows cannot change in this mode, so they go around the join and its shuffle.
-    active = is_true(spec.active)
-    return close(history.where(active)).unionByName(history.where(~active))
+    return close(history.where(F.col(spec.active))).unionByName(history.where(~is_true(spec.active)))
 
 
 def expire_and_add_keys(

@@ -107,8 +107,7 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the last commit; 0 if the table does not exist."""
-        numbers = [name.partition("=")[2] for name in self._folder.names() if name.startswith(f"{_COMMIT}=")]
-        return max(map(int, numbers), default=0)
+        return max((int(name.partition("=")[2]) for name in self._commit_names()), default=0)
 
     @property
     def notes(self) -> Notes:
@@ -191,6 +190,14 @@ class Table:
         """Rewrite the table as one commit. Earlier commit folders then only serve reads of the past."""
         return self.replace(self.read(), self.notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The commit folders that the present state no longer needs, for a retention policy to act on."""
+        needed = _commit_name(self._manifest().base)
+        return [self._folder.child(name) for name in self._commit_names() if name < needed]
+
+    def _commit_names(self) -> list[str]:
+        return sorted(name for name in self._folder.names() if name.startswith(f"{_COMMIT}="))
+
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version if version is None else version
         if version:

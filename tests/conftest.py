@@ -1,17 +1,20 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
 from afterimage.session import build_session
 from afterimage.sources.quarantine import Quarantine
-from tests.support import settings
+from tests.awkward_data import awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # The portal source runs in Python workers, which must find the package wherever pytest is started.
+    root = str(Path(__file__).resolve().parents[1])
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = build_session(
         "local[*]",
         {
@@ -25,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +46,20 @@ def quarantine(spark, tmp_path) -> Quarantine:
     return Quarantine(spark, str(tmp_path / "quarantine"))
 
 
-@pytest.fixture
-def tiny_slices(spark) -> Iterator[None]:
-    """Treat every key with more than a few rows as hot."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "7"}):
-        yield
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_folder(folder, awkward)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_folder(folder, {})
+    return folder

@@ -17,7 +17,6 @@ from afterimage.reports import queries as reports
 from afterimage.reports import sql as reports_sql
 from afterimage.streaming import queries as streams
 from afterimage.streaming import sql as streams_sql
-from tests.awkward_data import awkward_tables, write_folder
 from tests.support import assert_same_rows, run_sql, settings
 
 QUERIES = named_queries()
@@ -42,12 +41,8 @@ def tables(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def folder(tables, data_dir, tmp_path_factory) -> str:
-    if tables == "typical":
-        return data_dir
-    path = str(tmp_path_factory.mktemp(tables))
-    write_folder(path, awkward_tables(seed=1) if tables == "awkward" else {})
-    return path
+def folder(tables, data_dir, awkward_dir, empty_dir) -> str:
+    return {"typical": data_dir, "awkward": awkward_dir, "empty": empty_dir}[tables]
 
 
 @pytest.fixture(scope="module")
