@@ -10,6 +10,7 @@ from afterimage.functions.compare import fingerprint
 from afterimage.functions.times import each_day, month_of
 from afterimage.incidents import lake_versions, usable
 from afterimage.operators.changes import latest_per_key
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import previous
 from afterimage.schemas import BUSINESS_COLUMNS, CONTENT_COLUMNS, DOUBLE, INCIDENTS, KEYLESS_ID, LONG, TEXT, subset
 from afterimage.storage import materialize
@@ -31,7 +32,7 @@ def version_conflicts(lake: DataFrame) -> DataFrame:
     version, digest = INCIDENTS.version_key, _content_digest(lake)
     suspects = rows.groupBy(*version).agg((F.min(digest) != F.max(digest)).alias("differs")).where("differs")
     variants = (
-        rows.join(materialize(suspects), version, "left_semi")
+        lookup(rows, materialize(suspects), version, "left_semi")
         .groupBy(*version, *CONTENT_COLUMNS)
         .agg(F.count("*").alias("rows"), F.min("db_updated").alias("first"), F.max("db_updated").alias("last"))
     )
@@ -157,7 +158,7 @@ def _stale_rows(rows: DataFrame) -> DataFrame:
         .withColumn("known", F.max("newest").over(earlier))
         .where(F.col("oldest") < F.col("known"))
     )
-    return rows.join(materialize(setbacks), ["id", "load_date"]).where(F.col("updated_on") < F.col("known"))
+    return lookup(rows, materialize(setbacks), ["id", "load_date"]).where(F.col("updated_on") < F.col("known"))
 
 
 def _content_digest(lake: DataFrame) -> Column:

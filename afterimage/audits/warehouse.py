@@ -16,12 +16,12 @@ from afterimage.operators.changes import (
     dated,
     insert_set,
     latest_per_key,
-    missing_versions,
     newest_versions,
     one_per_version,
 )
 from afterimage.operators.decode import decode
 from afterimage.operators.intervals import version_timeline
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import following
 from afterimage.plans.lake import LOOKBACK_DAYS
 from afterimage.schemas import CONTENT_COLUMNS, COORDINATE_COLUMNS, INCIDENT, INCIDENTS, VERSION_KEY
@@ -43,17 +43,22 @@ def change_feed(lake: DataFrame, current: DataFrame) -> DataFrame:
 
 def unrecorded_versions(lake: DataFrame, history: DataFrame) -> DataFrame:
     """Lake versions that the history lacks: of an `unknown_id`, still `pending`, or `skipped` between loads."""
-    versions = dated(lake, INCIDENTS).groupBy(*INCIDENTS.version_key).agg(F.min("db_updated").alias("first_loaded"))
+    version = INCIDENTS.version_key
+    # History rows have no load time, so one aggregation both reduces the lake and matches the history.
+    sightings = lake.select(*version, "db_updated").unionByName(history.select(*version), allowMissingColumns=True)
+    unrecorded = (
+        dated(sightings, INCIDENTS)
+        .groupBy(*version)
+        .agg(F.min("db_updated").alias("first_loaded"), F.bool_or(F.isnull("db_updated")).alias("in_history"))
+        .where(~F.col("in_history"))
+    )
     status = (
         F.when(F.isnull("recorded"), "unknown_id")
         .when(F.col("updated_on") > F.col("recorded"), "pending")
         .otherwise("skipped")
     )
-    return (
-        missing_versions(versions, history, INCIDENTS)
-        .join(newest_versions(history, INCIDENTS, "recorded"), "id", "left")
-        .select("id", "updated_on", "first_loaded", status.alias("status"))
-    )
+    judged = lookup(unrecorded, newest_versions(history, INCIDENTS, "recorded"), ["id"], "left")
+    return judged.select("id", "updated_on", "first_loaded", status.alias("status"))
 
 
 def history_integrity(history: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from afterimage.functions.compare import differing_fields
 from afterimage.functions.flags import is_true
 from afterimage.incidents import lake_versions, offence_class
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import previous
 from afterimage.schemas import CONTENT_COLUMNS
 from afterimage.storage import materialize
@@ -78,7 +79,7 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
 
 def score_revisions(revisions: DataFrame, surprise: DataFrame) -> DataFrame:
     """Revisions with `score`, `rank` (1 is the most unusual) and `reason`; null for traits never learned."""
-    return revisions.join(surprise, list(TRAITS), "left").drop(*TRAITS)
+    return lookup(revisions, surprise, TRAITS, "left").drop(*TRAITS)
 
 
 def _magnitude(amount: Column, unit: str) -> Column:

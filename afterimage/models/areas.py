@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.incidents import cell_of
+from afterimage.operators.joins import lookup
 
 FINEST_CELL_FEET = 250
 
@@ -32,11 +33,11 @@ def predict_areas(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     placed = _in_finest_cells(incidents)
     answers = (
         _on_every_level(placed.select(*_FINEST).distinct())
-        .join(areas, _CELL)
+        .transform(lookup, areas, _CELL)
         .groupBy(*_FINEST)
         .agg(F.min_by("area", "level").alias("predicted_area"))
     )
-    return placed.join(answers, _FINEST, "left").select(*incidents.columns, "predicted_area")
+    return lookup(placed, answers, _FINEST, "left").select(*incidents.columns, "predicted_area")
 
 
 def _in_finest_cells(incidents: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def _with_outcome(
     firsts: DataFrame, history: DataFrame, horizon: timedelta, shows_outcome: Callable[[Column], Column]
 ) -> DataFrame:
     later = F.col("later")
-    versions = history.select("id", F.struct("updated_on", "arrest", "primary_type").alias("later"))
+    # Only the first appearance of each state matters, which leaves even a stuck id with a few rows.
+    states = history.groupBy("id", "arrest", "primary_type").agg(F.min("updated_on").alias("updated_on"))
+    versions = states.select("id", F.struct("updated_on", "arrest", "primary_type").alias("later"))
     in_time = later["updated_on"] <= F.col("updated_on") + F.lit(horizon)
     return (
         versions.join(firsts.select("id", *INPUT_COLUMNS), "id")

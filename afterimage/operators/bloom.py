@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true
+from afterimage.operators.joins import lookup
 
 # About 0.1% of absent values pass a filter at its planned load, and under 1% at its full load.
 PLANNED_VALUES_PER_BLOCK = 32
@@ -50,7 +51,7 @@ class BloomLayout:
         """Add the column `name`: false if the row's value is certainly not in the filter, else true."""
         blocks = bloom.select(F.col("block").alias("_block"), F.struct(*_WORDS).alias("_words"))
         hits = [F.col("_words")[word].bitwiseAND(mask) != 0 for word, mask in self._masks().items()]
-        joined = rows.withColumn("_block", self._block()).join(blocks, "_block", "left")
+        joined = lookup(rows.withColumn("_block", self._block()), blocks, ["_block"], "left")
         return joined.select(*rows.columns, is_true(reduce(and_, hits)).alias(name))
 
     def _block(self) -> Column:

@@ -1,8 +1,7 @@
 """Finding out what incoming records add to stored ones.
 
 Only versions are compared, never contents: an equal stamp is no news and a newer stamp always is.
-Before each join the stored side is reduced to one row per join key, so no join multiplies rows and
-adaptive execution can split a hot key on the incoming side.
+Before each join the stored side is reduced to one row per join key, so no join multiplies rows.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import lookback_floor
+from afterimage.operators.joins import lookup
 from afterimage.spec import HistorySpec
 
 CHANGE_CLASS = "change_class"
@@ -77,7 +77,7 @@ def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec)
         .when(F.col(spec.version) > F.col(STORED)[spec.version], CHANGED)
         .otherwise(IGNORED)
     )
-    return incoming.join(newest, list(spec.key), "left").withColumn(CHANGE_CLASS, verdict)
+    return lookup(incoming, newest, spec.key, "left").withColumn(CHANGE_CLASS, verdict)
 
 
 def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -87,20 +87,20 @@ def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> Dat
 
 def changed_keys(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     """Incoming rows whose key is stored, but only in older versions."""
-    matched = incoming.join(newest_versions(stored, spec, "_newest"), list(spec.key))
+    matched = lookup(incoming, newest_versions(stored, spec, "_newest"), spec.key)
     return matched.where(F.col(spec.version) > F.col("_newest")).select(*incoming.columns)
 
 
 def new_keys(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     """Incoming rows whose key no stored row has."""
-    return incoming.join(stored.select(*spec.key).distinct(), list(spec.key), "left_anti")
+    return lookup(incoming, stored.select(*spec.key).distinct(), spec.key, "left_anti")
 
 
 def missing_versions(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     """Incoming rows whose pair of key and version no stored row has."""
-    return incoming.join(stored.select(*spec.version_key).distinct(), spec.version_key, "left_anti")
+    return lookup(incoming, stored.select(*spec.version_key).distinct(), spec.version_key, "left_anti")
 
 
 def rows_of_keys(stored: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
     """All stored rows of the keys that occur in `keys`."""
-    return stored.join(keys.select(*spec.key).distinct(), list(spec.key), "left_semi")
+    return lookup(stored, keys.select(*spec.key).distinct(), spec.key, "left_semi")

@@ -7,6 +7,7 @@ pass at most. Neighbours are only ever aggregated, never gathered, so a hub may
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterimage.operators.joins import lookup
 from afterimage.storage import counting, materialize
 
 
@@ -35,7 +36,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     while True:
         onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "done").alias("onward"))
         arrives = F.isnull("onward") | F.col("onward.done")
-        jumped = paths.where(~F.col("done")).join(onward, "target", "left").select(
+        jumped = lookup(paths.where(~F.col("done")), onward, ["target"], "left").select(
             "node",
             F.coalesce("onward.target", "target").alias("target"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
@@ -56,7 +57,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's least parent."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select(
+    return lookup(links, grandparents, ["parent"], "left").select(
         "node", F.coalesce("least", "parent").alias("parent"), F.isnotnull("least").alias("moved")
     )
 
@@ -66,7 +67,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     other = F.col("parent") != F.col("least")
     child = F.when(other, F.col("parent")).otherwise(F.col("node"))
     return (
-        links.join(_least_parents(links), "node")
+        lookup(links, _least_parents(links), ["node"])
         .groupBy(child.alias("node"), F.col("least").alias("parent"))
         .agg(F.bool_or(F.col("moved") | other).alias("moved"))
     )

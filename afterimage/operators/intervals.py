@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from afterimage.functions.times import epoch_micros, moment
 from afterimage.operators.changes import dated, latest_per_key
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max, following
 from afterimage.spec import HistorySpec
 from afterimage.storage import materialize
@@ -132,7 +133,7 @@ def _newest_covering(moments: DataFrame, at: str, spans: DataFrame, key: list[st
         moments.withColumn("_micros", epoch_micros(F.col(at)))
         .withColumn("_level", levels)
         .withColumn("_block", block_of("_micros"))
-        .join(blocks, [*key, "_level", "_block"])
+        .transform(lookup, blocks, [*key, "_level", "_block"])
         .groupBy(*key, at)
         .agg(F.max("_version").alias("_version"))
     )

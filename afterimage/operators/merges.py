@@ -18,9 +18,9 @@ from afterimage.operators.changes import (
     latest_per_key,
     missing_versions,
     new_keys,
-    newest_versions,
 )
 from afterimage.operators.conform import project
+from afterimage.operators.joins import lookup
 from afterimage.spec import HistorySpec
 
 
@@ -120,7 +120,7 @@ def revise_interval_history(
 def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
     """Set the active flag to false on every row of the keys that occur in `keys`."""
     listed = keys.select(*spec.key).distinct().withColumn("_listed", F.lit(True))
-    return _deactivated(history.join(listed, list(spec.key), "left"), F.col("_listed"), spec).select(*history.columns)
+    return _deactivated(lookup(history, listed, spec.key, "left"), F.col("_listed"), spec).select(*history.columns)
 
 
 def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -132,13 +132,13 @@ def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec) -> D
 
 def revise_flag_history(history: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
     """All rows, old and new, of the keys that `flag_versions` found news for. Other keys do not change."""
-    touched = history.join(versions.select(*spec.key, CHANGE_CLASS), list(spec.key))
+    touched = lookup(history, versions.select(*spec.key, CHANGE_CLASS), spec.key)
     earlier = _deactivated(touched, F.col(CHANGE_CLASS) == CHANGED, spec)
     return earlier.select(*history.columns).unionByName(project(versions, history.columns))
 
 
 def _beside_current(history: DataFrame, current: DataFrame, spec: HistorySpec, how: str) -> DataFrame:
-    return history.join(current.select(*spec.key, F.col(spec.version).alias("_current")), list(spec.key), how)
+    return lookup(history, current.select(*spec.key, F.col(spec.version).alias("_current")), spec.key, how)
 
 
 def _closed(rows: DataFrame, spec: HistorySpec, expire: Expire) -> DataFrame:

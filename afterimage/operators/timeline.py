@@ -101,6 +101,12 @@ class Timeline:
     """The order of rows within each key, and where that order is cut for hot keys.
 
     Rows handed to its methods must be unique, and not null, in `key`, `time` and `ties`.
+
+    Attributes:
+        ties: Columns that order the rows of one instant.
+        hot_hashes: The hashes of the keys that are sliced.
+        cuts: Where they are sliced, in microseconds since 1970.
+        crowded: Whether a single instant holds more rows than a slice should.
     """
 
     key: tuple[str, ...]
@@ -108,6 +114,7 @@ class Timeline:
     ties: tuple[str, ...] = ()
     hot_hashes: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
+    crowded: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], time: str, ties: Sequence[str] = ()) -> "Timeline":
@@ -122,14 +129,20 @@ class Timeline:
         slices = min(math.ceil(sum(hot.values()) / slice_rows), MAX_SLICES)
         times = rows.where(F.xxhash64(*key).isin(*hot)).select(epoch_micros(F.col(time)).alias("at"))
         cuts = times.approxQuantile("at", [step / slices for step in range(1, slices)], 0.25 / slices)
-        return cls(tuple(key), time, tuple(ties), tuple(hot), tuple(sorted(set(cuts))))
+        different = tuple(sorted(set(cuts)))
+        return cls(tuple(key), time, tuple(ties), tuple(hot), different, crowded=len(different) < len(cuts))
 
     def distinct(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-        """One row per place in the order: the first by `prefer`, or any if such rows are copies."""
-        if not self.cuts:
-            # No key is large, so one shuffle by key can serve this step and the windows after it.
-            rows = rows.repartition(*self.key)
-        return first_per_group(rows, [*self.key, self.time, *self.ties], prefer or [F.col(self.time)])
+        """One row per place in the order: the first by `prefer`, or any if such rows are copies.
+
+        The result is meant for `scan`, `runs` or `bursts`, which then reuse its shuffle.
+        """
+        prefer = prefer or [F.col(self.time)]
+        if self.crowded:
+            # No cut can part copies of one instant, so they are dropped before any shuffle.
+            return first_per_group(rows, [*self.key, self.time, *self.ties], prefer)
+        gathered = self._sliced(rows).repartition(*self._group())
+        return first_per_group(gathered, [*self._group(), self.time, *self.ties], prefer)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
@@ -166,8 +179,11 @@ class Timeline:
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.key).isin(*self.hot_hashes)
 
+    def _group(self) -> list[str]:
+        return [*self.key, _SLICE] if self.cuts else list(self.key)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self.cuts:
+        if not self.cuts or _SLICE in rows.columns:
             return rows
         at = F.when(self._is_hot(), epoch_micros(F.col(self.time))).otherwise(0).cast("double")
         slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_at", outputCol=_SLICE)
@@ -175,18 +191,15 @@ class Timeline:
         return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_at")
 
     def _scan(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        order = [self.time, *self.ties]
-        group = [*self.key, _SLICE] if self.cuts else list(self.key)
+        group, order = self._group(), [self.time, *self.ties]
         window = Window.partitionBy(*group).orderBy(*order)
         within = rows.withColumns({name: measure.look(measure.value, window) for name, measure in measures.items()})
         if not self.cuts:
             return within
 
-        summaries = (
-            rows.where(self._is_hot())
-            .groupBy(*group)
-            .agg(*[measure.summarize(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items()])
-        )
+        place = F.struct(*order)
+        reductions = [measure.summarize(measure.value, place).alias(name) for name, measure in measures.items()]
+        summaries = rows.where(self._is_hot()).groupBy(*group).agg(*reductions)
         across = Window.partitionBy(*self.key).orderBy(_SLICE)
         carries = [measure.look(F.col(name), across).alias(name) for name, measure in measures.items()]
         carried = summaries.select(*group, F.struct(*carries).alias("_carried"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from afterimage.incidents import keyed, lake_versions, latest_incidents
 from afterimage.operators.changes import first_per_group
 from afterimage.operators.graphs import connected_components, follow_pointers
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, previous
 from afterimage.storage import materialize
 
@@ -18,16 +19,18 @@ def linked_groups(lake: DataFrame) -> DataFrame:
     An id is linked only to the least id of each of its cases, so a case adds as many links as it
     has incidents, not as many as it has pairs.
     """
-    filings = materialize(keyed(lake).select("id", F.when(_has_case(), F.col("case_number")).alias("case_number")).distinct())
-    cases = filings.dropna().groupBy("case_number").agg(F.min("id").alias("least_id"))
-    filed = materialize(filings.join(cases, "case_number", "left").select("id", "least_id"))
-    components = connected_components(filed.dropna()).withColumnRenamed("node", "id")
+    linking = F.when(_has_case(), F.col("case_number")).alias("case_number")
+    filings = materialize(keyed(lake).select("id", linking).distinct())
+    cases = materialize(filings.dropna().groupBy("case_number").agg(F.min("id").alias("least_id")))
+    links = lookup(filings, cases, ["case_number"]).select("id", "least_id")
+    components = connected_components(links).withColumnRenamed("node", "id")
 
     # A case lies in one group, so counting it at its least id counts it once.
-    ids = filed.groupBy("id").agg(F.count_if(F.col("id") == F.col("least_id")).alias("cases_led"))
+    credits = filings.select("id", F.lit(0).alias("cases")).union(cases.select("least_id", F.lit(1)))
+    ids = credits.groupBy("id").agg(F.sum("cases").alias("cases"))
     members = ids.join(components, "id", "left").withColumn("group_id", F.coalesce("component", "id"))
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("cases_led").alias("case_numbers"))
-    return members.join(groups, "group_id").select("id", "group_id", "group_size", "case_numbers")
+    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("cases").alias("case_numbers"))
+    return lookup(members, groups, ["group_id"]).select("id", "group_id", "group_size", "case_numbers")
 
 
 def renumbering_chains(lake: DataFrame) -> DataFrame:
@@ -56,16 +59,19 @@ def duplicate_reports(lake: DataFrame, within: timedelta = timedelta(minutes=30)
     Along one time axis a group is simply a burst, so no pairs of incidents are formed.
     """
     scene = ["block", "iucr"]
-    incidents = materialize(latest_incidents(lake).select("id", "case_number", *scene, "date").dropna(subset=[*scene, "date"]))
+    located = latest_incidents(lake).dropna(subset=[*scene, "date"])
+    incidents = materialize(located.select("id", "case_number", *scene, "date"))
     moments = Timeline.fit(incidents, scene, "date").bursts(incidents.select(*scene, "date").distinct(), within)
+    reports = materialize(lookup(incidents, moments, [*scene, "date"]))
+
     event = [*scene, "burst_start"]
-    reports = materialize(incidents.join(moments, [*scene, "date"]))
     groups = reports.groupBy(*event).agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_distinct("case_number").alias("case_numbers"),
     )
-    return reports.join(groups.where(F.col("group_size") > 1), event).select("id", "group_id", "group_size", "case_numbers")
+    repeated = lookup(reports, groups.where(F.col("group_size") > 1), event)
+    return repeated.select("id", "group_id", "group_size", "case_numbers")
 
 
 def _has_case() -> Column:

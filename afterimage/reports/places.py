@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from afterimage.functions.times import each_day
 from afterimage.incidents import cell_of, lake_versions, latest_incidents, on_the_map
 from afterimage.operators.graphs import connected_components
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max, earlier_sum, previous
 from afterimage.storage import materialize
 
@@ -86,7 +87,7 @@ def block_repeats(lake: DataFrame, spans_in_days: tuple[int, ...] = (7, 30)) ->
         previous_date=earlier_max(F.when(enters, F.col("date"))),
         **{name: earlier_sum(in_span(days)) for days, name in names.items()},
     ).where(enters)
-    return incidents.join(moments, ["block", "date"]).select("id", "block", "date", *names.values(), "previous_date")
+    return lookup(incidents, moments, ["block", "date"]).select(*incidents.columns, *names.values(), "previous_date")
 
 
 def geocode_moves(lake: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def hotspots(lake: DataFrame, cell_feet: int = 1000, density: int = 2) -> DataFr
     sizes = labelled.groupBy("hotspot").agg(
         F.count("*").alias("hotspot_cells"), F.sum("incidents").alias("hotspot_incidents")
     )
-    return labelled.join(sizes, "hotspot").select(
+    return lookup(labelled, sizes, ["hotspot"]).select(
         "cell_x",
         "cell_y",
         "incidents",

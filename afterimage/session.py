@@ -4,11 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Joins rely on adaptive execution to split hot keys.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot key even where that costs a further shuffle downstream.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

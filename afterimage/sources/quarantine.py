@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterimage.operators.joins import lookup
 from afterimage.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ class Quarantine:
         if table.version:
             held = table.read().distinct().alias("held")
             same = [F.equal_null(f"rejected.{name}", f"held.{name}") for name in held.columns]
-            rows = rows.alias("rejected").join(held, same, "left_anti")
+            rows = lookup(rows.alias("rejected"), held, same, "left_anti")
         count = table.append(rows).count
         log.info("set aside %d rows in %s", count, table.path)
         return count

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from afterimage.operators.conform import conform
+from afterimage.operators.joins import lookup
 from afterimage.storage import Folder, counting
 
 # After this many patches a table is rewritten in one piece, which keeps reads cheap.
@@ -238,7 +239,7 @@ class Table:
             patched = scan(patches).groupBy(*self._key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
             same_key = [F.col(f"kept.{name}") == F.col(f"patched.{name}") for name in self._key]
             older = F.col(f"kept.{_COMMIT}") < F.col(f"patched.{_COMMIT}")
-            rows = rows.alias("kept").join(patched, [*same_key, older], "left_anti")
+            rows = lookup(rows.alias("kept"), patched, [*same_key, older], "left_anti")
         return rows.drop(_COMMIT)
 
     def _no_rows(self, schema: StructType) -> DataFrame:

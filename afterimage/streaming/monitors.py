@@ -14,6 +14,7 @@ from afterimage.functions.flags import is_true
 from afterimage.functions.times import lookback_floor, moment
 from afterimage.incidents import usable
 from afterimage.operators.changes import dated, missing_versions, one_per_version, rows_of_keys
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max
 from afterimage.plans.summary import Summary
 from afterimage.schemas import BOOLEAN, INCIDENTS, LAKE, LONG, TEXT, TIME, VERSION_KEY, struct, subset
@@ -56,7 +57,7 @@ class ArrestAlerts:
         state = F.struct("updated_on", "arrest")
         arrivals = one_per_version(batch.rows, INCIDENTS, [F.asc("db_updated")])
         is_newer = F.isnull("standing") | (F.col("updated_on") > F.col("standing.updated_on"))
-        with materialized(arrivals.join(self._standings.read_or_empty(), "id", "left").where(is_newer)) as news:
+        with materialized(lookup(arrivals, self._standings.read_or_empty(), ["id"], "left").where(is_newer)) as news:
             # The standings go last: until they are published, a replay finds the same news.
             if not batch.is_in(self.alerts):
                 scanned = Timeline.fit(news, INCIDENTS.key, "db_updated").scan(news, in_batch=earlier_max(state))
