@@ -18,7 +18,9 @@ from afterimage.storage import materialize
 
 def latest_versions(lake: DataFrame) -> DataFrame:
     """The latest row of each id, with the number of its `versions` and `lake_rows`."""
-    sightings = lake.groupBy("id").agg(F.count_distinct("updated_on").alias("versions"), F.count("*").alias("lake_rows"))
+    sightings = lake.groupBy("id").agg(
+        F.count_distinct("updated_on").alias("versions"), F.count("*").alias("lake_rows")
+    )
     return latest_per_key(lake, INCIDENTS, [F.desc("db_updated")]).join(sightings, "id")
 
 
@@ -131,7 +133,7 @@ def lookback_coverage(lake: DataFrame, lookbacks: Sequence[int] = range(9)) -> D
 
 def revision_activity(lake: DataFrame) -> DataFrame:
     """Per day of stamping: first versions, mere re-stamps, real changes and the stamp that most ids share."""
-    timeline, versions = lake_versions(lake.select("id", "updated_on", "db_updated", _content_digest(lake).alias("digest")))
+    timeline, versions = lake_versions(lake.withColumn("digest", _content_digest(lake)))
     linked = timeline.scan(versions, before=previous("updated_on", "digest"))
     day = F.to_date("updated_on")
     stamps = linked.groupBy("updated_on").agg(

@@ -1,15 +1,17 @@
-"""Looking at landed pulls before they are loaded: their shape, their faults and what they would change."""
+"""Looking at landed pulls before they are loaded: their shape, faults, effects and blind spots."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from afterimage.functions.times import lookback_floor, moment
+from afterimage.functions.times import each_day, lookback_floor
 from afterimage.functions.wire import read_json
 from afterimage.operators.changes import CHANGE_CLASS, STORED, active_snapshot, classify_changes
-from afterimage.operators.decode import FAULTS, each_fault, is_sound, required_paths, spread
+from afterimage.operators.decode import FAULTS, decode, each_fault, is_sound, required_paths, spread
+from afterimage.operators.joins import lookup
 from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS
-from afterimage.plans.intake import REJECTED_RECORDS, decode_landed, pull_sizes
+from afterimage.plans.intake import decode_landed, reject_faulty
+from afterimage.plans.lake import LOOKBACK_DAYS
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, TEXT, VERSION_KEY
 from afterimage.sources.quarantine import Quarantine
 from afterimage.storage import materialize
@@ -25,35 +27,35 @@ def key_profile(pulls: DataFrame) -> DataFrame:
 
     A key that is missing from a whole pull shows zeros, which is how a change at the source is seen.
     """
-    record = read_json(F.col("payload"), MapType(TEXT, TEXT))
-    shape = F.transform(
-        F.map_entries(record), lambda entry: F.struct(entry["key"].alias("field"), entry["value"].isNotNull().alias("filled"))
-    )
+    parsed = spread(pulls, "record_no").withColumn("record", read_json(F.col("payload"), MapType(TEXT, TEXT)))
+    keys = F.sort_array(F.array_distinct(F.map_keys("record")))
+    filled_keys = F.sort_array(F.map_keys(F.map_filter("record", lambda _, value: value.isNotNull())))
     # Records mostly share a few shapes, so they are counted by shape before their keys are spread out.
-    shapes = spread(pulls, "record_no").groupBy("pulled_at", shape.alias("shape")).agg(F.count("*").alias("records"))
-    # The null field stands for the record itself, and the key list is distinct because JSON may repeat a key.
-    fields = F.array_append(F.array_distinct("shape.field"), F.lit(None).cast(TEXT))
-    filled = F.exists("shape", lambda entry: (entry["field"] == F.col("field")) & entry["filled"])
-    seen = shapes.select("*", F.explode(fields).alias("field")).groupBy("pulled_at", "field").agg(
-        F.struct(F.sum("records").alias("present"), F.sum(F.when(filled, F.col("records"))).alias("filled")).alias("tally")
-    )
-    by_field = seen.groupBy("field").agg(F.map_from_entries(F.collect_list(F.struct("pulled_at", "tally"))).alias("by_pull"))
-    every_pull = F.array(*map(moment, pull_sizes(pulls))).cast("array<timestamp_ntz>")
-    tally = F.try_element_at("by_pull", "pulled_at")
-    grid = by_field.select("*", F.explode(every_pull).alias("pulled_at")).select(
-        "pulled_at", "field", *[F.coalesce(tally[name], F.lit(0)).alias(name) for name in ("present", "filled")]
+    shapes = materialize(parsed.groupBy("pulled_at", keys.alias("keys"), filled_keys.alias("filled_keys")).count())
+
+    def records_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    tallies = (
+        shapes.withColumn("field", F.explode("keys"))
+        .groupBy("pulled_at", "field")
+        .agg(
+            F.sum("count").alias("present"),
+            records_with(F.array_contains("filled_keys", F.col("field"))).alias("filled"),
+        )
     )
-    records = F.max(F.when(F.isnull("field"), F.col("present"))).over(Window.partitionBy("pulled_at"))
-    return grid.select(
-        "pulled_at", "field", records.alias("records"), "present", "filled", F.col("field").isin(*BUSINESS_COLUMNS).alias("declared")
-    ).where(F.isnotnull("field"))
+    sizes = shapes.groupBy("pulled_at").agg(records_with(F.isnotnull("keys")).alias("records"))
+    every_pull = sizes.agg(F.collect_list(F.struct("pulled_at", "records"))).scalar()
+    grid = tallies.select("field").distinct().withColumn("pulls", every_pull).select("field", F.inline("pulls"))
+    profile = grid.join(tallies, ["pulled_at", "field"], "left").fillna(0)
+    return profile.withColumn("declared", F.col("field").isin(*BUSINESS_COLUMNS))
 
 
 def validate(pulls: DataFrame, schema: StructType, quarantine: Quarantine) -> DataFrame:
     """List every fault of every record against a declared schema, and quarantine the faulty records."""
     decoded = decode_landed(pulls, schema, set(required_paths(schema)))
     faulty = materialize(decoded.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS))
-    quarantine.add(REJECTED_RECORDS, faulty)
+    reject_faulty(faulty, quarantine)
     return faulty.select("record_no", "pulled_at", each_fault())
 
 
@@ -65,8 +67,9 @@ def change_classes(pulls: DataFrame, flag_history: DataFrame, lookback_days: int
         .when(~_is_recent(lookback_days), "outside")
         .otherwise(F.col(CHANGE_CLASS))
     )
+    active_updated_on = F.col(STORED)["updated_on"].alias("active_updated_on")
     return classify_changes(pulled_versions(pulls), active, INCIDENTS).select(
-        "record_no", "id", "updated_on", F.col(STORED)["updated_on"].alias("active_updated_on"), verdict.alias(CHANGE_CLASS)
+        "record_no", "id", "updated_on", active_updated_on, verdict.alias(CHANGE_CLASS)
     )
 
 
@@ -110,5 +113,43 @@ def refresh_log(pulls: DataFrame, flag_history: DataFrame, lookback_days: int =
     )
 
 
+def outage_gaps(
+    lake: DataFrame, pulls: DataFrame, download: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The stretches of time that no pull looked at, because an outage lasted longer than the lookback.
+
+    Each gap comes with the lookback that would have bridged it, the number of the portal's present
+    versions that were stamped in it, and how many of these neither the lake nor a pull has.
+    """
+    looks = lake.select(F.col("db_updated").alias("at")).union(pulls.select("pulled_at"))
+    # One row per night, so the calendar bounds the window.
+    nights = looks.groupBy(F.to_date("at").alias("night")).agg(F.max("at").alias("gap_start"))
+    next_night = F.lead("night").over(Window.orderBy("night"))
+    gaps = materialize(
+        nights.select(
+            "gap_start",
+            lookback_floor(next_night, lookback_days).alias("gap_end"),
+            F.datediff(next_night, "night").alias("lookback_needed"),
+        ).where(F.col("gap_start") < F.col("gap_end"))
+    )
+
+    gap_days = gaps.withColumn("day", each_day(F.to_date("gap_start"), F.date_sub(F.to_date("gap_end"), 1)))
+    version = INCIDENTS.version_key
+    published = decode(download, VERSION_KEY).select(*version, F.lit(True).alias("in_portal"))
+    held = lake.select(*version).union(pulled_versions(pulls).select(*version)).withColumn("in_portal", F.lit(False))
+    sightings = published.union(held).dropna().withColumn("day", F.to_date("updated_on"))
+    versions = (
+        lookup(sightings, gap_days, ["day"])
+        .where(F.col("updated_on") > F.col("gap_start"))
+        .groupBy(*gaps.columns, *version)
+        .agg(F.bool_or("in_portal").alias("in_portal"), F.bool_and("in_portal").alias("only_there"))
+    )
+    return (
+        gaps.unionByName(versions, allowMissingColumns=True)
+        .groupBy(*gaps.columns)
+        .agg(F.count_if("in_portal").alias("portal_versions"), F.count_if("only_there").alias("missed_versions"))
+    )
+
+
 def _is_recent(lookback_days: int) -> Column:
     return F.col("updated_on") >= lookback_floor(F.col("pulled_at"), lookback_days)

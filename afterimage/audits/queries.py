@@ -30,6 +30,11 @@ def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.refresh_log(*_read(spark, data_dir, "portal_pulls", "flag_history"))
 
 
+def pull_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time that no pull covered, with the portal's versions that were lost in them."""
+    return pulls.outage_gaps(*_read(spark, data_dir, "incident_lake", "portal_pulls", "portal_snapshot"))
+
+
 def lake_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest lake row of each id, with how often the id was seen."""
     return lake.latest_versions(read_dataset(spark, data_dir, "incident_lake"))

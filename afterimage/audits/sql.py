@@ -71,9 +71,23 @@ SELECT p.pulled_at, p.pulled, coalesce(sum(records), 0)::BIGINT AS usable,
 FROM (SELECT pulled_at, count(*) AS pulled FROM portal_pulls GROUP BY ALL) p
 LEFT JOIN judged j ON j.pulled_at = p.pulled_at GROUP BY p.pulled_at, p.pulled"""
 
+PULL_OUTAGE_GAPS = f"""
+WITH looks AS (SELECT db_updated AS look FROM incident_lake UNION SELECT pulled_at FROM portal_pulls),
+gaps AS (
+    SELECT look AS gap_start, (next_night - 3)::TIMESTAMP AS gap_end, (next_night - look::DATE)::INT AS lookback_needed
+    FROM (SELECT look, lead(look::DATE) OVER (ORDER BY look) AS next_night FROM looks) WHERE gap_start < gap_end),
+published AS (
+    SELECT DISTINCT {read_as("id", "BIGINT")} AS id, {read_as("updated_on", "TIMESTAMP")} AS updated_on
+    FROM portal_snapshot),
+held AS (SELECT id, updated_on FROM incident_lake UNION SELECT id, updated_on FROM {PULLED_VERSIONS})
+SELECT gaps.*, count(p.id) AS portal_versions, count(p.id) FILTER (h.id IS NULL) AS missed_versions
+FROM gaps LEFT JOIN published p ON p.updated_on > gap_start AND p.updated_on < gap_end
+LEFT JOIN held h ON h.id = p.id AND h.updated_on = p.updated_on GROUP BY ALL"""
+
 LAKE_LATEST_VERSIONS = """
 SELECT * FROM (SELECT DISTINCT ON (id) * FROM incident_lake ORDER BY id, updated_on DESC NULLS LAST, db_updated DESC)
-JOIN (SELECT id, count(DISTINCT updated_on) AS versions, count(*) AS lake_rows FROM incident_lake GROUP BY id) USING (id)"""
+JOIN (SELECT id, count(DISTINCT updated_on) AS versions, count(*) AS lake_rows FROM incident_lake
+    GROUP BY id) USING (id)"""
 
 _VARYING = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in CONTENT_COLUMNS)
 
@@ -84,12 +98,14 @@ SELECT id, updated_on, count(DISTINCT row({CONTENT})) AS variants, count(*) AS l
 FROM {_USABLE_LAKE} GROUP BY id, updated_on HAVING variants > 1"""
 
 LAKE_LOAD_AUDIT = """
-WITH loads AS (SELECT id, updated_on, db_updated::DATE AS load_date, id <> 0 AND updated_on IS NOT NULL AS ok FROM incident_lake),
+WITH loads AS (SELECT id, updated_on, db_updated::DATE AS load_date, id <> 0 AND updated_on IS NOT NULL AS ok
+    FROM incident_lake),
 marked AS (
     SELECT *, load_date = min(load_date) OVER (PARTITION BY ok, id) AS id_is_new,
            load_date = min(load_date) OVER (PARTITION BY id, updated_on) AS version_is_new,
            updated_on < max(updated_on) OVER (
-               PARTITION BY id ORDER BY load_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS stale
+               PARTITION BY id ORDER BY load_date
+               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS stale
     FROM loads),
 nights AS (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM loads)
 SELECT load_date, count(id) AS lake_rows, count(id) FILTER (NOT ok) AS unusable_rows,
@@ -113,7 +129,8 @@ LOOKBACK_COVERAGE = f"""
 WITH trials AS (
     SELECT id, updated_on, db_updated::DATE - updated_on::DATE AS age, unnest(range(9)) AS days FROM {_USABLE_LAKE}),
 versions AS (
-    SELECT days, id, count(*) FILTER (age <= days) AS loaded, updated_on = max(updated_on) OVER (PARTITION BY id) AS newest
+    SELECT days, id, count(*) FILTER (age <= days) AS loaded,
+           updated_on = max(updated_on) OVER (PARTITION BY id) AS newest
     FROM trials GROUP BY days, id, updated_on)
 SELECT days::INT AS lookback_days, coalesce(sum(loaded), 0)::BIGINT AS rows_loaded,
        count(*) FILTER (loaded > 0) AS versions_caught, count(*) FILTER (loaded = 0) AS versions_missed,
@@ -169,7 +186,8 @@ SELECT coalesce(c.id, h.id) AS id,
             WHEN len({differing("c", "h", BUSINESS_COLUMNS)}) > 0 THEN 'content_differs' END AS status,
        c.updated_on AS current_updated_on, h.updated_on AS history_updated_on
 FROM {CURRENT_ROWS} c
-FULL JOIN (SELECT DISTINCT ON (id) * FROM {HISTORY_VERSIONS} WHERE is_active ORDER BY id, updated_on DESC) h ON h.id = c.id
+FULL JOIN (SELECT DISTINCT ON (id) * FROM {HISTORY_VERSIONS} WHERE is_active
+    ORDER BY id, updated_on DESC) h ON h.id = c.id
 WHERE status IS NOT NULL"""
 
 PORTAL_RECONCILIATION = f"""

@@ -46,6 +46,7 @@ _MONITORS = {
     "windows": monitors.UpdateWindows,
     "totals": monitors.DistrictTotals,
     "sessions": monitors.RevisionSessions,
+    "health": monitors.LoadHealth,
 }
 
 # Every parameter of a command is the option of the same name, required unless it has a default.
@@ -111,7 +112,11 @@ def pull(
 
 @_command
 def scan_pages(
-    responses: DataFrame, output: str, quarantine: Quarantine, run_date: date, lookback_days: int = pulling.LOOKBACK_DAYS
+    responses: DataFrame,
+    output: str,
+    quarantine: Quarantine,
+    run_date: date,
+    lookback_days: int = pulling.LOOKBACK_DAYS,
 ) -> None:
     """Turn stored page responses into wire records, and list the pages without a good response."""
     pulling.scan_responses(responses, quarantine, run_date, lookback_days).write.parquet(output)
@@ -163,11 +168,19 @@ def migrate_flag_history(flag_history: Table, history: Table) -> None:
 
 
 @_command
-def ingest_lake(pulls: DataFrame, lake: Table, quarantine: Quarantine, lookback_days: int = lakes.LOOKBACK_DAYS) -> None:
+def ingest_lake(
+    pulls: DataFrame, lake: Table, quarantine: Quarantine, lookback_days: int = lakes.LOOKBACK_DAYS
+) -> None:
     """Append the pulls that the lake does not hold yet."""
     lakes.ingest(pulls, lake, quarantine, lookback_days)
 
 
+@_command
+def salvage_rejected(quarantine: Quarantine, lake: Table, lookback_days: int = lakes.LOOKBACK_DAYS) -> None:
+    """Append the rejected records whose id and stamp are sound, without their unreadable values."""
+    lakes.salvage(quarantine, lake, lookback_days)
+
+
 @_command
 def compact_lake(lake: Table, output: str) -> None:
     """Write a table that holds each distinct record of the lake once."""
@@ -246,6 +259,12 @@ def replay_history(lake: Table, history: Table, current: Table) -> None:
     mending.replay(lake.read(), history, current)
 
 
+@_command
+def close_withdrawn(download: DataFrame, at: datetime, history: Table, current: Table) -> None:
+    """End the history of the incidents that a download taken at the given time no longer holds."""
+    mending.close_withdrawn(download, at, history, current)
+
+
 @_command
 def roll_back(history: Table, current: Table, at: datetime) -> None:
     """Return the warehouse to the versions stamped up to the given time."""
@@ -274,7 +293,9 @@ def stream_flag_history(
 
 
 @_command
-def stream_lake(arrivals: str, lake: Table, quarantine: Quarantine, checkpoint: str, interval: str | None = None) -> None:
+def stream_lake(
+    arrivals: str, lake: Table, quarantine: Quarantine, checkpoint: str, interval: str | None = None
+) -> None:
     """Append pulled records to the lake as they land."""
     pulls = read_arrivals(lake.spark, arrivals, schemas.PULLS)
     loads.ingest_lake(pulls, lake, quarantine, Schedule(checkpoint, interval)).awaitTermination()

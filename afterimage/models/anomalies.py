@@ -19,6 +19,8 @@ from afterimage.storage import materialize
 
 TRAITS = ("kind", "class_change", "age", "distance", "time_of_day")
 
+_QUARTERS_OF_THE_DAY = ["night", "morning", "afternoon", "evening"]
+
 
 def describe_revisions(lake: DataFrame) -> DataFrame:
     """Every version but an incident's first, with its `changed_columns` and its `TRAITS` as text."""
@@ -29,16 +31,17 @@ def describe_revisions(lake: DataFrame) -> DataFrame:
         .select("id", "updated_on", "old", F.struct(*CONTENT_COLUMNS).alias("new"))
         .withColumn("changed_columns", differing_fields("old", "new", CONTENT_COLUMNS))
     )
+    restamp = F.when(F.size("changed_columns") == 0, "re-stamp")
     withdrawn = F.when(is_true("old.arrest") & ~is_true("new.arrest"), "arrest withdrawn")
     old_class, new_class = (F.coalesce(offence_class(f"{side}.primary_type"), F.lit("?")) for side in ("old", "new"))
     placed = F.least("old.x_coordinate", "old.y_coordinate", "new.x_coordinate", "new.y_coordinate") > 0
     feet = F.hypot(*[F.col(f"new.{axis}_coordinate").cast("double") - F.col(f"old.{axis}_coordinate") for axis in "xy"])
     traits = {
-        "kind": F.when(F.size("changed_columns") == 0, "re-stamp").otherwise(F.concat_ws(", ", "changed_columns", withdrawn)),
+        "kind": F.concat_ws(", ", "changed_columns", restamp, withdrawn),
         "class_change": F.when(old_class != new_class, F.concat_ws(" to ", old_class, new_class)).otherwise("none"),
         "age": _magnitude(F.datediff(F.to_date("updated_on"), F.to_date("new.date")), "days"),
         "distance": _magnitude(F.when(placed, feet), "feet"),
-        "time_of_day": F.get(F.lit(["night", "morning", "afternoon", "evening"]), (F.hour("updated_on") / 6).cast("int")),
+        "time_of_day": F.get(F.lit(_QUARTERS_OF_THE_DAY), (F.hour("updated_on") / 6).cast("int")),
     }
     return revisions.withColumns(traits).select(
         "id", "updated_on", F.col("old.updated_on").alias("previous_updated_on"), "changed_columns", *TRAITS
@@ -64,7 +67,8 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
     surprised = patterns.withColumns({"kind_bits": F.log2(everything / weight_of("kind")), **bits})
 
     explained = [
-        F.struct(F.col(f"{name}_bits").alias("bits"), F.concat(F.lit(f"{name}: "), name).alias("text")) for name in TRAITS
+        F.struct(F.col(f"{name}_bits").alias("bits"), F.concat(F.lit(f"{name}: "), name).alias("text"))
+        for name in TRAITS
     ]
     scored = surprised.select(
         *TRAITS,
@@ -73,7 +77,8 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
         F.greatest(*explained)["text"].alias("reason"),
     )
     levels = scored.groupBy("score").agg(F.sum("revisions").alias("tied"))
-    ranks = levels.select("score", (F.sum("tied").over(Window.orderBy(F.desc("score"))) - F.col("tied") + 1).alias("rank"))
+    higher = F.sum("tied").over(Window.orderBy(F.desc("score"))) - F.col("tied")
+    ranks = levels.select("score", (higher + 1).alias("rank"))
     return scored.join(ranks, "score").select(*TRAITS, "score", "rank", "reason")
 
 

@@ -26,7 +26,8 @@ def forecast_districts(daily: DataFrame, first_day: date, days: int = 28) -> Dat
     """
     past = daily.where(F.col("day") < first_day).withColumn("days_ago", F.datediff(F.lit(first_day), "day"))
     # One number for each day of the last 56 weeks.
-    city = dict(past.where(F.col("days_ago") <= _YEAR_DAYS + _RECENT_DAYS).groupBy("days_ago").sum("incidents").collect())
+    in_reach = past.where(F.col("days_ago") <= _YEAR_DAYS + _RECENT_DAYS)
+    city = dict(in_reach.groupBy("days_ago").sum("incidents").collect())
 
     def in_last(span: int) -> Column:
         return F.sum(F.when(F.col("days_ago") <= span, F.col("incidents")).otherwise(0))

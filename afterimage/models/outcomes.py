@@ -42,9 +42,11 @@ def arrest_examples(history: DataFrame, horizon: timedelta = HORIZON) -> DataFra
 
 def reclassification_examples(history: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """All first versions; `outcome` says whether the offence class changed within the horizon."""
-    return _with_outcome(
-        first_versions(history), history, horizon, lambda later: ~offence_class(later["primary_type"]).eqNullSafe(offence_class())
-    )
+
+    def has_other_class(later: Column) -> Column:
+        return ~offence_class(later["primary_type"]).eqNullSafe(offence_class())
+
+    return _with_outcome(first_versions(history), history, horizon, has_other_class)
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel:
@@ -60,7 +62,7 @@ def train(examples: DataFrame, path: str) -> PipelineModel:
     encode = FeatureHasher(inputCols=list(_PREDICTORS), outputCol="features", numFeatures=_HASH_SLOTS)
     counted = derive.transform(examples).groupBy(*_PREDICTORS, F.col("outcome").cast("double").alias("label")).count()
     # Half an example of each outcome keeps the fit defined when the data has only one, or none.
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("count"))
+    prior = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("count", F.lit(0.5))
     with materialized(counted.unionByName(prior, allowMissingColumns=True)) as cells:
         weight = cells.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(

@@ -39,7 +39,8 @@ def community_area_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted community area of each incident that has none or was not learned from."""
     incidents = latest_incidents(read_dataset(spark, data_dir, "incident_lake")).where(on_the_map())
     teaches = F.isnotnull("community_area") & is_true(F.col("date") < moment(TESTED_FROM))
-    placed = materialize(incidents.select("id", "x_coordinate", "y_coordinate", "community_area", teaches.alias("teaches")))
+    columns = ["id", "x_coordinate", "y_coordinate", "community_area", teaches.alias("teaches")]
+    placed = materialize(incidents.select(*columns))
     predicted = areas.predict_areas(placed.where(~F.col("teaches")), areas.learn_areas(placed.where("teaches")))
     return predicted.select("id", "community_area", "predicted_area")
 

@@ -144,8 +144,8 @@ class _Reading:
             wire = self._checked(wire, read_json(wire, wire_type), path, step)
             step += 1
         members = [
-            self.value(wire[inner.name], wire_type[inner.name].dataType, inner, wire, f"{path}.", step).alias(inner.name)
-            for inner in kind
+            self.value(wire[name], wire_type[name].dataType, kind[name], wire, f"{path}.", step).alias(name)
+            for name in kind.names
         ]
         return wire if wire_type == kind else F.when(wire.isNotNull(), F.struct(*members))
 

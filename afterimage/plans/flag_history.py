@@ -9,19 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true, transition_date
-from afterimage.functions.wire import read_scalar
 from afterimage.operators.changes import CHANGE_CLASS, CHANGED, active_snapshot, latest_per_key
 from afterimage.operators.decode import FAULTS, decode
 from afterimage.operators.intervals import chain_versions, version_timeline
 from afterimage.operators.merges import deactivate_keys, flag_versions, revise_flag_history
 from afterimage.operators.normalize import nan_to_null
 from afterimage.operators.timeline import following, previous
-from afterimage.plans.intake import accepted_records, land_download
+from afterimage.plans.intake import accepted_records, land_download, withdrawn_ids
 from afterimage.plans.lake import with_lake_defaults
 from afterimage.schemas import FLAG_RECORD, INCIDENT, INCIDENTS, LONG, subset
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
-from afterimage.storage import counting, materialized
+from afterimage.storage import counting, materialize, materialized
 
 NIGHTLY_LOOKBACK_DAYS = 2
 CATCH_UP_LOOKBACK_DAYS = 8
@@ -88,18 +87,13 @@ def record_versions(records: DataFrame, history: Table) -> tuple[int, int]:
 
 
 def retire_withdrawn(download: DataFrame, history: Table) -> Written:
-    """Deactivate the incidents that a full download no longer holds; pulls never reveal a withdrawal.
+    """Deactivate the incidents that a full download no longer holds.
 
     The result marks the rows that lost their active flag as `retired`.
     """
     stored = history.read()
-    published = download.select(read_scalar(F.col("id"), LONG).alias("id"), F.lit(True).alias("published"))
-    withdrawn = (
-        published.unionByName(stored.select("id", F.lit(False).alias("published")))
-        .groupBy("id")
-        .agg(F.bool_or("published").alias("published"))
-        .where(~F.col("published"))
-    )
+    # Written down first, so that Spark sees how few they are and need not shuffle the history.
+    withdrawn = materialize(withdrawn_ids(stored, download))
     revised = deactivate_keys(stored.withColumn("was_active", is_true("is_active")), withdrawn, INCIDENTS)
     return history.replace(
         revised.withColumn("retired", F.col("was_active") & ~is_true("is_active")), annotations=["retired"]

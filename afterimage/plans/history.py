@@ -2,17 +2,22 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterimage.functions.flags import is_true
 from afterimage.functions.times import moment
+from afterimage.incidents import keyed
 from afterimage.operators.changes import dated, first_per_group, undated
 from afterimage.operators.intervals import chain_versions, collapse_unchanged, range_until, version_timeline
+from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import following, overall_sum
+from afterimage.plans.intake import withdrawn_ids
 from afterimage.plans.warehouse import UNDATED_LAKE_ROWS, rebuild_current
 from afterimage.schemas import INCIDENTS, LAKE
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
+from afterimage.storage import materialize
 
 UNDATED_HISTORY_ROWS = "undated_history_rows"
 
@@ -54,6 +59,32 @@ def collapse_restamps(history: Table) -> Written:
     return history.replace(collapse_unchanged(history.read(), INCIDENTS), annotations=["versions"])
 
 
+def close_withdrawn(download: DataFrame, downloaded_at: datetime, history: Table, current: Table) -> Written:
+    """End the history of incidents that a full download no longer holds, and drop them from the current table.
+
+    Without this a withdrawn incident stays valid for ever and inflates every later count. Its active
+    rows end at the time of the download and are marked `withdrawn` in the result. Rows stamped after
+    the download, and those of the keyless id, say nothing about a withdrawal and stay.
+    """
+    stored, newest = history.read(), current.read()
+    gone = materialize(keyed(withdrawn_ids(stored.select("id").union(newest.select("id")), download)))
+
+    def marked(rows: DataFrame, condition: Column) -> DataFrame:
+        listed = lookup(rows, gone.withColumn("gone", F.lit(True)), ["id"], "left")
+        was_expected = F.col("updated_on") <= moment(downloaded_at)
+        return listed.withColumn("withdrawn", is_true(F.col("gone") & was_expected & condition))
+
+    withdrawn = F.col("withdrawn")
+    # Both tables keep their notes, or the next load would merge the whole lake and bring the incidents back.
+    current.replace(marked(newest, F.lit(True)).where(~withdrawn), current.notes)
+    ends = {
+        INCIDENTS.active: F.when(withdrawn, False).otherwise(F.col(INCIDENTS.active)),
+        INCIDENTS.expiry: F.when(withdrawn, moment(downloaded_at)).otherwise(F.col(INCIDENTS.expiry)),
+    }
+    closed = marked(stored, F.col(INCIDENTS.active)).withColumns(ends)
+    return history.replace(closed, history.notes, annotations=["withdrawn"])
+
+
 def roll_back(history: Table, current: Table, restore_point: datetime) -> Written:
     """Return both tables to the versions stamped up to `restore_point`, reopening each id's last one.
 

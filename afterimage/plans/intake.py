@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterimage.functions.times import lookback_floor, moment
+from afterimage.functions.wire import read_scalar
 from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound, spread
 from afterimage.operators.normalize import encode_json
-from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, TEXT
+from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, LONG, TEXT
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table
 from afterimage.storage import cached
@@ -28,6 +29,14 @@ def land_download(download: DataFrame, downloaded_at: datetime) -> DataFrame:
     return download.withColumnRenamed("line_no", "record_no").withColumn("pulled_at", moment(downloaded_at))
 
 
+def withdrawn_ids(stored: DataFrame, download: DataFrame) -> DataFrame:
+    """The stored ids that no row of a full download has. Pulls never reveal such a withdrawal."""
+    published = download.select(read_scalar(F.col("id"), LONG).alias("id"), F.lit(True).alias("published"))
+    sightings = published.union(stored.select("id", F.lit(False)))
+    ids = sightings.groupBy("id").agg(F.bool_or("published").alias("published"))
+    return ids.where(~F.col("published")).select("id")
+
+
 def pull_sizes(landed: DataFrame) -> dict[datetime, int]:
     """The number of records of each pull, oldest pull first."""
     return dict(sorted(landed.groupBy("pulled_at").count().collect()))
@@ -55,6 +64,12 @@ def decode_landed(landed: DataFrame, schema: StructType, required: Collection[st
     return decode(wire, schema, required).withColumn("payload", F.to_json("_wire")).drop("_wire")
 
 
+def reject_faulty(decoded: DataFrame, quarantine: Quarantine) -> int:
+    """Quarantine each faulty record once, in the form in which it landed, so that it can be corrected and reloaded."""
+    faulty = decoded.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS)
+    return quarantine.add(REJECTED_RECORDS, faulty, identity=["record_no", "pulled_at"])
+
+
 @contextmanager
 def accepted_records(
     landed: DataFrame,
@@ -65,13 +80,12 @@ def accepted_records(
 ) -> Iterator[DataFrame]:
     """Quarantine the faulty records and yield the sound ones that lie within their pull's lookback.
 
-    Each record is parsed once. The quarantine gets the columns of a pull, so that a record can be
-    corrected there and loaded again.
+    Each record is parsed only once for both.
     """
     decoded = decode_landed(landed, schema, required)
     if lookback_days is not None:
         recent = F.col(INCIDENTS.version) >= lookback_floor(F.col("pulled_at"), lookback_days)
         decoded = decoded.where(recent | ~is_sound())
     with cached(decoded.withColumn("payload", F.when(~is_sound(), F.col("payload")))) as records:
-        quarantine.add(REJECTED_RECORDS, records.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS))
+        reject_faulty(records, quarantine)
         yield records.where(is_sound()).select("record_no", "pulled_at", *schema.names)

@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import moment
+from afterimage.operators.changes import within_lookback
+from afterimage.operators.decode import is_sound
 from afterimage.operators.normalize import default_struct, fill_defaults, stamp_load_time
-from afterimage.plans.intake import accepted_records, pull_notes, pull_sizes, pulls_not_in
-from afterimage.schemas import BUSINESS_COLUMNS, INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, TIME, extend
+from afterimage.plans.intake import (
+    REJECTED_RECORDS,
+    accepted_records,
+    decode_landed,
+    pull_notes,
+    pull_sizes,
+    pulls_not_in,
+)
+from afterimage.schemas import BUSINESS_COLUMNS, INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, PULLS, TIME, extend
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
 
@@ -63,6 +72,25 @@ def append_pulls(records: DataFrame, pulls: Iterable[datetime], lake: Table) ->
     return lake.append(as_lake_rows(records), pull_notes(pulls))
 
 
+def salvage(quarantine: Quarantine, lake: Table, lookback_days: int = LOOKBACK_DAYS) -> Written:
+    """Append the rejected records whose id and stamp are sound, taking each unreadable value as absent.
+
+    The portal will not serve a version again once it has a newer one, so a stray character in a
+    coordinate would otherwise cost the history that version. The lake notes how far it has read the
+    quarantine, so no record is salvaged twice.
+    """
+    increment = quarantine.table(REJECTED_RECORDS).increment_for(lake)
+    if increment is None:
+        return Written(lake.read().limit(0), 0)
+    records = decode_landed(increment.rows.select(*PULLS.names), INCIDENT)
+    # Sound records can be here on account of another job, but then the lake has taken them already.
+    damaged = records.where(~is_sound() & F.isnotnull("id"))
+    rows = as_lake_rows(within_lookback(damaged, INCIDENTS, F.col("pulled_at"), lookback_days))
+    written = lake.append(rows, increment.note)
+    log.info("salvaged %d records into %s", written.count, lake.path)
+    return written
+
+
 def compacted_lake_table(spark: SparkSession, path: str) -> Table:
     """The table that `compact` writes, partitioned by the date of first load."""
     schema = extend(INCIDENT, first_loaded=TIME, last_loaded=TIME, lake_rows=LONG)

@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from afterimage.operators.merges import Expire
-from afterimage.plans import flag_history, history, lake, landing, summary, warehouse
+from afterimage.plans import flag_history, history, intake, lake, landing, summary, warehouse
+from afterimage.schemas import INCIDENT, LAKE
 from afterimage.sources.catalog import Sandbox
 
 # The run that the named queries stand for. The jobs themselves take these as arguments.
@@ -59,6 +60,13 @@ def lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine).rows.drop("record_no")
 
 
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records that the lake can still take, with their unreadable values left out."""
+    box = Sandbox(spark, data_dir, start_empty=True)
+    intake.reject_faulty(intake.decode_landed(box.read("portal_pulls"), INCIDENT), box.quarantine)
+    return lake.salvage(box.quarantine, box.lake).rows.select("record_no", *LAKE.names)
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake with each distinct record once."""
     box = Sandbox(spark, data_dir)
@@ -133,6 +141,13 @@ def history_collapse_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.collapse_restamps(Sandbox(spark, data_dir).history).rows
 
 
+def warehouse_close_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of the interval history after ending those of incidents that the portal withdrew."""
+    box = Sandbox(spark, data_dir)
+    written = history.close_withdrawn(box.read("portal_snapshot"), DOWNLOADED_AT, box.history, box.current)
+    return written.rows.select("id", "updated_on", "is_active", "record_expr_date", "withdrawn")
+
+
 def warehouse_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interval history after rolling the warehouse back to the end of 2023."""
     box = Sandbox(spark, data_dir)

@@ -7,6 +7,7 @@ from afterimage.sql import (
     CURRENT_ROWS,
     DOWNLOADED,
     EMPTY_LOCATION,
+    FAULTY,
     HISTORY,
     HISTORY_VERSIONS,
     OPEN_END,
@@ -113,7 +114,12 @@ typed AS (
 SELECT {HISTORY} FROM {chained("typed")}"""
 
 LAKE_INGEST = f"""
-SELECT {BUSINESS}, pulled_at AS db_updated, pulled_at::DATE AS load_date FROM {lake_records(PULLED)} WHERE {recent(3)}"""
+SELECT {BUSINESS}, pulled_at AS db_updated, pulled_at::DATE AS load_date FROM {lake_records(PULLED)}
+WHERE {recent(3)}"""
+
+QUARANTINE_SALVAGE = f"""
+SELECT record_no, {BUSINESS}, pulled_at AS db_updated
+FROM {lake_records(PULLED, f"{FAULTY} AND {read_as('wire.id', 'BIGINT')} IS NOT NULL")} WHERE {recent(3)}"""
 
 LAKE_COMPACTION = f"""
 SELECT {BUSINESS}, min(db_updated) AS first_loaded, max(db_updated) AS last_loaded, count(*) AS lake_rows
@@ -149,7 +155,8 @@ recorded AS (
         SELECT 1 FROM offers e WHERE e.id = o.id AND e.load_date < o.load_date AND e.updated_on >= o.updated_on))
 SELECT {HISTORY}, load_date FROM {chained("recorded")}"""
 
-_WITH_STORED_RANGE = f"(SELECT * RENAME (is_active AS was_active, record_expr_date AS was_until) FROM {HISTORY_VERSIONS})"
+_WITH_STORED_RANGE = f"""
+(SELECT * RENAME (is_active AS was_active, record_expr_date AS was_until) FROM {HISTORY_VERSIONS})"""
 
 HISTORY_RANGE_REPAIR = f"""
 SELECT {HISTORY}, is_active IS DISTINCT FROM was_active OR record_expr_date IS DISTINCT FROM was_until AS repaired
@@ -168,9 +175,20 @@ WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_on)
               - row_number() OVER (PARTITION BY id, {CONTENT}, location ORDER BY updated_on) AS island
     FROM {HISTORY_VERSIONS}),
-runs AS (SELECT id, {CONTENT}, location, island, min(updated_on) AS updated_on, count(*) AS versions FROM islands GROUP BY ALL)
+runs AS (SELECT id, {CONTENT}, location, island, min(updated_on) AS updated_on, count(*) AS versions FROM islands
+    GROUP BY ALL)
 SELECT {HISTORY}, versions FROM {chained("runs")}"""
 
+WAREHOUSE_CLOSE_WITHDRAWN = f"""
+WITH published AS (SELECT DISTINCT {read_as("id", "BIGINT")} AS id FROM portal_snapshot),
+marked AS (
+    SELECT h.*, TIMESTAMP '2024-06-30 21:00:00' AS downloaded_at,
+           (p.id IS NULL AND h.id <> 0 AND is_active AND updated_on <= downloaded_at) IS TRUE AS withdrawn
+    FROM incident_history h LEFT JOIN published p ON p.id = h.id)
+SELECT id, updated_on, is_active AND NOT withdrawn AS is_active,
+       CASE WHEN withdrawn THEN downloaded_at ELSE record_expr_date END AS record_expr_date, withdrawn
+FROM marked"""
+
 WAREHOUSE_ROLLBACK = f"""
 WITH kept AS (SELECT {BUSINESS} FROM {HISTORY_VERSIONS} WHERE updated_on <= TIMESTAMP '2023-12-31 21:00:00')
 SELECT {HISTORY} FROM {chained("kept")}"""

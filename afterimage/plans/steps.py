@@ -97,7 +97,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the download that are new or changed for the flag history."""
-    return changes.insert_set(_download(spark, data_dir), active_snapshot(spark, data_dir), INCIDENTS).drop(changes.STORED)
+    news = changes.insert_set(_download(spark, data_dir), active_snapshot(spark, data_dir), INCIDENTS)
+    return news.drop(changes.STORED)
 
 
 def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def transition_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of the interval history with the arrest date that a flag history would give it."""
     timeline, versions = version_timeline(_history(spark, data_dir), INCIDENTS)
     turned = flags.transition_date("arrest", "before.arrest", "updated_on")
-    return timeline.scan(versions, before=previous("arrest")).select("id", "updated_on", "arrest", turned.alias("arrest_date"))
+    linked = timeline.scan(versions, before=previous("arrest"))
+    return linked.select("id", "updated_on", "arrest", turned.alias("arrest_date"))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +198,8 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.latest_per_key(changes.dated(read_dataset(spark, data_dir, "incident_current"), INCIDENTS), INCIDENTS)
+    stored = read_dataset(spark, data_dir, "incident_current")
+    return changes.latest_per_key(changes.dated(stored, INCIDENTS), INCIDENTS)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from afterimage.sql import (
     address,
     json_of,
     read_as,
-    sound_records,
+    typed_records,
     unreadable,
 )
 
 _DOWNLOAD = f"""(
-    SELECT record_no AS line_no, {BUSINESS} FROM {sound_records(DOWNLOADED)}
+    SELECT record_no AS line_no, {BUSINESS} FROM {typed_records(DOWNLOADED)}
     WHERE id IS NOT NULL AND updated_on IS NOT NULL)"""
 
 _CLASSIFIED = f"""(

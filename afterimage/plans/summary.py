@@ -42,7 +42,8 @@ class Summary:
         if self.ledger.version:
             # A commit left over from a stopped run must be counted before this one overwrites its entries.
             self.settle()
-        entry = F.struct(*[value.alias(name) for name, value in self._groups.items()], is_true("arrest").alias("arrest"))
+        group = [value.alias(name) for name, value in self._groups.items()]
+        entry = F.struct(*group, is_true("arrest").alias("arrest"))
         offers = latest_per_key(usable(rows), INCIDENTS, [precedence.desc()]).select(
             "id", F.struct("updated_on", precedence.alias("precedence")).alias("rank"), entry.alias("entry")
         )

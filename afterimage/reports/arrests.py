@@ -85,9 +85,10 @@ def survival_curve(flag_history: DataFrame, observed_until: date) -> DataFrame:
         .agg(F.count("*").alias("ending"), F.count_if(F.col("first_arrest") <= end).alias("arrests"))
     )
     district = Window.partitionBy("district")
-    steps = durations.withColumn("at_risk", F.sum("ending").over(district.orderBy(F.desc("days"))))
+    at_risk = F.sum("ending").over(district.orderBy(F.desc("days")))
+    steps = durations.withColumn("at_risk", at_risk).where(F.col("arrests") > 0)
     survival = F.product(1 - F.col("arrests") / F.col("at_risk")).over(district.orderBy("days"))
-    return steps.where(F.col("arrests") > 0).select("district", "days", "at_risk", "arrests", survival.alias("survival"))
+    return steps.select("district", "days", "at_risk", "arrests", survival.alias("survival"))
 
 
 def open_backlog(history: DataFrame, first_day: date, last_day: date) -> DataFrame:

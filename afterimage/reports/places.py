@@ -27,7 +27,8 @@ def district_trend(lake: DataFrame, first_day: date, last_day: date) -> DataFram
     lead_in = first_day - timedelta(days=_YEAR_DAYS + 27)
     # The period bounds each district's map. Days outside it only show that the district exists.
     in_period = F.when(F.col("day").between(lead_in, last_day), F.struct("day", "incidents"))
-    districts = daily_counts(lake).groupBy("district").agg(F.map_from_entries(F.collect_list(in_period)).alias("by_day"))
+    by_day = F.map_from_entries(F.collect_list(in_period))
+    districts = daily_counts(lake).groupBy("district").agg(by_day.alias("by_day"))
     series = districts.select("*", each_day(lead_in, last_day).alias("day")).select(
         "district", "day", F.coalesce(F.try_element_at("by_day", "day"), F.lit(0)).alias("incidents")
     )
@@ -114,7 +115,8 @@ def hotspots(lake: DataFrame, cell_feet: int = 1000, density: int = 2) -> DataFr
     spot is named after its least cell.
     """
     position = [cell_of(f"{axis}_coordinate", cell_feet).alias(f"cell_{axis}") for axis in "xy"]
-    cells = materialize(latest_incidents(lake).where(on_the_map()).groupBy(*position).agg(F.count("*").alias("incidents")))
+    incidents = latest_incidents(lake).where(on_the_map())
+    cells = materialize(incidents.groupBy(*position).agg(F.count("*").alias("incidents")))
     occupied, total = cells.agg(F.count("*"), F.coalesce(F.sum("incidents"), F.lit(0))).first()
 
     def cell(right: int, up: int) -> Column:

@@ -51,12 +51,12 @@ def snapshot_diff(history: DataFrame, old_moment: datetime, new_moment: datetime
     """Incidents `added` or `revised` between two moments. A change that was undone in between is none."""
     if new_moment < old_moment:
         raise ValueError(f"the new moment {new_moment} lies before the old one, {old_moment}")
+    stamp = F.col("updated_on")
 
     def state(condition: Column, name: str) -> DataFrame:
         latest = latest_per_key(usable(history).where(condition), INCIDENTS)
-        return latest.select("id", F.col("updated_on").alias(f"{name}_updated_on"), F.struct(*CONTENT_COLUMNS).alias(name))
+        return latest.select("id", stamp.alias(f"{name}_updated_on"), F.struct(*CONTENT_COLUMNS).alias(name))
 
-    stamp = F.col("updated_on")
     old = state(stamp <= moment(old_moment), "old")
     new = state((stamp > moment(old_moment)) & (stamp <= moment(new_moment)), "new")
     return new.join(old, "id", "left").where(~F.equal_null("old", "new")).select(

@@ -51,7 +51,8 @@ FROM spans o JOIN spans n ON n.id = o.id AND n.updated_on = o.successor WHERE o.
 )
 
 HISTORY_SNAPSHOT_DIFF = f"""
-WITH o AS (SELECT DISTINCT ON (id) * FROM {_VERSIONS} WHERE updated_on <= '2023-09-30 21:00:00' ORDER BY id, updated_on DESC),
+WITH o AS (SELECT DISTINCT ON (id) * FROM {_VERSIONS} WHERE updated_on <= '2023-09-30 21:00:00'
+    ORDER BY id, updated_on DESC),
 n AS (SELECT DISTINCT ON (id) * FROM {_VERSIONS} WHERE updated_on <= '2024-03-31 21:00:00' ORDER BY id, updated_on DESC)
 SELECT n.id, CASE WHEN o.id IS NULL THEN 'added' ELSE 'revised' END AS change,
        o.updated_on AS old_updated_on, n.updated_on AS new_updated_on,
@@ -74,7 +75,8 @@ FROM counts WINDOW w AS (PARTITION BY month ORDER BY report_date)"""
 
 RECLASSIFICATION_MATRIX = f"""
 SELECT first_type, last_type, count(*) AS incidents, count(*) / sum(count(*)) OVER (PARTITION BY first_type) AS share
-FROM (SELECT first({OFFENCE_CLASS} ORDER BY updated_on) AS first_type, last({OFFENCE_CLASS} ORDER BY updated_on) AS last_type
+FROM (SELECT first({OFFENCE_CLASS} ORDER BY updated_on) AS first_type,
+       last({OFFENCE_CLASS} ORDER BY updated_on) AS last_type
       FROM {_VERSIONS} GROUP BY id)
 GROUP BY first_type, last_type"""
 
@@ -105,7 +107,8 @@ TIME_TO_ARREST = f"""
 WITH classes AS (
     SELECT {OFFENCE_CLASS} AS class, count(*) AS incidents, count(wait) AS arrested, avg(wait) AS mean_days,
            list(wait ORDER BY wait NULLS LAST) AS waits
-    FROM (SELECT *, CASE WHEN first_arrest >= date::DATE THEN (first_arrest - date::DATE)::INT END AS wait FROM {_CASES})
+    FROM (SELECT *, CASE WHEN first_arrest >= date::DATE THEN (first_arrest - date::DATE)::INT END AS wait
+        FROM {_CASES})
     GROUP BY class)
 SELECT class AS primary_type, incidents, arrested, mean_days, waits[(arrested + 1) // 2] AS median_days,
        waits[(9 * arrested + 9) // 10] AS p90_days
@@ -124,7 +127,8 @@ SELECT *, product(1 - arrests / at_risk) OVER (PARTITION BY district ORDER BY da
 FROM steps WHERE arrests > 0"""
 
 OPEN_CASE_BACKLOG = f"""
-WITH grid AS (SELECT {_each("2023-01-01", "2024-03-31")} AS day, district FROM (SELECT DISTINCT district FROM {_VERSIONS}))
+WITH grid AS (
+    SELECT {_each("2023-01-01", "2024-03-31")} AS day, district FROM (SELECT DISTINCT district FROM {_VERSIONS}))
 SELECT day, g.district, count(id) AS known_incidents, count(id) FILTER (arrest IS NOT TRUE) AS open_incidents
 FROM grid g LEFT JOIN {_SPANS} v
   ON v.district IS NOT DISTINCT FROM g.district AND v.updated_on < day + 1 AND v.successor >= day + 1
@@ -161,7 +165,8 @@ FROM {LATEST_INCIDENTS} WHERE block IS NOT NULL AND date IS NOT NULL WINDOW w AS
 
 GEOCODE_MOVES = f"""
 SELECT id, updated_on, lag(updated_on) OVER w AS previous_updated_on,
-       sqrt((x_coordinate::HUGEINT - lag(x_coordinate) OVER w) ** 2 + (y_coordinate::HUGEINT - lag(y_coordinate) OVER w) ** 2)
+       sqrt((x_coordinate::HUGEINT - lag(x_coordinate) OVER w) ** 2
+              + (y_coordinate::HUGEINT - lag(y_coordinate) OVER w) ** 2)
            AS distance_feet,
        lag(district) OVER w AS old_district, district AS new_district
 FROM {LAKE_VERSIONS} WHERE x_coordinate <> 0 AND y_coordinate <> 0

@@ -1,6 +1,7 @@
 """Where jobs put the rows they cannot use, so that nothing is lost without a trace."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,14 @@ class Quarantine:
         """The table that holds one kind of rejected row."""
         return Table(self._spark, f"{self._path}/{kind}")
 
-    def add(self, kind: str, rows: DataFrame) -> int:
-        """Set rows aside and return how many. Rows held from an earlier run are not added again."""
+    def add(self, kind: str, rows: DataFrame, identity: Sequence[str] = ()) -> int:
+        """Set rows aside and return how many.
+
+        Rows that are held already, judged by the columns `identity` or else by all, are not added again.
+        """
         table = self.table(kind)
         if table.version:
-            held = table.read().distinct().alias("held")
+            held = table.read().select(*identity or rows.columns).distinct().alias("held")
             same = [F.equal_null(f"rejected.{name}", f"held.{name}") for name in held.columns]
             rows = lookup(rows.alias("rejected"), held, same, "left_anti")
         count = table.append(rows).count

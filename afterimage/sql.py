@@ -127,23 +127,25 @@ LAKE_FAULTS = {
         f"(wire.location.human_address IS NOT NULL AND {json_of('wire.location.human_address')} IS NULL)"
     ),
 }
+FAULTY = f"({' OR '.join(LAKE_FAULTS.values())})"
+SOUND = f"is_object AND NOT {FAULTY}"
 
 
-def sound_records(landed: str) -> str:
-    """The landed records whose values are all readable as the lake's types, typed."""
+def typed_records(landed: str, condition: str = SOUND) -> str:
+    """The landed records `wire` that meet the condition, in the lake's types."""
     casts = ", ".join(f"{read_as(f'wire.{name}', kind)} AS {name}" for name, kind in LAKE_TYPES.items())
     return f"""(
         SELECT * EXCLUDE (is_object, location_text) REPLACE ({casts}, {typed_location("wire.location")} AS location)
-        FROM {landed} wire WHERE is_object AND NOT ({" OR ".join(LAKE_FAULTS.values())}))"""
+        FROM {landed} wire WHERE {condition})"""
 
 
-def lake_records(landed: str) -> str:
-    """Sound records with the lake's defaults."""
+def lake_records(landed: str, condition: str = SOUND) -> str:
+    """Typed records with the lake's defaults."""
     return f"""(
         SELECT * REPLACE (coalesce(id, 0) AS id, coalesce(x_coordinate, 0) AS x_coordinate,
                           coalesce(y_coordinate, 0) AS y_coordinate, coalesce(latitude, 0) AS latitude,
                           coalesce(longitude, 0) AS longitude, coalesce(location, {EMPTY_LOCATION}) AS location)
-        FROM {sound_records(landed)})"""
+        FROM {typed_records(landed, condition)})"""
 
 
 def flag_records(landed: str) -> str:

@@ -1,7 +1,7 @@
 """Running a stream batch by batch, with each batch taking effect exactly once.
 
-The jobs keep their state in tables and not in Spark's state store: they may never forget an id or
-drop a late row, so no watermark could bound that state, and a batch can be reduced in parallel
+State per id is kept in tables and not in Spark's state store: no job may forget an id or drop a
+late row, so no watermark could bound that state, and a batch can be reduced in parallel
 before a hot id meets it. After a stop Spark offers the last batch again. Every table notes the last
 batch it has taken, in the same commit as the rows, and skips the repeat.
 """
@@ -44,7 +44,7 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, process: Callable[[Batch], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, process: Callable[[Batch], object]) -> StreamingQuery:
         """Hand each micro-batch to `process`. Select the needed columns first: a batch cannot prune its scan."""
         context = stream.sparkSession.sparkContext
 
@@ -52,8 +52,8 @@ class Schedule:
             process(Batch(rows, context.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).start()
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live views of the lake: a feed of versions, arrest alerts, update volume, totals and editing sessions.
+"""Live views of the lake: a feed of versions, arrest alerts, update volume, totals, sessions and load health.
 
 Each keeps its output and its state as tables in one folder. Where the order of rows matters, the
 lake must arrive in the order in which it was loaded; batch boundaries never matter.
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.functions.flags import is_true
-from afterimage.functions.times import lookback_floor, moment
+from afterimage.functions.times import epoch_micros, lookback_floor, moment
 from afterimage.incidents import usable
 from afterimage.operators.changes import dated, missing_versions, one_per_version, rows_of_keys
 from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max
 from afterimage.plans.summary import Summary
-from afterimage.schemas import BOOLEAN, INCIDENTS, LAKE, LONG, TEXT, TIME, VERSION_KEY, struct, subset
+from afterimage.schemas import BOOLEAN, DATE, INCIDENTS, KEYLESS_ID, LAKE, LONG, TEXT, TIME, VERSION_KEY, struct, subset
 from afterimage.sources.tables import Table
 from afterimage.storage import materialized
 from afterimage.streaming.batches import Batch, Schedule
@@ -60,7 +60,8 @@ class ArrestAlerts:
         with materialized(lookup(arrivals, self._standings.read_or_empty(), ["id"], "left").where(is_newer)) as news:
             # The standings go last: until they are published, a replay finds the same news.
             if not batch.is_in(self.alerts):
-                scanned = Timeline.fit(news, INCIDENTS.key, "db_updated").scan(news, in_batch=earlier_max(state))
+                timeline = Timeline.fit(news, INCIDENTS.key, "db_updated", ties=["updated_on"])
+                scanned = timeline.scan(news, in_batch=earlier_max(state))
                 before = F.greatest("in_batch", "standing")
                 accepted = before.isNull() | (F.col("updated_on") > before["updated_on"])
                 turned = scanned.where(accepted & (F.col("arrest") != is_true(before["arrest"])))
@@ -155,6 +156,38 @@ class RevisionSessions:
             self.sessions.patch(merged, increment.note)
 
 
+class LoadHealth:
+    """Keeps each night's load volume, unusable rows and newest stamp in the table `nights`.
+
+    It shows a thin or stale load while it is still coming in. Load times only move forward, so this
+    is a windowed aggregation in Spark's state store, from which a watermark drops finished nights.
+    Rows that arrive after loads more than `patience` younger are not counted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, patience: str = "7 days"):
+        self._patience = patience
+        columns = struct(load_date=DATE, lake_rows=LONG, keyless_rows=LONG, undated_rows=LONG, newest_stamp=TIME)
+        self.nights = Table(spark, f"{path}/nights", columns, key=["load_date"])
+
+    def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of lake rows."""
+        # Watermarks need zoned times. Read as UTC, load times fall into windows that are calendar days.
+        timed = lake.withColumn("loaded", F.timestamp_micros(epoch_micros(F.col("db_updated"))))
+        nights = (
+            timed.withWatermark("loaded", self._patience)
+            .groupBy(F.window("loaded", "1 day"))
+            .agg(
+                F.to_date(F.min("db_updated")).alias("load_date"),
+                F.count("*").alias("lake_rows"),
+                F.count_if(F.col("id") == KEYLESS_ID).alias("keyless_rows"),
+                F.count_if(F.isnull("updated_on")).alias("undated_rows"),
+                F.max("updated_on").alias("newest_stamp"),
+            )
+        )
+        # A batch carries the new totals of the nights it touched, so a replay writes the same rows again.
+        return schedule.start(nights, lambda batch: self.nights.patch(batch.rows))
+
+
 def _append_unseen(batch: Batch, rows: DataFrame, versions: Table) -> None:
     """Append the first-loaded row of each version that the table lacks."""
     if batch.is_in(versions):

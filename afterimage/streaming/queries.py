@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from afterimage.schemas import LAKE
 from afterimage.sources.catalog import DATASETS, Sandbox, dataset_path
 from afterimage.storage import scratch_folder
-from afterimage.streaming import loads
+from afterimage.streaming import loads, monitors
 from afterimage.streaming.batches import Schedule, read_arrivals
-from afterimage.streaming.monitors import ArrestAlerts, DistrictTotals, RevisionSessions, UpdateWindows, VersionFeed
 
-Monitor = TypeVar("Monitor", ArrestAlerts, DistrictTotals, RevisionSessions, UpdateWindows, VersionFeed)
+Monitor = TypeVar("Monitor")
 
 
 def stream_flag_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,27 +48,32 @@ def stream_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_version_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of the lake once, as it was first loaded."""
-    return _drained(VersionFeed, spark, data_dir).feed.read()
+    return _drained(monitors.VersionFeed, spark, data_dir).feed.read()
 
 
 def stream_arrest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time an incident gained or lost its arrest."""
-    return _drained(ArrestAlerts, spark, data_dir).alerts.read()
+    return _drained(monitors.ArrestAlerts, spark, data_dir).alerts.read()
 
 
 def stream_update_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per district in 24-hour windows that start every six hours."""
-    return _drained(UpdateWindows, spark, data_dir).counts.read()
+    return _drained(monitors.UpdateWindows, spark, data_dir).counts.read()
 
 
 def stream_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and arrests per district and offence code, each incident counted as its latest row."""
-    return _drained(DistrictTotals, spark, data_dir).read()
+    return _drained(monitors.DistrictTotals, spark, data_dir).read()
 
 
 def stream_revision_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's bursts of revisions, with at most 24 hours between two of a burst."""
-    return _drained(RevisionSessions, spark, data_dir).sessions.read()
+    return _drained(monitors.RevisionSessions, spark, data_dir).sessions.read()
+
+
+def stream_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's load volume, unusable rows and newest stamp."""
+    return _drained(monitors.LoadHealth, spark, data_dir).nights.read()
 
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -37,7 +37,8 @@ SELECT id, updated_on, case_number, primary_type, district, arrest,
        CASE WHEN arrest AND had_arrest IS NOT TRUE THEN updated_on::DATE END, newest
 FROM added"""
 
-STREAM_LAKE_INGEST = f"SELECT record_no, {BUSINESS}, pulled_at AS db_updated FROM {lake_records(PULLED)} WHERE {recent(3)}"
+STREAM_LAKE_INGEST = f"""
+SELECT record_no, {BUSINESS}, pulled_at AS db_updated FROM {lake_records(PULLED)} WHERE {recent(3)}"""
 
 STREAM_CURRENT_UPSERT = f"""
 SELECT DISTINCT ON (id) {BUSINESS} FROM (SELECT * FROM incident_current UNION ALL BY NAME SELECT * FROM incident_lake)
@@ -46,7 +47,8 @@ WHERE updated_on IS NOT NULL ORDER BY id, updated_on DESC, db_updated NULLS FIRS
 STREAM_WAREHOUSE_HISTORY = f"SELECT {HISTORY} FROM {chained(_nightly_news(lake_records(PULLED), 3))}"
 
 STREAM_VERSION_DEDUP = """
-SELECT DISTINCT ON (id, updated_on) * FROM incident_lake WHERE updated_on IS NOT NULL ORDER BY id, updated_on, db_updated"""
+SELECT DISTINCT ON (id, updated_on) * FROM incident_lake WHERE updated_on IS NOT NULL
+ORDER BY id, updated_on, db_updated"""
 
 STREAM_ARREST_ALERTS = """
 WITH accepted AS (
@@ -65,12 +67,19 @@ SELECT time_bucket(INTERVAL 6 HOUR, updated_on) - to_hours(back) AS window_start
 FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM counted) GROUP BY ALL"""
 
 STREAM_DISTRICT_TOTALS = f"""
-SELECT district, iucr, count(*) AS incidents, count(*) FILTER (arrest) AS arrests FROM {LATEST_INCIDENTS} GROUP BY ALL"""
+SELECT district, iucr, count(*) AS incidents, count(*) FILTER (arrest) AS arrests FROM {LATEST_INCIDENTS}
+GROUP BY ALL"""
 
 STREAM_REVISION_SESSIONS = f"""
 WITH gaps AS (
-    SELECT id, updated_on, updated_on > lag(updated_on) OVER (PARTITION BY id ORDER BY updated_on) + INTERVAL 24 HOUR AS opens
+    SELECT id, updated_on,
+           updated_on > lag(updated_on) OVER (PARTITION BY id ORDER BY updated_on) + INTERVAL 24 HOUR AS opens
     FROM {LAKE_VERSIONS})
 SELECT id, min(updated_on) AS session_start, max(updated_on) AS session_end, count(*) AS versions
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY updated_on) AS session_no FROM gaps)
 GROUP BY id, session_no"""
+
+STREAM_LOAD_HEALTH = """
+SELECT db_updated::DATE AS load_date, count(*) AS lake_rows, count(*) FILTER (id = 0) AS keyless_rows,
+       count(*) - count(updated_on) AS undated_rows, max(updated_on) AS newest_stamp
+FROM incident_lake GROUP BY load_date"""

@@ -31,7 +31,9 @@ _LINES = [
     datetime(2024, 4, 1),
 ]
 _RECENT_LINES = [datetime(2024, 6, day) for day in (17, 18, 19, 20, 22, 27)]
-_NUDGES = [timedelta(), SECOND, -SECOND, timedelta(minutes=30), timedelta(days=1), timedelta(days=7), timedelta(days=30)]
+_NUDGES = [
+    timedelta(), SECOND, -SECOND, timedelta(minutes=30), timedelta(days=1), timedelta(days=7), timedelta(days=30)
+]
 PULL_TIMES = [datetime(2024, 6, day, 21) for day in (20, 21, 22, 30)]
 
 _ADDRESS = {"address": "1 É ST", "city": "", "state": None, "zip": "00001"}
@@ -82,7 +84,9 @@ _BAD_WIRE = {
     "latitude": ["33,2417", "nan", "Infinity", "1d", ""],
     "location": _BAD_LOCATIONS,
 }
-_BAD_PAYLOADS = [None, "", "null", "7", "[]", '[{"id": "1"}]', "<html>", '{"id": "1"', '{"id": "1"} x', "{'id': '1'}", "{}{}"]
+_BAD_PAYLOADS = [
+    None, "", "null", "7", "[]", '[{"id": "1"}]', "<html>", '{"id": "1"', '{"id": "1"} x', "{'id': '1'}", "{}{}"
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -141,13 +145,14 @@ class _Generator:
         content = self._contents.setdefault(key, {})
         changed = self._random.sample([*_POOLS, "date"], self._pick([0, 0, 1, 2])) if content else [*_POOLS, "date"]
         for name in changed:
-            content[name] = self._pick(_POOLS[name]) if name in _POOLS else self._pick([None, *[self._moment(_LINES[1:4])] * 9])
+            content[name] = self._pick(_POOLS.get(name) or [None, *[self._moment(_LINES[1:4])] * 9])
         stamp = None if self._chance(0.06) else self._moment(_LINES + _RECENT_LINES[:3])
         return {**content, "id": key, "updated_on": stamp}
 
     def _lake_row(self) -> dict:
         row = self._record()
-        delay = timedelta(days=self._pick([-1, 0, 0, 1, 3, 4, 9, 40])) + self._pick([-MICROSECOND, timedelta(), MICROSECOND])
+        delay = timedelta(days=self._pick([-1, 0, 0, 1, 3, 4, 9, 40]))
+        delay += self._pick([-MICROSECOND, timedelta(), MICROSECOND])
         return {**row, "db_updated": (row["updated_on"] or self._moment(_LINES)) + delay}
 
     def _history_row(self, record: dict) -> dict:

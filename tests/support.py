@@ -43,7 +43,9 @@ def pulled(pulled_at: str, first_record_no: int, *records: dict | str | None) ->
         return json.dumps({**record, "updated_on": at(record["updated_on"]).isoformat(timespec="milliseconds")})
 
     numbered = enumerate(records, first_record_no)
-    return [{"record_no": number, "pulled_at": at(pulled_at), "payload": payload(record)} for number, record in numbered]
+    return [
+        {"record_no": number, "pulled_at": at(pulled_at), "payload": payload(record)} for number, record in numbered
+    ]
 
 
 @contextmanager
@@ -62,7 +64,9 @@ def stopping_before_commit_to(folder_name: str, after: int = 0) -> Iterator[None
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "999"}):
+    with settings(
+        rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "999"}
+    ):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 

@@ -38,7 +38,8 @@ def test_an_adopted_table_can_be_mended(spark, tmp_path, awkward_dir, run):
     run("repair-history", "history", "quarantine")
     run("query", "output", name="history_range_repair", data_dir=awkward_dir)
     columns = ["id", "updated_on", "record_expr_date"]
-    assert tuples(read_path(spark, str(tmp_path / "history")), *columns) == tuples(read_path(spark, str(tmp_path / "output")), *columns)
+    mended, queried = (tuples(read_path(spark, str(tmp_path / name)), *columns) for name in ("history", "output"))
+    assert mended == queried
 
 
 def test_a_mistyped_source_table_fails_before_anything_is_written(tmp_path, run):
@@ -50,7 +51,14 @@ def test_a_mistyped_source_table_fails_before_anything_is_written(tmp_path, run)
 def test_the_token_comes_from_the_environment(run):
     # The address and the token are made up for this test.
     with mock.patch.dict("os.environ", PORTAL_TOKEN="made-up"), mock.patch.object(cli.pulling, "pull") as pull:
-        run("pull", "landing", url="https://portal.invalid", at="2024-01-01T21:00", token_variable="PORTAL_TOKEN", readers=3)
+        run(
+            "pull",
+            "landing",
+            url="https://portal.invalid",
+            at="2024-01-01T21:00",
+            token_variable="PORTAL_TOKEN",
+            readers=3,
+        )
     portal, _, _, lookback_days, paging = pull.call_args.args
     assert (portal.headers, lookback_days, paging.readers) == ({"X-App-Token": "made-up"}, 8, 3)
 

@@ -60,7 +60,9 @@ def test_anything_but_one_complete_object_is_one_fault(spark):
 
 
 def test_scalars_may_be_bare_or_quoted(spark):
-    texts = ['{"id": 7, "arrest": false, "latitude": NaN, "ward": 4}', '{"id": "7", "arrest": "false", "latitude": "NaN"}']
+    texts = [
+        '{"id": 7, "arrest": false, "latitude": NaN, "ward": 4}', '{"id": "7", "arrest": "false", "latitude": "NaN"}'
+    ]
     bare, quoted = decode_json(payloads(spark, *texts), "payload", INCIDENT).orderBy("no").collect()
     for row in (bare, quoted):
         assert (row.id, row.arrest, row.faults) == (7, False, "") and math.isnan(row.latitude)
@@ -114,11 +116,15 @@ def test_filters_do_not_repeat_the_parsing(spark):
 
 
 def test_defaults_fill_only_what_is_absent(spark):
-    rows = frame(spark, "no int, height double, place struct<name: string>", [(0, None, None), (1, math.nan, {"name": "a"})])
+    rows = frame(
+        spark, "no int, height double, place struct<name: string>", [(0, None, None), (1, math.nan, {"name": "a"})]
+    )
     absent, present = normalize.default_struct(normalize.fill_defaults(rows, {"height": 0.0}), "place").collect()
     assert (absent.height, absent.place) == (0.0, (None,))
     assert math.isnan(present.height) and present.place == ("a",)
-    assert tuples(normalize.encode_json(normalize.nan_to_null(rows), "place")) == [(0, None, None), (1, None, '{"name":"a"}')]
+    assert tuples(normalize.encode_json(normalize.nan_to_null(rows), "place")) == [
+        (0, None, None), (1, None, '{"name":"a"}')
+    ]
 
 
 def test_a_load_has_one_stamp(spark):
@@ -127,7 +133,9 @@ def test_a_load_has_one_stamp(spark):
 
 
 def test_conform_matches_by_name_at_every_depth(spark):
-    source = frame(spark, "extra int, place struct<b: string, a: int>, key string", [(0, {"b": "x", "a": 1}, "5"), (0, None, "6")])
+    source = frame(
+        spark, "extra int, place struct<b: string, a: int>, key string", [(0, {"b": "x", "a": 1}, "5"), (0, None, "6")]
+    )
     target = struct(("key",), key=LONG, place=struct(a=DOUBLE, b=TEXT))
     assert tuples(conform(source, target)) == [(5, (1.0, "x")), (6, None)]
     with pytest.raises(SchemaMismatch, match=r"lacks place\.c"):
@@ -146,7 +154,9 @@ def test_conform_fails_on_a_row_that_breaks_the_schema(spark, ansi, kind, value)
 def test_times_ignore_daylight_saving_and_cope_with_the_past(spark):
     times = frame(spark, "t timestamp_ntz", [(at("1969-12-31 23:59:59.25"),), (at("2024-03-10 02:30:01.5"),)])
     time = F.col("t")
-    assert tuples(times.select(epoch_micros(time), text_to_the_second(time), whole_second(time), lookback_floor(time, 2))) == [
+    assert tuples(
+        times.select(epoch_micros(time), text_to_the_second(time), whole_second(time), lookback_floor(time, 2))
+    ) == [
         (-750_000, "1969-12-31 23:59:59", at("1969-12-31 23:59:59"), at("1969-12-29")),
         (1_710_037_801_500_000, "2024-03-10 02:30:01", at("2024-03-10 02:30:01"), at("2024-03-08")),
     ]
@@ -156,7 +166,11 @@ def test_times_ignore_daylight_saving_and_cope_with_the_past(spark):
 
 def test_comparisons_tell_nulls_apart_but_not_nans(spark):
     inner = [None, {"c": None}, {"c": "x"}]
-    rows = frame(spark, "a string, b string, s struct<c: string>", [(a, b, s) for a in (None, "x", "") for b in (None, "x") for s in inner])
+    rows = frame(
+        spark,
+        "a string, b string, s struct<c: string>",
+        [(a, b, s) for a in (None, "x", "") for b in (None, "x") for s in inner],
+    )
     assert rows.select(fingerprint(rows.schema)).distinct().count() == 18
     side = "struct<z: double, n: string, a: string>"
     pair = frame(spark, f"l {side}, r {side}", [({"z": math.nan, "a": "x"}, {"z": math.nan, "n": "", "a": "X"})])

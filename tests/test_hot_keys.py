@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from afterimage.operators import changes, merges
 from afterimage.operators.intervals import as_of_join, chain_versions
 from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
-from afterimage.sources.tables import Table
 from afterimage.spec import HistorySpec
 from tests.support import plan_of, settings
 

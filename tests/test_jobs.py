@@ -83,8 +83,11 @@ def test_a_load_stopped_at_every_stage_in_turn_ends_as_an_undisturbed_one(box, a
     load()
     assert [table.version for table in (box.lake, box.current, box.history)] == [2, 2, 2]
     assert_same_rows(box.history.read(), run_sql(sql.PORTAL_TO_WAREHOUSE, awkward_dir))
-    assert_same_rows(box.lake.read().where("record_no is not null").drop("record_no"), run_sql(sql.LAKE_INGEST, awkward_dir))
-    for kind, name in {warehouse.UNDATED_LAKE_ROWS: "incident_lake", warehouse.UNDATED_CURRENT_ROWS: "incident_current"}.items():
+    assert_same_rows(
+        box.lake.read().where("record_no is not null").drop("record_no"), run_sql(sql.LAKE_INGEST, awkward_dir)
+    )
+    sources = {warehouse.UNDATED_LAKE_ROWS: "incident_lake", warehouse.UNDATED_CURRENT_ROWS: "incident_current"}
+    for kind, name in sources.items():
         assert_same_rows(box.quarantine.table(kind).read(), box.read(name).where("updated_on is null"))
 
 
@@ -111,7 +114,9 @@ def test_an_initial_load_can_be_rerun_and_keeps_its_rejects_as_payloads(spark, f
     download = frame(spark, SNAPSHOT, [{"line_no": 1, "updated_on": stamp}, {"line_no": 2, "id": "7", "ward": "04"}])
 
     def load():
-        warehouse.initial_load(download, at("2024-06-30 21:00"), fresh.lake, fresh.current, fresh.history, fresh.quarantine)
+        warehouse.initial_load(
+            download, at("2024-06-30 21:00"), fresh.lake, fresh.current, fresh.history, fresh.quarantine
+        )
 
     with stopping_before_commit_to("current"), pytest.raises(Stop):
         load()
@@ -151,7 +156,9 @@ def test_a_repaired_history_passes_the_audit_and_needs_no_more_repair(box):
 
 
 def test_late_versions_are_merged_once(box):
-    added = [history.merge_late_versions(box.lake.read(), box.history, box.quarantine).rows.where("added") for _ in range(2)]
+    added = [
+        history.merge_late_versions(box.lake.read(), box.history, box.quarantine).rows.where("added") for _ in range(2)
+    ]
     assert [rows.isEmpty() for rows in added] == [False, True]
 
 
@@ -162,11 +169,35 @@ def test_rollback_and_replay_leave_the_current_table_equal_to_the_active_rows(bo
     assert_same_rows(box.current.read(), box.history.read().where("is_active").select(*INCIDENT.names))
 
 
+def test_a_withdrawn_incident_stays_out_of_later_loads(spark, fresh):
+    def load(landed):
+        warehouse.load_pulls(frame(spark, PULLS, landed), fresh.lake, fresh.current, fresh.history, fresh.quarantine)
+
+    load(FIRST_PULL)
+    download = frame(spark, SNAPSHOT, [{"line_no": 1, "id": "1"}])
+    history.close_withdrawn(download, at("2020-09-02"), fresh.history, fresh.current)
+    load(SECOND_PULL[:1])
+    assert tuples(fresh.current.read(), "id", "arrest") == [(1, True)]
+    assert tuples(fresh.history.read().where("id = 2"), "is_active", "record_expr_date") == [(False, at("2020-09-02"))]
+
+
+def test_a_damaged_record_is_salvaged_once_however_many_jobs_rejected_it(spark, fresh):
+    damaged = {"id": "7", "updated_on": "2020-09-01 10:00", "year": "2x20", "x_coordinate": "1.5", "ward": "4"}
+    landed = frame(spark, PULLS, FIRST_PULL + pulled("2020-09-01 21:00", 6, damaged))
+    lake.ingest(landed, fresh.lake, fresh.quarantine)
+    salvaged = lake.salvage(fresh.quarantine, fresh.lake)
+    assert tuples(salvaged.rows, "id", "year", "x_coordinate", "ward") == [(7, None, 0, "4")]
+    flag_history.refresh(landed, fresh.flag_history, fresh.quarantine)
+    assert lake.salvage(fresh.quarantine, fresh.lake).count == 0
+
+
 def test_mending_the_flag_history_keeps_all_its_columns(box):
     flag_history.repair(box.flag_history)
     flag_history.retire_withdrawn(box.read("portal_snapshot"), box.flag_history)
     assert box.flag_history.read().columns == box.read("flag_history").columns
-    assert_same_rows(box.flag_history.read().select(*INCIDENT.names), box.read("flag_history").select(*INCIDENT.names).distinct())
+    assert_same_rows(
+        box.flag_history.read().select(*INCIDENT.names), box.read("flag_history").select(*INCIDENT.names).distinct()
+    )
 
 
 def test_a_compaction_whose_counts_do_not_add_up_is_not_published(spark, tmp_path):
@@ -204,4 +235,5 @@ def test_pages_without_a_good_response_are_reported(spark, quarantine):
     tries = [(1, 200, "[]"), (1, 503, "busy"), (2, 200, '[{"id": "1"}'), (2, 429, "[]"), (3, None, None)]
     responses = [(number, page, at("2024-06-30"), status, body) for number, (page, status, body) in enumerate(tries)]
     landing.scan_responses(frame(spark, PAGES, responses), quarantine, date(2024, 6, 30))
-    assert tuples(quarantine.table(landing.LOST_PAGES).read(), "page_no", "tries", "last_status") == [(2, 2, 429), (3, 1, None)]
+    lost = quarantine.table(landing.LOST_PAGES).read()
+    assert tuples(lost, "page_no", "tries", "last_status") == [(2, 2, 429), (3, 1, None)]

@@ -14,7 +14,9 @@ from afterimage.operators.merges import Expire
 from afterimage.spec import HistorySpec
 from tests.support import at, frame, tuples
 
-SPEC = HistorySpec(key=("shop", "item"), version="stamp", active="live", expiry="until", flag="sold", flag_date="sold_on")
+SPEC = HistorySpec(
+    key=("shop", "item"), version="stamp", active="live", expiry="until", flag="sold", flag_date="sold_on"
+)
 RECORD = "shop string, item int, stamp timestamp_ntz, sold boolean"
 INTERVALS = f"{RECORD}, live boolean, until timestamp_ntz"
 FLAGS = f"{RECORD}, sold_on date, live boolean"
@@ -39,7 +41,9 @@ def load_all(spark, batches, expire):
     current, history = [], []
     for rows in batches:
         current = tuples(merges.upsert(frame(spark, RECORD, current), batch(spark, rows), SPEC))
-        merged = merges.merge_interval_history(frame(spark, INTERVALS, history), frame(spark, RECORD, current), SPEC, expire)
+        merged = merges.merge_interval_history(
+            frame(spark, INTERVALS, history), frame(spark, RECORD, current), SPEC, expire
+        )
         history = tuples(merged)
     return current, history
 
@@ -63,7 +67,9 @@ def test_three_refreshes_date_each_turn_of_the_flag_once(spark):
     history = []
     for rows in BATCHES:
         stored = frame(spark, FLAGS, history)
-        revised = tuples(merges.revise_flag_history(stored, merges.flag_versions(batch(spark, rows), stored, SPEC), SPEC))
+        revised = tuples(
+            merges.revise_flag_history(stored, merges.flag_versions(batch(spark, rows), stored, SPEC), SPEC)
+        )
         history = sorted([row for row in history if row[1] not in {new[1] for new in revised}] + revised)
     assert [row[1:] for row in history] == [
         (1, day(1), False, None, False),
@@ -96,19 +102,23 @@ def test_both_halves_of_a_load_equal_the_whole_and_the_patch(spark):
     history = frame(spark, INTERVALS, load_all(spark, BATCHES[:1], Expire.ACTIVE)[1])
     current = batch(spark, [(1, 2, True), (2, 1, True), (3, 0, True), (4, 2, None)])
     whole = tuples(merges.merge_interval_history(history, current, SPEC))
-    assert tuples(merges.insert_missing_versions(merges.expire_and_add_keys(history, current, SPEC), current, SPEC)) == whole
+    halfway = merges.expire_and_add_keys(history, current, SPEC)
+    assert tuples(merges.insert_missing_versions(halfway, current, SPEC)) == whole
     assert tuples(merges.revise_interval_history(history, current, SPEC)) == whole
 
 
 def test_a_newer_row_replaces_values_with_nulls(spark):
-    merged = merges.upsert(batch(spark, [(1, 1, True)]), batch(spark, [(1, 2, None)]).withColumn("extra", F.lit(1)), SPEC)
+    merged = merges.upsert(
+        batch(spark, [(1, 1, True)]), batch(spark, [(1, 2, None)]).withColumn("extra", F.lit(1)), SPEC
+    )
     assert tuples(merged) == [("a", 1, day(2), None)]
 
 
 def test_deactivating_no_keys_changes_nothing(spark):
     history = frame(spark, FLAGS, [("a", 1, day(1), True, None, True), ("b", 1, day(1), True, None, None)])
     assert tuples(merges.deactivate_keys(history, batch(spark, []), SPEC)) == tuples(history)
-    assert tuples(merges.deactivate_keys(history, history.where("shop = 'b'"), SPEC), "shop", "live") == [("a", True), ("b", False)]
+    without_b = merges.deactivate_keys(history, history.where("shop = 'b'"), SPEC)
+    assert tuples(without_b, "shop", "live") == [("a", True), ("b", False)]
 
 
 def test_rows_that_cannot_be_merged_are_refused(spark):
@@ -123,7 +133,9 @@ def test_rows_that_cannot_be_merged_are_refused(spark):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 6)), min_size=4, max_size=12), min_size=2, max_size=3))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 6)), min_size=4, max_size=12), min_size=2, max_size=3)
+)
 def test_any_sequence_of_batches_leaves_a_sound_history(spark, versions):
     batches = [[(item, number, number % 2 == 0) for item, number in rows] for rows in versions]
     current, history = load_all(spark, batches + batches[:1], Expire.ACTIVE)

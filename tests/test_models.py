@@ -80,16 +80,20 @@ def test_a_saved_model_scores_raw_records_with_unseen_and_null_values(spark, tmp
     versions = [{"id": key, "updated_on": at("2023-01-01"), "primary_type": "AB"[key % 2]} for key in range(100)]
     versions += [{"id": key, "updated_on": at("2023-01-02"), "arrest": True} for key in range(0, 100, 2)]
     outcomes.train(outcomes.arrest_examples(frame(spark, FLAG_HISTORY, versions)), str(tmp_path / "model"))
-    records = frame(spark, LAKE, [{"id": key, "primary_type": kind} for key, kind in enumerate([" a", "B", "NEW", None])])
+    records = frame(
+        spark, LAKE, [{"id": key, "primary_type": kind} for key, kind in enumerate([" a", "B", "NEW", None])]
+    )
     scored = outcomes.score(PipelineModel.load(str(tmp_path / "model")), records)
-    assert [probability for _, probability in tuples(scored, "id", "probability")] == pytest.approx([1, 0, 0.5, 0.5], abs=0.1)
+    probabilities = [probability for _, probability in tuples(scored, "id", "probability")]
+    assert probabilities == pytest.approx([1, 0, 0.5, 0.5], abs=0.1)
 
 
 def test_most_community_areas_are_predicted(spark, large_data_dir):
     predicted = queries.community_area_imputation(spark, large_data_dir).toArrow()
     held_out = f"""
         SELECT id, community_area FROM {LATEST_INCIDENTS}
-        WHERE x_coordinate > 0 AND y_coordinate > 0 AND (community_area IS NOT NULL AND date < '2024-01-01') IS NOT TRUE"""
+        WHERE x_coordinate > 0 AND y_coordinate > 0
+          AND (community_area IS NOT NULL AND date < '2024-01-01') IS NOT TRUE"""
     assert_same_rows(predicted.drop_columns("predicted_area"), run_sql(held_out, large_data_dir))
     known = predicted.to_pandas().dropna(subset="community_area")
     assert predicted["predicted_area"].null_count == 0 and (known.community_area == known.predicted_area).mean() >= 0.9
@@ -142,7 +146,9 @@ def test_the_forecast_learns_weekdays_and_season_from_the_past_alone(spark):
         return int(10_000 * (1 + 0.3 * np.sin(2 * np.pi * (day - APRIL).days / 365)) * (2 if day.weekday() == 5 else 1))
 
     past = [("1", day, volume(day)) for day in (APRIL - timedelta(days=ago) for ago in range(1, 450))]
-    predicted = tuples(forecast.forecast_districts(frame(spark, DAILY, [*past, ("dormant", date(2001, 1, 1), 5)]), APRIL))
+    predicted = tuples(
+        forecast.forecast_districts(frame(spark, DAILY, [*past, ("dormant", date(2001, 1, 1), 5)]), APRIL)
+    )
     for district, day, value in predicted:
         assert value == pytest.approx(volume(day) if district == "1" else 0, rel=0.02)
     with_future = frame(spark, DAILY, [*past, ("1", APRIL, 10**9), ("later", APRIL, 1)])
@@ -152,7 +158,14 @@ def test_the_forecast_learns_weekdays_and_season_from_the_past_alone(spark):
 def test_a_withdrawn_arrest_and_a_late_downgrade_outrank_routine_and_a_stuck_record(spark):
     def version(key: int, days: float, **content) -> dict:
         stamp = at("2023-01-01 15:00") + timedelta(days=days)
-        return {"id": key, "date": at("2023-01-01"), "updated_on": stamp, "db_updated": stamp, "primary_type": "A", **content}
+        return {
+            "id": key,
+            "date": at("2023-01-01"),
+            "updated_on": stamp,
+            "db_updated": stamp,
+            "primary_type": "A",
+            **content,
+        }
 
     withdrawn, downgraded, stuck = 1_001, 1_002, 1_003
     rows = [version(key, 0) for key in [*range(1, 201), downgraded]]

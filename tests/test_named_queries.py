@@ -32,7 +32,9 @@ STATEMENTS = {
     for name in queries_of(module)
     if hasattr(statements, name.upper())
 }
-ESTIMATES = {"approx_distinct_by_load_month", "approx_load_lag_quantiles", "approx_heavy_keys", "seen_version_prefilter"}
+ESTIMATES = {
+    "approx_distinct_by_load_month", "approx_load_lag_quantiles", "approx_heavy_keys", "seen_version_prefilter"
+}
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])

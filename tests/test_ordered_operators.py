@@ -47,7 +47,12 @@ def test_measures_equal_plain_windows(events, fitted):
     timeline, rows = fitted
     value = F.col("value")
     scanned = timeline.scan(
-        rows, a=previous("value"), b=following("value"), c=earlier_sum(value), d=earlier_max(value), e=overall_sum(F.lit(1))
+        rows,
+        before=previous("value"),
+        after=following("value"),
+        sum_so_far=earlier_sum(value),
+        max_so_far=earlier_max(value),
+        size=overall_sum(F.lit(1)),
     )
     expected = []
     for own in events.values():
@@ -84,9 +89,12 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark):
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000).alias("key"),
         (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("time"),
     )
-    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         scanned = Timeline.fit(rows, ["key"], "time").scan(rows, place=earlier_sum(F.lit(1)))
-        tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place").alias("place")).collect()
+        by_task = scanned.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*").alias("rows"), F.max("place").alias("place")).collect()
     assert max(task.place for task in tasks) == 399_999
     assert max(task.rows for task in tasks) < 130_000
 
@@ -105,7 +113,9 @@ def test_the_as_of_join_finds_the_newest_of_overlapping_ranges(spark, either_pat
     asked += [(key, tick(time)) for key in [*"abcdefgh", "open", "unknown"] for time in range(0, 39, 3)]
 
     def valid(key, time):
-        covering = [(start, value) for own, start, end, value in ranges if own == key and start <= time <= (end or time)]
+        covering = [
+            (start, value) for own, start, end, value in ranges if own == key and start <= time <= (end or time)
+        ]
         return max(covering, default=None)
 
     history = frame(spark, "key string, start timestamp_ntz, end timestamp_ntz, value double", ranges * 2)
@@ -116,9 +126,15 @@ def test_the_as_of_join_finds_the_newest_of_overlapping_ranges(spark, either_pat
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(7).sample(range(1_000), 1_000)
     ring = list(range(5_000, 5_009))
-    edges = [*zip(chain, chain[1:]), *[(3_000, leaf) for leaf in range(2_000, 2_500)], *zip(ring, ring[1:] + ring[:1]), (9_000, 9_000)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(3_000, leaf) for leaf in range(2_000, 2_500)],
+        *zip(ring, ring[1:] + ring[:1]),
+        (9_000, 9_000),
+    ]
     expected = [(node, 0) for node in range(1, 1_000)] + [(node, 2_000) for node in [*range(2_001, 2_500), 3_000]]
-    assert tuples(connected_components(frame(spark, "a long, b long", edges))) == expected + [(node, 5_000) for node in ring[1:]]
+    expected += [(node, 5_000) for node in ring[1:]]
+    assert tuples(connected_components(frame(spark, "a long, b long", edges))) == expected
 
 
 def test_pointers_are_followed_to_their_end_unless_they_meet_a_cycle(spark):

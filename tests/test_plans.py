@@ -31,7 +31,9 @@ def test_latest_rows_are_reduced_before_the_shuffle_and_read_only_what_is_used(r
 
 
 def test_an_upsert_shuffles_once_and_only_one_row_per_key_and_task(read):
-    plan = plan_of(upsert(dated(read("incident_current"), INCIDENTS), dated(read("incident_lake"), INCIDENTS), INCIDENTS))
+    plan = plan_of(
+        upsert(dated(read("incident_current"), INCIDENTS), dated(read("incident_lake"), INCIDENTS), INCIDENTS)
+    )
     assert plan.count("Exchange") == 1 and re.search(r"Exchange.*\n.*WindowGroupLimit .* Partial", plan)
 
 

@@ -55,7 +55,9 @@ def test_an_empty_portal_is_read_as_no_rows(pauses):
 
 
 def test_readers_share_the_rate_limit(pauses):
-    reader = PortalReader(FakePortal(200, fail_every=999), RECENT, Paging(readers=4, page_rows=10, requests_per_second=2))
+    reader = PortalReader(
+        FakePortal(200, fail_every=999), RECENT, Paging(readers=4, page_rows=10, requests_per_second=2)
+    )
     partitions = reader.partitions()
     assert pauses == [0, 0.5, 0.5, 0.5]
     pauses.clear()
@@ -89,7 +91,13 @@ def test_the_portal_does_the_filtering():
 
 @pytest.mark.parametrize(
     ("answer", "retry_after"),
-    [(status(429, **{"Retry-After": "7"}), 7), (status(503), 0), (TimeoutError(), 0), ('[{"id": "1', 0), ('{"error": 1}', 0)],
+    [
+        (status(429, **{"Retry-After": "7"}), 7),
+        (status(503), 0),
+        (TimeoutError(), 0),
+        ('[{"id": "1', 0),
+        ('{"error": 1}', 0),
+    ],
     ids=["throttled", "down", "timeout", "cut off", "no array"],
 )
 def test_passing_failures_are_offered_for_retry(answer, retry_after):

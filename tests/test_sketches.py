@@ -28,7 +28,9 @@ def test_distinct_counts_are_within_five_percent(spark, large_data_dir):
     for estimates, row in zip(found, run_sql(exact, large_data_dir).to_pylist(), strict=True):
         truths = tuple(row.values())
         assert estimates[:2] == truths[:2]
-        assert all(abs(estimate - truth) <= 0.05 * truth for estimate, truth in zip(estimates[2:], truths[2:], strict=True))
+        assert all(
+            abs(estimate - truth) <= 0.05 * truth for estimate, truth in zip(estimates[2:], truths[2:], strict=True)
+        )
 
 
 def test_later_loads_extend_the_month_sketches(spark, tmp_path):
@@ -37,7 +39,8 @@ def test_later_loads_extend_the_month_sketches(spark, tmp_path):
         lake.append(loads(spark, ids, loaded_at))
         sketches.update_month_sketches(lake, stored)
     sketches.update_month_sketches(lake, stored)
-    assert [row[1:] for row in tuples(sketches.distinct_by_month(stored.read()))] == [(50, 40, 40, 40), (10, 10, 10, 45)]
+    months = tuples(sketches.distinct_by_month(stored.read()))
+    assert [row[1:] for row in months] == [(50, 40, 40, 40), (10, 10, 10, 45)]
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, large_data_dir):
@@ -76,7 +79,9 @@ def test_heavy_keys_survive_many_splits_of_mostly_unique_values(spark):
     rows = spark.range(400_000, numPartitions=12).select(
         F.when(F.col("id") % 100 < 50, F.col("id") % 100).otherwise(F.col("id") + 100).alias("id"),
         F.when(F.col("id") < 4_000, "only in the first split").alias("block"),
-        (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") / 1_000_000)).alias("updated_on"),
+        (
+            F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") / 1_000_000)
+        ).alias("updated_on"),
     )
     found = {(name, value): size for name, value, size in tuples(sketches.heavy_keys(rows))}
     expected = {("id", str(key)): 4_000 for key in range(50)}
@@ -94,7 +99,9 @@ def test_the_prefilter_passes_all_seen_versions_and_few_others(spark, large_data
     found = queries.seen_version_prefilter(spark, large_data_dir).toArrow()
     assert_same_rows(found.drop_columns("maybe_seen"), exact.drop_columns("seen"))
     passed = {(row["id"], row["updated_on"]) for row in found.to_pylist() if row["maybe_seen"]}
-    seen, unseen = ({(row["id"], row["updated_on"]) for row in exact.to_pylist() if row["seen"] == was} for was in (True, False))
+    seen, unseen = (
+        {(row["id"], row["updated_on"]) for row in exact.to_pylist() if row["seen"] == was} for was in (True, False)
+    )
     assert seen and seen <= passed and len(passed & unseen) <= 0.01 * len(unseen)
 
 

@@ -125,8 +125,9 @@ def test_the_warehouse_is_loaded_after_every_pull(spark, awkward_dir, pulls_in_o
         (monitors.ArrestAlerts, "alerts", ["standings"], sql.STREAM_ARREST_ALERTS),
         (monitors.UpdateWindows, "counts", ["versions", "counts"], sql.STREAM_UPDATE_WINDOWS),
         (monitors.RevisionSessions, "sessions", ["sessions"], sql.STREAM_REVISION_SESSIONS),
+        (monitors.LoadHealth, "nights", ["nights"], sql.STREAM_LOAD_HEALTH),
     ],
-    ids=["feed", "alerts", "windows", "sessions"],
+    ids=["feed", "alerts", "windows", "sessions", "health"],
 )
 def test_batch_boundaries_and_stops_do_not_show_in_a_monitor(
     spark, tmp_path, awkward_dir, loads_in_order, run_with_stops, kind, output, stop_before, statement
@@ -148,7 +149,7 @@ def test_a_late_version_in_a_followed_lake_table_joins_sessions_but_misses_the_w
     windows = monitors.UpdateWindows(spark, str(tmp_path / "windows"))
 
     def load(loaded_at: str, *stamps: str) -> list[tuple]:
-        rows = [{"id": 1, "updated_on": at(stamp), "db_updated": at(loaded_at) + (at(stamp) - at("2024-01-01")) / 99} for stamp in stamps]
+        rows = [{"id": 1, "updated_on": at(stamp), "db_updated": at(loaded_at)} for stamp in stamps]
         lake.append(frame(spark, LAKE, rows).withColumn("record_no", F.lit(0)))
         sessions.start(read_arrivals(spark, lake.path, LAKE), Schedule(str(tmp_path / "progress"))).awaitTermination()
         return tuples(sessions.sessions.read(), "session_start", "session_end", "versions")

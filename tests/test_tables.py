@@ -77,7 +77,10 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, table, rows):
 
 
 def test_appends_come_in_chunks_and_empty_ones_are_skipped(spark, table, rows):
-    written = table.append(spark.range(10_001, numPartitions=1).select(F.col("id").alias("key"), F.lit("").alias("value")), rows_per_file=5_000)
+    written = table.append(
+        spark.range(10_001, numPartitions=1).select(F.col("id").alias("key"), F.lit("").alias("value")),
+        rows_per_file=5_000,
+    )
     assert tuples(written.rows.groupBy(F.input_file_name()).count(), "count") == [(1,), (5_000,), (5_000,)]
     assert (table.append(rows()).count, table.version) == (0, 1)
 
