@@ -59,6 +59,18 @@ def one_per_version(rows: DataFrame, spec: HistorySpec, ties: Sequence[Column] =
     return first_per_group(dated(rows, spec), spec.version_key, ties or [F.col(spec.version)])
 
 
+def rising_versions(rows: DataFrame, spec: HistorySpec, load: str, ties: Sequence[Column] = ()) -> DataFrame:
+    """What load after load would record: each load's newest row of a key, if newer than all earlier ones.
+
+    `load` names the column that orders the loads. A key is first reduced to one row per load, so
+    the number of loads bounds the window, however many rows the key has.
+    """
+    offers = first_per_group(dated(rows, spec), [*spec.key, load], [F.desc(spec.version), *ties])
+    earlier = Window.partitionBy(*spec.key).orderBy(load).rowsBetween(Window.unboundedPreceding, -1)
+    compared = offers.withColumn("_best", F.max(spec.version).over(earlier))
+    return compared.where(F.isnull("_best") | (F.col(spec.version) > F.col("_best"))).drop("_best")
+
+
 def newest_versions(rows: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
     """Each key with its greatest version, in a column called `name`."""
     return dated(rows, spec).groupBy(*spec.key).agg(F.max(spec.version).alias(name))

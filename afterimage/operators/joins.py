@@ -8,7 +8,7 @@ _AS_MANY_AS_THERE_ARE = 2**31 - 1
 
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str] | Sequence[Column], how: str = "inner") -> DataFrame:
-    """Join rows to `entries`, which hold at most one row per key, so that a hot key is split over tasks.
+    """Join rows to `entries`, which hold a row or two per key, so that a hot key is split over tasks.
 
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle and nothing
     afterwards relies on the join's partitioning. A side that was just aggregated by the key needs no

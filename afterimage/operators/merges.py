@@ -1,9 +1,11 @@
 """Merges that return a table's next state: the current table, the interval history and the flag history."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterimage.functions.compare import fingerprint
@@ -12,6 +14,7 @@ from afterimage.functions.times import moment
 from afterimage.operators.changes import (
     CHANGE_CLASS,
     CHANGED,
+    NEW,
     STORED,
     active_snapshot,
     insert_set,
@@ -34,6 +37,14 @@ class Expire(StrEnum):
     """Every older row, closed or not. From a key's third version on, its ranges overlap."""
 
 
+@dataclass(frozen=True)
+class Revision:
+    """A change to part of a history: `rows` replace the stored rows of their keys that meet the SQL `scope`."""
+
+    rows: DataFrame
+    scope: str
+
+
 class RepeatedKey(ValueError):
     """A batch that was to hold one row per key holds several."""
 
@@ -110,11 +121,12 @@ def merge_interval_history(
 
 def revise_interval_history(
     history: DataFrame, current: DataFrame, spec: HistorySpec, expire: Expire = Expire.ACTIVE
-) -> DataFrame:
-    """The rows that `merge_interval_history` gives the keys in `current`. Other keys do not change."""
-    touched = _beside_current(history, current, spec, "inner")
-    recorded = touched.where(F.col(spec.version) == F.col("_current"))
-    return _with_opened(_closed(touched, spec, expire).drop("_current"), new_keys(current, recorded, spec), spec)
+) -> Revision:
+    """What `merge_interval_history` does to the keys in `current`."""
+    scope = f"`{spec.active}`" if Expire(expire) is Expire.ACTIVE else "true"
+    closed = _closed(_beside_current(history.where(scope), current, spec, "inner"), spec, expire).drop("_current")
+    recorded = lookup(history, current.select(*spec.version_key), spec.version_key, "left_semi")
+    return Revision(_with_opened(closed, new_keys(current, recorded, spec), spec), scope)
 
 
 def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -124,17 +136,37 @@ def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> D
 
 
 def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The rows that a pull, of one row per key, adds to a flag history, each with its `change_class`."""
-    news = insert_set(require_versions(pulled, spec), active_snapshot(history, spec), spec)
-    turned = transition_date(spec.flag, F.col(STORED)[spec.flag], spec.version)
-    return news.withColumns({spec.flag_date: turned, spec.active: F.lit(True)}).drop(STORED)
+    """The rows that pulled records add to a flag history, each with its `change_class`.
 
-
-def revise_flag_history(history: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """All rows, old and new, of the keys that `flag_versions` found news for. Other keys do not change."""
-    touched = lookup(history, versions.select(*spec.key, CHANGE_CLASS), spec.key)
-    earlier = _deactivated(touched, F.col(CHANGE_CLASS) == CHANGED, spec)
-    return earlier.select(*history.columns).unionByName(project(versions, history.columns))
+    `pulled` holds one row per key, or the few `rising_versions` of successive pulls.
+    """
+    news = insert_set(pulled, active_snapshot(history, spec), spec)
+    pulled_before = F.lag(F.struct(spec.flag)).over(Window.partitionBy(*spec.key).orderBy(spec.version))
+    stored = F.when(F.isnotnull(STORED), F.struct(f"{STORED}.{spec.flag}"))
+    derived = {
+        CHANGE_CLASS: F.when(F.isnull("_predecessor"), NEW).otherwise(CHANGED),
+        spec.flag_date: transition_date(spec.flag, F.col("_predecessor")[spec.flag], spec.version),
+        spec.active: F.lit(True),
+    }
+    linked = news.withColumn("_predecessor", F.coalesce(pulled_before, stored))
+    return require_versions(linked.withColumns(derived).drop(STORED, "_predecessor"), spec)
+
+
+def revise_flag_history(history: DataFrame, versions: DataFrame, spec: HistorySpec, step: str) -> Revision:
+    """What `flag_versions` do to their keys, as one revision for each value of their column `step`.
+
+    A version is added in its own step and deactivated in the step of its successor. Inactive rows
+    never change again, so they are left where they are.
+    """
+    scope = f"`{spec.active}` IS NOT FALSE"
+    in_order = Window.partitionBy(*spec.key).orderBy(step)
+    superseded = versions.withColumns({step: F.lead(step).over(in_order), spec.active: F.lit(False)})
+    # Stored rows are carried along until the first version that deactivates them.
+    still_open = F.lag(CHANGE_CLASS, default=NEW).over(in_order) == NEW
+    reaching = versions.withColumn("_still_open", still_open).where("_still_open")
+    carried = lookup(history.where(scope), reaching.select(*spec.key, step, CHANGE_CLASS), spec.key)
+    parts = [versions, superseded.dropna(subset=step), _deactivated(carried, F.col(CHANGE_CLASS) == CHANGED, spec)]
+    return Revision(reduce(DataFrame.union, [project(part, [*history.columns, step]) for part in parts]), scope)
 
 
 def _beside_current(history: DataFrame, current: DataFrame, spec: HistorySpec, how: str) -> DataFrame:

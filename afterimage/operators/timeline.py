@@ -20,7 +20,7 @@ from afterimage.functions.times import epoch_micros
 from afterimage.operators.changes import first_per_group
 
 # Keys with more rows than this setting are hot. If it is unset, keys are hot that have more rows than
-# an average shuffle partition, and enough of them to be worth a second pass.
+# half an average shuffle partition, and enough of them to be worth a second pass.
 HOT_KEY_ROWS_SETTING = "spark.afterimage.hotKeyRows"
 MIN_SLICE_ROWS = 50_000
 
@@ -133,16 +133,16 @@ class Timeline:
         return cls(tuple(key), time, tuple(ties), tuple(hot), different, crowded=len(different) < len(cuts))
 
     def distinct(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-        """One row per place in the order: the first by `prefer`, or any if such rows are copies.
+        """One row per place in the order, for `scan`, `runs` or `bursts`: the first by `prefer`, or any copy.
 
-        The result is meant for `scan`, `runs` or `bursts`, which then reuse its shuffle.
+        Where rows compete for a place, or copies crowd an instant, each task drops its surplus before
+        anything is shuffled. Stray copies are dropped in the shuffle that the windows need anyway.
         """
-        prefer = prefer or [F.col(self.time)]
-        if self.crowded:
-            # No cut can part copies of one instant, so they are dropped before any shuffle.
-            return first_per_group(rows, [*self.key, self.time, *self.ties], prefer)
+        order = prefer or [F.col(self.time)]
+        if prefer or self.crowded:
+            return first_per_group(rows, [*self.key, self.time, *self.ties], order)
         gathered = self._sliced(rows).repartition(*self._group())
-        return first_per_group(gathered, [*self._group(), self.time, *self.ties], prefer)
+        return first_per_group(gathered, [*self._group(), self.time, *self.ties], order)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
@@ -216,5 +216,5 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[dict[int, int], int]
     large = dict(sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
     if large and not fixed:
         fair_share = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
-        large = {hashed: size for hashed, size in large.items() if size > fair_share}
+        large = {hashed: size for hashed, size in large.items() if size > fair_share / 2}
     return large, slice_rows

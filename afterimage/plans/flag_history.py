@@ -1,7 +1,7 @@
 """The flag history: every version seen, with an active flag and the date on which an arrest appeared."""
 
 import logging
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true, transition_date
-from afterimage.operators.changes import CHANGE_CLASS, CHANGED, active_snapshot, latest_per_key
+from afterimage.functions.times import epoch_micros
+from afterimage.operators.changes import CHANGE_CLASS, CHANGED, active_snapshot, latest_per_key, rising_versions
 from afterimage.operators.decode import FAULTS, decode
 from afterimage.operators.intervals import chain_versions, version_timeline
 from afterimage.operators.merges import deactivate_keys, flag_versions, revise_flag_history
@@ -20,7 +21,7 @@ from afterimage.plans.lake import with_lake_defaults
 from afterimage.schemas import FLAG_RECORD, INCIDENT, INCIDENTS, LONG, subset
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
-from afterimage.storage import counting, materialize, materialized
+from afterimage.storage import materialize, materialized
 
 NIGHTLY_LOOKBACK_DAYS = 2
 CATCH_UP_LOOKBACK_DAYS = 8
@@ -48,7 +49,8 @@ def refresh(
     """
     active = active_snapshot(history.read_or_empty(), INCIDENTS).count()
     with flag_records(landed, quarantine, lookback_days) as records:
-        deactivated, inserted = record_versions(records, history)
+        newest = latest_per_key(records, INCIDENTS, [F.desc("record_no")])
+        deactivated, inserted = _record(newest, history, step=F.lit(0))
     report = RefreshReport(landed.count(), active, deactivated, inserted)
     log.info("refreshed %s: %s", history.path, report)
     return report
@@ -70,20 +72,10 @@ def flag_records(landed: DataFrame, quarantine: Quarantine, lookback_days: int)
     return accepted_records(landed, FLAG_RECORD, INCIDENTS.version_key, quarantine, lookback_days)
 
 
-def record_versions(records: DataFrame, history: Table) -> tuple[int, int]:
-    """Publish what accepted records add to the history; return incidents deactivated and rows inserted.
-
-    Only the rows of the incidents concerned are rewritten.
-    """
-    stored = history.read_or_empty()
-    pulled = nan_to_null(latest_per_key(records, INCIDENTS, [F.desc("record_no")]))
-    news, counts = counting(
-        flag_versions(pulled, stored, INCIDENTS), deactivated=F.col(CHANGE_CLASS) == CHANGED, inserted=F.lit(True)
-    )
-    with materialized(news) as versions:
-        if counts.get["inserted"] or not history.version:
-            history.patch(revise_flag_history(stored, versions, INCIDENTS))
-    return counts.get["deactivated"], counts.get["inserted"]
+def record_pull_by_pull(records: DataFrame, history: Table) -> None:
+    """Publish the history as it is after each pull among accepted records, so that it holds every night's version."""
+    nightly = rising_versions(records, INCIDENTS, "pulled_at", [F.desc("record_no")])
+    _record(nightly, history, step=epoch_micros(F.col("pulled_at")))
 
 
 def retire_withdrawn(download: DataFrame, history: Table) -> Written:
@@ -128,6 +120,26 @@ def migrate_to_intervals(flag_history: DataFrame, interval_history: Table) -> Wr
     return interval_history.replace(with_lake_defaults(typed))
 
 
+def _record(pulled: DataFrame, history: Table, step: Column) -> tuple[int, int]:
+    """Publish what is new among pulled versions; return the incidents deactivated and rows inserted.
+
+    There is one commit for each value of `step`, in ascending order, which writes only the rows
+    that this step adds or deactivates. However many steps there are, the history is read as for one.
+    """
+    stored = history.read_or_empty()
+    with materialized(flag_versions(nan_to_null(pulled), stored, INCIDENTS).withColumn("step", step)) as versions:
+        counts = [F.count_if(F.col(CHANGE_CLASS) == CHANGED).alias("deactivated"), F.count("*").alias("inserted")]
+        steps = sorted(versions.groupBy("step").agg(*counts).collect())
+        revision = revise_flag_history(stored, versions, INCIDENTS, "step")
+        with materialized(revision.rows) if len(steps) > 1 else nullcontext(revision.rows) as rows:
+            for number, deactivated, inserted in steps:
+                history.patch(rows.where(F.col("step") == number), scope=revision.scope)
+                log.info("deactivated %d incidents and inserted %d rows in %s", deactivated, inserted, history.path)
+    if not history.version:
+        history.append(stored)
+    return sum(done.deactivated for done in steps), sum(done.inserted for done in steps)
+
+
 def _whole_feet(name: str) -> Column:
     # Spark lets 2**63 itself through as the greatest long.
     return F.when(F.col(name) < 2.0**63, F.col(name).try_cast(LONG))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterimage.functions.flags import is_true
 from afterimage.functions.times import moment
 from afterimage.incidents import keyed
-from afterimage.operators.changes import dated, first_per_group, undated
+from afterimage.operators.changes import rising_versions
 from afterimage.operators.intervals import chain_versions, collapse_unchanged, range_until, version_timeline
 from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import following, overall_sum
@@ -28,7 +28,7 @@ def repair_ranges(history: Table, quarantine: Quarantine) -> Written:
     The result marks the rows whose flag or expiry changed as `repaired`.
     """
     stored = history.read()
-    quarantine.add(UNDATED_HISTORY_ROWS, undated(stored, INCIDENTS))
+    quarantine.add_undated(UNDATED_HISTORY_ROWS, stored, INCIDENTS)
     validity = F.struct(INCIDENTS.active, INCIDENTS.expiry)
     chained = chain_versions(stored.withColumn("stored", validity), INCIDENTS)
     return history.replace(chained.withColumn("repaired", validity != F.col("stored")), annotations=["repaired"])
@@ -40,8 +40,8 @@ def merge_late_versions(lake: DataFrame, history: Table, quarantine: Quarantine)
     Only incidents that gain a version get new ranges; recorded versions keep their content.
     """
     stored, lake = history.read(), lake.select(*LAKE.names)
-    quarantine.add(UNDATED_HISTORY_ROWS, undated(stored, INCIDENTS))
-    quarantine.add(UNDATED_LAKE_ROWS, undated(lake, INCIDENTS))
+    quarantine.add_undated(UNDATED_HISTORY_ROWS, stored, INCIDENTS)
+    quarantine.add_undated(UNDATED_LAKE_ROWS, lake, INCIDENTS)
     candidates = stored.withColumn("added", F.lit(False)).unionByName(
         lake.withColumn("added", F.lit(True)), allowMissingColumns=True
     )
@@ -99,17 +99,13 @@ def roll_back(history: Table, current: Table, restore_point: datetime) -> Writte
 def replay(lake: DataFrame, history: Table, current: Table) -> Written:
     """Rebuild both tables as a load after every night would have left them, in a single pass.
 
-    The result names the `load_date` that recorded each version. An id is first reduced to one row
-    per night, so the calendar bounds every window, however many rows the id has.
+    The result names the `load_date` that recorded each version.
     """
-    nights = dated(lake, INCIDENTS).withColumn("load_date", F.to_date("db_updated"))
-    offers = first_per_group(nights, ["id", "load_date"], [F.desc("updated_on"), F.desc("db_updated")])
-    by_night = Window.partitionBy("id").orderBy("load_date")
-    best_before = F.max("updated_on").over(by_night.rowsBetween(Window.unboundedPreceding, -1))
-    recorded = offers.withColumn("best_before", best_before).where(
-        F.isnull("best_before") | (F.col("updated_on") > F.col("best_before"))
-    )
-    ranged = recorded.withColumns(range_until(F.lead("updated_on").over(by_night), INCIDENTS))
+    nights = lake.withColumn("load_date", F.to_date("db_updated"))
+    recorded = rising_versions(nights, INCIDENTS, "load_date", [F.desc("db_updated")])
+    # An id records at most one version a night, so the calendar bounds the window.
+    successor = F.lead("updated_on").over(Window.partitionBy("id").orderBy("load_date"))
+    ranged = recorded.withColumns(range_until(successor, INCIDENTS))
     written = history.replace(ranged, annotations=["load_date"])
     rebuild_current(history, current)
     return written

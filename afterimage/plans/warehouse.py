@@ -13,8 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.operators.changes import dated, insert_set, latest_per_key, new_keys, undated
-from afterimage.operators.conform import project
+from afterimage.operators.changes import dated, insert_set, latest_per_key, new_keys
 from afterimage.operators.merges import Expire, merge_interval_history, revise_interval_history, upsert
 from afterimage.plans.intake import land_download
 from afterimage.plans.lake import LOOKBACK_DAYS, ingest
@@ -80,14 +79,14 @@ def merge_into_current(
     The current table decides the columns. Rows without a stamp, on either side, are quarantined.
     """
     stored = current.read_or_empty()
-    quarantine.add(UNDATED_LAKE_ROWS, project(undated(arrivals, INCIDENTS), [*stored.columns, "db_updated"]))
+    quarantine.add_undated(UNDATED_LAKE_ROWS, arrivals.drop("record_no", "load_date"), INCIDENTS)
     arrivals = dated(arrivals, INCIDENTS)
     notes = {**notes, _TIDY: True}
     if _is_tidy(current):
         newest = latest_per_key(arrivals, INCIDENTS, ties)
         written = current.patch(insert_set(newest, stored.select(*INCIDENTS.version_key), INCIDENTS), notes)
     else:
-        quarantine.add(UNDATED_CURRENT_ROWS, undated(stored, INCIDENTS))
+        quarantine.add_undated(UNDATED_CURRENT_ROWS, stored, INCIDENTS)
         written = current.replace(upsert(dated(stored, INCIDENTS), arrivals, INCIDENTS, ties), notes)
     log.info("wrote %d rows to %s", written.count, current.path)
 
@@ -99,12 +98,13 @@ def update_history(current: Table, history: Table, quarantine: Quarantine, expir
         return
     stored, rows = history.read_or_empty(), increment.rows
     if not _is_tidy(current):
-        quarantine.add(UNDATED_CURRENT_ROWS, undated(rows, INCIDENTS))
+        quarantine.add_undated(UNDATED_CURRENT_ROWS, rows, INCIDENTS)
         rows = latest_per_key(dated(rows, INCIDENTS), INCIDENTS)
     if increment.is_whole:
         written = history.replace(merge_interval_history(stored, rows, INCIDENTS, expire), increment.note)
     else:
-        written = history.patch(revise_interval_history(stored, rows, INCIDENTS, expire), increment.note)
+        revision = revise_interval_history(stored, rows, INCIDENTS, expire)
+        written = history.patch(revision.rows, increment.note, revision.scope)
     log.info("wrote %d rows to %s", written.count, history.path)
 
 

@@ -17,7 +17,7 @@ from afterimage.schemas import CONTENT_COLUMNS, INCIDENT, INCIDENTS, TIME
 
 def valid_at_load(lake: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct lake row with stamp, class and arrest of the history version valid when it was loaded."""
-    loads = lake.select("id", "db_updated", "updated_on").distinct()
+    loads = lake.select("id", "db_updated", "updated_on")
     matched = as_of_join(loads, "db_updated", history, INCIDENTS, ["primary_type", "arrest"])
     valid = [F.col("valid")[name].alias(f"valid_{name}") for name in ("updated_on", "primary_type", "arrest")]
     return matched.select(*loads.columns, *valid)

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to split hot keys.
 _SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression takes longer than a small load itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterimage.operators.changes import undated
 from afterimage.operators.joins import lookup
 from afterimage.sources.tables import Table
+from afterimage.spec import HistorySpec
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,11 @@ class Quarantine:
         """The table that holds one kind of rejected row."""
         return Table(self._spark, f"{self._path}/{kind}")
 
+    def add_undated(self, kind: str, rows: DataFrame, spec: HistorySpec) -> int:
+        """Set aside the rows without a version. Mostly there are none, which Parquet statistics tell at once."""
+        lacking = undated(rows, spec)
+        return 0 if lacking.isEmpty() else self.add(kind, lacking)
+
     def add(self, kind: str, rows: DataFrame, identity: Sequence[str] = ()) -> int:
         """Set rows aside and return how many.
 

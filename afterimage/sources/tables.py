@@ -34,6 +34,7 @@ class _Manifest:
     """What a reader needs to know about a table as of one commit.
 
     The table consists of the commits `base` to `version`, plus the adopted dataset `origin`.
+    `patches` names those of the commits that displace earlier rows, each with its scope.
     """
 
     table_id: str
@@ -41,7 +42,7 @@ class _Manifest:
     version: int = 0
     base: int = 1
     origin: str | None = None
-    patches: Sequence[int] = ()
+    patches: Sequence[tuple[int, str]] = ()
     notes: Notes = field(default_factory=dict)
 
     def changed(self, **values: object) -> "_Manifest":
@@ -158,12 +159,15 @@ class Table:
         """Add rows, repeats included, in files of at most `rows_per_file` rows (0 for no limit)."""
         return self._write(rows, self._next(notes), rows_per_file=rows_per_file, always=bool(notes))
 
-    def patch(self, rows: DataFrame, notes: Notes | None = None) -> Written:
-        """Let `rows` take the place of all stored rows of their keys, without rewriting other keys."""
+    def patch(self, rows: DataFrame, notes: Notes | None = None, scope: str = "true") -> Written:
+        """Let `rows` take the place of the stored rows of their keys, without rewriting any others.
+
+        `scope` is a SQL condition that narrows which stored rows of these keys give way.
+        """
         if not self._key:
             raise ValueError(f"{self.path} has no key to patch by")
         manifest = self._next(notes)
-        manifest = manifest.changed(patches=[*manifest.patches, manifest.version])
+        manifest = manifest.changed(patches=[*manifest.patches, (manifest.version, scope)])
         written = self._write(rows, manifest, always=bool(notes))
         if len(manifest.patches) > MAX_PATCHES:
             self.compact()
@@ -218,7 +222,7 @@ class Table:
         return manifest.changed(version=manifest.version + 1, notes={**manifest.notes, **(notes or {})})
 
     def _rows(self, manifest: _Manifest, first: int) -> DataFrame:
-        """The rows of the commits from `first` on, less those whose key a later patch has."""
+        """The rows of the commits from `first` on, less those that a later patch displaced."""
         schema = StructType.fromJson(manifest.schema)
         stored = self._no_rows(schema).schema if self._partitions else schema
 
@@ -235,13 +239,18 @@ class Table:
         else:
             rows = scan(commits)
 
-        if patches := [number for number in manifest.patches if number > first]:
-            patched = scan(patches).groupBy(*self._key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
-            same_key = [F.col(f"kept.{name}") == F.col(f"patched.{name}") for name in self._key]
-            older = F.col(f"kept.{_COMMIT}") < F.col(f"patched.{_COMMIT}")
-            rows = lookup(rows.alias("kept"), patched, [*same_key, older], "left_anti")
+        patches = {number: scope for number, scope in manifest.patches if number > first}
+        for scope in sorted(set(patches.values())):
+            numbers = [number for number in patches if patches[number] == scope]
+            rows = self._without_displaced(rows, scan(numbers), scope)
         return rows.drop(_COMMIT)
 
+    def _without_displaced(self, rows: DataFrame, patches: DataFrame, scope: str) -> DataFrame:
+        patched = patches.groupBy(*self._key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
+        same_key = [f"kept.`{name}` = patched.`{name}`" for name in self._key]
+        displaced = [*same_key, f"kept.{_COMMIT} < patched.{_COMMIT}", scope]
+        return lookup(rows.alias("kept"), patched, [F.expr(condition) for condition in displaced], "left_anti")
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         empty = self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return empty.withColumns(self._partitions)

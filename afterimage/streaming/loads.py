@@ -1,23 +1,18 @@
 """The load jobs as streams: the same steps as in batch, run whenever pulls or lake rows arrive."""
 
-import logging
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.functions.times import moment
 from afterimage.plans import warehouse
-from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, flag_records, record_versions
+from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, flag_records, record_pull_by_pull
 from afterimage.plans.intake import pull_sizes, pulls_not_in
 from afterimage.plans.lake import LOOKBACK_DAYS, append_pulls, as_lake_rows, lake_records
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
 from afterimage.streaming.batches import Batch, Schedule
 
-log = logging.getLogger(__name__)
-
 
 def refresh_flag_history(
     pulls: DataFrame,
@@ -34,9 +29,7 @@ def refresh_flag_history(
 
     def process(batch: Batch) -> None:
         with flag_records(batch.rows, quarantine, lookback_days) as records:
-            for pull, size in pull_sizes(batch.rows).items():
-                deactivated, inserted = record_versions(_of_pull(records, pull), history)
-                log.info("pull %s: %d records, %d deactivated, %d inserted", pull, size, deactivated, inserted)
+            record_pull_by_pull(records, history)
 
     return schedule.start(pulls, process)
 
@@ -81,11 +74,7 @@ def load_warehouse(
             warehouse.load(lake, current, history, quarantine)
         with lake_records(batch.rows, quarantine, lookback_days) as records:
             for pull in pulls_not_in(lake, pull_sizes(batch.rows)):
-                append_pulls(_of_pull(records, pull), [pull], lake)
+                append_pulls(records.where(F.col("pulled_at") == moment(pull)), [pull], lake)
                 warehouse.load(lake, current, history, quarantine)
 
     return schedule.start(pulls, process)
-
-
-def _of_pull(records: DataFrame, pull: datetime) -> DataFrame:
-    return records.where(F.col("pulled_at") == moment(pull))

@@ -109,6 +109,17 @@ def test_a_later_load_reads_and_writes_only_what_changed(spark, fresh):
     ]
 
 
+@pytest.mark.parametrize(("expire", "rewritten"), [(Expire.ACTIVE, 2), (Expire.ALL_OLDER, 3)])
+def test_closed_rows_are_rewritten_only_if_they_change(spark, fresh, expire, rewritten):
+    for day in (1, 2, 3):
+        fresh.current.patch(frame(spark, INCIDENT, [{"id": 1, "updated_on": at(f"2020-01-0{day}")}]))
+        warehouse.update_history(fresh.current, fresh.history, fresh.quarantine, expire)
+    assert spark.read.parquet(f"{fresh.history.path}/commit=00000003").count() == rewritten
+    first_end = at("2020-01-01 23:59:59" if expire is Expire.ACTIVE else "2020-01-02 23:59:59")
+    ends = [first_end, at("2020-01-02 23:59:59"), at("2099-12-31")]
+    assert [end for _, end in tuples(fresh.history.read(), "updated_on", "record_expr_date")] == ends
+
+
 def test_an_initial_load_can_be_rerun_and_keeps_its_rejects_as_payloads(spark, fresh):
     stamp = "2001-01-01T00:00:00.000"
     download = frame(spark, SNAPSHOT, [{"line_no": 1, "updated_on": stamp}, {"line_no": 2, "id": "7", "ward": "04"}])

@@ -1,11 +1,14 @@
 """The merges on a table that is no incident table: another key, of two columns, and other names."""
 
 from datetime import date, timedelta
+from functools import reduce
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.operators import changes, merges
@@ -63,14 +66,17 @@ def test_three_loads_build_the_interval_history(spark, expire, first_successor):
     assert current == [row[:4] for row in history if row[4]]
 
 
-def test_three_refreshes_date_each_turn_of_the_flag_once(spark):
+@pytest.mark.parametrize("pulls_at_a_time", [1, 3])
+def test_three_refreshes_date_each_turn_of_the_flag_once(spark, pulls_at_a_time):
     history = []
-    for rows in BATCHES:
+    for pulls in batched(enumerate(BATCHES), pulls_at_a_time):
         stored = frame(spark, FLAGS, history)
-        revised = tuples(
-            merges.revise_flag_history(stored, merges.flag_versions(batch(spark, rows), stored, SPEC), SPEC)
-        )
-        history = sorted([row for row in history if row[1] not in {new[1] for new in revised}] + revised)
+        landed = reduce(DataFrame.union, [batch(spark, rows).withColumn("pull", F.lit(pull)) for pull, rows in pulls])
+        versions = merges.flag_versions(changes.rising_versions(landed, SPEC, "pull"), stored, SPEC)
+        revised = tuples(merges.revise_flag_history(stored, versions, SPEC, "pull").rows)
+        for pull, _ in pulls:
+            patch = [row[:-1] for row in revised if row[-1] == pull]
+            history = sorted([row for row in history if not (row[5] and row[1] in {new[1] for new in patch})] + patch)
     assert [row[1:] for row in history] == [
         (1, day(1), False, None, False),
         (1, day(2), True, date(2020, 9, 2), False),
@@ -104,7 +110,7 @@ def test_both_halves_of_a_load_equal_the_whole_and_the_patch(spark):
     whole = tuples(merges.merge_interval_history(history, current, SPEC))
     halfway = merges.expire_and_add_keys(history, current, SPEC)
     assert tuples(merges.insert_missing_versions(halfway, current, SPEC)) == whole
-    assert tuples(merges.revise_interval_history(history, current, SPEC)) == whole
+    assert tuples(merges.revise_interval_history(history, current, SPEC).rows) == whole
 
 
 def test_a_newer_row_replaces_values_with_nulls(spark):

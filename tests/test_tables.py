@@ -36,6 +36,14 @@ def test_a_patch_replaces_all_rows_of_its_keys_and_writes_no_others(table, rows)
     assert tuples(before) == tuples(table.read(version=2)) == [(1, "x"), (2, "b"), (2, "b"), (3, "c"), (4, "d")]
 
 
+def test_a_patch_leaves_rows_outside_its_scope_in_place(table, rows):
+    table.append(rows((1, "open"), (1, "closed"), (1, None), (2, "open"), (2, "closed"), (3, "open")))
+    for _ in range(2):
+        table.patch(rows((1, "closed"), (1, "open"), (2, "open")), scope="value = 'open'")
+    table.patch(rows((2, "only")))
+    assert tuples(table.read()) == [(1, None), *[(1, "closed")] * 3, (1, "open"), (2, "only"), (3, "open")]
+
+
 def test_piled_up_patches_are_compacted_and_keep_their_notes(table, rows):
     with mock.patch.object(tables, "MAX_PATCHES", 2):
         for number in range(3):
