@@ -61,7 +61,7 @@ WITH offers AS (
 known AS (
     SELECT pulled_at, id, updated_on FROM offers
     UNION ALL SELECT TIMESTAMP '-infinity', id, updated_on FROM flag_history WHERE is_active),
-judged AS (
+compared AS (
     SELECT *, (SELECT max(k.updated_on) FROM known k WHERE k.id = o.id AND k.pulled_at < o.pulled_at) AS held
     FROM offers o)
 SELECT p.pulled_at, p.pulled, coalesce(sum(records), 0)::BIGINT AS usable,
@@ -69,7 +69,7 @@ SELECT p.pulled_at, p.pulled, coalesce(sum(records), 0)::BIGINT AS usable,
        count(id) FILTER (updated_on > held) AS deactivated,
        count(id) FILTER (updated_on > held OR held IS NULL) AS inserted
 FROM (SELECT pulled_at, count(*) AS pulled FROM portal_pulls GROUP BY ALL) p
-LEFT JOIN judged j ON j.pulled_at = p.pulled_at GROUP BY p.pulled_at, p.pulled"""
+LEFT JOIN compared j ON j.pulled_at = p.pulled_at GROUP BY p.pulled_at, p.pulled"""
 
 PULL_OUTAGE_GAPS = f"""
 WITH looks AS (SELECT db_updated AS look FROM incident_lake UNION SELECT pulled_at FROM portal_pulls),

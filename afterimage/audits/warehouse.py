@@ -57,8 +57,8 @@ def unrecorded_versions(lake: DataFrame, history: DataFrame) -> DataFrame:
         .when(F.col("updated_on") > F.col("recorded"), "pending")
         .otherwise("skipped")
     )
-    judged = lookup(unrecorded, newest_versions(history, INCIDENTS, "recorded"), ["id"], "left")
-    return judged.select("id", "updated_on", "first_loaded", status.alias("status"))
+    placed = lookup(unrecorded, newest_versions(history, INCIDENTS, "recorded"), ["id"], "left")
+    return placed.select("id", "updated_on", "first_loaded", status.alias("status"))
 
 
 def history_integrity(history: DataFrame) -> DataFrame:

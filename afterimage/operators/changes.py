@@ -77,7 +77,7 @@ def newest_versions(rows: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
 
 
 def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Judge each incoming row alone against the newest stored row of its key.
+    """Compare each incoming row alone with the newest stored row of its key.
 
     Adds `change_class` (`new` without such a row, `changed` if strictly newer, else `ignored`) and
     that row as the struct `stored`. Pass only the stored columns that are needed afterwards.

@@ -4,7 +4,7 @@ Landed records have a unique `record_no` and the time `pulled_at` of their pull.
 record itself either as a JSON `payload` or, if they come from a download, as wire columns.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -18,7 +18,6 @@ from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound, s
 from afterimage.operators.normalize import encode_json
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, LONG, TEXT
 from afterimage.sources.quarantine import Quarantine
-from afterimage.sources.tables import Notes, Table
 from afterimage.storage import cached
 
 REJECTED_RECORDS = "rejected_records"
@@ -37,22 +36,6 @@ def withdrawn_ids(stored: DataFrame, download: DataFrame) -> DataFrame:
     return ids.where(~F.col("published")).select("id")
 
 
-def pull_sizes(landed: DataFrame) -> dict[datetime, int]:
-    """The number of records of each pull, oldest pull first."""
-    return dict(sorted(landed.groupBy("pulled_at").count().collect()))
-
-
-def pull_notes(pulls: Iterable[datetime]) -> Notes:
-    """What a table publishes to show that it holds these pulls."""
-    return {f"pull {pull.isoformat()}": True for pull in pulls}
-
-
-def pulls_not_in(table: Table, pulls: Iterable[datetime]) -> list[datetime]:
-    """Those of the pulls that the table does not hold yet."""
-    held = table.notes.keys()
-    return [pull for pull in pulls if held.isdisjoint(pull_notes([pull]))]
-
-
 def decode_landed(landed: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
     """Landed records with the typed columns of `schema`, their `faults` and their untouched `payload`."""
     landed = spread(landed, "record_no")
@@ -65,7 +48,7 @@ def decode_landed(landed: DataFrame, schema: StructType, required: Collection[st
 
 
 def reject_faulty(decoded: DataFrame, quarantine: Quarantine) -> int:
-    """Quarantine each faulty record once, in the form in which it landed, so that it can be corrected and reloaded."""
+    """Quarantine each faulty record once, as it landed, so that a correction can land under a new number."""
     faulty = decoded.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS)
     return quarantine.add(REJECTED_RECORDS, faulty, identity=["record_no", "pulled_at"])
 

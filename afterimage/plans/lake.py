@@ -1,8 +1,9 @@
 """The lake: an append-only log with one row for each record of each pull."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,7 @@ from afterimage.functions.times import moment
 from afterimage.operators.changes import within_lookback
 from afterimage.operators.decode import is_sound
 from afterimage.operators.normalize import default_struct, fill_defaults, stamp_load_time
-from afterimage.plans.intake import (
-    REJECTED_RECORDS,
-    accepted_records,
-    decode_landed,
-    pull_notes,
-    pull_sizes,
-    pulls_not_in,
-)
+from afterimage.plans.intake import REJECTED_RECORDS, accepted_records, decode_landed
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, PULLS, TIME, extend
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
@@ -33,22 +27,48 @@ class RowsLost(RuntimeError):
     """A compacted lake does not account for every row of the lake that it was made from."""
 
 
+@dataclass(frozen=True)
+class PendingPull:
+    """A pull with records that the lake lacks: those numbered above `loaded_through`, up to `last_record_no`."""
+
+    pulled_at: datetime
+    loaded_through: int | None
+    last_record_no: int
+
+
 def ingest(
     landed: DataFrame, lake: Table, quarantine: Quarantine, lookback_days: int | None = LOOKBACK_DAYS
 ) -> Written:
-    """Append the sound, recent records of every pull that the lake does not hold yet, in one commit.
+    """Append the sound, recent records that the lake has not taken yet, in one commit.
 
-    The commit names its pulls, so a rerun appends none of them twice, even if more have landed in
-    the meantime. With `lookback_days=None` records of any age are taken.
+    The commit notes the last record number of each pull. So a rerun appends nothing twice, yet takes
+    up new pulls and records that landed late. With `lookback_days=None` records of any age count.
     """
-    pending = pulls_not_in(lake, pull_sizes(landed))
-    unloaded = landed.where(F.col("pulled_at").isin([moment(pull) for pull in pending]))
-    with lake_records(unloaded, quarantine, lookback_days) as records:
-        written = append_pulls(records, pending, lake)
-    log.info("appended %d records of %d pulls to %s", written.count, len(pending), lake.path)
+    pulls = pending_pulls(landed, lake)
+    with lake_records(records_of(landed, pulls), quarantine, lookback_days) as records:
+        written = append_pulls(records, pulls, lake)
+    log.info("appended %d records of %d pulls to %s", written.count, len(pulls), lake.path)
     return written
 
 
+def pending_pulls(landed: DataFrame, lake: Table) -> list[PendingPull]:
+    """The landed pulls that the lake does not hold in full, oldest first."""
+    notes = lake.notes
+    ends = sorted(landed.groupBy("pulled_at").max("record_no").collect())
+    pulls = [PendingPull(pulled_at, notes.get(_pull_note(pulled_at)), last) for pulled_at, last in ends]
+    return [pull for pull in pulls if pull.loaded_through is None or pull.loaded_through < pull.last_record_no]
+
+
+def records_of(landed: DataFrame, pulls: Sequence[PendingPull]) -> DataFrame:
+    """The records that these pulls still have to bring."""
+    records = landed.where(F.col("pulled_at").isin([moment(pull.pulled_at) for pull in pulls]))
+    for pull in pulls:
+        if pull.loaded_through is not None:
+            loaded = (F.col("pulled_at") == moment(pull.pulled_at)) & (F.col("record_no") <= pull.loaded_through)
+            records = records.where(~loaded)
+    return records
+
+
 def lake_records(
     landed: DataFrame, quarantine: Quarantine, lookback_days: int | None
 ) -> AbstractContextManager[DataFrame]:
@@ -67,9 +87,9 @@ def as_lake_rows(records: DataFrame) -> DataFrame:
     return stamp_load_time(with_lake_defaults(records), "db_updated", F.col("pulled_at"))
 
 
-def append_pulls(records: DataFrame, pulls: Iterable[datetime], lake: Table) -> Written:
-    """Append the accepted records of `pulls` and note that the lake holds these."""
-    return lake.append(as_lake_rows(records), pull_notes(pulls))
+def append_pulls(records: DataFrame, pulls: Sequence[PendingPull], lake: Table) -> Written:
+    """Append the accepted records of `pulls` and note that the lake now holds these in full."""
+    return lake.append(as_lake_rows(records), {_pull_note(pull.pulled_at): pull.last_record_no for pull in pulls})
 
 
 def salvage(quarantine: Quarantine, lake: Table, lookback_days: int = LOOKBACK_DAYS) -> Written:
@@ -117,3 +137,7 @@ def compact(lake: DataFrame, compacted: Table) -> Written:
     # Ranges gather each date into few files, yet split a date that a mass re-stamp has swollen.
     writers = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return compacted.replace(distinct.repartitionByRange(writers, "first_loaded", "id"), check=check_counts)
+
+
+def _pull_note(pulled_at: datetime) -> str:
+    return f"pull {pulled_at.isoformat()}"

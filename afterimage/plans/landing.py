@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import moment
-from afterimage.plans.intake import pull_notes, pulls_not_in
 from afterimage.schemas import PULLS
 from afterimage.sources.pages import lost_pages, page_records
 from afterimage.sources.portal import Paging, Portal, read_portal
@@ -39,14 +38,13 @@ def pull(
     """
     if paging.readers > _MAX_READERS:
         raise ValueError(f"a pull can have at most {_MAX_READERS} readers")
-    if not pulls_not_in(landing, [pulled_at]):
+    name = f"pull {pulled_at.isoformat()}"
+    if name in landing.notes:
         return Written(landing.read().limit(0), 0)
     since = datetime.combine(pulled_at.date() - timedelta(days=lookback_days), time())
     record_no = F.monotonically_increasing_id() + (landing.version << _PULL_SHIFT)
-    records = read_portal(landing.spark, portal, since, paging)
-    written = landing.append(
-        records.withColumns({"record_no": record_no, "pulled_at": moment(pulled_at)}), pull_notes([pulled_at])
-    )
+    records = read_portal(landing.spark, portal, since, paging).withColumn("record_no", record_no)
+    written = landing.append(records.withColumn("pulled_at", moment(pulled_at)), {name: True})
     log.info("landed %d records stamped since %s in %s", written.count, since, landing.path)
     return written
 

@@ -1,19 +1,20 @@
 """Counts of incidents and arrests per group that follow revisions without being recounted."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true
-from afterimage.functions.times import moment, month_of
-from afterimage.incidents import usable
+from afterimage.functions.times import month_of
+from afterimage.incidents import latest_incidents, usable
 from afterimage.operators.changes import latest_per_key
 from afterimage.schemas import INCIDENTS
 from afterimage.sources.tables import Notes, Table
 
 _MEASURES = ("incidents", "arrests")
+_AMOUNTS = [*_MEASURES, *[f"{name}_delta" for name in _MEASURES]]
 
 
 class Summary:
@@ -26,33 +27,33 @@ class Summary:
     Args:
         path: The folder for both tables.
         groups: The grouping columns, each with the expression that derives it from an incident.
+        rank: The columns by which an incident's row must strictly exceed the counted one to displace it.
+
+    Attributes:
+        totals: `incidents` and `arrests` of every group that ever had an incident, and as
+            `incidents_delta` and `arrests_delta` what the last changes did to them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, groups: Mapping[str, Column]):
-        self._groups = dict(groups)
+    def __init__(
+        self, spark: SparkSession, path: str, groups: Mapping[str, Column], rank: Sequence[str] = ("updated_on",)
+    ):
+        self._groups, self._rank = dict(groups), rank
         self.ledger = Table(spark, f"{path}/ledger", key=INCIDENTS.key)
         self.totals = Table(spark, f"{path}/totals")
 
-    def absorb(self, rows: DataFrame, precedence: Column, notes: Notes | None = None) -> None:
-        """Count each incident as its row with the greatest stamp, then the greatest `precedence`.
-
-        Afterwards `totals` holds `incidents` and `arrests` for every group that ever had an
-        incident, and as `incidents_delta` and `arrests_delta` what the last changes did to them.
-        """
+    def absorb(self, incidents: DataFrame, notes: Notes | None = None) -> None:
+        """Take in one row per incident, moving those that outrank what they were counted as."""
+        group = [value.alias(name) for name, value in self._groups.items()]
+        entry = F.struct(*group, is_true("arrest").alias("arrest"))
+        offers = incidents.select("id", F.struct(*self._rank).alias("rank"), entry.alias("entry"))
+        ledger = offers.limit(0)
         if self.ledger.version:
             # A commit left over from a stopped run must be counted before this one overwrites its entries.
             self.settle()
-        group = [value.alias(name) for name, value in self._groups.items()]
-        entry = F.struct(*group, is_true("arrest").alias("arrest"))
-        offers = latest_per_key(usable(rows), INCIDENTS, [precedence.desc()]).select(
-            "id", F.struct("updated_on", precedence.alias("precedence")).alias("rank"), entry.alias("entry")
-        )
-        ledger = self.ledger.read() if self.ledger.version else offers.limit(0)
+            ledger = self.ledger.read()
         counted = ledger.select("id", F.col("rank").alias("counted_rank"), F.col("entry").alias("displaced"))
-        news = offers.join(counted, "id", "left").where(
-            F.isnull("counted_rank") | (F.col("rank") > F.col("counted_rank"))
-        )
-        self.ledger.patch(news.drop("counted_rank"), notes)
+        outranks = F.isnull("counted_rank") | (F.col("rank") > F.col("counted_rank"))
+        self.ledger.patch(offers.join(counted, "id", "left").where(outranks).drop("counted_rank"), notes)
         self.settle()
 
     def settle(self) -> None:
@@ -60,32 +61,29 @@ class Summary:
         increment = self.ledger.increment_for(self.totals)
         if increment is None:
             return
-        signed = [F.struct("entry", F.lit(1).alias("sign"))]
-        if not increment.is_whole:
-            signed.append(F.struct(F.col("displaced").alias("entry"), F.lit(-1).alias("sign")))
-        postings = (
-            increment.rows.select(F.inline(F.array(*signed)))
-            .where(F.isnotnull("entry"))
-            .select("entry.*", "sign")
-            .withColumns({"incidents": F.col("sign"), "arrests": F.col("sign") * F.col("arrest").cast("int")})
-            .withColumns({"incidents_before": F.lit(0), "arrests_before": F.lit(0)})
-            .drop("arrest", "sign")
-        )
+        postings = [self._postings(increment.rows, "entry", sign=1)]
         if self.totals.version:
-            # A whole ledger recounts everything, so then the old totals only serve to find the deltas.
-            carried = 0 if increment.is_whole else 1
-            before = self.totals.read().select(
-                *self._groups,
-                *[(F.col(name) * carried).alias(name) for name in _MEASURES],
-                *[F.col(name).alias(f"{name}_before") for name in _MEASURES],
+            before = self.totals.read().select(*self._groups, *_MEASURES)
+            postings.append(before)
+            # A whole ledger counts everything anew, so then all old totals are taken back.
+            postings.append(
+                before.select(*self._groups, *[(-F.col(name)).alias(f"{name}_delta") for name in _MEASURES])
+                if increment.is_whole
+                else self._postings(increment.rows, "displaced", sign=-1)
             )
-            postings = postings.unionByName(before)
-        totals = postings.groupBy(*self._groups).agg(
-            *[F.sum(name).alias(name) for name in _MEASURES],
-            *[F.sum(F.col(name) - F.col(f"{name}_before")).alias(f"{name}_delta") for name in _MEASURES],
+        combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), postings).fillna(0, _AMOUNTS)
+        totals = combined.groupBy(*self._groups).agg(
+            *[F.sum(F.col(name) + F.col(f"{name}_delta")).alias(name) for name in _MEASURES],
+            *[F.sum(f"{name}_delta").alias(f"{name}_delta") for name in _MEASURES],
         )
         self.totals.replace(totals, increment.note)
 
+    def _postings(self, ledger: DataFrame, entry: str, sign: int) -> DataFrame:
+        """What adding or taking back one column of ledger entries does to their groups."""
+        deltas = {"incidents_delta": F.lit(sign), "arrests_delta": F.col("arrest").cast("int") * sign}
+        entries = ledger.where(F.isnotnull(entry)).select(f"{entry}.*")
+        return entries.withColumns({**dict.fromkeys(_MEASURES, F.lit(0)), **deltas})
+
 
 def monthly_summary(spark: SparkSession, path: str) -> Summary:
     """The summary by month of the incident, district and offence class."""
@@ -99,8 +97,7 @@ def update_summary(lake: Table, current: DataFrame, summary: Summary) -> None:
     The first run starts the summary from `current`; after that only unread lake commits are read.
     """
     if not summary.ledger.version:
-        # On equal stamps the current table keeps its row, so it outranks every load.
-        summary.absorb(current, precedence=moment(datetime.max))
+        summary.absorb(latest_per_key(usable(current), INCIDENTS))
     if increment := lake.increment_for(summary.ledger):
-        summary.absorb(increment.rows, precedence=F.col("db_updated"), notes=increment.note)
+        summary.absorb(latest_incidents(increment.rows), increment.note)
     summary.settle()

@@ -35,8 +35,8 @@ def page_records(responses: DataFrame, run_date: date, lookback_days: int) -> Da
 
 def lost_pages(responses: DataFrame) -> DataFrame:
     """The pages that were asked for but have no good response, with an account of their tries."""
-    judged = spread(responses, "page_no").withColumn("good", _items(VERSION_KEY).isNotNull())
-    pages = judged.groupBy("page_no").agg(
+    checked = spread(responses, "page_no").withColumn("good", _items(VERSION_KEY).isNotNull())
+    pages = checked.groupBy("page_no").agg(
         F.bool_or("good").alias("answered"),
         F.count("*").alias("tries"),
         F.max("fetched_at").alias("last_tried_at"),

@@ -33,7 +33,7 @@ class Quarantine:
     def add(self, kind: str, rows: DataFrame, identity: Sequence[str] = ()) -> int:
         """Set rows aside and return how many.
 
-        Rows that are held already, judged by the columns `identity` or else by all, are not added again.
+        Rows that are held already, going by the columns `identity` or else by all, are not added again.
         """
         table = self.table(kind)
         if table.version:

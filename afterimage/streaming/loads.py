@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterimage.functions.times import moment
 from afterimage.plans import warehouse
 from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, flag_records, record_pull_by_pull
-from afterimage.plans.intake import pull_sizes, pulls_not_in
-from afterimage.plans.lake import LOOKBACK_DAYS, append_pulls, as_lake_rows, lake_records
+from afterimage.plans.lake import LOOKBACK_DAYS, append_pulls, as_lake_rows, lake_records, pending_pulls, records_of
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
 from afterimage.streaming.batches import Batch, Schedule
@@ -73,8 +71,8 @@ def load_warehouse(
             # A pull that reached only the lake before a stop is finished first, so that it keeps its own load.
             warehouse.load(lake, current, history, quarantine)
         with lake_records(batch.rows, quarantine, lookback_days) as records:
-            for pull in pulls_not_in(lake, pull_sizes(batch.rows)):
-                append_pulls(records.where(F.col("pulled_at") == moment(pull)), [pull], lake)
+            for pull in pending_pulls(batch.rows, lake):
+                append_pulls(records_of(records, [pull]), [pull], lake)
                 warehouse.load(lake, current, history, quarantine)
 
     return schedule.start(pulls, process)

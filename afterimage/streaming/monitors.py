@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.functions.flags import is_true
 from afterimage.functions.times import epoch_micros, lookback_floor, moment
-from afterimage.incidents import usable
+from afterimage.incidents import latest_incidents, usable
 from afterimage.operators.changes import dated, missing_versions, one_per_version, rows_of_keys
 from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max
@@ -110,14 +110,14 @@ class DistrictTotals:
     """Keeps incidents and arrests per district and offence code; rows may arrive in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._summary = Summary(spark, path, {"district": F.col("district"), "iucr": F.col("iucr")})
+        groups = {"district": F.col("district"), "iucr": F.col("iucr")}
+        self._summary = Summary(spark, path, groups, rank=["updated_on", "db_updated"])
 
     def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of lake rows."""
-        columns = ["id", "updated_on", "db_updated", "district", "iucr", "arrest"]
-        return schedule.start(
-            usable(lake).select(*columns), lambda batch: self._summary.absorb(batch.rows, F.col("db_updated"))
-        )
+        rows = lake.select("id", "updated_on", "db_updated", "district", "iucr", "arrest")
+        # A replayed row cannot outrank itself, so these tables need no note of the batch.
+        return schedule.start(rows, lambda batch: self._summary.absorb(latest_incidents(batch.rows)))
 
     def read(self) -> DataFrame:
         """The totals of the groups that have an incident now."""

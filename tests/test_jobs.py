@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from afterimage.audits.pulls import validate
 from afterimage.audits.warehouse import history_integrity, reconcile_history
+from afterimage.incidents import latest_incidents
 from afterimage.operators.conform import SchemaMismatch
 from afterimage.operators.merges import Expire
 from afterimage.plans import flag_history, history, lake, landing, sql, summary, warehouse
@@ -91,6 +92,12 @@ def test_a_load_stopped_at_every_stage_in_turn_ends_as_an_undisturbed_one(box, a
         assert_same_rows(box.quarantine.table(kind).read(), box.read(name).where("updated_on is null"))
 
 
+def test_records_that_land_after_their_pull_was_loaded_are_not_lost(spark, fresh):
+    landings = [SECOND_PULL[:1], FIRST_PULL + SECOND_PULL, SECOND_PULL]
+    counts = [lake.ingest(frame(spark, PULLS, landed), fresh.lake, fresh.quarantine).count for landed in landings]
+    assert counts == [1, 4, 0] and tuples(fresh.lake.read(), "record_no") == [(1,), (2,), (11,), (12,), (13,)]
+
+
 def test_a_later_load_reads_and_writes_only_what_changed(spark, fresh):
     for landed in (FIRST_PULL, FIRST_PULL + SECOND_PULL):
         warehouse.load_pulls(frame(spark, PULLS, landed), fresh.lake, fresh.current, fresh.history, fresh.quarantine)
@@ -231,7 +238,7 @@ def test_a_summary_counts_changes_once_despite_stops(spark, box, awkward_dir, pa
     expected = run_sql(sql.SUMMARY_INCREMENTAL_UPDATE, awkward_dir)
     assert_same_rows(monthly.totals.read(), expected)
 
-    monthly.absorb(box.lake.read(), F.col("db_updated"))
+    monthly.absorb(latest_incidents(box.lake.read()))
     deltas = ["incidents_delta", "arrests_delta"]
     assert_same_rows(monthly.totals.read().drop(*deltas), expected.drop_columns(deltas))
 

@@ -58,9 +58,9 @@ def test_outcome_models_rank_and_are_calibrated(spark, large_data_dir, query, ou
         FROM (SELECT DISTINCT ON (id) * FROM flag_history ORDER BY id, updated_on) f
         WHERE updated_on >= '2024-01-01' AND {example}"""
     assert_same_rows(scored.drop_columns("probability"), run_sql(labels, large_data_dir))
-    judged = scored.to_pandas().query("first_updated_on < '2024-03-21'")
-    assert len(judged) >= 1_000 and area_under_curve(judged[outcome], judged.probability) >= least_area
-    assert abs(judged.probability.mean() - judged[outcome].mean()) <= 0.05
+    matured = scored.to_pandas().query("first_updated_on < '2024-03-21'")
+    assert len(matured) >= 1_000 and area_under_curve(matured[outcome], matured.probability) >= least_area
+    assert abs(matured.probability.mean() - matured[outcome].mean()) <= 0.05
 
 
 def test_the_horizon_includes_its_last_second(spark):

@@ -1,4 +1,4 @@
-"""Every query on typical, awkward and empty tables. Estimates and models are judged in their own tests."""
+"""Every query on typical, awkward and empty tables. Estimates and models are measured in their own tests."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
