@@ -28,16 +28,16 @@ def version_conflicts(lake: DataFrame) -> DataFrame:
     """Versions that came with different contents under one stamp, which a newer-wins merge never notices.
 
     A digest per row singles out the few such versions; only their rows are compared column by column.
-    Writing the suspects down first shows Spark how few they are, so it need not shuffle the lake.
+    Writing the suspects down shows Spark their size. If they are few, it applies them right at the
+    scan; if not, copies are folded together before the join.
     """
     rows = usable(lake)
     version, digest = INCIDENTS.version_key, _content_digest(lake)
     suspects = rows.groupBy(*version).agg((F.min(digest) != F.max(digest)).alias("differs")).where("differs")
-    variants = (
-        lookup(rows, materialize(suspects), version, "left_semi")
-        .groupBy(*version, *CONTENT_COLUMNS)
-        .agg(F.count("*").alias("rows"), F.min("db_updated").alias("first"), F.max("db_updated").alias("last"))
+    contents = rows.groupBy(*version, *CONTENT_COLUMNS).agg(
+        F.count("*").alias("rows"), F.min("db_updated").alias("first"), F.max("db_updated").alias("last")
     )
+    variants = lookup(contents, materialize(suspects), version, "left_semi")
     # Inside a struct a null counts as a value, which on its own it would not for min and max.
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in sorted(CONTENT_COLUMNS)]
     return variants.groupBy(*version).agg(
@@ -57,17 +57,18 @@ def load_audit(lake: DataFrame) -> DataFrame:
     )
     first_load = F.min("load_date").alias("load_date")
     new_versions = usable(nightly).groupBy("id", "updated_on").agg(first_load)
+    unusable = nightly.where((F.col("id") == KEYLESS_ID) | F.isnull("updated_on"))
     counted = {
-        "lake_rows": nightly,
-        "unusable_rows": nightly.where((F.col("id") == KEYLESS_ID) | F.isnull("updated_on")),
-        "new_ids": new_versions.groupBy("id").agg(first_load),
-        "new_versions": new_versions,
-        "stale_rows": _stale_rows(usable(nightly)),
+        "lake_rows": nightly.groupBy("load_date").count(),
+        "unusable_rows": unusable.groupBy("load_date").count(),
+        "new_ids": new_versions.groupBy("id").agg(first_load).groupBy("load_date").count(),
+        "new_versions": new_versions.groupBy("load_date").count(),
+        "stale_rows": _stale_rows(usable(nightly)).select("load_date", "count"),
     }
-    tallies = calendar.withColumn("kind", F.lit(None).cast(TEXT))
+    tallies = calendar
     for name, rows in counted.items():
-        tallies = tallies.union(rows.select("load_date", F.lit(name)))
-    nights = tallies.groupBy("load_date").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in counted])
+        tallies = tallies.unionByName(rows.toDF("load_date", name), allowMissingColumns=True)
+    nights = tallies.groupBy("load_date").agg(*[F.sum(name).alias(name) for name in counted]).fillna(0)
     repeats = F.col("lake_rows") - F.col("unusable_rows") - F.col("new_versions")
     return nights.select(
         "load_date", "lake_rows", "unusable_rows", "new_ids", "new_versions", repeats.alias("repeat_rows"), "stale_rows"
@@ -152,15 +153,19 @@ def revision_activity(lake: DataFrame) -> DataFrame:
 
 
 def _stale_rows(rows: DataFrame) -> DataFrame:
-    """Rows older than one that their id had on an earlier night. The window sees one row per id and night."""
-    earlier = Window.partitionBy("id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    """The `count` of each version per night on which it was older than one its id had on an earlier night."""
+    # One row per id and night, so the calendar bounds the window.
+    earlier = Window.partitionBy("id").orderBy("night").rowsBetween(Window.unboundedPreceding, -1)
     setbacks = (
-        rows.groupBy("id", "load_date")
+        rows.groupBy("id", F.col("load_date").alias("night"))
         .agg(F.min("updated_on").alias("oldest"), F.max("updated_on").alias("newest"))
         .withColumn("known", F.max("newest").over(earlier))
         .where(F.col("oldest") < F.col("known"))
+        .select(F.col("id").alias("set_back"), "night", "known")
     )
-    return lookup(rows, materialize(setbacks), ["id", "load_date"]).where(F.col("updated_on") < F.col("known"))
+    is_stale = [F.col("id") == F.col("set_back"), F.col("load_date") == F.col("night")]
+    is_stale.append(F.col("updated_on") < F.col("known"))
+    return lookup(rows.groupBy("id", "updated_on", "load_date").count(), materialize(setbacks), is_stale, "left_semi")
 
 
 def _content_digest(lake: DataFrame) -> Column:

@@ -63,6 +63,7 @@ _OPTIONS = {
     "arrivals": {"help": "folder or append-only table to follow as a stream"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for input this often, such as '10 minutes'"},
+    "files_per_batch": {"help": "work off a backlog in batches of so many files", "type": int},
     "output": {"help": "where to write the result"},
     "dataset": {"help": "existing Parquet dataset"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
@@ -294,10 +295,15 @@ def stream_flag_history(
 
 @_command
 def stream_lake(
-    arrivals: str, lake: Table, quarantine: Quarantine, checkpoint: str, interval: str | None = None
+    arrivals: str,
+    lake: Table,
+    quarantine: Quarantine,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Append pulled records to the lake as they land."""
-    pulls = read_arrivals(lake.spark, arrivals, schemas.PULLS)
+    pulls = read_arrivals(lake.spark, arrivals, schemas.PULLS, files_per_batch)
     loads.ingest_lake(pulls, lake, quarantine, Schedule(checkpoint, interval)).awaitTermination()
 
 

@@ -2,8 +2,9 @@
 
 A revision is described by its kind, which says what it changed, and by a few traits such as how
 late it came. The model is the frequency of each kind, and of each trait among the revisions of that
-kind. A revision's score is its surprise in bits under that model. So a withdrawn arrest stands out
-by its kind, and a common change stands out if it comes much later or goes much further than usual.
+kind. A revision's score is the surprise of its kind in bits, plus whatever each trait surprises more
+than it usually does for that kind. So a withdrawn arrest stands out by its kind, and a common change
+stands out if it comes much later or goes much further than usual.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,10 +63,21 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
     def weight_of(*traits: str) -> Column:
         return F.sum("weight").over(Window.partitionBy(*traits))
 
+    details = TRAITS[1:]
     everything = patterns.agg(F.sum("weight")).scalar()
-    bits = {f"{name}_bits": F.log2(weight_of("kind") / weight_of("kind", name)) for name in TRAITS if name != "kind"}
-    surprised = patterns.withColumns({"kind_bits": F.log2(everything / weight_of("kind")), **bits})
+    plain = patterns.withColumns(
+        {
+            "kind_bits": F.log2(everything / weight_of("kind")),
+            **{f"{name}_bits": F.log2(weight_of("kind") / weight_of("kind", name)) for name in details},
+        }
+    )
+
+    def beyond_the_usual(bits: Column) -> Column:
+        # Every one of hundreds of class changes is rare, which must not make each of them unusual.
+        usual = F.sum(bits * F.col("weight")).over(Window.partitionBy("kind")) / weight_of("kind")
+        return F.greatest(bits - usual, F.lit(0.0))
 
+    surprised = plain.withColumns({f"{name}_bits": beyond_the_usual(F.col(f"{name}_bits")) for name in details})
     explained = [
         F.struct(F.col(f"{name}_bits").alias("bits"), F.concat(F.lit(f"{name}: "), name).alias("text"))
         for name in TRAITS
