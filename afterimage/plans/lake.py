@@ -114,7 +114,7 @@ def salvage(quarantine: Quarantine, lake: Table, lookback_days: int = LOOKBACK_D
 def compacted_lake_table(spark: SparkSession, path: str) -> Table:
     """The table that `compact` writes, partitioned by the date of first load."""
     schema = extend(INCIDENT, first_loaded=TIME, last_loaded=TIME, lake_rows=LONG)
-    return Table(spark, path, schema, partitions={"load_date": F.to_date("first_loaded")})
+    return Table(spark, path, schema, partitions={"load_date": "to_date(first_loaded)"})
 
 
 def compact(lake: DataFrame, compacted: Table) -> Written:

@@ -6,7 +6,6 @@ A data folder holds one Parquet dataset per table, called `<table>.parquet`.
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from afterimage import schemas
 from afterimage.sources.quarantine import Quarantine
@@ -43,7 +42,7 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 def lake_table(spark: SparkSession, path: str) -> Table:
     """The append-only lake, partitioned by load date. `record_no` traces a row back to its landing."""
     schema = schemas.extend(schemas.LAKE, record_no=schemas.LONG)
-    return Table(spark, path, schema, partitions={"load_date": F.to_date("db_updated")}, optional=["record_no"])
+    return Table(spark, path, schema, partitions={"load_date": "to_date(db_updated)"}, optional=["record_no"])
 
 
 def current_table(spark: SparkSession, path: str) -> Table:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -31,7 +31,7 @@ Notes = Mapping[str, object]
 
 @dataclass(frozen=True)
 class _Manifest:
-    """What a reader needs to know about a table as of one commit.
+    """A table's definition and contents as of one commit.
 
     The table consists of the commits `base` to `version`, plus the adopted dataset `origin`.
     `patches` names those of the commits that displace earlier rows, each with its scope.
@@ -39,6 +39,8 @@ class _Manifest:
 
     table_id: str
     schema: dict | None
+    key: Sequence[str]
+    partitions: Mapping[str, str]
     version: int = 0
     base: int = 1
     origin: str | None = None
@@ -48,6 +50,11 @@ class _Manifest:
     def changed(self, **values: object) -> "_Manifest":
         return dataclasses.replace(self, **values)
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns."""
+        derived = {name: F.expr(expression) for name, expression in self.partitions.items()}
+        return rows.withColumns(derived) if derived else rows
+
 
 @dataclass(frozen=True)
 class Written:
@@ -78,10 +85,12 @@ class Table:
     Every write checks its rows against the table's schema. It can also publish `notes`, small JSON
     values that jobs use to record their progress in the same step as their data.
 
+    The arguments after `path` define a table that does not exist yet. An existing one knows its own.
+
     Args:
-        schema: The schema of a table that does not exist yet; by default that of the first write.
-        key: The columns by which `patch` replaces rows.
-        partitions: Partition columns, each with the expression that derives it from a row.
+        schema: Its columns; by default those of the first write.
+        key: The columns, never null, by which `patch` replaces rows.
+        partitions: Partition columns, each with the SQL expression that derives it from a row.
         optional: Declared columns that an adopted dataset may lack; they are null in its rows.
     """
 
@@ -91,15 +100,14 @@ class Table:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
-        partitions: Mapping[str, Column] | None = None,
+        partitions: Mapping[str, str] | None = None,
         optional: Sequence[str] = (),
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._declared = schema
-        self._key = list(key)
-        self._partitions = dict(partitions or {})
+        self._declared = {column.name: column for column in schema or ()}
         self._optional = optional
+        self._unwritten = _Manifest(uuid.uuid4().hex, schema and schema.jsonValue(), list(key), dict(partitions or {}))
 
     @property
     def path(self) -> str:
@@ -123,7 +131,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows of its declared schema if the caller is about to create it."""
-        return self.read() if self.version or not self._declared else self._no_rows(self._declared)
+        return self.read() if self.version or not self._declared else self._no_rows(self._manifest())
 
     def increment_for(self, follower: "Table") -> Increment | None:
         """What a table that is derived from this one still has to take in; None if nothing."""
@@ -143,11 +151,11 @@ class Table:
         manifest = self._manifest()
         if manifest.version:
             raise FileExistsError(f"{self.path} already holds a table")
-        declared = {column.name: column for column in self._declared or ()}
+        declared = self._declared
         columns = {
             column.name: StructField(column.name, column.dataType, declared.get(column.name, column).nullable)
             for column in self.spark.read.parquet(dataset).schema
-            if column.name not in self._partitions
+            if column.name not in manifest.partitions
         }
         schema = StructType([*columns.values(), *(declared[name] for name in self._optional if name not in columns)])
         origin = Folder(self.spark, dataset).absolute_path()
@@ -164,9 +172,9 @@ class Table:
 
         `scope` is a SQL condition that narrows which stored rows of these keys give way.
         """
-        if not self._key:
-            raise ValueError(f"{self.path} has no key to patch by")
         manifest = self._next(notes)
+        if not manifest.key:
+            raise ValueError(f"{self.path} has no key to patch by")
         manifest = manifest.changed(patches=[*manifest.patches, (manifest.version, scope)])
         written = self._write(rows, manifest, always=bool(notes))
         if len(manifest.patches) > MAX_PATCHES:
@@ -209,7 +217,7 @@ class Table:
             return _Manifest(**json.loads(self._folder.read_text(f"{_commit_name(version)}/{_MANIFEST}")))
         if any(not name.startswith(("_", ".", f"{_COMMIT}=")) for name in self._folder.names()):
             raise ValueError(f"{self.path} holds files but no table; adopt them into a table elsewhere")
-        return _Manifest(uuid.uuid4().hex, self._declared.jsonValue() if self._declared else None)
+        return self._unwritten
 
     def _existing(self, version: int | None = None) -> _Manifest:
         manifest = self._manifest(version)
@@ -224,7 +232,7 @@ class Table:
     def _rows(self, manifest: _Manifest, first: int) -> DataFrame:
         """The rows of the commits from `first` on, less those that a later patch displaced."""
         schema = StructType.fromJson(manifest.schema)
-        stored = self._no_rows(schema).schema if self._partitions else schema
+        stored = self._no_rows(manifest).schema if manifest.partitions else schema
 
         def scan(commits: Sequence[int]) -> DataFrame:
             reader = self.spark.read.schema(StructType([*stored, StructField(_COMMIT, IntegerType())]))
@@ -232,8 +240,8 @@ class Table:
 
         commits = range(first, manifest.version + 1)
         if manifest.origin and first == manifest.base:
-            rows = self.spark.read.schema(schema).parquet(manifest.origin)
-            rows = rows.withColumns({**self._partitions, _COMMIT: F.lit(first)})
+            adopted = self.spark.read.schema(schema).parquet(manifest.origin)
+            rows = manifest.partitioned(adopted).withColumn(_COMMIT, F.lit(first))
             if commits[1:]:
                 rows = rows.unionByName(scan(commits[1:]))
         else:
@@ -242,18 +250,12 @@ class Table:
         patches = {number: scope for number, scope in manifest.patches if number > first}
         for scope in sorted(set(patches.values())):
             numbers = [number for number in patches if patches[number] == scope]
-            rows = self._without_displaced(rows, scan(numbers), scope)
+            rows = _without_displaced(rows, scan(numbers), manifest.key, scope)
         return rows.drop(_COMMIT)
 
-    def _without_displaced(self, rows: DataFrame, patches: DataFrame, scope: str) -> DataFrame:
-        patched = patches.groupBy(*self._key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
-        same_key = [f"kept.`{name}` = patched.`{name}`" for name in self._key]
-        displaced = [*same_key, f"kept.{_COMMIT} < patched.{_COMMIT}", scope]
-        return lookup(rows.alias("kept"), patched, [F.expr(condition) for condition in displaced], "left_anti")
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        empty = self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return empty.withColumns(self._partitions)
+    def _no_rows(self, manifest: _Manifest) -> DataFrame:
+        row = F.lit(None).cast(StructType.fromJson(manifest.schema))
+        return manifest.partitioned(self.spark.range(1).limit(0).select(row.alias("row")).select("row.*"))
 
     def _write(
         self,
@@ -268,12 +270,12 @@ class Table:
         if manifest.schema is None:
             columns = [StructField(column.name, column.dataType) for column in rows.drop(*annotations).schema]
             manifest = manifest.changed(schema=StructType(columns).toNullable().jsonValue())
-        rows = conform(rows, StructType.fromJson(manifest.schema), annotations).withColumns(self._partitions)
+        rows = manifest.partitioned(conform(rows, StructType.fromJson(manifest.schema), annotations))
         reader = self.spark.read.schema(rows.schema)
         counted, size = counting(rows, written=F.lit(True))
         with self._folder.draft() as draft:
             writer = counted.write.option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(self._folder.child(draft), mode="append", partitionBy=list(self._partitions))
+            writer.parquet(self._folder.child(draft), mode="append", partitionBy=list(manifest.partitions))
             count = size.get["written"]
             if not (count or always or manifest.version == 1):
                 return Written(rows.limit(0), 0)
@@ -290,5 +292,12 @@ class Table:
         return self._folder.child(_commit_name(number))
 
 
+def _without_displaced(rows: DataFrame, patches: DataFrame, key: Sequence[str], scope: str) -> DataFrame:
+    patched = patches.groupBy(*key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
+    same_key = [f"kept.`{name}` = patched.`{name}`" for name in key]
+    displaced = [*same_key, f"kept.{_COMMIT} < patched.{_COMMIT}", scope]
+    return lookup(rows.alias("kept"), patched, [F.expr(condition) for condition in displaced], "left_anti")
+
+
 def _commit_name(number: int) -> str:
     return f"{_COMMIT}={number:08d}"

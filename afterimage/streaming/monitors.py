@@ -18,7 +18,7 @@ from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max
 from afterimage.plans.summary import Summary
 from afterimage.schemas import BOOLEAN, DATE, INCIDENTS, KEYLESS_ID, LAKE, LONG, TEXT, TIME, VERSION_KEY, struct, subset
-from afterimage.sources.tables import Table
+from afterimage.sources.tables import Increment, Table
 from afterimage.storage import materialized
 from afterimage.streaming.batches import Batch, Schedule
 
@@ -101,7 +101,7 @@ class UpdateWindows:
             added = increment.rows.groupBy(window["start"].alias("window_start"), "district").agg(
                 F.count("*").alias("versions"), F.count_if("arrest").alias("with_arrest")
             )
-            so_far = self.counts.read_or_empty().join(added, "window_start", "left_semi")
+            so_far = _built_on(self.counts, increment).join(added, "window_start", "left_semi")
             sums = [F.sum(name).alias(name) for name in ("versions", "with_arrest")]
             self.counts.patch(so_far.unionByName(added).groupBy("window_start", "district").agg(*sums), increment.note)
 
@@ -148,7 +148,7 @@ class RevisionSessions:
             single = increment.rows.select(
                 "id", stamp.alias("session_start"), stamp.alias("session_end"), F.lit(1).alias("versions")
             )
-            spans = rows_of_keys(self.sessions.read_or_empty(), single, INCIDENTS).unionByName(single)
+            spans = rows_of_keys(_built_on(self.sessions, increment), single, INCIDENTS).unionByName(single)
             bursts = Timeline.fit(spans, INCIDENTS.key, "session_start").bursts(spans, self._gap, "session_end")
             merged = bursts.groupBy("id", F.col("burst_start").alias("session_start")).agg(
                 F.max("session_end").alias("session_end"), F.sum("versions").alias("versions")
@@ -188,6 +188,11 @@ class LoadHealth:
         return schedule.start(nights, lambda batch: self.nights.patch(batch.rows))
 
 
+def _built_on(results: Table, increment: Increment) -> DataFrame:
+    """The earlier results that an increment adds to: none if it brings all versions anew."""
+    return results.read_or_empty().limit(0) if increment.is_whole else results.read()
+
+
 def _append_unseen(batch: Batch, rows: DataFrame, versions: Table) -> None:
     """Append the first-loaded row of each version that the table lacks."""
     if batch.is_in(versions):

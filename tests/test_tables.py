@@ -120,6 +120,14 @@ def test_an_adopted_dataset_gives_the_columns_and_stays_untouched(spark, tmp_pat
         Table(spark, dataset).append(table.read())
 
 
+def test_a_table_is_opened_by_its_path_alone(spark, tmp_path, rows):
+    path, dataset = str(tmp_path / "table"), str(tmp_path / "dataset")
+    rows((1, "a"), (2, "b")).write.parquet(dataset)
+    Table(spark, path, SCHEMA, key=["key"], partitions={"size": "length(value)"}).adopt(dataset).patch(rows((2, "cc")))
+    Table(spark, path).patch(rows((3, "ddd")))
+    assert tuples(Table(spark, path).read()) == [(1, "a", 1), (2, "cc", 2), (3, "ddd", 3)]
+
+
 def test_a_missing_table_is_not_mistaken_for_an_empty_one(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -127,7 +135,7 @@ def test_a_missing_table_is_not_mistaken_for_an_empty_one(table):
 
 
 def test_filters_on_a_partition_column_prune_folders(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path / "table"), SCHEMA, partitions={"size": F.length("value")})
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, partitions={"size": "length(value)"})
     table.append(rows((1, "a"), (2, "bb")))
     table.append(rows((3, "cc"), (4, None)))
     longer = table.read().where("size = 2")
