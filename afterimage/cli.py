@@ -12,10 +12,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from afterimage import schemas
+from afterimage.audits import sketches
 from afterimage.audits.pulls import validate
+from afterimage.incidents import first_versions
+from afterimage.models import outcomes
 from afterimage.operators.intervals import as_of
 from afterimage.operators.merges import Expire
 from afterimage.plans import flag_history as flags
@@ -48,6 +52,7 @@ _MONITORS = {
     "sessions": monitors.RevisionSessions,
     "health": monitors.LoadHealth,
 }
+_OUTCOMES = {"arrest": outcomes.arrest_examples, "reclassification": outcomes.reclassification_examples}
 
 # Every parameter of a command is the option of the same name, required unless it has a default.
 _OPTIONS = {
@@ -66,7 +71,7 @@ _OPTIONS = {
     "files_per_batch": {"help": "work off a backlog in batches of so many files", "type": int},
     "output": {"help": "where to write the result"},
     "dataset": {"help": "existing Parquet dataset"},
-    "data_dir": {"help": "folder with one <table>.parquet per table"},
+    "data_dir": {"help": "folder that holds the tables under their usual names"},
     "declaration": {"help": "JSON file that declares the schema, in place of the incident schema", "type": Path},
     "url": {"help": "JSON endpoint of the portal's dataset"},
     "token_variable": {"help": "environment variable that holds the portal's access token"},
@@ -78,6 +83,9 @@ _OPTIONS = {
     "at": {"help": "zoneless time, such as 2024-06-30T21:00", "type": datetime.fromisoformat},
     "expire": {"help": "which older history rows a new version closes", "type": Expire, "choices": list(Expire)},
     "kind": {"help": "what the table holds", "choices": list(_TABLES)},
+    "outcome": {"help": "what to predict", "choices": list(_OUTCOMES)},
+    "model": {"help": "folder of the saved model"},
+    "summaries": {"help": "folder of the lake's sketches and version filter"},
     "view": {"help": "which live view to keep", "choices": list(_MONITORS)},
     "name": {"help": "a name from list-queries", "choices": list(named_queries()), "metavar": "NAME"},
 }
@@ -278,6 +286,32 @@ def update_summary(lake: Table, current: Table, output: str) -> None:
     summary.update_summary(lake, current.read(), summary.monthly_summary(lake.spark, output))
 
 
+@_command
+def update_sketches(lake: Table, summaries: str) -> None:
+    """Extend the monthly distinct-count sketches and the version filter by the lake's new commits."""
+    sketches.update_month_sketches(lake, Table(lake.spark, f"{summaries}/months"))
+    sketches.VersionFilter(lake.spark, f"{summaries}/versions").update(lake)
+
+
+@_command
+def screen_pulls(pulls: DataFrame, summaries: str, output: str) -> None:
+    """Mark the pulled versions that the lake may hold already, without reading the lake."""
+    sketches.VersionFilter(pulls.sparkSession, f"{summaries}/versions").screen(pulls).write.parquet(output)
+
+
+@_command
+def train_model(outcome: str, flag_history: Table, at: datetime, model: str) -> None:
+    """Learn an outcome from the incidents first published before the given time, and save the model."""
+    outcomes.train(outcomes.published_before(_OUTCOMES[outcome](flag_history.read()), at), model)
+
+
+@_command
+def score_incidents(model: str, flag_history: Table, at: datetime, output: str) -> None:
+    """Write a saved model's probability for each incident first published from the given time on."""
+    incidents = outcomes.published_since(first_versions(flag_history.read()), at)
+    outcomes.score(PipelineModel.load(model), incidents).select("id", "updated_on", "probability").write.parquet(output)
+
+
 @_command
 def snapshot(history: Table, at: datetime, output: str) -> None:
     """Write the data set as the portal published it at the given time."""

@@ -5,7 +5,7 @@ from old incidents, whose outcome is known, and scores new ones.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true
+from afterimage.functions.times import moment
 from afterimage.incidents import first_versions, offence_class
 from afterimage.storage import materialized
 
@@ -49,6 +50,16 @@ def reclassification_examples(history: DataFrame, horizon: timedelta = HORIZON)
     return _with_outcome(first_versions(history), history, horizon, has_other_class)
 
 
+def published_before(firsts: DataFrame, time: datetime) -> DataFrame:
+    """The first versions to learn from. Leave a horizon between `time` and the end of the history."""
+    return firsts.where(F.col("updated_on") < moment(time))
+
+
+def published_since(firsts: DataFrame, time: datetime) -> DataFrame:
+    """The first versions to score."""
+    return firsts.where(F.col("updated_on") >= moment(time))
+
+
 def train(examples: DataFrame, path: str) -> PipelineModel:
     """Fit a logistic regression of `outcome` and save it, at a new `path`, as a pipeline for raw records.
 

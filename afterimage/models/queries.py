@@ -69,7 +69,7 @@ def _held_out_scores(
 ) -> DataFrame:
     box = Sandbox(spark, data_dir)
     examples = materialize(find_examples(box.read("flag_history")))
-    first_stamp = F.col("updated_on")
-    model = outcomes.train(examples.where(first_stamp < moment(OUTCOMES_LEARNED_BEFORE)), box.path("model"))
-    scored = outcomes.score(model, examples.where(first_stamp >= moment(TESTED_FROM)))
-    return scored.select("id", first_stamp.alias("first_updated_on"), F.col("outcome").alias(outcome), "probability")
+    model = outcomes.train(outcomes.published_before(examples, OUTCOMES_LEARNED_BEFORE), box.path("model"))
+    scored = outcomes.score(model, outcomes.published_since(examples, TESTED_FROM))
+    renamed = scored.withColumnsRenamed({"updated_on": "first_updated_on", "outcome": outcome})
+    return renamed.select("id", "first_updated_on", outcome, "probability")

@@ -1,6 +1,7 @@
 """The incident tables, and the data folders from which named queries read them.
 
-A data folder holds one Parquet dataset per table, called `<table>.parquet`.
+A data folder holds each table either as a `Table` that the jobs maintain, in the folder `<name>`, or
+as a plain Parquet dataset called `<name>.parquet`.
 """
 
 from functools import cached_property
@@ -24,12 +25,20 @@ DATASETS = {
 
 
 def dataset_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
+    """Where a data folder keeps a table as plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def maintained_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """A data folder's table if it is one that the jobs maintain, else None."""
+    table = Table(spark, f"{data_dir}/{name}")
+    return table if table.version else None
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, read with its declared schema."""
+    if table := maintained_table(spark, data_dir, name):
+        return table.read().select(*DATASETS[name].names)
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
@@ -63,8 +72,8 @@ def flag_history_table(spark: SparkSession, path: str) -> Table:
 class Sandbox:
     """Writable tables in shared scratch space, for running a job without touching the data folder.
 
-    A table starts as the folder's dataset of the same name, without copying it, or empty if
-    `start_empty` is set. The tables last until the Spark application ends.
+    Unless `start_empty` is set, a table starts as the folder's: a plain dataset is adopted without
+    copying, a maintained table is copied. The tables last until the Spark application ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, start_empty: bool = False):
@@ -103,4 +112,9 @@ class Sandbox:
         return self._started(flag_history_table(self._spark, self.path("flag_history")), "flag_history")
 
     def _started(self, table: Table, dataset: str) -> Table:
-        return table if self._start_empty else table.adopt(dataset_path(self._data_dir, dataset))
+        if self._start_empty:
+            return table
+        if original := maintained_table(self._spark, self._data_dir, dataset):
+            table.replace(original.read(), original.notes)
+            return table
+        return table.adopt(dataset_path(self._data_dir, dataset))

@@ -21,6 +21,7 @@ from datetime import datetime
 from itertools import pairwise
 from typing import Protocol, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -175,12 +176,12 @@ class PortalReader(DataSourceReader):
         ranges = [Selection(self._since, after, through) for after, through in pairwise([*bounds, None])]
         return [InputPartition((selection, 1 / len(ranges))) for selection in ranges]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str, str]]:
-        """The records of one range. Only an empty page ends it, since a portal may cap the page size."""
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        """The pages of one range. Only an empty page ends it, since a portal may cap the page size."""
         remaining, share = partition.value
         ask = _Requests(self._paging, share)
         while page := ask(self._portal.page, remaining, self._paging.page_rows):
-            yield from page
+            yield pa.record_batch([pa.array(column) for column in zip(*page)], names=["row_id", "payload"])
             remaining = Selection(remaining.since, page[-1][0], remaining.through)
 
 

@@ -5,7 +5,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from afterimage.schemas import LAKE
-from afterimage.sources.catalog import DATASETS, Sandbox, dataset_path
+from afterimage.sources.catalog import DATASETS, Sandbox, dataset_path, maintained_table
 from afterimage.storage import scratch_folder
 from afterimage.streaming import loads, monitors
 from afterimage.streaming.batches import Schedule, read_arrivals
@@ -77,7 +77,8 @@ def stream_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_arrivals(spark, dataset_path(data_dir, name), DATASETS[name])
+    table = maintained_table(spark, data_dir, name)
+    return read_arrivals(spark, table.path if table else dataset_path(data_dir, name), DATASETS[name])
 
 
 def _drained(kind: type[Monitor], spark: SparkSession, data_dir: str) -> Monitor:

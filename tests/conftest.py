@@ -20,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -7,7 +7,7 @@ import pytest
 
 from afterimage import cli
 from afterimage.queries import named_queries
-from afterimage.schemas import PULLS
+from afterimage.schemas import INCIDENT, PULLS
 from afterimage.sources.catalog import dataset_path, read_path
 from tests.support import frame, pulled, tuples
 
@@ -42,6 +42,29 @@ def test_an_adopted_table_can_be_mended(spark, tmp_path, awkward_dir, run):
     assert mended == queried
 
 
+def test_named_queries_read_maintained_tables_and_leave_them_alone(spark, tmp_path, run):
+    landed = pulled("2024-01-01 21:00", 1, *[{"id": key, "updated_on": "2024-01-01"} for key in (1, 2)])
+    frame(spark, PULLS, landed).write.parquet(str(tmp_path / "pulls"))
+    frame(spark, INCIDENT, []).write.parquet(dataset_path(str(tmp_path), "incident_current"))
+    run("ingest-lake", "pulls", "quarantine", lake=tmp_path / "incident_lake")
+    for name in ("lake_latest_versions", "warehouse_current_upsert", "stream_version_dedup"):
+        assert tuples(named_queries()[name](spark, str(tmp_path)), "id") == [(1,), (2,)]
+    assert [entry.name for entry in (tmp_path / "incident_lake").iterdir()] == ["commit=00000001"]
+
+    run("update-sketches", "summaries", lake=tmp_path / "incident_lake")
+    run("screen-pulls", "pulls", "summaries", "output")
+    assert tuples(read_path(spark, str(tmp_path / "output")), "id", "maybe_seen") == [(1, True), (2, True)]
+
+
+def test_a_model_is_trained_by_one_command_and_used_by_another(spark, tmp_path, awkward_dir, run):
+    dataset = dataset_path(awkward_dir, "flag_history")
+    run("adopt", kind="flag_history", dataset=dataset, output=tmp_path / "flag_history")
+    run("train-model", "flag_history", "model", outcome="arrest", at="2023-03-01")
+    run("score-incidents", "flag_history", "model", "output", at="2023-03-01")
+    scores = tuples(read_path(spark, str(tmp_path / "output")), "probability")
+    assert scores and all(0 < probability < 1 for (probability,) in scores)
+
+
 def test_a_mistyped_source_table_fails_before_anything_is_written(tmp_path, run):
     with pytest.raises(FileNotFoundError, match="no table at"):
         run("replay-history", "lake", "history", "current")
