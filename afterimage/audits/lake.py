@@ -163,8 +163,7 @@ def _stale_rows(rows: DataFrame) -> DataFrame:
         .where(F.col("oldest") < F.col("known"))
         .select(F.col("id").alias("set_back"), "night", "known")
     )
-    is_stale = [F.col("id") == F.col("set_back"), F.col("load_date") == F.col("night")]
-    is_stale.append(F.col("updated_on") < F.col("known"))
+    is_stale = [F.expr("id = set_back AND load_date = night AND updated_on < known")]
     return lookup(rows.groupBy("id", "updated_on", "load_date").count(), materialize(setbacks), is_stale, "left_semi")
 
 

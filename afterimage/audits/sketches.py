@@ -45,9 +45,9 @@ def distinct_by_month(sketches: DataFrame) -> DataFrame:
     return months.select(
         "load_month",
         "lake_rows",
-        F.hll_sketch_estimate("ids").alias("approx_ids"),
-        F.hll_sketch_estimate("versions").alias("approx_versions"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids").over(Window.orderBy("load_month"))).alias("approx_ids_to_date"),
+        _estimate(F.col("ids")).alias("approx_ids"),
+        _estimate(F.col("versions")).alias("approx_versions"),
+        _estimate(F.hll_union_agg("ids").over(Window.orderBy("load_month"))).alias("approx_ids_to_date"),
     )
 
 
@@ -107,13 +107,14 @@ class VersionFilter:
         increment = lake.increment_for(self.table)
         if increment is None:
             return
-        if not increment.is_whole:
-            held = self.table.notes["versions"] + _approx_versions(increment.rows)
-            if held <= self._layout().capacity:
-                return self._store(self._layout(), increment.rows, self.table.read(), held, increment.note)
-        rows = lake.read()
-        held = _approx_versions(rows)
-        return self._store(BloomLayout.for_values(INCIDENTS.version_key, held), rows, None, held, increment.note)
+        if increment.is_whole:
+            self._rebuild(increment.rows, increment.note)
+            return
+        layout, held = self._layout(), self.table.notes["versions"] + _approx_versions(increment.rows)
+        if held > layout.capacity:
+            self._rebuild(lake.read(), increment.note)
+        else:
+            self._store(layout, increment.rows, self.table.read(), held, increment.note)
 
     def screen(self, pulls: DataFrame) -> DataFrame:
         """Each pulled record with a readable version, and `maybe_seen`: false only if it is certainly new."""
@@ -123,10 +124,19 @@ class VersionFilter:
     def _layout(self) -> BloomLayout:
         return BloomLayout(INCIDENTS.version_key, self.table.notes["blocks"])
 
+    def _rebuild(self, rows: DataFrame, progress: Notes) -> None:
+        held = _approx_versions(rows)
+        self._store(BloomLayout.for_values(INCIDENTS.version_key, held), rows, None, held, progress)
+
     def _store(self, layout: BloomLayout, rows: DataFrame, onto: DataFrame | None, held: int, progress: Notes) -> None:
         bloom = layout.build(dated(rows, INCIDENTS), onto)
         self.table.replace(bloom, {**progress, "blocks": layout.blocks, "versions": held})
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's distinct count. One that was never merged would answer differently for another order of rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _approx_versions(rows: DataFrame) -> int:
     return rows.agg(F.approx_count_distinct(F.xxhash64(*INCIDENTS.version_key))).first()[0]

@@ -31,9 +31,10 @@ def learn_areas(incidents: DataFrame) -> DataFrame:
 def predict_areas(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Incidents with the `predicted_area` of their coordinates; null only if nothing was learned."""
     placed = _in_finest_cells(incidents)
+    # Spark's size estimates overlook how the levels multiply both sides, so neither may be broadcast.
     answers = (
         _on_every_level(placed.select(*_FINEST).distinct())
-        .transform(lookup, areas, _CELL)
+        .transform(lookup, areas.hint("merge"), _CELL)
         .groupBy(*_FINEST)
         .agg(F.min_by("area", "level").alias("predicted_area"))
     )

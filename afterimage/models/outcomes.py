@@ -74,7 +74,9 @@ def train(examples: DataFrame, path: str) -> PipelineModel:
     counted = derive.transform(examples).groupBy(*_PREDICTORS, F.col("outcome").cast("double").alias("label")).count()
     # Half an example of each outcome keeps the fit defined when the data has only one, or none.
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("count", F.lit(0.5))
-    with materialized(counted.unionByName(prior, allowMissingColumns=True)) as cells:
+    # A fixed order makes the floating-point sums, and so the model, repeatable.
+    in_order = counted.unionByName(prior, allowMissingColumns=True).orderBy(*counted.columns)
+    with materialized(in_order) as cells:
         weight = cells.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(
             family="binomial", weightCol="count", regParam=1 / weight, standardization=False, tol=1e-4

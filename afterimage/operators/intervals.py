@@ -129,11 +129,12 @@ def _newest_covering(moments: DataFrame, at: str, spans: DataFrame, key: list[st
         .groupBy(*key, "_level", "_block")
         .agg(F.max("_version").alias("_version"))
     )
+    # Spark's size estimates overlook how the levels multiply both sides, so neither may be broadcast.
     return (
         moments.withColumn("_micros", epoch_micros(F.col(at)))
         .withColumn("_level", levels)
         .withColumn("_block", block_of("_micros"))
-        .transform(lookup, blocks, [*key, "_level", "_block"])
+        .transform(lookup, blocks.hint("merge"), [*key, "_level", "_block"])
         .groupBy(*key, at)
         .agg(F.max("_version").alias("_version"))
     )

@@ -88,7 +88,7 @@ class HttpPortal:
                 "$offset": skip,
             }
         )
-        return [(str(record.pop(self.row_id_field)), json.dumps(record, ensure_ascii=False)) for record in records]
+        return [(str(record.pop(self.row_id_field)), json.dumps(record)) for record in records]
 
     def _condition(self, selection: Selection) -> str:
         bounds = {

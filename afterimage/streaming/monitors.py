@@ -73,8 +73,9 @@ class ArrestAlerts:
 class UpdateWindows:
     """Counts versions per district in sliding windows of their stamps, in the table `counts`.
 
-    A row is late if its stamp lies before the lookback of its own load; it goes to `late_rows`
-    instead. Unlike a watermark, this rule does not let one stamp from the future make others late.
+    A row is late if its stamp lies before the lookback of its own load; it is listed in
+    `late_rows` instead, with the id and load time that find it in the lake. Unlike a watermark, this
+    rule does not let one stamp from the future make others late.
     """
 
     def __init__(

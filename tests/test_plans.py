@@ -47,6 +47,11 @@ def test_closed_rows_skip_the_shuffle_of_a_history_load(read):
     assert "EqualTo(is_active,true)" in plan and re.search(r"\n   :- Filter NOT coalesce\(is_active", plan)
 
 
+def test_sides_that_a_generator_multiplies_are_not_broadcast_on_a_guess(spark, data_dir):
+    joins_on_level = re.findall(r"(\w+Join) \[[^\]]*_level", plan_of(reports.history_as_of_join(spark, data_dir)))
+    assert set(joins_on_level) == {"SortMergeJoin"}
+
+
 def test_time_and_flag_filters_reach_the_scan(spark, data_dir):
     assert "LessThanOrEqual(updated_on,2023-12-31T21:00)" in plan_of(reports.history_as_of_snapshot(spark, data_dir))
     assert "EqualTo(is_active,true)" in plan_of(steps.active_snapshot(spark, data_dir))

@@ -75,7 +75,8 @@ def test_pauses_double_and_the_last_failure_is_raised(pauses):
 
 def test_the_portal_does_the_filtering():
     with answering('[{":id": "row-b", "id": "1", "block": "É"}]') as urlopen:
-        assert ENDPOINT.page(Selection(RECENT, "row-'a", "row-z"), 50) == [("row-b", '{"id": "1", "block": "É"}')]
+        page = ENDPOINT.page(Selection(RECENT, "row-'a", "row-z"), 50)
+    assert page == [("row-b", '{"id": "1", "block": "\\u00c9"}')]
     request = urlopen.call_args.args[0]
     assert dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(request.full_url).query)) == {
         "$select": "*, :id",

@@ -33,6 +33,19 @@ def test_distinct_counts_are_within_five_percent(spark, large_data_dir):
         )
 
 
+def test_repeats_and_the_order_of_rows_change_no_estimate(spark, tmp_path):
+    stamp = F.lit("2024-01-01").cast("timestamp_ntz")
+    rows = spark.range(1, 40_000, numPartitions=1).withColumns({"updated_on": stamp, "db_updated": stamp})
+
+    def estimates(name, loaded):
+        lake, stored = Table(spark, str(tmp_path / name)), Table(spark, str(tmp_path / f"{name}_sketches"))
+        lake.append(loaded)
+        sketches.update_month_sketches(lake, stored)
+        return tuples(sketches.distinct_by_month(stored.read()).drop("lake_rows"))
+
+    assert estimates("plain", rows) == estimates("repeated", rows.union(rows).repartition(5))
+
+
 def test_later_loads_extend_the_month_sketches(spark, tmp_path):
     lake, stored = Table(spark, str(tmp_path / "lake")), Table(spark, str(tmp_path / "sketches"))
     for ids, loaded_at in [(range(1, 31), "2024-01-02"), (range(21, 41), "2024-01-03"), (range(36, 46), "2024-02-01")]:
