@@ -9,11 +9,13 @@ plain window.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import epoch_micros
@@ -104,7 +106,7 @@ class Timeline:
 
     Attributes:
         ties: Columns that order the rows of one instant.
-        hot_hashes: The hashes of the keys that are sliced.
+        hot_keys: The keys that are sliced.
         cuts: Where they are sliced, in microseconds since 1970.
         crowded: Whether a single instant holds more rows than a slice should.
     """
@@ -112,7 +114,7 @@ class Timeline:
     key: tuple[str, ...]
     time: str
     ties: tuple[str, ...] = ()
-    hot_hashes: tuple[int, ...] = ()
+    hot_keys: tuple[tuple, ...] = ()
     cuts: tuple[float, ...] = ()
     crowded: bool = False
 
@@ -123,14 +125,14 @@ class Timeline:
         This reads the key and time columns at once, so fit on the stored table and not on a costly
         derivative; the cuts serve any subset of its rows.
         """
-        hot, slice_rows = _hot_keys(rows, key)
-        if not hot:
-            return cls(tuple(key), time, tuple(ties))
-        slices = min(math.ceil(sum(hot.values()) / slice_rows), MAX_SLICES)
-        times = rows.where(F.xxhash64(*key).isin(*hot)).select(epoch_micros(F.col(time)).alias("at"))
+        sizes, slice_rows = _hot_key_sizes(rows, key)
+        uncut = cls(tuple(key), time, tuple(ties), tuple(sizes))
+        if not sizes:
+            return uncut
+        slices = min(math.ceil(sum(sizes.values()) / slice_rows), MAX_SLICES)
+        times = rows.where(uncut._is_hot()).select(epoch_micros(F.col(time)).alias("at"))
         cuts = times.approxQuantile("at", [step / slices for step in range(1, slices)], 0.25 / slices)
-        different = tuple(sorted(set(cuts)))
-        return cls(tuple(key), time, tuple(ties), tuple(hot), different, crowded=len(different) < len(cuts))
+        return replace(uncut, cuts=tuple(sorted(set(cuts))), crowded=len(set(cuts)) < len(cuts))
 
     def distinct(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
         """One row per place in the order, for `scan`, `runs` or `bursts`: the first by `prefer`, or any copy.
@@ -177,7 +179,8 @@ class Timeline:
         return labelled.withColumn("burst_start", F.coalesce(opening, "_opened")).drop("_reach", "_opened", _SLICE)
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.hot_hashes)
+        """One test per key column, which a Parquet scan can use. Slicing a few more keys does no harm."""
+        return reduce(and_, [F.col(name).isin(*set(values)) for name, values in zip(self.key, zip(*self.hot_keys))])
 
     def _group(self) -> list[str]:
         return [*self.key, _SLICE] if self.cuts else list(self.key)
@@ -207,14 +210,15 @@ class Timeline:
         return within.join(carried, group, "left").withColumns(merged).select(*within.columns)
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[dict[int, int], int]:
-    """The row counts of the hot keys by their hashes, and the number of rows to aim for in a slice."""
+def _hot_key_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[dict[tuple, int], int]:
+    """The hot keys with their row counts, and the number of rows to aim for in a slice."""
     settings = rows.sparkSession.conf
     fixed = settings.get(HOT_KEY_ROWS_SETTING, None)
     slice_rows = int(fixed or MIN_SLICE_ROWS)
-    sizes = rows.groupBy(F.xxhash64(*key)).count()
-    large = dict(sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    table = Observation()
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows")).observe(table, F.sum("_rows").alias("rows"))
+    large = sizes.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
     if large and not fixed:
-        fair_share = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
-        large = {hashed: size for hashed, size in large.items() if size > fair_share / 2}
-    return large, slice_rows
+        fair_share = table.get["rows"] / int(settings.get("spark.sql.shuffle.partitions"))
+        large = [found for found in large if found["_rows"] > fair_share / 2]
+    return {tuple(found)[:-1]: found["_rows"] for found in large}, slice_rows

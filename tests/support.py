@@ -10,7 +10,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,22 @@ def stopping_before_commit_to(folder_name: str, after: int = 0) -> Iterator[None
         yield
 
 
+@contextmanager
+def losing_executor_state(spark: SparkSession) -> Iterator[None]:
+    """After every write, drop all cached blocks and shuffle files, as the loss of the executors would."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(*arguments: object, **options: object) -> None:
+        write(*arguments, **options)
+        environment = spark.sparkContext._jsc.sc().env()
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_lose):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with settings(

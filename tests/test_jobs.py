@@ -13,12 +13,24 @@ from afterimage.audits.warehouse import history_integrity, reconcile_history
 from afterimage.incidents import latest_incidents
 from afterimage.operators.conform import SchemaMismatch
 from afterimage.operators.merges import Expire
-from afterimage.plans import flag_history, history, lake, landing, sql, summary, warehouse
+from afterimage.plans import flag_history, history, lake, landing, queries, sql, summary, warehouse
 from afterimage.plans.intake import REJECTED_RECORDS
+from afterimage.reports.queries import case_renumbering_chains
+from afterimage.reports.sql import CASE_RENUMBERING_CHAINS
 from afterimage.schemas import INCIDENT, LAKE, PAGES, PULLS, SNAPSHOT
 from afterimage.sources import tables
 from afterimage.sources.catalog import Sandbox
-from tests.support import Stop, assert_same_rows, at, frame, pulled, run_sql, stopping_before_commit_to, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    frame,
+    losing_executor_state,
+    pulled,
+    run_sql,
+    stopping_before_commit_to,
+    tuples,
+)
 
 # Made-up pulls; the last two payloads of the first are corrupted on purpose.
 FIRST_PULL = pulled(
@@ -92,6 +104,16 @@ def test_a_load_stopped_at_every_stage_in_turn_ends_as_an_undisturbed_one(box, a
         assert_same_rows(box.quarantine.table(kind).read(), box.read(name).where("updated_on is null"))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.flag_history_refresh, sql.FLAG_HISTORY_REFRESH), (case_renumbering_chains, CASE_RENUMBERING_CHAINS)],
+    ids=["cached records", "repeated passes"],
+)
+def test_losing_what_the_executors_hold_changes_no_result(spark, awkward_dir, query, statement):
+    with losing_executor_state(spark):
+        assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))
+
+
 def test_records_that_land_after_their_pull_was_loaded_are_not_lost(spark, fresh):
     landings = [SECOND_PULL[:1], FIRST_PULL + SECOND_PULL, SECOND_PULL]
     counts = [lake.ingest(frame(spark, PULLS, landed), fresh.lake, fresh.quarantine).count for landed in landings]

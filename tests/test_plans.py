@@ -9,6 +9,7 @@ from afterimage.incidents import latest_incidents
 from afterimage.operators.changes import dated, latest_per_key
 from afterimage.operators.intervals import chain_versions
 from afterimage.operators.merges import Expire, merge_interval_history, upsert
+from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
 from afterimage.plans import steps
 from afterimage.reports import queries as reports
 from afterimage.schemas import INCIDENTS
@@ -41,6 +42,12 @@ def test_chaining_versions_without_a_hot_key_shuffles_once(read):
     assert plan_of(chain_versions(read("incident_history"), INCIDENTS)).count("Exchange") == 1
 
 
+def test_the_second_look_at_a_hot_key_is_pushed_to_the_scan(spark, read):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "500"}):
+        plan = plan_of(chain_versions(read("incident_lake"), INCIDENTS))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(id,\d+\)", plan)
+
+
 def test_closed_rows_skip_the_shuffle_of_a_history_load(read):
     current = latest_per_key(dated(read("incident_current"), INCIDENTS), INCIDENTS)
     plan = plan_of(merge_interval_history(read("incident_history"), current, INCIDENTS, Expire.ACTIVE))

@@ -62,9 +62,10 @@ def pulls_in_order(awkward) -> list[list[dict]]:
 def deliver(folder: Path, schema, batches: list[list[dict]]) -> None:
     folder.mkdir(exist_ok=True)
     for number, rows in enumerate(batches, len(os.listdir(folder))):
-        path = folder / f"{number}.parquet"
+        path = folder / "_being_written"
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
         os.utime(path, (1_700_000_000 + number,) * 2)
+        path.rename(folder / f"{number}.parquet")
 
 
 def test_the_flag_history_records_every_night(spark, awkward_dir, pulls_in_order, run_with_stops):
@@ -159,3 +160,20 @@ def test_a_late_version_in_a_followed_lake_table_joins_sessions_but_misses_the_w
     windows.start(read_arrivals(spark, lake.path, LAKE), Schedule(str(tmp_path / "other"))).awaitTermination()
     assert tuples(windows.late_rows.read(), "updated_on") == [(at("2024-01-02"),)]
     assert tuples(windows.counts.read(), "versions") == [(1,)] * 8
+
+
+def test_a_running_stream_picks_up_new_loads_and_lets_go_of_finished_nights(spark, tmp_path):
+    def load(*days: str) -> list[list[dict]]:
+        return [[{"id": 1, "db_updated": at(day)} for day in days]]
+
+    folder, health = tmp_path / "arrivals", monitors.LoadHealth(spark, str(tmp_path / "monitor"))
+    deliver(folder, LAKE, load("2024-01-01", "2024-03-01"))
+    running = health.start(read_arrivals(spark, str(folder), LAKE), Schedule(str(tmp_path / "progress"), "1 second"))
+    try:
+        running.processAllAvailable()
+        deliver(folder, LAKE, load("2024-03-01 23:59:59", "2024-03-02"))
+        running.processAllAvailable()
+        assert running.lastProgress.stateOperators[0].numRowsTotal == 2
+    finally:
+        running.stop()
+    assert [rows for _, rows in tuples(health.nights.read(), "load_date", "lake_rows")] == [1, 2, 1]
