@@ -67,11 +67,16 @@ def as_of(history: DataFrame, spec: HistorySpec, at: datetime) -> DataFrame:
 
 
 def as_of_join(rows: DataFrame, at: str, history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
-    """Add the struct `valid`: stamp and `columns` of the version valid at each row's time `at`, or null.
+    """Every row with the struct `valid`: stamp and `columns` of the version valid at its time `at`, or null."""
+    moments = versions_at(rows.select(*spec.key, at).dropna(), at, history, spec, columns)
+    return lookup(rows, moments, [*spec.key, at], "left").select(*rows.columns, "valid")
 
-    Rows that are equal in key and time are taken to be copies and returned once. The rows are sorted
-    in among the versions and take the one that started last or, if that has ended, the older one
-    that resumed last. So no row is ever paired with all versions of its key.
+
+def versions_at(rows: DataFrame, at: str, history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
+    """The as-of join for rows that are copies if equal in key and time; it returns one of each.
+
+    The rows are sorted in among the versions and take the one that started last or, if that has
+    ended, the older one that resumed last. So no row is ever paired with all versions of its key.
     """
     end = F.coalesce(spec.expiry, moment(datetime.max))
     version = F.struct(F.struct(spec.version, *columns).alias("valid"), end.alias("end"))

@@ -135,20 +135,29 @@ def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> D
     return _deactivated(lookup(history, listed, spec.key, "left"), F.col("_listed"), spec).select(*history.columns)
 
 
-def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The rows that pulled records add to a flag history, each with its `change_class`.
+def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec, step: str) -> DataFrame:
+    """The rows that pulled records add to a flag history, for `revise_flag_history`, each with its `change_class`.
 
-    `pulled` holds one row per key, or the few `rising_versions` of successive pulls.
+    `pulled` holds the `rising_versions` of the pulls that its column `step` puts in order; for a
+    single pull that is simply one row per key.
     """
     news = insert_set(pulled, active_snapshot(history, spec), spec)
-    pulled_before = F.lag(F.struct(spec.flag)).over(Window.partitionBy(*spec.key).orderBy(spec.version))
+    in_order = Window.partitionBy(*spec.key).orderBy(step)
     stored = F.when(F.isnotnull(STORED), F.struct(f"{STORED}.{spec.flag}"))
+    # Stored rows are deactivated by a key's first version, or by its second if none of them was active.
+    closing_place = F.when(F.isnull(STORED), 2).otherwise(1)
+    linked = news.withColumns(
+        {
+            "_predecessor": F.coalesce(F.lag(F.struct(spec.flag)).over(in_order), stored),
+            "_superseded_in": F.lead(step).over(in_order),
+            "_meets_stored": F.row_number().over(in_order) <= closing_place,
+        }
+    )
     derived = {
         CHANGE_CLASS: F.when(F.isnull("_predecessor"), NEW).otherwise(CHANGED),
         spec.flag_date: transition_date(spec.flag, F.col("_predecessor")[spec.flag], spec.version),
         spec.active: F.lit(True),
     }
-    linked = news.withColumn("_predecessor", F.coalesce(pulled_before, stored))
     return require_versions(linked.withColumns(derived).drop(STORED, "_predecessor"), spec)
 
 
@@ -159,14 +168,11 @@ def revise_flag_history(history: DataFrame, versions: DataFrame, spec: HistorySp
     never change again, so they are left where they are.
     """
     scope = f"`{spec.active}` IS NOT FALSE"
-    in_order = Window.partitionBy(*spec.key).orderBy(step)
-    superseded = versions.withColumns({step: F.lead(step).over(in_order), spec.active: F.lit(False)})
-    # Stored rows are carried along until the first version that deactivates them.
-    still_open = F.lag(CHANGE_CLASS, default=NEW).over(in_order) == NEW
-    reaching = versions.withColumn("_still_open", still_open).where("_still_open")
-    carried = lookup(history.where(scope), reaching.select(*spec.key, step, CHANGE_CLASS), spec.key)
-    parts = [versions, superseded.dropna(subset=step), _deactivated(carried, F.col(CHANGE_CLASS) == CHANGED, spec)]
-    return Revision(reduce(DataFrame.union, [project(part, [*history.columns, step]) for part in parts]), scope)
+    superseded = versions.withColumns({step: F.col("_superseded_in"), spec.active: F.lit(False)}).dropna(subset=step)
+    meetings = versions.where("_meets_stored").select(*spec.key, step, CHANGE_CLASS)
+    stored = _deactivated(lookup(history.where(scope), meetings, spec.key), F.col(CHANGE_CLASS) == CHANGED, spec)
+    parts = [project(part, [*history.columns, step]) for part in (versions, superseded, stored)]
+    return Revision(reduce(DataFrame.union, parts), scope)
 
 
 def _beside_current(history: DataFrame, current: DataFrame, spec: HistorySpec, how: str) -> DataFrame:

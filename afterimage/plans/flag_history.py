@@ -126,8 +126,8 @@ def _record(pulled: DataFrame, history: Table, step: Column) -> tuple[int, int]:
     There is one commit for each value of `step`, in ascending order, which writes only the rows
     that this step adds or deactivates. However many steps there are, the history is read as for one.
     """
-    stored = history.read_or_empty()
-    with materialized(flag_versions(nan_to_null(pulled), stored, INCIDENTS).withColumn("step", step)) as versions:
+    stored, pulled = history.read_or_empty(), nan_to_null(pulled).withColumn("step", step)
+    with materialized(flag_versions(pulled, stored, INCIDENTS, "step")) as versions:
         counts = [F.count_if(F.col(CHANGE_CLASS) == CHANGED).alias("deactivated"), F.count("*").alias("inserted")]
         steps = sorted(versions.groupBy("step").agg(*counts).collect())
         revision = revise_flag_history(stored, versions, INCIDENTS, "step")

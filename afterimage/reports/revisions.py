@@ -10,7 +10,7 @@ from afterimage.functions.times import moment, month_of, text_to_the_second
 from afterimage.incidents import first_versions, keyed, offence_class, usable
 from afterimage.operators.census import census
 from afterimage.operators.changes import latest_per_key
-from afterimage.operators.intervals import as_of_join, version_timeline
+from afterimage.operators.intervals import version_timeline, versions_at
 from afterimage.operators.timeline import previous
 from afterimage.schemas import CONTENT_COLUMNS, INCIDENT, INCIDENTS, TIME
 
@@ -18,7 +18,7 @@ from afterimage.schemas import CONTENT_COLUMNS, INCIDENT, INCIDENTS, TIME
 def valid_at_load(lake: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct lake row with stamp, class and arrest of the history version valid when it was loaded."""
     loads = lake.select("id", "db_updated", "updated_on")
-    matched = as_of_join(loads, "db_updated", history, INCIDENTS, ["primary_type", "arrest"])
+    matched = versions_at(loads, "db_updated", history, INCIDENTS, ["primary_type", "arrest"])
     valid = [F.col("valid")[name].alias(f"valid_{name}") for name in ("updated_on", "primary_type", "arrest")]
     return matched.select(*loads.columns, *valid)
 

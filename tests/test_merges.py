@@ -72,7 +72,7 @@ def test_three_refreshes_date_each_turn_of_the_flag_once(spark, pulls_at_a_time)
     for pulls in batched(enumerate(BATCHES), pulls_at_a_time):
         stored = frame(spark, FLAGS, history)
         landed = reduce(DataFrame.union, [batch(spark, rows).withColumn("pull", F.lit(pull)) for pull, rows in pulls])
-        versions = merges.flag_versions(changes.rising_versions(landed, SPEC, "pull"), stored, SPEC)
+        versions = merges.flag_versions(changes.rising_versions(landed, SPEC, "pull"), stored, SPEC, "pull")
         revised = tuples(merges.revise_flag_history(stored, versions, SPEC, "pull").rows)
         for pull, _ in pulls:
             patch = [row[:-1] for row in revised if row[-1] == pull]

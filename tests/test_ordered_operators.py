@@ -123,6 +123,16 @@ def test_the_as_of_join_finds_the_newest_of_overlapping_ranges(spark, either_pat
     assert tuples(joined) == [(key, time, valid(key, time)) for key, time in sorted(asked)]
 
 
+def test_the_as_of_join_keeps_simultaneous_rows_and_those_without_a_time(spark):
+    prices = HistorySpec(key=("shop", "item"), version="changed_at")
+    columns = "shop string, item int, changed_at timestamp_ntz, valid_until timestamp_ntz, price int"
+    history = frame(spark, columns, [("a", 1, tick(0), None, 5)])
+    sold = [(1, "a", 1, tick(3)), (2, "a", 1, tick(3)), (3, "a", 1, None), (4, None, 1, tick(3))]
+    sales = frame(spark, "sale int, shop string, item int, sold_at timestamp_ntz", sold)
+    priced = as_of_join(sales, "sold_at", history, prices, ["price"])
+    assert tuples(priced, "sale", "valid.price") == [(1, 5), (2, 5), (3, None), (4, None)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(7).sample(range(1_000), 1_000)
     ring = list(range(5_000, 5_009))
