@@ -1,9 +1,9 @@
 """Running a stream batch by batch, with each batch taking effect exactly once.
 
-State per id is kept in tables and not in Spark's state store: no job may forget an id or drop a
-late row, so no watermark could bound that state, and a batch can be reduced in parallel
-before a hot id meets it. After a stop Spark offers the last batch again. Every table notes the last
-batch it has taken, in the same commit as the rows, and skips the repeat.
+State per id is kept in tables and not in Spark's state store. No job may forget an id, so no
+watermark could bound that state, and this way a batch is reduced in parallel before a hot id meets
+it. After a stop Spark offers the last batch again. A table that a repeat would harm notes the last
+batch it has taken, in the same commit as the rows, and skips it.
 """
 
 from collections.abc import Callable

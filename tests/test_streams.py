@@ -29,7 +29,7 @@ def run_with_stops(spark, tmp_path):
     """Deliver the first batch, then the others; kill one run before a commit to each of the named tables."""
     folder = tmp_path / "arrivals"
 
-    def run(start: Start, schema, batches: list[list[dict]], stop_before: list[str]) -> None:
+    def run(start: Start, schema, batches: list[list[dict]], stop_before: list[str], after: int = 0) -> None:
         def drain() -> None:
             stream = read_arrivals(spark, str(folder), schema, files_per_batch=1)
             start(stream, Schedule(str(tmp_path / "progress"))).awaitTermination()
@@ -38,7 +38,8 @@ def run_with_stops(spark, tmp_path):
         drain()
         deliver(folder, schema, batches[1:])
         for table in stop_before:
-            with stopping_before_commit_to(table), pytest.raises(StreamingQueryException, match="stopped before"):
+            stopped = pytest.raises(StreamingQueryException, match="stopped before")
+            with stopping_before_commit_to(table, after), stopped:
                 drain()
         drain()
 
@@ -74,7 +75,8 @@ def test_the_flag_history_records_every_night(spark, awkward_dir, pulls_in_order
     def start(pulls, schedule):
         return loads.refresh_flag_history(pulls, box.flag_history, box.quarantine, schedule)
 
-    run_with_stops(start, PULLS, [*pulls_in_order, pulls_in_order[0]], ["flag_history"])
+    # Two commits get through, so the stop falls between two of the pulls that share a batch.
+    run_with_stops(start, PULLS, [*pulls_in_order, pulls_in_order[0]], ["flag_history"], after=2)
     expected = run_sql(sql.STREAM_FLAG_HISTORY_REFRESH, awkward_dir)
     assert_same_rows(box.flag_history.read().select(*expected.schema.names), expected)
 
