@@ -109,7 +109,7 @@ def _resumptions(ranges: DataFrame, timeline: Timeline) -> DataFrame:
     comebacks = tangled.where(outlasting).select(
         *key, "_version", F.col("_next.end").alias("_after"), end.alias("_through")
     )
-    return _newest_covering(endings, at, comebacks, key).withColumn("_kind", F.lit(_RESUMES))
+    return materialize(_newest_covering(endings, at, comebacks, key).withColumn("_kind", F.lit(_RESUMES)))
 
 
 def _newest_covering(moments: DataFrame, at: str, spans: DataFrame, key: list[str]) -> DataFrame:

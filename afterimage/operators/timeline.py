@@ -3,8 +3,8 @@
 `Window.partitionBy(key)` sorts all rows of a key in one task, and a record that is stuck at the
 source can hold a third of all versions. A `Timeline` cuts the time axis of such keys into slices,
 runs the window within each slice, and carries what a slice needs from the others through a table
-with one row per slice. Results are exact wherever the cuts fall. Without hot keys the plan is the
-plain window.
+with one row per slice. Results are exact wherever the cuts fall. The rows of hot keys are written
+down once for this; all other keys get the plain window.
 """
 
 import math
@@ -18,18 +18,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from afterimage.functions.flags import is_true
 from afterimage.functions.times import epoch_micros
 from afterimage.operators.changes import first_per_group
+from afterimage.storage import materialize
 
 # Keys with more rows than this setting are hot. If it is unset, keys are hot that have more rows than
-# half an average shuffle partition, and enough of them to be worth a second pass.
+# half an average shuffle partition, and enough of them to be worth a second pass. So the number of
+# shuffle partitions, and no constant, bounds the numbers of hot keys and slices.
 HOT_KEY_ROWS_SETTING = "spark.afterimage.hotKeyRows"
 MIN_SLICE_ROWS = 50_000
 
-# The largest keys are sliced. Any further key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 2_000
-
 _SLICE = "_slice"
 
 
@@ -50,6 +49,9 @@ class Measure:
     merge: Callable[[Column, Column], Column]
 
 
+_Scan = Callable[[DataFrame, dict[str, Measure]], DataFrame]
+
+
 def previous(*columns: Column | str) -> Measure:
     """A struct of these columns in the row before; null in a key's first row."""
     return Measure(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
@@ -129,7 +131,7 @@ class Timeline:
         uncut = cls(tuple(key), time, tuple(ties), tuple(sizes))
         if not sizes:
             return uncut
-        slices = min(math.ceil(sum(sizes.values()) / slice_rows), MAX_SLICES)
+        slices = math.ceil(sum(sizes.values()) / slice_rows)
         times = rows.where(uncut._is_hot()).select(epoch_micros(F.col(time)).alias("at"))
         cuts = times.approxQuantile("at", [step / slices for step in range(1, slices)], 0.25 / slices)
         return replace(uncut, cuts=tuple(sorted(set(cuts))), crowded=len(set(cuts)) < len(cuts))
@@ -148,7 +150,7 @@ class Timeline:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
-        return self._scan(self._sliced(rows), measures).drop(_SLICE)
+        return self._in_parts(rows, lambda part, scan: scan(part, measures))
 
     def runs(self, rows: DataFrame, value: Column, **measures: Measure) -> DataFrame:
         """The first row of each longest stretch of consecutive rows that are equal in `value`.
@@ -157,15 +159,14 @@ class Timeline:
         """
         one = F.lit(1)
         counting = {"_before": previous(value.alias("value")), "_from": earlier_sum(one), "_all": overall_sum(one)}
-        starts = self._scan(self._sliced(rows), counting).where(
-            F.isnull("_before") | ~value.eqNullSafe(F.col("_before.value"))
-        )
-        linked = self._scan(starts, {"_after": following(self.time, "_from"), **measures})
+        is_start = F.isnull("_before") | ~value.eqNullSafe(F.col("_before.value"))
+        linking = {"_after": following(self.time, "_from"), **measures}
+        linked = self._in_parts(rows, lambda part, scan: scan(scan(part, counting).where(is_start), linking))
         extent = {
             "run_length": F.coalesce("_after._from", "_all") - F.col("_from"),
             "next_start": F.col("_after")[self.time],
         }
-        return linked.withColumns(extent).drop(*counting, "_after", _SLICE)
+        return linked.withColumns(extent).drop(*counting, "_after")
 
     def bursts(self, rows: DataFrame, gap: timedelta, end: str | None = None) -> DataFrame:
         """Label rows with `burst_start`; a burst lasts until a pause longer than `gap`.
@@ -173,10 +174,11 @@ class Timeline:
         Rows are instants, or spans from their time to the column `end`.
         """
         time = F.col(self.time)
-        reached = self._scan(self._sliced(rows), {"_reach": earlier_max(F.col(end or self.time))})
+        reaching = {"_reach": earlier_max(F.col(end or self.time))}
         opening = F.when(F.isnull("_reach") | (time > F.col("_reach") + F.lit(gap)), time)
-        labelled = self._scan(reached, {"_opened": earlier_max(opening)})
-        return labelled.withColumn("burst_start", F.coalesce(opening, "_opened")).drop("_reach", "_opened", _SLICE)
+        labelling = {"_opened": earlier_max(opening)}
+        labelled = self._in_parts(rows, lambda part, scan: scan(scan(part, reaching), labelling))
+        return labelled.withColumn("burst_start", F.coalesce(opening, "_opened")).drop("_reach", "_opened")
 
     def _is_hot(self) -> Column:
         """One test per key column, which a Parquet scan can use. Slicing a few more keys does no harm."""
@@ -193,19 +195,25 @@ class Timeline:
         sliced = slicer.transform(rows.withColumn("_at", at))
         return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_at")
 
-    def _scan(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        group, order = self._group(), [self.time, *self.ties]
-        window = Window.partitionBy(*group).orderBy(*order)
-        within = rows.withColumns({name: measure.look(measure.value, window) for name, measure in measures.items()})
+    def _in_parts(self, rows: DataFrame, compute: Callable[[DataFrame, _Scan], DataFrame]) -> DataFrame:
+        """Compute something for hot keys and for all others, each with the scan that suits them."""
         if not self.cuts:
-            return within
+            return compute(rows, self._scan_within)
+        sliced = self._sliced(rows)
+        hot = compute(materialize(sliced.where(self._is_hot())), self._scan_across)
+        return compute(sliced.where(~is_true(self._is_hot())), self._scan_within).unionByName(hot).drop(_SLICE)
+
+    def _scan_within(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*self._group()).orderBy(self.time, *self.ties)
+        return rows.withColumns({name: measure.look(measure.value, window) for name, measure in measures.items()})
 
-        place = F.struct(*order)
+    def _scan_across(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        group, place, within = self._group(), F.struct(self.time, *self.ties), self._scan_within(rows, measures)
         reductions = [measure.summarize(measure.value, place).alias(name) for name, measure in measures.items()]
-        summaries = rows.where(self._is_hot()).groupBy(*group).agg(*reductions)
+        summaries = rows.groupBy(*group).agg(*reductions)
         across = Window.partitionBy(*self.key).orderBy(_SLICE)
         carries = [measure.look(F.col(name), across).alias(name) for name, measure in measures.items()]
-        carried = summaries.select(*group, F.struct(*carries).alias("_carried"))
+        carried = materialize(summaries.select(*group, F.struct(*carries).alias("_carried")))
         merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return within.join(carried, group, "left").withColumns(merged).select(*within.columns)
 
@@ -213,12 +221,11 @@ class Timeline:
 def _hot_key_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[dict[tuple, int], int]:
     """The hot keys with their row counts, and the number of rows to aim for in a slice."""
     settings = rows.sparkSession.conf
-    fixed = settings.get(HOT_KEY_ROWS_SETTING, None)
-    slice_rows = int(fixed or MIN_SLICE_ROWS)
-    table = Observation()
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows")).observe(table, F.sum("_rows").alias("rows"))
-    large = sizes.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
-    if large and not fixed:
-        fair_share = table.get["rows"] / int(settings.get("spark.sql.shuffle.partitions"))
-        large = [found for found in large if found["_rows"] > fair_share / 2]
-    return {tuple(found)[:-1]: found["_rows"] for found in large}, slice_rows
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    if fixed := int(settings.get(HOT_KEY_ROWS_SETTING, "0")):
+        return {tuple(found)[:-1]: found["_rows"] for found in sizes.where(F.col("_rows") > fixed).collect()}, fixed
+    table, parts = Observation(), 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    sizes = sizes.observe(table, F.sum("_rows").alias("rows"))
+    large = sizes.where(F.col("_rows") > MIN_SLICE_ROWS).orderBy(F.desc("_rows")).take(parts)
+    slice_rows = max(MIN_SLICE_ROWS, table.get["rows"] // parts if large else 0)
+    return {tuple(found)[:-1]: found["_rows"] for found in large if found["_rows"] > slice_rows}, slice_rows

@@ -3,9 +3,11 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from afterimage import storage
 from afterimage.sources.catalog import DATASETS, dataset_path
 from afterimage.storage import Folder
 
@@ -78,6 +81,35 @@ def losing_executor_state(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each task of the block wrote to a shuffle, by Spark's event log."""
+    context, jvm, logs, written = spark.sparkContext._jsc.sc(), spark._jvm, folder / "events", []
+    logs.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), plain, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield written
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (logs / "log").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    written += [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+
+
+def side_by_side(function: Callable, arguments: Iterable) -> list:
+    """The results of calls that run at the same time, because small inputs leave most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return list(pool.map(function, arguments))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with settings(
@@ -86,6 +118,19 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """A list of the plans of all intermediate results that the block writes down."""
+    write, plans = storage._written_to, []
+
+    def note_and_write(rows: DataFrame, folder: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    with mock.patch.object(storage, "_written_to", note_and_write):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -14,7 +14,7 @@ from afterimage.plans import steps
 from afterimage.reports import queries as reports
 from afterimage.schemas import INCIDENTS
 from afterimage.sources.catalog import read_dataset
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, written_plans
 
 
 @pytest.fixture
@@ -42,10 +42,16 @@ def test_chaining_versions_without_a_hot_key_shuffles_once(read):
     assert plan_of(chain_versions(read("incident_history"), INCIDENTS)).count("Exchange") == 1
 
 
-def test_the_second_look_at_a_hot_key_is_pushed_to_the_scan(spark, read):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "500"}):
-        plan = plan_of(chain_versions(read("incident_lake"), INCIDENTS))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(id,\d+\)", plan)
+@pytest.mark.parametrize(
+    ("query", "table_scans"),
+    [(reports.arrest_spells, 1), (reports.geocode_moves, 1), (reports.history_as_of_join, 2)],
+    ids=["runs", "scan", "as-of join"],
+)
+def test_slicing_a_hot_key_adds_no_scan_of_the_tables_to_the_result(spark, data_dir, query, table_scans):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "500"}), written_plans() as written:
+        plan = plan_of(query(spark, data_dir))
+    assert len(re.findall(r"FileScan .*/incident_\w+\.parquet", plan)) == table_scans
+    assert any(re.search(r"PushedFilters: \[[^\]]*(?<!Not\()EqualTo\(id,\d{5}", hot_rows) for hot_rows in written)
 
 
 def test_closed_rows_skip_the_shuffle_of_a_history_load(read):
@@ -55,8 +61,9 @@ def test_closed_rows_skip_the_shuffle_of_a_history_load(read):
 
 
 def test_sides_that_a_generator_multiplies_are_not_broadcast_on_a_guess(spark, data_dir):
-    joins_on_level = re.findall(r"(\w+Join) \[[^\]]*_level", plan_of(reports.history_as_of_join(spark, data_dir)))
-    assert set(joins_on_level) == {"SortMergeJoin"}
+    with written_plans() as written:
+        reports.history_as_of_join(spark, data_dir)
+    assert set(re.findall(r"(\w+Join) \[[^\]]*_level", "".join(written))) == {"SortMergeJoin"}
 
 
 def test_time_and_flag_filters_reach_the_scan(spark, data_dir):
