@@ -1,14 +1,17 @@
 """Graph problems solved by repeated joins, in far fewer passes than the longest path has links.
 
 Every pass is written to shared scratch space, so plans stay short and a lost executor costs one
-pass at most. Neighbours are only ever aggregated, never gathered, so a hub may be of any size.
+pass at most. A pass is removed once the next is written. Neighbours are only ever aggregated, never
+gathered, so a hub may be of any size.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.operators.joins import lookup
-from afterimage.storage import counting, materialize
+from afterimage.storage import counting, materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014).
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links, counts = _save_and_count(links.where(F.col("node") != F.col("parent")).distinct(), moved=F.lit(True))
-    while counts["moved"]:
-        links, counts = _save_and_count(_small_star(_large_star(links)), moved=F.col("moved"))
-    return links.select("node", F.col("parent").alias("component"))
+    with _Passes() as passes:
+        links, counts = passes.save(links.where(F.col("node") != F.col("parent")).distinct(), moved=F.lit(True))
+        while counts["moved"]:
+            links, counts = passes.save(_small_star(_large_star(links)), moved=F.col("moved"))
+        return materialize(links.select("node", F.col("parent").alias("component")))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -33,21 +37,26 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     only those that lead into cycles are left.
     """
     paths = pointers.toDF("node", "target").withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)})
-    while True:
-        onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "done").alias("onward"))
-        arrives = F.isnull("onward") | F.col("onward.done")
-        jumped = lookup(paths.where(~F.col("done")), onward, ["target"], "left").select(
-            "node",
-            F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            arrives.alias("done"),
-            arrives.alias("just_done"),
-        )
-        settled = paths.where("done").withColumn("just_done", F.lit(False))
-        paths, counts = _save_and_count(jumped.unionByName(settled), ended=F.col("just_done"), open=~F.col("done"))
-        if not (counts["ended"] and counts["open"]):
-            ends = [F.when(F.col("done"), F.col(name)).alias(name) for name in ("target", "hops")]
-            return paths.select("node", *ends)
+    with _Passes() as passes:
+        while True:
+            paths, counts = passes.save(_jump(paths), ended=F.col("just_done"), open=~F.col("done"))
+            if not (counts["ended"] and counts["open"]):
+                ends = [F.when(F.col("done"), F.col(name)).alias(name) for name in ("target", "hops")]
+                return materialize(paths.select("node", *ends))
+
+
+def _jump(paths: DataFrame) -> DataFrame:
+    """Extend each unfinished path by the one that starts at its target."""
+    onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "done").alias("onward"))
+    arrives = F.isnull("onward") | F.col("onward.done")
+    jumped = lookup(paths.where(~F.col("done")), onward, ["target"], "left").select(
+        "node",
+        F.coalesce("onward.target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        arrives.alias("done"),
+        arrives.alias("just_done"),
+    )
+    return jumped.unionByName(paths.where("done").withColumn("just_done", F.lit(False)))
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -73,6 +82,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _save_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    rows, counts = counting(rows, **conditions)
-    return materialize(rows), counts.get
+class _Passes(ExitStack):
+    """Holds the latest pass of a loop in scratch space."""
+
+    def save(self, rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Write a pass in place of the one before, and count its rows that meet each condition."""
+        rows, counts = counting(rows, **conditions)
+        with self.pop_all():
+            return self.enter_context(materialized(rows)), counts.get
