@@ -3,10 +3,14 @@
 A revision is described by its kind, which says what it changed, and by a few traits such as how
 late it came. The model is the frequency of each kind, and of each trait among the revisions of that
 kind. A revision's score is the surprise of its kind in bits, plus whatever each trait surprises more
-than it usually does for that kind. So a withdrawn arrest stands out by its kind, and a common change
-stands out if it comes much later or goes much further than usual.
+than it usually does for that kind. Age and distance surprise only by being large.
+
+An audit is after revisions that make crime look less than it was, so downgrades and withdrawn arrests
+weigh more. What an incident does over and over is a fault at the source, and weighs less.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +22,27 @@ from afterimage.operators.timeline import previous
 from afterimage.schemas import CONTENT_COLUMNS
 from afterimage.storage import materialize
 
-TRAITS = ("kind", "class_change", "age", "distance", "time_of_day")
+TRAITS = ("kind", "class_change", "age", "distance", "time_of_day", "repeats")
+
+# The city's offence classes, from the gravest to the lightest. The tables carry no such order.
+BY_SEVERITY = (
+    "UNLAWFUL KILLING", "MUGGING", "FIRE SETTING", "AFFRAY", "BREAK-IN", "WEAPON CARRYING", "VEHICLE TAKING",
+    "MENACING", "LARCENY", "SWINDLING", "FORGERY", "CONTRABAND", "PROPERTY DAMAGE", "ORDER BREACH", "UNLAWFUL ENTRY",
+    "OBSTRUCTION", "DISORDER", "ILLEGAL DUMPING", "ILLICIT WAGERING", "UNLICENSED TRADE", "UNSORTED REPORT",
+)
+DOWNGRADE, UPGRADE, WITHDRAWN = "downgrade", "upgrade", "arrest withdrawn"
+ADVERSE_BITS = 8.0
 
+# The traits that are an upper bound of some amount, with its unit.
+_MAGNITUDES = {"age": "days", "distance": "feet"}
 _QUARTERS_OF_THE_DAY = ["night", "morning", "afternoon", "evening"]
 
 
-def describe_revisions(lake: DataFrame) -> DataFrame:
-    """Every version but an incident's first, with its `changed_columns` and its `TRAITS` as text."""
+def describe_revisions(lake: DataFrame, by_severity: Sequence[str] = BY_SEVERITY) -> DataFrame:
+    """Every version but an incident's first, with its `changed_columns` and its `TRAITS`.
+
+    A move to or from a class that `by_severity` lacks is neither a downgrade nor an upgrade.
+    """
     timeline, versions = lake_versions(lake)
     revisions = (
         timeline.scan(versions, old=previous("updated_on", *CONTENT_COLUMNS))
@@ -33,24 +51,28 @@ def describe_revisions(lake: DataFrame) -> DataFrame:
         .withColumn("changed_columns", differing_fields("old", "new", CONTENT_COLUMNS))
     )
     restamp = F.when(F.size("changed_columns") == 0, "re-stamp")
-    withdrawn = F.when(is_true("old.arrest") & ~is_true("new.arrest"), "arrest withdrawn")
+    withdrawn = F.when(is_true("old.arrest") & ~is_true("new.arrest"), WITHDRAWN)
     old_class, new_class = (F.coalesce(offence_class(f"{side}.primary_type"), F.lit("?")) for side in ("old", "new"))
+    old_place, new_place = (F.array_position(F.lit(list(by_severity)), name) for name in (old_class, new_class))
+    graded = F.when(old_place < new_place, DOWNGRADE).when(old_place > new_place, UPGRADE)
     placed = F.least("old.x_coordinate", "old.y_coordinate", "new.x_coordinate", "new.y_coordinate") > 0
     feet = F.hypot(*[F.col(f"new.{axis}_coordinate").cast("double") - F.col(f"old.{axis}_coordinate") for axis in "xy"])
     traits = {
-        "kind": F.concat_ws(", ", "changed_columns", restamp, withdrawn),
+        "kind": F.concat_ws(", ", "changed_columns", restamp, withdrawn, F.when(old_place * new_place > 0, graded)),
         "class_change": F.when(old_class != new_class, F.concat_ws(" to ", old_class, new_class)).otherwise("none"),
-        "age": _magnitude(F.datediff(F.to_date("updated_on"), F.to_date("new.date")), "days"),
-        "distance": _magnitude(F.when(placed, feet), "feet"),
+        "age": _magnitude(F.datediff(F.to_date("updated_on"), F.to_date("new.date"))),
+        "distance": _magnitude(F.when(placed, feet)),
         "time_of_day": F.get(F.lit(_QUARTERS_OF_THE_DAY), (F.hour("updated_on") / 6).cast("int")),
     }
-    return revisions.withColumns(traits).select(
-        "id", "updated_on", F.col("old.updated_on").alias("previous_updated_on"), "changed_columns", *TRAITS
-    )
+    before = F.col("old.updated_on").alias("previous_updated_on")
+    described = revisions.withColumns(traits).select("id", "updated_on", before, "changed_columns", *traits)
+    described = materialize(described)
+    repeats = described.groupBy("id", "kind").agg(F.pow(2, F.floor(F.log2(F.count("*")))).alias("repeats"))
+    return lookup(described, repeats, ["id", "kind"]).select(*described.columns, "repeats")
 
 
 def learn_surprise(revisions: DataFrame) -> DataFrame:
-    """`score`, `rank` and main `reason` for each combination of traits that occurs.
+    """`score`, `rank` and `reason`, the kind and its oddest trait, for each combination of traits that occurs.
 
     A combination weighs as many incidents as show it, not as many revisions, so a record that is
     stuck at the source does not define what is normal. The windows run over combinations, whose
@@ -63,14 +85,20 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
     def weight_of(*traits: str) -> Column:
         return F.sum("weight").over(Window.partitionBy(*traits))
 
-    details = TRAITS[1:]
-    everything = patterns.agg(F.sum("weight")).scalar()
-    plain = patterns.withColumns(
-        {
-            "kind_bits": F.log2(everything / weight_of("kind")),
-            **{f"{name}_bits": F.log2(weight_of("kind") / weight_of("kind", name)) for name in details},
-        }
-    )
+    def bits_of(name: str) -> Column:
+        if name not in _MAGNITUDES:
+            return F.log2(weight_of("kind") / weight_of("kind", name))
+        # A rare kind has too few revisions to show what is late or far, so all revisions are asked too.
+        shares = [
+            F.sum("weight").over(Window.partitionBy(*among).orderBy(F.desc(name))) / weight_of(*among)
+            for among in (["kind"], [])
+        ]
+        return -F.log2(F.least(*shares))
+
+    details = TRAITS[1:-1]
+    adverse = F.when(F.col("kind").contains(DOWNGRADE) | F.col("kind").contains(WITHDRAWN), ADVERSE_BITS).otherwise(0)
+    kind_bits = F.log2(weight_of() / weight_of("kind")) + adverse
+    plain = patterns.withColumns({"kind_bits": kind_bits, **{f"{name}_bits": bits_of(name) for name in details}})
 
     def beyond_the_usual(bits: Column) -> Column:
         # Every one of hundreds of class changes is rare, which must not make each of them unusual.
@@ -78,15 +106,13 @@ def learn_surprise(revisions: DataFrame) -> DataFrame:
         return F.greatest(bits - usual, F.lit(0.0))
 
     surprised = plain.withColumns({f"{name}_bits": beyond_the_usual(F.col(f"{name}_bits")) for name in details})
-    explained = [
-        F.struct(F.col(f"{name}_bits").alias("bits"), F.concat(F.lit(f"{name}: "), name).alias("text"))
-        for name in TRAITS
-    ]
+    detail = F.greatest(*[F.struct(F.col(f"{name}_bits").alias("bits"), _in_words(name)) for name in details])
+    total = sum(F.col(f"{name}_bits") for name in ("kind", *details))
     scored = surprised.select(
         *TRAITS,
         "revisions",
-        F.round(sum(F.col(f"{name}_bits") for name in TRAITS), 3).alias("score"),
-        F.greatest(*explained)["text"].alias("reason"),
+        F.round(total - F.log2("repeats"), 3).alias("score"),
+        F.concat_ws("; ", "kind", F.when(detail["bits"] >= 1, detail["text"])).alias("reason"),
     )
     levels = scored.groupBy("score").agg(F.sum("revisions").alias("tied"))
     higher = F.sum("tied").over(Window.orderBy(F.desc("score"))) - F.col("tied")
@@ -99,7 +125,12 @@ def score_revisions(revisions: DataFrame, surprise: DataFrame) -> DataFrame:
     return lookup(revisions, surprise, TRAITS, "left").drop(*TRAITS)
 
 
-def _magnitude(amount: Column, unit: str) -> Column:
-    """The amount as a class such as "under 16 days", each class four times as wide as the last."""
-    bound = F.pow(4, F.floor(F.log2(F.greatest(amount, F.lit(1))) / 2) + 1).cast("decimal(30,0)").cast("string")
-    return F.when(amount.isNull(), "unknown").otherwise(F.concat(F.lit("under "), bound, F.lit(f" {unit}")))
+def _magnitude(amount: Column) -> Column:
+    """The next power of four above an amount; 0 if it is unknown."""
+    bound = F.pow(4, F.floor(F.log2(F.greatest(amount, F.lit(1))) / 2) + 1)
+    return F.when(amount.isNull(), 0.0).otherwise(bound)
+
+
+def _in_words(trait: str) -> Column:
+    form = f"{trait}: under %.0f {_MAGNITUDES[trait]}" if trait in _MAGNITUDES else f"{trait}: %s"
+    return F.format_string(form, trait).alias("text")

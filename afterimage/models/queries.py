@@ -60,7 +60,7 @@ def district_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_revision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision in the lake with how unusual it is, its rank and the main reason."""
-    revisions = materialize(anomalies.describe_revisions(read_dataset(spark, data_dir, "incident_lake")))
+    revisions = anomalies.describe_revisions(read_dataset(spark, data_dir, "incident_lake"))
     return anomalies.score_revisions(revisions, anomalies.learn_surprise(revisions))
 
 

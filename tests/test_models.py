@@ -167,16 +167,20 @@ def test_a_withdrawn_arrest_and_a_late_downgrade_outrank_routine_and_a_stuck_rec
             **content,
         }
 
-    withdrawn, downgraded, stuck = 1_001, 1_002, 1_003
-    rows = [version(key, 0) for key in [*range(1, 201), downgraded]]
+    withdrawn, downgraded, upgraded, stuck = 1_001, 1_002, 1_003, 1_004
+    rows = [version(key, 0) for key in [*range(1, 201), downgraded, upgraded]]
     rows += [version(key, 2, arrest=True) for key in range(1, 161)]
-    rows += [version(key, 2, primary_type="B") for key in range(161, 201)]
-    rows += [version(withdrawn, 0, arrest=True), version(withdrawn, 2), version(downgraded, 400, primary_type="C")]
+    rows += [version(key, 2, primary_type="GRAVE" if key % 4 else "LIGHT") for key in range(161, 201)]
+    rows += [version(withdrawn, 0, arrest=True), version(withdrawn, 2)]
+    rows += [version(downgraded, 400, primary_type="LIGHT"), version(upgraded, 400, primary_type="GRAVE")]
     rows += [version(stuck, 2 + step / 86_400, arrest=step % 2 == 0) for step in range(600)]
 
-    revisions = anomalies.describe_revisions(frame(spark, LAKE, rows))
+    revisions = anomalies.describe_revisions(frame(spark, LAKE, rows), by_severity=["GRAVE", "A", "LIGHT"])
     scored = anomalies.score_revisions(revisions, anomalies.learn_surprise(revisions)).toArrow().to_pandas()
-    assert len(scored) == 200 + 2 + 599
+    assert len(scored) == 200 + 3 + 599
     assert list(scored["rank"]) == list(scored.score.rank(method="min", ascending=False))
-    leaders = scored[scored.id != stuck].nsmallest(2, "rank").set_index("id").reason
-    assert "arrest withdrawn" in leaders[withdrawn] and leaders[downgraded] == "class_change: A to C"
+    leaders = scored[scored["rank"] <= 2].set_index("id").reason.to_dict()
+    assert leaders == {
+        withdrawn: "arrest, arrest withdrawn",
+        downgraded: "primary_type, downgrade; age: under 1024 days",
+    }
