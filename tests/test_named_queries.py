@@ -43,8 +43,8 @@ def tables(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def folder(tables, data_dir, awkward_dir, empty_dir) -> str:
-    return {"typical": data_dir, "awkward": awkward_dir, "empty": empty_dir}[tables]
+def folder(request, tables) -> str:
+    return request.getfixturevalue({"typical": "data_dir", "awkward": "awkward_dir", "empty": "empty_dir"}[tables])
 
 
 @pytest.fixture(scope="module")
