@@ -72,7 +72,9 @@ class ExactDeduplicator:
             .select("digest", "first.doc_id", "first.locator")
         )
         both = sightings.withColumn("is_first", F.lit(False)).unionByName(firsts.withColumn("is_first", F.lit(True)))
-        with session_settings(self._spark, _STATE_SETTINGS):
+        # A run of one batch has no use for the executors' working copies of the state afterwards.
+        unload = {"spark.sql.streaming.stateStore.unloadOnCommit": str(not (interval or files_per_batch))}
+        with session_settings(self._spark, _STATE_SETTINGS | unload):
             return Schedule(f"{self._folder}/progress", interval).start(both, self._record)
 
     def groups(self) -> DataFrame:
