@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterimage.llm.corpus import scratch
@@ -28,6 +28,9 @@ _N_STATES = 2 * len(ROLES)
 _START = _N_STATES
 _FOLLOWS = "follows"
 _SMOOTHING = 0.1
+# These features only hint at a state. They are blended with their distribution over all states, so that
+# an unusually short answer cannot outvote its marker.
+_HINTS, _HINT_BLEND = ("length", "ending", "returns"), 0.2
 
 _NAME = r"([^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,19}){0,2})"
 _TIME = r"(?:[\[(]\d[\d:./ -]{2,22}[\])] ?)?"
@@ -95,15 +98,8 @@ def learn_speakers(labelled: DataFrame, max_values: int = 20_000, min_count: int
     continues = after % 2 == 1
     # Only a role's own turn can be continued, and in doubt it is.
     transitions[continues] = ((transitions + _SMOOTHING) * (before // 2 == after // 2))[continues]
-    smoothed = {(row.feature, row.value): np.array(row.counts) + _SMOOTHING for row in values}
-    totals = Counter()
-    for (feature, _), by_state in smoothed.items():
-        totals[feature] += by_state
     with np.errstate(divide="ignore"):
-        return SpeakerModel(
-            np.log(transitions / transitions.sum(axis=1, keepdims=True)),
-            {key: np.log(by_state / totals[key[0]]) for key, by_state in smoothed.items()},
-        )
+        return SpeakerModel(np.log(transitions / transitions.sum(axis=1, keepdims=True)), _emissions(values))
 
 
 def parse_turns(transcript: Column | str, model: SpeakerModel) -> Column:
@@ -149,6 +145,17 @@ def viterbi(transitions: np.ndarray, likelihoods: list[np.ndarray]) -> list[int]
     return states[::-1]
 
 
+def _emissions(values: list[Row]) -> dict[tuple[str, str], np.ndarray]:
+    emissions = {}
+    for feature in {row.feature for row in values}:
+        own = [row for row in values if row.feature == feature]
+        counts = np.array([row.counts for row in own]) + _SMOOTHING
+        blend = _HINT_BLEND if feature in _HINTS else 0
+        chances = (1 - blend) * counts / counts.sum(axis=0) + blend * counts.sum(axis=1, keepdims=True) / counts.sum()
+        emissions.update(zip([(feature, row.value) for row in own], np.log(chances)))
+    return emissions
+
+
 def _lines(transcript: str | None) -> list[_Line]:
     """The lines from the first that is not blank, each described in the light of the whole transcript."""
     texts = re.split(r"\r?\n", transcript.strip()) if transcript and not transcript.isspace() else []
