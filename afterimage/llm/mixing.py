@@ -26,6 +26,8 @@ LANDING_DOCUMENTS = 12
 _EPSILON = 1e-9
 # In the landing, being one document off weighs as much as being this share of a mean document off in words.
 _DOCUMENT_WEIGHT = 0.02
+# A source's last flight is tried this often at most, until it misses by no more than this share of a mean document.
+_LAST_FLIGHTS, _CLOSE_ENOUGH = 16, 0.1
 _UNIT = ["doc_id", "source", "size", "chunks", "chance"]
 
 
@@ -159,7 +161,21 @@ def _draw(units: DataFrame, seed: int, chunk_documents: int, save: Save) -> Data
 def _fly_chunk(units: pa.Table) -> pa.Table:
     units = units.sort_by("order")
     sizes, random = units["size"].to_numpy(), np.random.default_rng(units["order"][0].as_py() % (1 << 64))
-    chances = fly(units["chance"].to_numpy(), sizes, random, LANDING_DOCUMENTS)
+    chances = units["chance"].to_numpy()
     if units["chunks"][0].as_py() == 1:
-        chances = land(chances, sizes)
+        chances = _fly_and_land(chances, sizes, random)
+    else:
+        chances = fly(chances, sizes, random, LANDING_DOCUMENTS)
     return units.select(_UNIT[:-1]).append_column("chance", pa.array(chances))
+
+
+def _fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A flight can end with a document undecided that is too long for the landing to make up for. Try again then."""
+    best, least_miss = chances, np.inf
+    for _ in range(_LAST_FLIGHTS):
+        landed = land(fly(chances, sizes, random, LANDING_DOCUMENTS), sizes)
+        if (miss := abs((landed - chances) @ sizes)) < least_miss:
+            best, least_miss = landed, miss
+        if least_miss <= _CLOSE_ENOUGH * sizes.mean():
+            break
+    return best
