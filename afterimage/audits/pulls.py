@@ -68,7 +68,7 @@ def change_classes(pulls: DataFrame, flag_history: DataFrame, lookback_days: int
         .otherwise(F.col(CHANGE_CLASS))
     )
     active_updated_on = F.col(STORED)["updated_on"].alias("active_updated_on")
-    return classify_changes(pulled_versions(pulls), active, INCIDENTS).select(
+    return classify_changes(materialize(pulled_versions(pulls)), active, INCIDENTS).select(
         "record_no", "id", "updated_on", active_updated_on, verdict.alias(CHANGE_CLASS)
     )
 

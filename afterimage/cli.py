@@ -10,7 +10,6 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -20,30 +19,32 @@ from afterimage.audits import sketches
 from afterimage.audits.pulls import validate
 from afterimage.incidents import first_versions
 from afterimage.models import outcomes
+from afterimage.operators.bitemporal import as_known_on
 from afterimage.operators.intervals import as_of
 from afterimage.operators.merges import Expire
+from afterimage.plans import attempts, retention, staging, summary, warehouse
 from afterimage.plans import flag_history as flags
 from afterimage.plans import history as mending
 from afterimage.plans import lake as lakes
 from afterimage.plans import landing as pulling
-from afterimage.plans import summary, warehouse
+from afterimage.plans.nightly import NightlyRun
 from afterimage.queries import named_queries
 from afterimage.session import build_session
 from afterimage.sources import catalog
-from afterimage.sources.declarations import parse_declaration
+from afterimage.sources.declarations import read_declaration, write_declaration
 from afterimage.sources.portal import HttpPortal, Paging
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
 from afterimage.streaming import loads, monitors
 from afterimage.streaming.batches import Schedule, read_arrivals
 
-_TABLES = {
-    "landing": pulling.landing_table,
+_RECORD_TABLES = {
     "lake": catalog.lake_table,
     "current": catalog.current_table,
     "history": catalog.history_table,
     "flag_history": catalog.flag_history_table,
 }
+_TABLES = {"landing": pulling.landing_table, **_RECORD_TABLES}
 _MONITORS = {
     "versions": monitors.VersionFeed,
     "alerts": monitors.ArrestAlerts,
@@ -72,7 +73,15 @@ _OPTIONS = {
     "output": {"help": "where to write the result"},
     "dataset": {"help": "existing Parquet dataset"},
     "data_dir": {"help": "folder that holds the tables under their usual names"},
-    "declaration": {"help": "JSON file that declares the schema, in place of the incident schema", "type": Path},
+    "declaration": {"help": "JSON file that declares the schema, in place of the incident schema"},
+    "table": {"help": "any table that a command maintains"},
+    "archive": {"help": "table of archived lake rows"},
+    "log": {"help": "table of load attempts"},
+    "strict": {"help": "fail on a malformed record or a repeated id, and load nothing", "action": "store_true"},
+    "max_share": {"help": "refuse a download that lacks a larger share of the incidents", "type": float},
+    "retention_days": {"help": "keep all rows loaded within this many days", "type": int},
+    "flag_lookback_days": {"help": "the lookback of the flag history", "type": int},
+    "known_on": {"help": "use only what had been loaded by this date", "type": date.fromisoformat},
     "url": {"help": "JSON endpoint of the portal's dataset"},
     "token_variable": {"help": "environment variable that holds the portal's access token"},
     "readers": {"help": "tasks that read the portal side by side", "type": int},
@@ -115,8 +124,41 @@ def pull(
     requests_per_second: float = Paging.requests_per_second,
 ) -> None:
     """Land the portal's recently updated records as the pull of the given time."""
-    portal = HttpPortal(url, {"X-App-Token": os.environ[token_variable]} if token_variable else {})
-    pulling.pull(portal, landing, at, lookback_days, Paging(readers, requests_per_second=requests_per_second))
+    paging = Paging(readers, requests_per_second=requests_per_second)
+    pulling.pull(_portal(url, token_variable), landing, at, lookback_days, paging)
+
+
+@_command
+def nightly(
+    url: str,
+    landing: Table,
+    lake: Table,
+    flag_history: Table,
+    quarantine: Quarantine,
+    run_date: date,
+    lookback_days: int = lakes.LOOKBACK_DAYS,
+    flag_lookback_days: int = flags.NIGHTLY_LOOKBACK_DAYS,
+    token_variable: str | None = None,
+    readers: int = Paging.readers,
+    requests_per_second: float = Paging.requests_per_second,
+) -> None:
+    """Pull from the portal, and load that pull into the lake and the flag history."""
+    run = NightlyRun(run_date, lake, flag_history, quarantine, lookback_days, flag_lookback_days)
+    run.from_portal(_portal(url, token_variable), landing, Paging(readers, requests_per_second=requests_per_second))
+
+
+@_command
+def nightly_from_pages(
+    responses: DataFrame,
+    lake: Table,
+    flag_history: Table,
+    quarantine: Quarantine,
+    run_date: date,
+    lookback_days: int = lakes.LOOKBACK_DAYS,
+    flag_lookback_days: int = flags.NIGHTLY_LOOKBACK_DAYS,
+) -> None:
+    """Load one night's stored page responses into the lake and the flag history."""
+    NightlyRun(run_date, lake, flag_history, quarantine, lookback_days, flag_lookback_days).from_responses(responses)
 
 
 @_command
@@ -132,18 +174,46 @@ def scan_pages(
 
 
 @_command
-def validate_pulls(pulls: DataFrame, output: str, quarantine: Quarantine, declaration: Path | None = None) -> None:
+def validate_pulls(pulls: DataFrame, output: str, quarantine: Quarantine, declaration: str | None = None) -> None:
     """List every fault of every pulled record."""
-    schema = parse_declaration(declaration.read_text()) if declaration else schemas.INCIDENT
+    schema = read_declaration(pulls.sparkSession, declaration) if declaration else schemas.INCIDENT
     validate(pulls, schema, quarantine).write.parquet(output)
 
 
+@_command
+def declare(output: str) -> None:
+    """Write the incident schema as a declaration to start one's own from."""
+    write_declaration(build_session(), output, schemas.INCIDENT)
+
+
+@_command
+def load_declared(pulls: DataFrame, declaration: str, output: str, quarantine: Quarantine) -> None:
+    """Load all pulled records into a table whose columns a declaration alone decides."""
+    staging.load_declared(pulls, output, declaration, quarantine)
+
+
+@_command
+def land_all_keys(pulls: DataFrame, output: str, quarantine: Quarantine) -> None:
+    """Land pulls in a table that gains a column for every key that the portal sends."""
+    staging.land_widening(pulls, staging.widening_table(pulls.sparkSession, output), quarantine)
+
+
 @_command
 def refresh_flag_history(
-    pulls: DataFrame, flag_history: Table, quarantine: Quarantine, lookback_days: int = flags.NIGHTLY_LOOKBACK_DAYS
+    pulls: DataFrame,
+    flag_history: Table,
+    quarantine: Quarantine,
+    lookback_days: int = flags.NIGHTLY_LOOKBACK_DAYS,
+    strict: bool = False,
 ) -> None:
     """Deactivate superseded rows of the flag history and append the pulled versions."""
-    flags.refresh(pulls, flag_history, quarantine, lookback_days)
+    flags.refresh(pulls, flag_history, quarantine, lookback_days, strict)
+
+
+@_command
+def refresh_pull_by_pull(pulls: DataFrame, flag_history: Table, quarantine: Quarantine, log: str) -> None:
+    """Offer each pull to the flag history strictly, then without its faulty records, and log every attempt."""
+    attempts.load_strictly(pulls, flag_history, quarantine, attempts.attempt_log(pulls.sparkSession, log))
 
 
 @_command
@@ -178,16 +248,42 @@ def migrate_flag_history(flag_history: Table, history: Table) -> None:
 
 @_command
 def ingest_lake(
-    pulls: DataFrame, lake: Table, quarantine: Quarantine, lookback_days: int = lakes.LOOKBACK_DAYS
+    pulls: DataFrame,
+    lake: Table,
+    quarantine: Quarantine,
+    lookback_days: int = lakes.LOOKBACK_DAYS,
+    strict: bool = False,
 ) -> None:
     """Append the pulls that the lake does not hold yet."""
-    lakes.ingest(pulls, lake, quarantine, lookback_days)
+    lakes.ingest(pulls, lake, quarantine, lookback_days, strict)
+
+
+@_command
+def salvage_rejected(
+    quarantine: Quarantine, lake: Table, run_date: date, lookback_days: int = lakes.LOOKBACK_DAYS
+) -> None:
+    """Append the versions of which only damaged records came, without their unreadable values."""
+    lakes.salvage(quarantine, lake, run_date, lookback_days)
 
 
 @_command
-def salvage_rejected(quarantine: Quarantine, lake: Table, lookback_days: int = lakes.LOOKBACK_DAYS) -> None:
-    """Append the rejected records whose id and stamp are sound, without their unreadable values."""
-    lakes.salvage(quarantine, lake, lookback_days)
+def archive_lake(
+    lake: Table,
+    current: Table,
+    history: Table,
+    archive: str,
+    run_date: date,
+    retention_days: int = retention.RETENTION_DAYS,
+) -> None:
+    """Move the old lake rows whose version the warehouse has recorded to an archive."""
+    target = retention.archive_table(lake.spark, archive)
+    retention.archive_absorbed(lake, current.read(), history.read(), target, run_date, retention_days)
+
+
+@_command
+def compact_table(table: str) -> None:
+    """Fold a table's patches into one commit, so that it is quicker to read."""
+    Table(build_session(), table).compact()
 
 
 @_command
@@ -210,10 +306,15 @@ def update_history(current: Table, history: Table, quarantine: Quarantine, expir
 
 @_command
 def load_warehouse(
-    lake: Table, current: Table, history: Table, quarantine: Quarantine, expire: Expire = Expire.ACTIVE
+    lake: Table,
+    current: Table,
+    history: Table,
+    quarantine: Quarantine,
+    expire: Expire = Expire.ACTIVE,
+    strict: bool = False,
 ) -> None:
     """Bring the current table and then the interval history up to the lake."""
-    warehouse.load(lake, current, history, quarantine, expire)
+    warehouse.load(lake, current, history, quarantine, expire, strict)
 
 
 @_command
@@ -225,9 +326,10 @@ def load_pulls(
     quarantine: Quarantine,
     lookback_days: int = lakes.LOOKBACK_DAYS,
     expire: Expire = Expire.ACTIVE,
+    strict: bool = False,
 ) -> None:
     """Carry pulls through the lake into the current table and the interval history."""
-    warehouse.load_pulls(pulls, lake, current, history, quarantine, lookback_days, expire)
+    warehouse.load_pulls(pulls, lake, current, history, quarantine, lookback_days, expire, strict)
 
 
 @_command
@@ -269,9 +371,11 @@ def replay_history(lake: Table, history: Table, current: Table) -> None:
 
 
 @_command
-def close_withdrawn(download: DataFrame, at: datetime, history: Table, current: Table) -> None:
+def close_withdrawn(
+    download: DataFrame, at: datetime, history: Table, current: Table, max_share: float = mending.MAX_WITHDRAWN_SHARE
+) -> None:
     """End the history of the incidents that a download taken at the given time no longer holds."""
-    mending.close_withdrawn(download, at, history, current)
+    mending.close_withdrawn(download, at, history, current, max_share)
 
 
 @_command
@@ -318,6 +422,18 @@ def snapshot(history: Table, at: datetime, output: str) -> None:
     as_of(history.read(), schemas.INCIDENTS, at).write.parquet(output)
 
 
+@_command
+def build_bitemporal(lake: Table, output: str) -> None:
+    """Write a history that also knows on which dates each range was believed."""
+    mending.build_bitemporal(lake.read(), Table(lake.spark, output))
+
+
+@_command
+def snapshot_as_known(table: str, at: datetime, known_on: date, output: str) -> None:
+    """Write the data set at the given time as it was known on a date, from a bitemporal history."""
+    as_known_on(Table(build_session(), table).read(), schemas.INCIDENTS, at, known_on).write.parquet(output)
+
+
 @_command
 def stream_flag_history(
     arrivals: str, flag_history: Table, quarantine: Quarantine, checkpoint: str, interval: str | None = None
@@ -396,7 +512,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("afterimage").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     action = _COMMANDS[options.pop("command")]
-    action(**{name: _opened(name, value) for name, value in options.items()})
+    declaration = options.pop("declaration") if _opens_record_tables(action) else None
+    action(**{name: _opened(name, value, declaration) for name, value in options.items()})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -406,14 +523,27 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option, parameter in inspect.signature(action).parameters.items():
             settings = dict(_OPTIONS[option], required=parameter.default is parameter.empty)
-            if parameter.default not in (parameter.empty, None):
+            if parameter.default not in (parameter.empty, None, False):
                 settings.update(default=parameter.default, help=f"{settings['help']} (default: %(default)s)")
             command.add_argument(f"--{option.replace('_', '-')}", **settings)
+        if _opens_record_tables(action):
+            command.add_argument("--declaration", help="JSON file that declares the records of tables that are new")
     return parser
 
 
-def _opened(option: str, value: object) -> object:
+def _opens_record_tables(action: Callable[..., None]) -> bool:
+    return not _RECORD_TABLES.keys().isdisjoint(inspect.signature(action).parameters)
+
+
+def _portal(url: str, token_variable: str | None) -> HttpPortal:
+    return HttpPortal(url, {"X-App-Token": os.environ[token_variable]} if token_variable else {})
+
+
+def _opened(option: str, value: object, declaration: str | None) -> object:
     """The table, quarantine or input that a path option names; any other option's value as it is."""
+    if option in _RECORD_TABLES and declaration:
+        spark = build_session()
+        return _RECORD_TABLES[option](spark, value, schemas.record_of(read_declaration(spark, declaration)))
     if option in _TABLES:
         return _TABLES[option](build_session(), value)
     if option == "quarantine":

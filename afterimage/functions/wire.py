@@ -1,8 +1,17 @@
-"""Strict reading of the text that the portal sends. What is not readable becomes null."""
+"""Strict reading of the text that the portal sends. What is not readable becomes null.
+
+Spark's JSON parser rewrites a bare number that it reads as text, so that -87.60 becomes -87.6, and
+gives the same text for an object and for a string that holds one. `read_json` therefore first turns
+bare numbers into marked strings, and marks the strings that could be taken for objects or arrays.
+The members that it returns still carry these marks; read them with `sent_text` and `is_container`.
+"""
+
+import json
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StringType, StructField, StructType
 
 _INTEGER = r"-?\d+"
 _DECIMAL = r"-?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"
@@ -19,31 +28,76 @@ _FORMS = {
     "timestamp_ntz": _DATE + r"T\d\d:\d\d:\d\d\.\d{3}",
 }
 
+# Drawn anew in every process, so that no payload can contain it.
+_MARK = f"~{secrets.token_hex(6)}"
+_IN_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_UNREMARKABLE = rf'(?:[^"\-\dNI]++|"(?![{{\[]|\\u00[57][bB]){_IN_STRING}"|"{_IN_STRING}"(?=\s*+:))*+'
+_BARE_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|NaN|-?Infinity"
+_NEXT_TO_MARK = rf'\G({_UNREMARKABLE})(?:({_BARE_NUMBER})|"({_IN_STRING})")(?=\s*+[,\]}}])'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_scalar(text: Column, kind: DataType) -> Column:
-    """Wire text as a value of type `kind`; null if it is absent or does not have that type's form."""
+    """Wire text as a value of type `kind`; null if it is absent, lacks that type's form or would need rounding."""
     if isinstance(kind, StringType):
         return text
     if kind.typeName() not in _FORMS:
         raise TypeError(f"{kind.simpleString()} has no wire form")
-    if isinstance(kind, DoubleType):
-        # Spark's JSON reader hands a bare NaN on in quotes.
-        text = F.when(text == '"NaN"', "NaN").otherwise(text)
-    return F.when(text.rlike(rf"\A(?:{_FORMS[kind.typeName()]})\z"), text.try_cast(kind))
+    value, fits = text.try_cast(kind), text.rlike(rf"\A(?:{_FORMS[kind.typeName()]})\z")
+    if isinstance(kind, DecimalType):
+        fits &= _significant_digits(text) == _significant_digits(value.cast("string"))
+    return F.when(fits, value)
 
 
 def read_json(text: Column, kind: DataType) -> Column:
-    """Text as a struct, map or array; null unless it is exactly one complete JSON value of that shape.
+    """Text as a struct, map or array of members; null unless it is exactly one complete JSON value of that shape.
 
     `from_json` turns broken text into a struct of nulls and overlooks whatever follows the first
-    value. Parsing the text as the first element of a two-element array exposes both.
+    value. Parsing the text as the first of two elements, the second of which it cannot know, exposes both.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(framed, ArrayType(kind), {"allowSingleQuotes": "false"})
-    intact = F.filter(F.array(parsed), lambda frame: (F.size(frame) == 2) & F.get(frame, 1).isNull())
+    marked = F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{_MARK}$2{_MARK}$3"')
+    framed = F.concat(F.lit("["), marked, F.lit(f",{json.dumps(_seal(kind))}]"))
+    intact = F.filter(
+        F.array(F.from_json(framed, ArrayType(kind), _STRICT)),
+        lambda frame: (F.size(frame) == 2) & F.get(frame, 1).cast("string").contains(_MARK * 3),
+    )
     return F.get(F.get(intact, 0), 0)
 
 
+def read_object(member: Column, kind: StructType) -> Column:
+    """A member as a struct of members; null unless it was sent as an object."""
+    return F.when(member.startswith("{"), F.from_json(member, kind))
+
+
+def is_container(member: Column) -> Column:
+    """Whether a member was sent as an object or array."""
+    return member.startswith("{") | member.startswith("[")
+
+
+def sent_scalar(member: Column) -> Column:
+    """The content of a member that is a string, or the very characters of a bare number or boolean."""
+    return F.replace(member, F.lit(_MARK))
+
+
+def sent_text(member: Column) -> Column:
+    """As `sent_scalar`, but an object or array gives its JSON text, with its numbers as sent."""
+    unquoted = F.regexp_replace(member, f'"{_MARK}([^"~]+){_MARK}"', "$1")
+    return sent_scalar(F.when(is_container(member), unquoted).otherwise(member))
+
+
 def as_text_fields(schema: StructType) -> StructType:
     """The top-level fields of `schema` as text. A nested object read this way keeps its JSON text."""
     return StructType([StructField(field.name, StringType()) for field in schema])
+
+
+def _seal(kind: DataType) -> object:
+    """A JSON value of the given shape that holds three marks in a row, which marking never gives."""
+    if isinstance(kind, ArrayType):
+        return [_seal(kind.elementType)]
+    if isinstance(kind, MapType):
+        return {"": _seal(kind.valueType)}
+    return {kind[0].name: _seal(kind[0].dataType)} if isinstance(kind, StructType) else _MARK * 3
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, "[eE].*|[-.]", ""), F.lit("0"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from afterimage.functions.times import lookback_floor
 from afterimage.operators.joins import lookup
+from afterimage.operators.matching import having_keys
 from afterimage.spec import HistorySpec
 
 CHANGE_CLASS = "change_class"
@@ -76,12 +77,14 @@ def newest_versions(rows: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
     return dated(rows, spec).groupBy(*spec.key).agg(F.max(spec.version).alias(name))
 
 
-def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
+def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec, narrowed: bool = False) -> DataFrame:
     """Compare each incoming row alone with the newest stored row of its key.
 
     Adds `change_class` (`new` without such a row, `changed` if strictly newer, else `ignored`) and
     that row as the struct `stored`. Pass only the stored columns that are needed afterwards.
+    Unless the caller has `narrowed` it already, `stored` is first cut down with `rows_of_keys`.
     """
+    stored = stored if narrowed else rows_of_keys(stored, incoming, spec)
     values = [name for name in stored.columns if name not in spec.key]
     newest = latest_per_key(stored, spec).select(*spec.key, F.struct(*values).alias(STORED))
     verdict = (
@@ -92,9 +95,9 @@ def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec)
     return lookup(incoming, newest, spec.key, "left").withColumn(CHANGE_CLASS, verdict)
 
 
-def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
+def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec, narrowed: bool = False) -> DataFrame:
     """The classified incoming rows that are new or changed, repeats included."""
-    return classify_changes(incoming, stored, spec).where(F.col(CHANGE_CLASS) != IGNORED)
+    return classify_changes(incoming, stored, spec, narrowed).where(F.col(CHANGE_CLASS) != IGNORED)
 
 
 def changed_keys(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -114,5 +117,5 @@ def missing_versions(incoming: DataFrame, stored: DataFrame, spec: HistorySpec)
 
 
 def rows_of_keys(stored: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
-    """All stored rows of the keys that occur in `keys`."""
-    return lookup(stored, keys.select(*spec.key).distinct(), spec.key, "left_semi")
+    """All stored rows of the keys that occur in `keys`, which are counted at once. Others are not shuffled."""
+    return having_keys(keys, spec.key)(stored)

@@ -9,12 +9,15 @@ from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
-from afterimage.functions.wire import as_text_fields, read_json, read_scalar
+from afterimage.functions.wire import as_text_fields, read_json, read_object, read_scalar, sent_scalar, sent_text
 
 FAULTS = "faults"
 
+# Stands for the wire type of a value that `read_json` gave.
+_MEMBER = NullType()
+
 
 def decode(rows: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
     """Give wire columns the types of `schema`; other columns pass through.
@@ -23,22 +26,29 @@ def decode(rows: DataFrame, schema: StructType, required: Collection[str] = ())
     its type is `unreadable`. An absent one at a `required` path is `missing`, unless the whole
     record around it is absent or broken.
     """
-    reading = _Reading(required)
+    reading = _Reading(required, sent_as_text=None)
     wire_types = {field.name: field.dataType for field in rows.schema}
     columns = {field.name: reading.value(F.col(field.name), wire_types[field.name], field) for field in schema}
     return reading.apply(rows, columns)
 
 
-def decode_json(rows: DataFrame, column: str, schema: StructType, required: Collection[str] = ()) -> DataFrame:
+def decode_json(
+    rows: DataFrame,
+    column: str,
+    schema: StructType,
+    required: Collection[str] = (),
+    sent_as_text: Collection[str] | None = None,
+) -> DataFrame:
     """Spread the JSON objects in `column` over the typed columns of `schema`, as `decode` does.
 
     Absent keys become null; keys outside `schema` are neither kept nor checked. Anything but one
-    complete object is `not_object`.
+    complete object is `not_object`. If `sent_as_text` is given, the nested records at those paths are
+    readable only from a string that holds an object, and all others only from an object.
     """
-    reading = _Reading(required)
+    reading = _Reading(required, sent_as_text)
     record = reading.once(read_json(F.col(column), as_text_fields(schema)), step=0)
     reading.note(record.isNull(), column, "not_object")
-    columns = {field.name: reading.value(record[field.name], StringType(), field, record, step=1) for field in schema}
+    columns = {field.name: reading.value(record[field.name], _MEMBER, field, record, step=1) for field in schema}
     return reading.apply(rows, columns)
 
 
@@ -109,8 +119,9 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 class _Reading:
     """Gathers the parses, casts and fault checks of one schema, to apply them in as few steps as it has levels."""
 
-    def __init__(self, required: Collection[str]):
+    def __init__(self, required: Collection[str], sent_as_text: Collection[str] | None):
         self._required = required
+        self._sent_as_text = sent_as_text
         self._steps: dict[int, dict[str, Column]] = {}
         self._faults: list[Column] = []
 
@@ -138,11 +149,12 @@ class _Reading:
         if path in self._required:
             self.note(wire.isNull() if parent is None else wire.isNull() & parent.isNotNull(), path, "missing")
         if not isinstance(kind, StructType):
+            if wire_type == _MEMBER:
+                wire, wire_type = (sent_text if isinstance(kind, StringType) else sent_scalar)(wire), StringType()
             return wire if wire_type == kind else self._checked(wire, read_scalar(wire, kind), path, step)
-        if isinstance(wire_type, StringType):
-            wire_type = as_text_fields(kind)
-            wire = self._checked(wire, read_json(wire, wire_type), path, step)
-            step += 1
+        if not isinstance(wire_type, StructType):
+            wire = self._checked(wire, self._members(wire, wire_type, as_text_fields(kind), path), path, step)
+            wire_type, step = StructType([StructField(name, _MEMBER) for name in kind.names]), step + 1
         members = [
             self.value(wire[name], wire_type[name].dataType, kind[name], wire, f"{path}.", step).alias(name)
             for name in kind.names
@@ -159,6 +171,15 @@ class _Reading:
         earlier = [F.when(~is_sound(), F.col(FAULTS))] if FAULTS in rows.columns else []
         return rows.withColumns({**columns, FAULTS: F.concat_ws(", ", *earlier, *self._faults)}).drop(*held)
 
+    def _members(self, wire: Column, wire_type: DataType, fields: StructType, path: str) -> Column:
+        if wire_type != _MEMBER:
+            return read_json(wire, fields)
+        if self._sent_as_text is None:
+            return read_json(sent_text(wire), fields)
+        if path in self._sent_as_text:
+            return read_json(F.when(~wire.startswith("{"), sent_scalar(wire)), fields)
+        return read_object(wire, fields)
+
     def _checked(self, wire: Column, reading: Column, path: str, step: int) -> Column:
         value = self.once(reading, step)
         self.note(wire.isNotNull() & value.isNull(), path, "unreadable")

@@ -1,8 +1,13 @@
-"""The join for rows in which one key may be far more frequent than all others."""
+"""The join for rows in which one key may be far more frequent than all others, and checked broadcasts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The most narrow rows that are broadcast. They take some 50 bytes each in a hash table.
+BROADCAST_ROWS_SETTING = "spark.afterimage.broadcastRows"
+BROADCAST_ROWS = 2_000_000
 
 _AS_MANY_AS_THERE_ARE = 2**31 - 1
 
@@ -19,6 +24,17 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str] | Sequence[Col
     return _unpartitioned(rows.join(_unpartitioned(entries), list(on), how))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many narrow rows this session may broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are within the limit. Without a known `count`, they are counted now."""
+    within_limit = (rows.count() if count is None else count) <= broadcast_limit(rows.sparkSession)
+    return F.broadcast(rows) if within_limit else rows
+
+
 def _unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, with no promise to the planner about which keys they hold."""
     return rows.coalesce(_AS_MANY_AS_THERE_ARE)

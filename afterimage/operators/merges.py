@@ -129,6 +129,22 @@ def revise_interval_history(
     return Revision(_with_opened(closed, new_keys(current, recorded, spec), spec), scope)
 
 
+def revise_in_steps(history: DataFrame, versions: DataFrame, spec: HistorySpec, step: str) -> Revision:
+    """The revisions, closing only active rows, for `rising_versions` that the column `step` puts in order.
+
+    Each step rewrites its keys' rows that are active when it begins and the one that it opens. A row
+    is active until a step brings a newer version. The number of steps bounds a key's part of the join.
+    """
+    scope = f"`{spec.active}`"
+    opened = open_versions(missing_versions(versions, history, spec), spec).withColumnRenamed(step, "_opened_in")
+    rows = history.where(scope).unionByName(project(opened, [*history.columns, "_opened_in"]), allowMissingColumns=True)
+    before = F.lag(spec.version).over(Window.partitionBy(*spec.key).orderBy(step))
+    steps = versions.select(*spec.key, step, F.col(spec.version).alias("_current"), before.alias("_before"))
+    absent = is_true(F.col("_opened_in") > F.col(step)) | is_true(F.col(spec.version) < F.col("_before"))
+    revised = _closed(lookup(rows, steps, spec.key).where(~absent), spec, Expire.ACTIVE)
+    return Revision(revised.select(*history.columns, step), scope)
+
+
 def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
     """Set the active flag to false on every row of the keys that occur in `keys`."""
     listed = keys.select(*spec.key).distinct().withColumn("_listed", F.lit(True))
@@ -139,9 +155,9 @@ def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec, step
     """The rows that pulled records add to a flag history, for `revise_flag_history`, each with its `change_class`.
 
     `pulled` holds the `rising_versions` of the pulls that its column `step` puts in order; for a
-    single pull that is simply one row per key.
+    single pull that is simply one row per key. Pass only the history rows of the pulled keys.
     """
-    news = insert_set(pulled, active_snapshot(history, spec), spec)
+    news = insert_set(pulled, active_snapshot(history, spec), spec, narrowed=True)
     in_order = Window.partitionBy(*spec.key).orderBy(step)
     stored = F.when(F.isnotnull(STORED), F.struct(f"{STORED}.{spec.flag}"))
     # Stored rows are deactivated by a key's first version, or by its second if none of them was active.

@@ -1,7 +1,7 @@
 """The flag history: every version seen, with an active flag and the date on which an arrest appeared."""
 
 import logging
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from afterimage.functions.flags import is_true, transition_date
 from afterimage.functions.times import epoch_micros
 from afterimage.operators.changes import CHANGE_CLASS, CHANGED, active_snapshot, latest_per_key, rising_versions
-from afterimage.operators.decode import FAULTS, decode
+from afterimage.operators.decode import FAULTS, decode, required_paths
 from afterimage.operators.intervals import chain_versions, version_timeline
 from afterimage.operators.merges import deactivate_keys, flag_versions, revise_flag_history
 from afterimage.operators.normalize import nan_to_null
 from afterimage.operators.timeline import following, previous
-from afterimage.plans.intake import accepted_records, land_download, withdrawn_ids
+from afterimage.plans import intake
 from afterimage.plans.lake import with_lake_defaults
-from afterimage.schemas import FLAG_RECORD, INCIDENT, INCIDENTS, LONG, subset
+from afterimage.schemas import INCIDENT, INCIDENTS, LONG, record_of, subset
 from afterimage.sources.quarantine import Quarantine
-from afterimage.sources.tables import Table, Written
+from afterimage.sources.tables import Notes, Table, Written
 from afterimage.storage import materialize, materialized
 
 NIGHTLY_LOOKBACK_DAYS = 2
@@ -40,20 +40,22 @@ class RefreshReport:
 
 
 def refresh(
-    landed: DataFrame, history: Table, quarantine: Quarantine, lookback_days: int = NIGHTLY_LOOKBACK_DAYS
+    landed: DataFrame,
+    history: Table,
+    quarantine: Quarantine,
+    lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
+    strict: bool = False,
 ) -> RefreshReport:
     """Record the newest pulled version of each incident that is new or newer than its active row.
 
-    Deactivations and inserts appear in one commit, so a stopped run changes nothing, and a repeated
-    run finds nothing newer.
+    Deactivations and inserts appear in one commit, so a stopped run changes nothing. That commit
+    notes the pulls, which later runs then skip. A `strict` refresh raises `FaultyPull` rather than
+    quarantine a record or choose among those of one id in a pull.
     """
-    active = active_snapshot(history.read_or_empty(), INCIDENTS).count()
-    with flag_records(landed, quarantine, lookback_days) as records:
-        newest = latest_per_key(records, INCIDENTS, [F.desc("record_no")])
-        deactivated, inserted = _record(newest, history, step=F.lit(0))
-    report = RefreshReport(landed.count(), active, deactivated, inserted)
-    log.info("refreshed %s: %s", history.path, report)
-    return report
+    pulls = intake.pending_pulls(landed, history, lookback_days)
+    offered = offered_to(history, intake.records_of(landed, pulls), lookback_days)
+    with intake.accepted_records(offered, quarantine, strict) as records:
+        return _refresh(records, sum(pull.records for pull in pulls), history, intake.notes_of(pulls))
 
 
 def catch_up(
@@ -64,18 +66,27 @@ def catch_up(
     lookback_days: int = CATCH_UP_LOOKBACK_DAYS,
 ) -> RefreshReport:
     """Refresh from a download of the portal, looking back far enough to bridge an outage."""
-    return refresh(land_download(download, datetime.combine(run_date, time())), history, quarantine, lookback_days)
+    landed = intake.land_download(download, datetime.combine(run_date, time()))
+    with intake.accepted_records(offered_to(history, landed, lookback_days), quarantine) as records:
+        return _refresh(records, download.count(), history, notes={})
+
+
+def offered_to(history: Table, landed: DataFrame, lookback_days: int) -> DataFrame:
+    """Landed records in the types of a flag history, which has no default for an absent id."""
+    schema = record_of(history.schema)
+    return intake.offered_records(landed, schema, {*INCIDENTS.version_key, *required_paths(schema)}, lookback_days)
 
 
-def flag_records(landed: DataFrame, quarantine: Quarantine, lookback_days: int) -> AbstractContextManager[DataFrame]:
-    """The landed records that the flag history accepts. It has no default for an absent id."""
-    return accepted_records(landed, FLAG_RECORD, INCIDENTS.version_key, quarantine, lookback_days)
+def record_newest(records: DataFrame, history: Table, notes: Notes) -> tuple[int, int]:
+    """Publish each id's newest accepted record if it is news; return the incidents deactivated and rows inserted."""
+    newest = latest_per_key(records, INCIDENTS, [F.desc("record_no")])
+    return _record(newest.withColumn("step", F.lit(0)), history.rows_of(records), history, notes)
 
 
 def record_pull_by_pull(records: DataFrame, history: Table) -> None:
     """Publish the history as it is after each pull among accepted records, so that it holds every night's version."""
     nightly = rising_versions(records, INCIDENTS, "pulled_at", [F.desc("record_no")])
-    _record(nightly, history, step=epoch_micros(F.col("pulled_at")))
+    _record(nightly.withColumn("step", epoch_micros(F.col("pulled_at"))), history.rows_of(records), history, notes={})
 
 
 def retire_withdrawn(download: DataFrame, history: Table) -> Written:
@@ -85,11 +96,10 @@ def retire_withdrawn(download: DataFrame, history: Table) -> Written:
     """
     stored = history.read()
     # Written down first, so that Spark sees how few they are and need not shuffle the history.
-    withdrawn = materialize(withdrawn_ids(stored, download))
+    withdrawn = materialize(intake.withdrawn_ids(stored, download))
     revised = deactivate_keys(stored.withColumn("was_active", is_true("is_active")), withdrawn, INCIDENTS)
-    return history.replace(
-        revised.withColumn("retired", F.col("was_active") & ~is_true("is_active")), annotations=["retired"]
-    )
+    retired = F.col("was_active") & ~is_true("is_active")
+    return history.replace(revised.withColumn("retired", retired), history.notes, annotations=["retired"])
 
 
 def repair(history: Table) -> Written:
@@ -104,6 +114,7 @@ def repair(history: Table) -> Written:
     intact = is_active.eqNullSafe(F.col("is_active")) & arrest_date.eqNullSafe(F.col("arrest_date"))
     return history.replace(
         linked.withColumns({"is_active": is_active, "arrest_date": arrest_date, "repaired": ~intact}),
+        history.notes,
         annotations=["repaired"],
     )
 
@@ -120,23 +131,29 @@ def migrate_to_intervals(flag_history: DataFrame, interval_history: Table) -> Wr
     return interval_history.replace(with_lake_defaults(typed))
 
 
-def _record(pulled: DataFrame, history: Table, step: Column) -> tuple[int, int]:
-    """Publish what is new among pulled versions; return the incidents deactivated and rows inserted.
+def _refresh(records: DataFrame, pulled: int, history: Table, notes: Notes) -> RefreshReport:
+    active = active_snapshot(history.read_or_empty(), INCIDENTS).count()
+    report = RefreshReport(pulled, active, *record_newest(records, history, notes))
+    log.info("refreshed %s: %s", history.path, report)
+    return report
+
+
+def _record(pulled: DataFrame, stored: DataFrame, history: Table, notes: Notes) -> tuple[int, int]:
+    """Publish what pulled versions add to the `stored` rows of their ids; return the counts of `record_newest`.
 
-    There is one commit for each value of `step`, in ascending order, which writes only the rows
-    that this step adds or deactivates. However many steps there are, the history is read as for one.
+    There is one commit for each value of the column `step`, in ascending order, which writes only the
+    rows that this step adds or deactivates. However many steps there are, the history is read as for one.
     """
-    stored, pulled = history.read_or_empty(), nan_to_null(pulled).withColumn("step", step)
-    with materialized(flag_versions(pulled, stored, INCIDENTS, "step")) as versions:
+    with materialized(flag_versions(nan_to_null(pulled), stored, INCIDENTS, "step")) as versions:
         counts = [F.count_if(F.col(CHANGE_CLASS) == CHANGED).alias("deactivated"), F.count("*").alias("inserted")]
         steps = sorted(versions.groupBy("step").agg(*counts).collect())
         revision = revise_flag_history(stored, versions, INCIDENTS, "step")
         with materialized(revision.rows) if len(steps) > 1 else nullcontext(revision.rows) as rows:
             for number, deactivated, inserted in steps:
-                history.patch(rows.where(F.col("step") == number), scope=revision.scope)
+                history.patch(rows.where(F.col("step") == number), notes, revision.scope)
                 log.info("deactivated %d incidents and inserted %d rows in %s", deactivated, inserted, history.path)
-    if not history.version:
-        history.append(stored)
+    if not steps and (notes or not history.version):
+        history.append(stored.limit(0), notes)
     return sum(done.deactivated for done in steps), sum(done.inserted for done in steps)
 
 

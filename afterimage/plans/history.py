@@ -2,24 +2,30 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterimage.functions.flags import is_true
 from afterimage.functions.times import moment
 from afterimage.incidents import keyed
+from afterimage.operators.bitemporal import bitemporal_history
 from afterimage.operators.changes import rising_versions
 from afterimage.operators.intervals import chain_versions, collapse_unchanged, range_until, version_timeline
-from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import following, overall_sum
+from afterimage.plans import withdrawals
 from afterimage.plans.intake import withdrawn_ids
 from afterimage.plans.warehouse import UNDATED_LAKE_ROWS, rebuild_current
-from afterimage.schemas import INCIDENTS, LAKE
+from afterimage.plans.withdrawals import ended_by_withdrawal
+from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
-from afterimage.storage import materialize
+from afterimage.storage import materialized
 
 UNDATED_HISTORY_ROWS = "undated_history_rows"
+MAX_WITHDRAWN_SHARE = 0.5
+
+
+class IncompleteDownload(ValueError):
+    """A download lacks so many incidents that it is more likely broken than right."""
 
 
 def repair_ranges(history: Table, quarantine: Quarantine) -> Written:
@@ -30,7 +36,7 @@ def repair_ranges(history: Table, quarantine: Quarantine) -> Written:
     stored = history.read()
     quarantine.add_undated(UNDATED_HISTORY_ROWS, stored, INCIDENTS)
     validity = F.struct(INCIDENTS.active, INCIDENTS.expiry)
-    chained = chain_versions(stored.withColumn("stored", validity), INCIDENTS)
+    chained = ended_by_withdrawal(chain_versions(stored.withColumn("stored", validity), INCIDENTS), history)
     return history.replace(chained.withColumn("repaired", validity != F.col("stored")), annotations=["repaired"])
 
 
@@ -39,7 +45,7 @@ def merge_late_versions(lake: DataFrame, history: Table, quarantine: Quarantine)
 
     Only incidents that gain a version get new ranges; recorded versions keep their content.
     """
-    stored, lake = history.read(), lake.select(*LAKE.names)
+    stored, lake = history.read(), lake.drop(*LINEAGE.names, "load_date")
     quarantine.add_undated(UNDATED_HISTORY_ROWS, stored, INCIDENTS)
     quarantine.add_undated(UNDATED_LAKE_ROWS, lake, INCIDENTS)
     candidates = stored.withColumn("added", F.lit(False)).unionByName(
@@ -51,51 +57,63 @@ def merge_late_versions(lake: DataFrame, history: Table, quarantine: Quarantine)
         name: F.when(F.col("gained") > 0, value).otherwise(F.col(name))
         for name, value in range_until(F.col("after.updated_on"), INCIDENTS).items()
     }
-    return history.replace(linked.withColumns(ranges), annotations=["added"])
+    return history.replace(ended_by_withdrawal(linked.withColumns(ranges), history), annotations=["added"])
 
 
 def collapse_restamps(history: Table) -> Written:
     """Keep only versions that changed something; `versions` in the result counts those each one absorbed."""
-    return history.replace(collapse_unchanged(history.read(), INCIDENTS), annotations=["versions"])
-
-
-def close_withdrawn(download: DataFrame, downloaded_at: datetime, history: Table, current: Table) -> Written:
+    # A version that follows a withdrawal reopens the incident, which is a change even if its content is not.
+    collapsed = collapse_unchanged(withdrawals.with_next_withdrawal(history.read(), history), INCIDENTS)
+    return history.replace(ended_by_withdrawal(collapsed, history), annotations=["versions"])
+
+
+def close_withdrawn(
+    download: DataFrame,
+    downloaded_at: datetime,
+    history: Table,
+    current: Table,
+    max_share: float = MAX_WITHDRAWN_SHARE,
+) -> Written:
     """End the history of incidents that a full download no longer holds, and drop them from the current table.
 
     Without this a withdrawn incident stays valid for ever and inflates every later count. Its active
     rows end at the time of the download and are marked `withdrawn` in the result. Rows stamped after
-    the download, and those of the keyless id, say nothing about a withdrawal and stay.
+    the download, and those of the keyless id, say nothing about a withdrawal and stay. Later loads
+    and repairs honour the withdrawal until a version with a later stamp arrives.
+
+    A download that lacks more than `max_share` of the incidents, as an empty one does, is refused.
     """
     stored, newest = history.read(), current.read()
-    gone = materialize(keyed(withdrawn_ids(stored.select("id").union(newest.select("id")), download)))
-
-    def marked(rows: DataFrame, condition: Column) -> DataFrame:
-        listed = lookup(rows, gone.withColumn("gone", F.lit(True)), ["id"], "left")
-        was_expected = F.col("updated_on") <= moment(downloaded_at)
-        return listed.withColumn("withdrawn", is_true(F.col("gone") & was_expected & condition))
-
-    withdrawn = F.col("withdrawn")
-    # Both tables keep their notes, or the next load would merge the whole lake and bring the incidents back.
-    current.replace(marked(newest, F.lit(True)).where(~withdrawn), current.notes)
-    ends = {
-        INCIDENTS.active: F.when(withdrawn, False).otherwise(F.col(INCIDENTS.active)),
-        INCIDENTS.expiry: F.when(withdrawn, moment(downloaded_at)).otherwise(F.col(INCIDENTS.expiry)),
-    }
-    closed = marked(stored, F.col(INCIDENTS.active)).withColumns(ends)
-    return history.replace(closed, history.notes, annotations=["withdrawn"])
+    stamps = [rows.select(*INCIDENTS.version_key) for rows in (stored.where(F.col(INCIDENTS.active)), newest)]
+    expected = keyed(DataFrame.union(*stamps)).where(F.col(INCIDENTS.version) <= moment(downloaded_at))
+    with materialized(withdrawn_ids(expected, download)) as gone:
+        lacking, incidents = gone.count(), expected.select("id").distinct().count()
+        if lacking > max_share * incidents:
+            raise IncompleteDownload(f"the download lacks {lacking} of {incidents} incidents")
+        for table in (current, history):
+            withdrawals.record(gone, downloaded_at, table)
+    current.rewrite(withdrawals.still_published(newest, current))
+    return history.replace(ended_by_withdrawal(stored, history), history.notes, annotations=["withdrawn"])
 
 
 def roll_back(history: Table, current: Table, restore_point: datetime) -> Written:
     """Return both tables to the versions stamped up to `restore_point`, reopening each id's last one.
 
-    The lake is left alone, and the next load merges all of it again.
+    Later withdrawals are undone too. The lake is left alone, and the next load merges all of it again.
     """
+    for table in (current, history):
+        withdrawals.forget_after(restore_point, table)
     kept = history.read().where(F.col("updated_on") <= moment(restore_point))
-    written = history.replace(chain_versions(kept, INCIDENTS))
+    written = history.replace(ended_by_withdrawal(chain_versions(kept, INCIDENTS), history))
     rebuild_current(history, current)
     return written
 
 
+def build_bitemporal(lake: DataFrame, table: Table) -> Written:
+    """Write the history over version time and load date, from which a past report can be reproduced."""
+    return table.replace(bitemporal_history(lake.drop(*LINEAGE.names, "load_date"), INCIDENTS, "db_updated"))
+
+
 def replay(lake: DataFrame, history: Table, current: Table) -> Written:
     """Rebuild both tables as a load after every night would have left them, in a single pass.
 
@@ -106,6 +124,6 @@ def replay(lake: DataFrame, history: Table, current: Table) -> Written:
     # An id records at most one version a night, so the calendar bounds the window.
     successor = F.lead("updated_on").over(Window.partitionBy("id").orderBy("load_date"))
     ranged = recorded.withColumns(range_until(successor, INCIDENTS))
-    written = history.replace(ranged, annotations=["load_date"])
+    written = history.replace(ended_by_withdrawal(ranged, history), annotations=["load_date"])
     rebuild_current(history, current)
     return written

@@ -1,11 +1,13 @@
-"""The step that every load begins with: type landed records and set the faulty ones aside.
+"""The steps that every load begins with: find the records that are new to a table, type them and set faulty ones aside.
 
-Landed records have a unique `record_no` and the time `pulled_at` of their pull. They carry the
-record itself either as a JSON `payload` or, if they come from a download, as wire columns.
+Landed records have a `record_no` and the time `pulled_at` of their pull. They carry the record itself
+either as a JSON `payload` or, if they come from a download, as wire columns. Downloads and stored
+pages number their records on their own, so a record's identity includes its `source`.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,17 +17,43 @@ from pyspark.sql.types import StructType
 from afterimage.functions.times import lookback_floor, moment
 from afterimage.functions.wire import read_scalar
 from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound, spread
+from afterimage.operators.joins import lookup
 from afterimage.operators.normalize import encode_json
-from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, LONG, TEXT
+from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, LONG, PULLS, SENT_AS_TEXT, TEXT
 from afterimage.sources.quarantine import Quarantine
+from afterimage.sources.tables import Notes, Table
 from afterimage.storage import cached
 
 REJECTED_RECORDS = "rejected_records"
 
+PULL, DOWNLOAD, PAGES, SALVAGE = "pull", "download", "pages", "salvage"
+IDENTITY = ["source", "pulled_at", "record_no"]
+
+SURPLUS = "id: repeated"
+
+
+@dataclass(frozen=True)
+class Pull:
+    """The landed records of one source and time. A table that has taken exactly these publishes `note`."""
+
+    pulled_at: datetime
+    source: str
+    records: int
+    note: Notes
+
+
+class FaultyPull(ValueError):
+    """A strict load was offered malformed or surplus records, and has published nothing."""
+
+    def __init__(self, record_no: int, faults: str, malformed: int, surplus: int):
+        super().__init__(f"record {record_no} is faulty ({faults}); {malformed} malformed, {surplus} surplus in all")
+        self.record_no, self.malformed, self.surplus = record_no, malformed, surplus
+
 
 def land_download(download: DataFrame, downloaded_at: datetime) -> DataFrame:
     """Present a full download of the portal as the landed records of one pull."""
-    return download.withColumnRenamed("line_no", "record_no").withColumn("pulled_at", moment(downloaded_at))
+    landed = download.withColumnRenamed("line_no", "record_no")
+    return landed.withColumns({"pulled_at": moment(downloaded_at), "source": F.lit(DOWNLOAD)})
 
 
 def withdrawn_ids(stored: DataFrame, download: DataFrame) -> DataFrame:
@@ -36,11 +64,44 @@ def withdrawn_ids(stored: DataFrame, download: DataFrame) -> DataFrame:
     return ids.where(~F.col("published")).select("id")
 
 
+def pending_pulls(landed: DataFrame, table: Table, lookback_days: int | None = None) -> list[Pull]:
+    """The landed pulls, oldest first, but for those of which the table last took the very same records.
+
+    That only spares parsing them again. Which records of the others are new, `without_held` tells.
+    """
+    notes, digest = table.notes, F.bit_xor(F.xxhash64("record_no"))
+    found = _identified(landed).groupBy("pulled_at", "source").agg(F.count("*"), digest).collect()
+    pulls = [
+        Pull(at, source, count, {f"{source} {at.isoformat()}": [count, numbers, lookback_days]})
+        for at, source, count, numbers in sorted(found)
+    ]
+    return [pull for pull in pulls if any(notes.get(name) != value for name, value in pull.note.items())]
+
+
+def records_of(landed: DataFrame, pulls: Sequence[Pull]) -> DataFrame:
+    """The records of these pulls."""
+    wanted = F.lit(False)
+    for source in sorted({pull.source for pull in pulls}):
+        times = [moment(pull.pulled_at) for pull in pulls if pull.source == source]
+        wanted |= (F.col("source") == source) & F.col("pulled_at").isin(times)
+    return _identified(landed).where(wanted)
+
+
+def notes_of(pulls: Sequence[Pull]) -> Notes:
+    """What a table publishes when it has taken these pulls."""
+    return {name: value for pull in pulls for name, value in pull.note.items()}
+
+
+def without_held(records: DataFrame, held: DataFrame) -> DataFrame:
+    """The records whose identity is not in `held`. That is mostly empty, which spares the join."""
+    return records if held.isEmpty() else records.join(held.select(*IDENTITY), IDENTITY, "left_anti")
+
+
 def decode_landed(landed: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
     """Landed records with the typed columns of `schema`, their `faults` and their untouched `payload`."""
-    landed = spread(landed, "record_no")
+    landed = spread(_identified(landed), "record_no")
     if "payload" in landed.columns:
-        return decode_json(landed, "payload", schema, required)
+        return decode_json(landed, "payload", schema, required, SENT_AS_TEXT)
     wire = landed.withColumn("_wire", F.struct(*BUSINESS_COLUMNS))
     if "location" in schema.names and schema["location"].dataType == TEXT:
         wire = encode_json(wire, "location")
@@ -49,26 +110,50 @@ def decode_landed(landed: DataFrame, schema: StructType, required: Collection[st
 
 def reject_faulty(decoded: DataFrame, quarantine: Quarantine) -> int:
     """Quarantine each faulty record once, as it landed, so that a correction can land under a new number."""
-    faulty = decoded.where(~is_sound()).select("record_no", "pulled_at", "payload", FAULTS)
-    return quarantine.add(REJECTED_RECORDS, faulty, identity=["record_no", "pulled_at"])
+    faulty = _identified(decoded).where(~is_sound()).select(*PULLS.names, FAULTS, "source")
+    return quarantine.add(REJECTED_RECORDS, faulty, identity=IDENTITY)
 
 
-@contextmanager
-def accepted_records(
-    landed: DataFrame,
-    schema: StructType,
-    required: Collection[str],
-    quarantine: Quarantine,
-    lookback_days: int | None,
-) -> Iterator[DataFrame]:
-    """Quarantine the faulty records and yield the sound ones that lie within their pull's lookback.
-
-    Each record is parsed only once for both.
-    """
+def offered_records(
+    landed: DataFrame, schema: StructType, required: Collection[str], lookback_days: int | None
+) -> DataFrame:
+    """The decoded records that are faulty or lie within their pull's lookback. Only faulty ones keep their payload."""
     decoded = decode_landed(landed, schema, required)
     if lookback_days is not None:
         recent = F.col(INCIDENTS.version) >= lookback_floor(F.col("pulled_at"), lookback_days)
         decoded = decoded.where(recent | ~is_sound())
-    with cached(decoded.withColumn("payload", F.when(~is_sound(), F.col("payload")))) as records:
-        reject_faulty(records, quarantine)
-        yield records.where(is_sound()).select("record_no", "pulled_at", *schema.names)
+    return decoded.withColumn("payload", F.when(~is_sound(), F.col("payload")))
+
+
+def strict_faults(offered: DataFrame) -> DataFrame:
+    """Identity and `faults` of the malformed records, and of the surplus ones: all of an id in a pull but its last."""
+    group, place = ["source", "pulled_at", *INCIDENTS.key], F.struct(INCIDENTS.version, "record_no")
+    sound = offered.where(is_sound()).select(*group, "record_no", place.alias("place"))
+    surplus = lookup(sound, sound.groupBy(*group).agg(F.max("place").alias("last")), group).where("place < last")
+    return offered.where(~is_sound()).select(*IDENTITY, FAULTS).union(surplus.select(*IDENTITY, F.lit(SURPLUS)))
+
+
+@contextmanager
+def accepted_records(offered: DataFrame, quarantine: Quarantine, strict: bool = False) -> Iterator[DataFrame]:
+    """Yield the sound ones among offered records and quarantine the others, parsing each only once.
+
+    A `strict` load raises `FaultyPull` instead if there are any `strict_faults`.
+    """
+    with cached(offered) as records:
+        if strict:
+            _refuse(strict_faults(records))
+        else:
+            reject_faulty(records, quarantine)
+        yield records.where(is_sound()).drop("payload", FAULTS)
+
+
+def _refuse(faulty: DataFrame) -> None:
+    is_surplus = F.col(FAULTS) == SURPLUS
+    counts = [F.count_if(~is_surplus), F.count_if(is_surplus)]
+    first, malformed, surplus = faulty.agg(F.min(F.struct("record_no", FAULTS)), *counts).first()
+    if first:
+        raise FaultyPull(*first, malformed, surplus)
+
+
+def _identified(landed: DataFrame) -> DataFrame:
+    return landed if "source" in landed.columns else landed.withColumn("source", F.lit(PULL))

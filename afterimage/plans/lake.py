@@ -3,20 +3,21 @@
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from afterimage.functions.times import moment
-from afterimage.operators.changes import within_lookback
-from afterimage.operators.decode import is_sound
+from afterimage.functions.times import lookback_floor
+from afterimage.operators.changes import missing_versions, one_per_version, within_lookback
+from afterimage.operators.decode import is_sound, required_paths
 from afterimage.operators.normalize import default_struct, fill_defaults, stamp_load_time
-from afterimage.plans.intake import REJECTED_RECORDS, accepted_records, decode_landed
-from afterimage.schemas import BUSINESS_COLUMNS, INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, PULLS, TIME, extend
+from afterimage.plans import intake
+from afterimage.schemas import INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, PULLS, TIME, extend, record_of
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
+from afterimage.storage import materialized
 
 LOOKBACK_DAYS = 3
 
@@ -24,62 +25,52 @@ log = logging.getLogger(__name__)
 
 
 class RowsLost(RuntimeError):
-    """A compacted lake does not account for every row of the lake that it was made from."""
-
-
-@dataclass(frozen=True)
-class PendingPull:
-    """A pull with records that the lake lacks: those numbered above `loaded_through`, up to `last_record_no`."""
-
-    pulled_at: datetime
-    loaded_through: int | None
-    last_record_no: int
+    """What is to take the lake's place does not account for every one of its rows."""
 
 
 def ingest(
-    landed: DataFrame, lake: Table, quarantine: Quarantine, lookback_days: int | None = LOOKBACK_DAYS
+    landed: DataFrame,
+    lake: Table,
+    quarantine: Quarantine,
+    lookback_days: int | None = LOOKBACK_DAYS,
+    strict: bool = False,
 ) -> Written:
-    """Append the sound, recent records that the lake has not taken yet, in one commit.
+    """Append the sound, recent records that the lake does not hold yet, in one commit.
 
-    The commit notes the last record number of each pull. So a rerun appends nothing twice, yet takes
-    up new pulls and records that landed late. With `lookback_days=None` records of any age count.
+    Records are told apart by source, pull and number. So they may be offered again, in any order and
+    in any parts, and each is appended once. With `lookback_days=None` records of any age count. A
+    `strict` load raises `FaultyPull` rather than quarantine a record or take an id twice from a pull.
     """
-    pulls = pending_pulls(landed, lake)
-    with lake_records(records_of(landed, pulls), quarantine, lookback_days) as records:
-        written = append_pulls(records, pulls, lake)
+    pulls = intake.pending_pulls(landed, lake, lookback_days)
+    with new_records(landed, pulls, lake, quarantine, lookback_days, strict) as records:
+        written = lake.append(as_lake_rows(records), intake.notes_of(pulls))
     log.info("appended %d records of %d pulls to %s", written.count, len(pulls), lake.path)
     return written
 
 
-def pending_pulls(landed: DataFrame, lake: Table) -> list[PendingPull]:
-    """The landed pulls that the lake does not hold in full, oldest first."""
-    notes = lake.notes
-    ends = sorted(landed.groupBy("pulled_at").max("record_no").collect())
-    pulls = [PendingPull(pulled_at, notes.get(_pull_note(pulled_at)), last) for pulled_at, last in ends]
-    return [pull for pull in pulls if pull.loaded_through is None or pull.loaded_through < pull.last_record_no]
-
-
-def records_of(landed: DataFrame, pulls: Sequence[PendingPull]) -> DataFrame:
-    """The records that these pulls still have to bring."""
-    records = landed.where(F.col("pulled_at").isin([moment(pull.pulled_at) for pull in pulls]))
-    for pull in pulls:
-        if pull.loaded_through is not None:
-            loaded = (F.col("pulled_at") == moment(pull.pulled_at)) & (F.col("record_no") <= pull.loaded_through)
-            records = records.where(~loaded)
-    return records
-
-
-def lake_records(
-    landed: DataFrame, quarantine: Quarantine, lookback_days: int | None
+def new_records(
+    landed: DataFrame,
+    pulls: Sequence[intake.Pull],
+    lake: Table,
+    quarantine: Quarantine,
+    lookback_days: int | None,
+    strict: bool = False,
 ) -> AbstractContextManager[DataFrame]:
-    """The landed records that the lake accepts. Those without a stamp miss any lookback, or are rejected."""
-    required = [INCIDENTS.version] if lookback_days is None else []
-    return accepted_records(landed, INCIDENT, required, quarantine, lookback_days)
+    """The records of these pulls that the lake accepts and lacks. Only their load dates are looked at."""
+    records, schema = intake.records_of(landed, pulls), record_of(lake.schema)
+    if lake.version and pulls:
+        nights = lake.read().where(F.col("load_date").isin([pull.pulled_at.date() for pull in pulls]))
+        held = intake.records_of(nights.withColumnRenamed("db_updated", "pulled_at"), pulls)
+        records = intake.without_held(records, held)
+    required = {INCIDENTS.version, *required_paths(schema)} - LAKE_DEFAULTS.keys()
+    return intake.accepted_records(intake.offered_records(records, schema, required, lookback_days), quarantine, strict)
 
 
 def with_lake_defaults(records: DataFrame) -> DataFrame:
     """Store an absent id or coordinate as 0, and an absent location as a struct of nulls."""
-    return default_struct(fill_defaults(records, LAKE_DEFAULTS), "location")
+    filled = fill_defaults(records, {name: value for name, value in LAKE_DEFAULTS.items() if name in records.columns})
+    has_location = "location" in records.columns and isinstance(records.schema["location"].dataType, StructType)
+    return default_struct(filled, "location") if has_location else filled
 
 
 def as_lake_rows(records: DataFrame) -> DataFrame:
@@ -87,26 +78,23 @@ def as_lake_rows(records: DataFrame) -> DataFrame:
     return stamp_load_time(with_lake_defaults(records), "db_updated", F.col("pulled_at"))
 
 
-def append_pulls(records: DataFrame, pulls: Sequence[PendingPull], lake: Table) -> Written:
-    """Append the accepted records of `pulls` and note that the lake now holds these in full."""
-    return lake.append(as_lake_rows(records), {_pull_note(pull.pulled_at): pull.last_record_no for pull in pulls})
-
-
-def salvage(quarantine: Quarantine, lake: Table, lookback_days: int = LOOKBACK_DAYS) -> Written:
-    """Append the rejected records whose id and stamp are sound, taking each unreadable value as absent.
+def salvage(quarantine: Quarantine, lake: Table, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> Written:
+    """Append the versions of which only damaged records came, taking each unreadable value as absent.
 
-    The portal will not serve a version again once it has a newer one, so a stray character in a
-    coordinate would otherwise cost the history that version. The lake notes how far it has read the
-    quarantine, so no record is salvaged twice.
+    A stray character in a coordinate would otherwise cost the history that version. But an equal
+    stamp never replaces a stored row, so a damaged copy must not get ahead of a sound one. A version
+    is therefore salvaged only if the lake lacks it and the pull of `run_date` no longer looks back to
+    it. Ingest all landed pulls first.
     """
-    increment = quarantine.table(REJECTED_RECORDS).increment_for(lake)
-    if increment is None:
-        return Written(lake.read().limit(0), 0)
-    records = decode_landed(increment.rows.select(*PULLS.names), INCIDENT)
-    # Sound records can be here on account of another job, but then the lake has taken them already.
-    damaged = records.where(~is_sound() & F.isnotnull("id"))
-    rows = as_lake_rows(within_lookback(damaged, INCIDENTS, F.col("pulled_at"), lookback_days))
-    written = lake.append(rows, increment.note)
+    rejected = quarantine.table(intake.REJECTED_RECORDS).read().select(*PULLS.names)
+    records = intake.decode_landed(rejected, record_of(lake.schema))
+    is_final = F.col(INCIDENTS.version) < lookback_floor(run_date, lookback_days)
+    # Sound records can be here on account of another job.
+    damaged = records.where(~is_sound() & F.isnotnull("id") & is_final).drop("payload")
+    recent = within_lookback(damaged, INCIDENTS, F.col("pulled_at"), lookback_days)
+    with materialized(one_per_version(recent, INCIDENTS, [F.desc("record_no")])) as versions:
+        lacking = missing_versions(versions, lake.rows_of(versions, INCIDENTS.version_key), INCIDENTS)
+        written = lake.append(as_lake_rows(lacking).withColumn("source", F.lit(intake.SALVAGE)))
     log.info("salvaged %d records into %s", written.count, lake.path)
     return written
 
@@ -129,7 +117,7 @@ def compact(lake: DataFrame, compacted: Table) -> Written:
         if found != expected:
             raise RowsLost(f"the compacted lake stands for {found} rows, but the lake has {expected}")
 
-    distinct = lake.groupBy(*BUSINESS_COLUMNS).agg(
+    distinct = lake.groupBy(*INCIDENT.names).agg(
         F.min("db_updated").alias("first_loaded"),
         F.max("db_updated").alias("last_loaded"),
         F.count("*").alias("lake_rows"),
@@ -137,7 +125,3 @@ def compact(lake: DataFrame, compacted: Table) -> Written:
     # Ranges gather each date into few files, yet split a date that a mass re-stamp has swollen.
     writers = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return compacted.replace(distinct.repartitionByRange(writers, "first_loaded", "id"), check=check_counts)
-
-
-def _pull_note(pulled_at: datetime) -> str:
-    return f"pull {pulled_at.isoformat()}"

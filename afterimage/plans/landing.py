@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import moment
+from afterimage.plans.intake import PAGES
 from afterimage.schemas import PULLS
-from afterimage.sources.pages import lost_pages, page_records
+from afterimage.sources.pages import lost_pages, page_objects, page_records
 from afterimage.sources.portal import Paging, Portal, read_portal
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
+from afterimage.storage import materialize
 
 LOOKBACK_DAYS = 8
 LOST_PAGES = "lost_pages"
@@ -19,6 +21,7 @@ LOST_PAGES = "lost_pages"
 # Spark numbers a task's rows in 33 bits; 11 more tell up to 2,048 readers apart, and the rest the pulls.
 _PULL_SHIFT = 44
 _MAX_READERS = 2 ** (_PULL_SHIFT - 33)
+_PAGE_SLOTS = 2**24
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +59,23 @@ def scan_responses(
 
     Pages that never got a good response are listed in the quarantine, to be asked for again.
     """
+    _report_lost_pages(responses, quarantine)
+    return page_records(responses, run_date, lookback_days)
+
+
+def land_responses(responses: DataFrame, quarantine: Quarantine, pulled_at: datetime) -> DataFrame:
+    """Present stored responses as the landed records of one pull, numbered by page and position.
+
+    Pages that never got a good response are listed in the quarantine.
+    """
+    _report_lost_pages(responses, quarantine)
+    number = F.try_add(F.try_multiply("page_no", F.lit(_PAGE_SLOTS)), "position")
+    too_many = F.raise_error(F.format_string("the records of page %s cannot be numbered", "page_no"))
+    record_no = F.coalesce(F.when(F.col("position") < _PAGE_SLOTS, number), too_many).alias("record_no")
+    landed = materialize(page_objects(responses).select(record_no, "payload"))
+    return landed.withColumns({"pulled_at": moment(pulled_at), "source": F.lit(PAGES)})
+
+
+def _report_lost_pages(responses: DataFrame, quarantine: Quarantine) -> None:
     if lost := quarantine.add(LOST_PAGES, lost_pages(responses)):
         log.warning("%d pages have no good response", lost)
-    return page_records(responses, run_date, lookback_days)

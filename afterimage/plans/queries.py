@@ -3,11 +3,16 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from afterimage.operators.merges import Expire
-from afterimage.plans import flag_history, history, intake, lake, landing, summary, warehouse
-from afterimage.schemas import INCIDENT, LAKE
+from afterimage.plans import attempts, flag_history, history, lake, landing, retention, staging, summary, warehouse
+from afterimage.plans.nightly import NightlyRun
+from afterimage.schemas import INCIDENT, LAKE, LINEAGE, LONG
 from afterimage.sources.catalog import Sandbox
+from afterimage.sources.declarations import EXACT_DECIMAL, write_declaration
+from afterimage.sources.tables import Table
 
 # The run that the named queries stand for. The jobs themselves take these as arguments.
 RUN_DATE = date(2024, 6, 30)
@@ -57,14 +62,68 @@ def flag_to_interval_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed pulls add to the lake."""
     box = Sandbox(spark, data_dir, start_empty=True)
-    return lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine).rows.drop("record_no")
+    return lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine).rows.drop(*LINEAGE.names)
 
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected records that the lake can still take, with their unreadable values left out."""
-    box = Sandbox(spark, data_dir, start_empty=True)
-    intake.reject_faulty(intake.decode_landed(box.read("portal_pulls"), INCIDENT), box.quarantine)
-    return lake.salvage(box.quarantine, box.lake).rows.select("record_no", *LAKE.names)
+    """The versions that the filled lake gains from damaged records, with their unreadable values left out."""
+    box = Sandbox(spark, data_dir)
+    lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine)
+    return lake.salvage(box.quarantine, box.lake, RUN_DATE).rows.select("record_no", *LAKE.names)
+
+
+def nightly_fetch_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of the lake and the flag history after one nightly run over the portal's responses."""
+    box = Sandbox(spark, data_dir)
+    NightlyRun(RUN_DATE, box.lake, box.flag_history, box.quarantine).from_responses(box.read("portal_pages"))
+    both = (
+        box.lake.read()
+        .select(F.lit("incident_lake").alias("target"), "id", "updated_on", "location_description", "arrest")
+        .unionByName(box.flag_history.read().withColumn("target", F.lit("flag_history")), allowMissingColumns=True)
+    )
+    return both.select("target", "id", "updated_on", "location_description", "arrest", "arrest_date", "is_active")
+
+
+def strict_pull_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the attempts to load each pull into the flag history whole or not at all."""
+    box = Sandbox(spark, data_dir)
+    log = attempts.attempt_log(spark, box.path("attempts"))
+    attempts.load_strictly(box.read("portal_pulls"), box.flag_history, box.quarantine, log)
+    return log.read()
+
+
+def declared_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pulled records in a table made from a schema file, which declares all whole numbers as exact decimals."""
+    box = Sandbox(spark, data_dir)
+    fields = [
+        StructField(field.name, EXACT_DECIMAL, field.nullable) if field.dataType == LONG else field
+        for field in INCIDENT
+    ]
+    declaration = box.path("declaration.json")
+    write_declaration(spark, declaration, StructType(fields))
+    return staging.load_declared(box.read("portal_pulls"), box.path("declared"), declaration, box.quarantine).rows
+
+
+def pull_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells of a table that gained a column for every key as the pulls were landed in it."""
+    box = Sandbox(spark, data_dir)
+    table = staging.widening_table(spark, box.path("all_keys"))
+    staging.land_widening(box.read("portal_pulls"), table, box.quarantine)
+    return staging.filled_cells(table)
+
+
+def lake_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each load date, how many lake rows go to the archive, are held back, or are too recent."""
+    box = Sandbox(spark, data_dir)
+    archive = retention.archive_table(spark, box.path("archive"))
+    current, recorded = box.read("incident_current"), box.read("incident_history")
+    return retention.archive_absorbed(box.lake, current, recorded, archive, RUN_DATE)
+
+
+def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the lake with each end that it had, and the dates on which that end was believed."""
+    box = Sandbox(spark, data_dir)
+    return history.build_bitemporal(box.read("incident_lake"), Table(spark, box.path("bitemporal"))).rows
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from afterimage.sql import (
     BUSINESS,
     CONTENT,
     CURRENT_ROWS,
+    DECIMAL,
     DOWNLOADED,
     EMPTY_LOCATION,
     FAULTY,
     HISTORY,
     HISTORY_VERSIONS,
+    LAKE_FAULTS,
+    LAKE_TYPES,
     OPEN_END,
     PULLED,
     chained,
@@ -20,6 +23,9 @@ from afterimage.sql import (
     read_as,
     recent,
     typed_location,
+    typed_records,
+    unpacked,
+    unreadable,
     wire_columns,
     wire_location,
 )
@@ -78,12 +84,14 @@ WITH latest AS MATERIALIZED {current}
 SELECT {HISTORY} FROM ({expired_history("latest", closable)}) UNION ALL {opened_rows("latest", known)}"""
 
 
+_PAGE_ITEMS = f"""(
+    SELECT page_no, (generate_subscripts(items, 1) - 1)::INT AS position, unnest(items) AS item
+    FROM (
+        SELECT page_no, arg_max(body, response_no)::JSON::JSON[] AS items FROM portal_pages
+        WHERE http_status = 200 AND {json_of("body", "ARRAY")} IS NOT NULL GROUP BY page_no))"""
+
 PORTAL_PAGED_SCAN = f"""
-WITH pages AS (
-    SELECT page_no, arg_max(body, response_no)::JSON::JSON[] AS items FROM portal_pages
-    WHERE http_status = 200 AND {json_of("body", "ARRAY")} IS NOT NULL GROUP BY page_no),
-items AS (SELECT page_no, (generate_subscripts(items, 1) - 1)::INT AS position, unnest(items) AS item FROM pages)
-SELECT page_no, position, {wire_columns("item")} FROM items
+SELECT page_no, position, {wire_columns("item")} FROM {_PAGE_ITEMS}
 WHERE {read_as(member("item", "updated_on"), "TIMESTAMP")} >= TIMESTAMP '2024-06-22'"""
 
 FLAG_HISTORY_REFRESH = _refreshed_flag_history(PULLED, lookback_days=2)
@@ -118,8 +126,82 @@ SELECT {BUSINESS}, pulled_at AS db_updated, pulled_at::DATE AS load_date FROM {l
 WHERE {recent(3)}"""
 
 QUARANTINE_SALVAGE = f"""
-SELECT record_no, {BUSINESS}, pulled_at AS db_updated
-FROM {lake_records(PULLED, f"{FAULTY} AND {read_as('wire.id', 'BIGINT')} IS NOT NULL")} WHERE {recent(3)}"""
+SELECT DISTINCT ON (id, updated_on) record_no, {BUSINESS}, pulled_at AS db_updated
+FROM {lake_records(PULLED, f"{FAULTY} AND {read_as('wire.id', 'BIGINT')} IS NOT NULL")}
+ANTI JOIN incident_lake USING (id, updated_on) ANTI JOIN ({LAKE_INGEST}) USING (id, updated_on)
+WHERE {recent(3)} AND updated_on < DATE '2024-06-27' ORDER BY id, updated_on, record_no DESC"""
+
+_FETCHED = unpacked(f"""(
+    SELECT row_number() OVER (ORDER BY page_no, position) AS record_no, TIMESTAMP '2024-06-30 21:00:00' AS pulled_at,
+           item::VARCHAR AS payload
+    FROM {_PAGE_ITEMS})""")
+
+NIGHTLY_FETCH_AND_LOAD = f"""
+SELECT 'flag_history' AS target, id, updated_on, location_description, arrest, arrest_date, is_active
+FROM ({_refreshed_flag_history(_FETCHED, lookback_days=2)})
+UNION ALL SELECT 'incident_lake', id, updated_on, location_description, arrest, NULL, NULL FROM incident_lake
+UNION ALL SELECT 'incident_lake', id, updated_on, location_description, arrest, NULL, NULL
+FROM {lake_records(_FETCHED)} WHERE {recent(3)}"""
+
+STRICT_PULL_LOAD = f"""
+WITH sound AS MATERIALIZED {flag_records(PULLED)},
+candidates AS (
+    SELECT *, row_number() OVER (PARTITION BY pulled_at, id ORDER BY updated_on DESC, record_no DESC) > 1 AS is_surplus
+    FROM sound WHERE {recent(2)}),
+appended AS (
+    SELECT pulled_at FROM candidates c WHERE NOT is_surplus
+    AND NOT EXISTS (FROM flag_history h WHERE h.id = c.id AND h.is_active AND h.updated_on >= c.updated_on)
+    AND NOT EXISTS (
+        FROM candidates e WHERE e.id = c.id AND e.pulled_at < c.pulled_at AND e.updated_on >= c.updated_on)),
+pulls AS (
+    SELECT p.pulled_at, count(*) AS offered, count(*) - count(s.record_no) AS malformed,
+           count(*) FILTER (is_surplus) AS surplus,
+           min(p.record_no) FILTER (s.record_no IS NULL OR is_surplus) AS first_fault,
+           (SELECT count(*) FROM flag_history) AS stored
+    FROM portal_pulls p LEFT JOIN sound s USING (record_no) LEFT JOIN candidates USING (record_no) GROUP BY p.pulled_at)
+SELECT pulled_at, 1 AS attempt, false AS committed, offered, malformed, surplus, first_fault,
+       stored + (SELECT count(*) FROM appended a WHERE a.pulled_at < p.pulled_at) AS history_rows
+FROM pulls p WHERE first_fault IS NOT NULL
+UNION ALL SELECT pulled_at, CASE WHEN first_fault IS NULL THEN 1 ELSE 2 END, true, offered - malformed - surplus, 0, 0,
+       NULL, stored + (SELECT count(*) FROM appended a WHERE a.pulled_at <= p.pulled_at)
+FROM pulls p"""
+
+_DECLARED_TYPES = {name: DECIMAL if kind == "BIGINT" else kind for name, kind in LAKE_TYPES.items()}
+_DECLARED_FAULTS = {**LAKE_FAULTS, **{name: unreadable(f"wire.{name}", kind) for name, kind in _DECLARED_TYPES.items()}}
+_FITS_DECLARATION = f"wire.id IS NOT NULL AND NOT ({' OR '.join(_DECLARED_FAULTS.values())})"
+
+DECLARED_TABLE_LOAD = f"SELECT {BUSINESS} FROM {typed_records(PULLED, _FITS_DECLARATION, _DECLARED_TYPES)}"
+
+PULL_SCHEMA_EVOLUTION = f"""
+SELECT record_no, key AS field, min(pulled_at) OVER (PARTITION BY key) AS added_at,
+       CASE WHEN type NOT IN ('OBJECT', 'ARRAY') THEN member.value ->> '$' END AS value,
+       CASE WHEN type IN ('OBJECT', 'ARRAY') THEN member.value::VARCHAR END AS nested
+FROM (SELECT *, {json_of("payload")} AS doc FROM portal_pulls), json_each(doc) member
+QUALIFY type <> 'NULL'"""
+
+LAKE_RETENTION_ARCHIVE = """
+SELECT db_updated::DATE AS load_date, count(*) FILTER (old AND absorbed) AS archived_rows,
+       count(*) FILTER (old AND NOT absorbed) AS held_rows, count(*) FILTER (NOT old) AS recent_rows
+FROM (
+    SELECT db_updated, db_updated < DATE '2024-04-01' AS old,
+           EXISTS (FROM incident_history h WHERE h.id = l.id AND h.updated_on = l.updated_on)
+           AND EXISTS (FROM incident_current c WHERE c.id = l.id AND c.updated_on >= l.updated_on) AS absorbed
+    FROM incident_lake l)
+GROUP BY ALL"""
+
+BITEMPORAL_HISTORY = f"""
+WITH versions AS MATERIALIZED (
+    SELECT DISTINCT ON (id, updated_on) {BUSINESS}, db_updated::DATE AS known FROM incident_lake
+    WHERE updated_on IS NOT NULL ORDER BY id, updated_on, db_updated),
+beliefs AS (
+    SELECT id, updated_on, day,
+           coalesce(lead(updated_on) OVER w - INTERVAL 1 SECOND, {OPEN_END}) AS record_expr_date
+    FROM versions JOIN (SELECT DISTINCT id, known AS day FROM versions) USING (id) WHERE known <= day
+    WINDOW w AS (PARTITION BY id, day ORDER BY updated_on)),
+ends AS (SELECT id, updated_on, record_expr_date, min(day) AS known_from FROM beliefs GROUP BY ALL)
+SELECT {BUSINESS}, record_expr_date, known_from,
+       coalesce(lead(known_from) OVER w - 1, DATE '2099-12-31') AS known_to
+FROM versions JOIN ends USING (id, updated_on) WINDOW w AS (PARTITION BY id, updated_on ORDER BY known_from)"""
 
 LAKE_COMPACTION = f"""
 SELECT {BUSINESS}, min(db_updated) AS first_loaded, max(db_updated) AS last_loaded, count(*) AS lake_rows

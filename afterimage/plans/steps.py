@@ -6,7 +6,6 @@ from pyspark.sql.types import DecimalType
 
 from afterimage import schemas
 from afterimage.functions import flags
-from afterimage.functions.wire import as_text_fields
 from afterimage.operators import changes, conform, decode, merges, normalize
 from afterimage.operators.intervals import version_timeline
 from afterimage.operators.timeline import previous
@@ -20,14 +19,14 @@ from afterimage.sources.catalog import Sandbox, read_dataset
 
 def source_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulled JSON objects as a table of wire text, null wherever a key is absent."""
-    records = decode.decode_json(read_dataset(spark, data_dir, "portal_pulls"), "payload", as_text_fields(INCIDENT))
-    nested = decode.parse_nested_json(records.where(decode.is_sound()), "location", schemas.WIRE_LOCATION)
-    return nested.select("record_no", *BUSINESS_COLUMNS)
+    pulls = read_dataset(spark, data_dir, "portal_pulls")
+    records = decode.decode_json(pulls, "payload", schemas.WIRE_RECORD, sent_as_text=())
+    return records.where(~F.col(decode.FAULTS).startswith("payload")).select("record_no", *BUSINESS_COLUMNS)
 
 
 def source_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lake as jobs read it once it is adopted as a table, with its load date."""
-    return Sandbox(spark, data_dir).lake.read().drop("record_no")
+    return Sandbox(spark, data_dir).lake.read().drop(*schemas.LINEAGE.names)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def sink_lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lake after the landed pulls were appended to its stored rows."""
     box = Sandbox(spark, data_dir)
     lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine)
-    return box.lake.read().drop("record_no")
+    return box.lake.read().drop(*schemas.LINEAGE.names)
 
 
 def sink_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from afterimage.incidents import latest_incidents, usable
 from afterimage.operators.changes import latest_per_key
 from afterimage.schemas import INCIDENTS
 from afterimage.sources.tables import Notes, Table
+from afterimage.storage import cached
 
 _MEASURES = ("incidents", "arrests")
 _AMOUNTS = [*_MEASURES, *[f"{name}_delta" for name in _MEASURES]]
@@ -46,15 +47,17 @@ class Summary:
         group = [value.alias(name) for name, value in self._groups.items()]
         entry = F.struct(*group, is_true("arrest").alias("arrest"))
         offers = incidents.select("id", F.struct(*self._rank).alias("rank"), entry.alias("entry"))
-        ledger = offers.limit(0)
-        if self.ledger.version:
-            # A commit left over from a stopped run must be counted before this one overwrites its entries.
-            self.settle()
-            ledger = self.ledger.read()
-        counted = ledger.select("id", F.col("rank").alias("counted_rank"), F.col("entry").alias("displaced"))
-        outranks = F.isnull("counted_rank") | (F.col("rank") > F.col("counted_rank"))
-        self.ledger.patch(offers.join(counted, "id", "left").where(outranks).drop("counted_rank"), notes)
+        with cached(offers):
+            ledger = offers.limit(0)
+            if self.ledger.version:
+                # A commit left over from a stopped run must be counted before this one overwrites its entries.
+                self.settle()
+                ledger = self.ledger.rows_of(offers)
+            counted = ledger.select("id", F.col("rank").alias("counted_rank"), F.col("entry").alias("displaced"))
+            outranks = F.isnull("counted_rank") | (F.col("rank") > F.col("counted_rank"))
+            self.ledger.patch(offers.join(counted, "id", "left").where(outranks).drop("counted_rank"), notes)
         self.settle()
+        self.ledger.compact_if_due()
 
     def settle(self) -> None:
         """Bring the totals up to the ledger."""

@@ -8,18 +8,29 @@ was repaired since, is merged as a whole.
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.operators.changes import dated, insert_set, latest_per_key, new_keys
-from afterimage.operators.merges import Expire, merge_interval_history, revise_interval_history, upsert
-from afterimage.plans.intake import land_download
-from afterimage.plans.lake import LOOKBACK_DAYS, ingest
-from afterimage.schemas import INCIDENTS
+from afterimage.functions.times import moment
+from afterimage.operators.changes import dated, latest_per_key, new_keys, rising_versions, undated
+from afterimage.operators.merges import (
+    Expire,
+    merge_interval_history,
+    require_unique_keys,
+    revise_in_steps,
+    revise_interval_history,
+    upsert,
+)
+from afterimage.plans import intake
+from afterimage.plans.lake import LOOKBACK_DAYS, as_lake_rows, ingest, new_records
+from afterimage.plans.withdrawals import ended_by_withdrawal, still_published
+from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table, Written
+from afterimage.storage import materialized
 
 CHUNK_ROWS = 5_000
 
@@ -32,13 +43,27 @@ _TIDY = "tidy"
 log = logging.getLogger(__name__)
 
 
+class UndatedRow(ValueError):
+    """A strict load met a lake row without a stamp, and has published nothing."""
+
+
 def load(
-    lake: Table, current: Table, history: Table, quarantine: Quarantine, expire: Expire = Expire.ACTIVE
+    lake: Table,
+    current: Table,
+    history: Table,
+    quarantine: Quarantine,
+    expire: Expire = Expire.ACTIVE,
+    strict: bool = False,
 ) -> None:
     """Bring the current table up to the lake, then the history up to the current table.
 
-    Versions that came and went between two loads are not recorded.
+    Versions that came and went between two loads are not recorded. A `strict` load raises
+    `UndatedRow` or `RepeatedKey` if a new lake row has no stamp or shares its id with another.
     """
+    if strict and (increment := lake.increment_for(current)):
+        if row := undated(increment.rows, INCIDENTS).first():
+            raise UndatedRow(f"the row of id {row.id} that was loaded at {row.db_updated} has no stamp")
+        require_unique_keys(increment.rows, INCIDENTS)
     upsert_current(lake, current, quarantine)
     update_history(current, history, quarantine, expire)
 
@@ -51,23 +76,50 @@ def load_pulls(
     quarantine: Quarantine,
     lookback_days: int | None = LOOKBACK_DAYS,
     expire: Expire = Expire.ACTIVE,
+    strict: bool = False,
 ) -> None:
-    """Carry landed records all the way: into the lake, the current table and the history."""
-    ingest(landed, lake, quarantine, lookback_days)
+    """Carry landed records all the way: into the lake, the current table and the history. `strict` is for `ingest`."""
+    ingest(landed, lake, quarantine, lookback_days, strict)
     load(lake, current, history, quarantine, expire)
 
 
+def load_pull_by_pull(
+    landed: DataFrame, lake: Table, current: Table, history: Table, quarantine: Quarantine, lookback_days: int
+) -> None:
+    """Publish all three tables after each new pull, so that the history holds every night's version.
+
+    What each pull changes is worked out once for all of them. Its commits then only copy those rows.
+    """
+    if not lake.version and (current.version or history.version):
+        lake.append(lake.read_or_empty())
+    if lake.version:
+        # A pull that reached only the lake before a stop is finished first, so that it keeps its own load.
+        load(lake, current, history, quarantine)
+    pulls = intake.pending_pulls(landed, lake, lookback_days)
+    with ExitStack() as stack:
+        rows = as_lake_rows(stack.enter_context(new_records(landed, pulls, lake, quarantine, lookback_days)))
+        offers = rising_versions(still_published(rows, current), INCIDENTS, "pulled_at", [F.desc("record_no")])
+        news = stack.enter_context(materialized(_news(offers, current.rows_of(rows))))
+        revision = revise_in_steps(history.rows_of(news), news, INCIDENTS, "pulled_at")
+        revised = stack.enter_context(materialized(revision.rows))
+        for pull in pulls:
+            of_pull = F.col("pulled_at") == moment(pull.pulled_at)
+            lake.append(intake.records_of(rows, [pull]), pull.note)
+            current.patch(news.where(of_pull), {**lake.mark, _TIDY: True})
+            history.patch(revised.where(of_pull), current.mark, revision.scope)
+
+
 def initial_load(
     download: DataFrame, downloaded_at: datetime, lake: Table, current: Table, history: Table, quarantine: Quarantine
 ) -> None:
     """Create all three tables from a full download of the portal, however old its records are."""
-    load_pulls(land_download(download, downloaded_at), lake, current, history, quarantine, lookback_days=None)
+    load_pulls(intake.land_download(download, downloaded_at), lake, current, history, quarantine, lookback_days=None)
 
 
 def upsert_current(lake: Table, current: Table, quarantine: Quarantine) -> None:
-    """Give each incident its newest lake row; of one version, the row that landed last."""
+    """Give each incident its newest lake row; of one version, the sound row that landed last."""
     if increment := lake.increment_for(current):
-        landed_last = [F.desc_nulls_last("record_no"), F.desc("db_updated")]
+        landed_last = [F.col("source").eqNullSafe(intake.SALVAGE), F.desc_nulls_last("record_no"), F.desc("db_updated")]
         merge_into_current(increment.rows, landed_last, current, quarantine, increment.note)
 
 
@@ -77,17 +129,18 @@ def merge_into_current(
     """Let strictly newer arrivals replace current rows and unknown ids join them; publish `notes` too.
 
     The current table decides the columns. Rows without a stamp, on either side, are quarantined.
+    Those of withdrawn incidents are left out.
     """
-    stored = current.read_or_empty()
-    quarantine.add_undated(UNDATED_LAKE_ROWS, arrivals.drop("record_no", "load_date"), INCIDENTS)
-    arrivals = dated(arrivals, INCIDENTS)
+    quarantine.add_undated(UNDATED_LAKE_ROWS, arrivals.drop(*LINEAGE.names, "load_date"), INCIDENTS)
+    offers = still_published(dated(arrivals, INCIDENTS), current)
     notes = {**notes, _TIDY: True}
     if _is_tidy(current):
-        newest = latest_per_key(arrivals, INCIDENTS, ties)
-        written = current.patch(insert_set(newest, stored.select(*INCIDENTS.version_key), INCIDENTS), notes)
+        written = current.patch(_news(latest_per_key(offers, INCIDENTS, ties), current.rows_of(arrivals)), notes)
     else:
+        stored = current.read()
         quarantine.add_undated(UNDATED_CURRENT_ROWS, stored, INCIDENTS)
-        written = current.replace(upsert(dated(stored, INCIDENTS), arrivals, INCIDENTS, ties), notes)
+        kept = still_published(dated(stored, INCIDENTS), current)
+        written = current.replace(upsert(kept, offers, INCIDENTS, ties), notes)
     log.info("wrote %d rows to %s", written.count, current.path)
 
 
@@ -96,15 +149,16 @@ def update_history(current: Table, history: Table, quarantine: Quarantine, expir
     increment = current.increment_for(history)
     if increment is None:
         return
-    stored, rows = history.read_or_empty(), increment.rows
+    rows = increment.rows
     if not _is_tidy(current):
         quarantine.add_undated(UNDATED_CURRENT_ROWS, rows, INCIDENTS)
         rows = latest_per_key(dated(rows, INCIDENTS), INCIDENTS)
     if increment.is_whole:
-        written = history.replace(merge_interval_history(stored, rows, INCIDENTS, expire), increment.note)
+        merged = merge_interval_history(history.read_or_empty(), rows, INCIDENTS, expire)
+        written = history.replace(ended_by_withdrawal(merged, history), increment.note)
     else:
-        revision = revise_interval_history(stored, rows, INCIDENTS, expire)
-        written = history.patch(revision.rows, increment.note, revision.scope)
+        revision = revise_interval_history(history.rows_of(rows), rows, INCIDENTS, expire)
+        written = history.patch(ended_by_withdrawal(revision.rows, history), increment.note, revision.scope)
     log.info("wrote %d rows to %s", written.count, history.path)
 
 
@@ -127,5 +181,12 @@ def rebuild_current(history: Table, current: Table) -> Written:
     return current.replace(history.read().where(F.col(INCIDENTS.active)), {_TIDY: True})
 
 
+def _news(offers: DataFrame, tidy: DataFrame) -> DataFrame:
+    """The offers, a few per id at most, that are newer than their id's row of a tidy table or have none."""
+    stamps = tidy.select(*INCIDENTS.key, F.col(INCIDENTS.version).alias("_stored"))
+    compared = offers.join(stamps, list(INCIDENTS.key), "left")
+    return compared.where(F.isnull("_stored") | (F.col(INCIDENTS.version) > F.col("_stored"))).drop("_stored")
+
+
 def _is_tidy(current: Table) -> bool:
     return not current.version or bool(current.notes.get(_TIDY))

@@ -85,13 +85,38 @@ KEYLESS_ID = 0
 # What the lake stores for an absent value.
 LAKE_DEFAULTS = {"id": KEYLESS_ID, "x_coordinate": 0, "y_coordinate": 0, "latitude": 0.0, "longitude": 0.0}
 
-LAKE = extend(INCIDENT, db_updated=TIME)
-INTERVAL_HISTORY = extend(
-    StructType([INCIDENT["id"], StructField("is_active", BOOLEAN), *INCIDENT[1:]]), record_expr_date=TIME
-)
+# What traces a lake row back to its landing.
+LINEAGE = struct(record_no=LONG, source=TEXT)
+_BOOKKEEPING = ("db_updated", *LINEAGE.names, INCIDENTS.active, INCIDENTS.expiry, INCIDENTS.flag_date)
+
+
+def record_of(table: StructType) -> StructType:
+    """The columns of a table that come from the portal."""
+    return StructType([field for field in table if field.name not in _BOOKKEEPING])
+
+
+def lake_of(record: StructType) -> StructType:
+    """The columns of a lake of such records."""
+    return extend(record, db_updated=TIME)
+
+
+def interval_history_of(record: StructType) -> StructType:
+    """The columns of an interval history of such records."""
+    return extend(StructType([record[0], StructField("is_active", BOOLEAN), *record[1:]]), record_expr_date=TIME)
+
+
+def flag_history_of(record: StructType) -> StructType:
+    """The columns of a flag history of such records."""
+    return extend(record, arrest_date=DATE, is_active=BOOLEAN)
+
+
+LAKE = lake_of(INCIDENT)
+INTERVAL_HISTORY = interval_history_of(INCIDENT)
 FLAG_RECORD = extend(INCIDENT, x_coordinate=DOUBLE, y_coordinate=DOUBLE, location=TEXT)
-FLAG_HISTORY = extend(FLAG_RECORD, arrest_date=DATE, is_active=BOOLEAN)
+FLAG_HISTORY = flag_history_of(FLAG_RECORD)
 
+# The nested records that the portal sends as a string that holds a JSON object, and not as an object.
+SENT_AS_TEXT = ("location.human_address",)
 WIRE_LOCATION = struct(latitude=TEXT, longitude=TEXT, human_address=TEXT)
 WIRE_RECORD = extend(struct(**dict.fromkeys(BUSINESS_COLUMNS, TEXT)), location=WIRE_LOCATION)
 

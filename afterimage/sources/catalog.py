@@ -7,6 +7,7 @@ as a plain Parquet dataset called `<name>.parquet`.
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from afterimage import schemas
 from afterimage.sources.quarantine import Quarantine
@@ -23,6 +24,10 @@ DATASETS = {
     "flag_history": schemas.FLAG_HISTORY,
 }
 
+BY_LOAD_DATE = {"load_date": "to_date(db_updated)"}
+# Nightly loads mostly need the active rows, which this keeps apart from the ever more closed ones.
+_BY_ACTIVE_FLAG = {"is_active": "is_active"}
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table as plain Parquet."""
@@ -48,25 +53,25 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.version else spark.read.parquet(path)
 
 
-def lake_table(spark: SparkSession, path: str) -> Table:
-    """The append-only lake, partitioned by load date. `record_no` traces a row back to its landing."""
-    schema = schemas.extend(schemas.LAKE, record_no=schemas.LONG)
-    return Table(spark, path, schema, partitions={"load_date": "to_date(db_updated)"}, optional=["record_no"])
+def lake_table(spark: SparkSession, path: str, record: StructType = schemas.INCIDENT) -> Table:
+    """The append-only lake, partitioned by load date. Here and below, `record` shapes a table that is new."""
+    schema = StructType([*schemas.lake_of(record), *schemas.LINEAGE])
+    return Table(spark, path, schema, partitions=BY_LOAD_DATE, optional=schemas.LINEAGE.names)
 
 
-def current_table(spark: SparkSession, path: str) -> Table:
+def current_table(spark: SparkSession, path: str, record: StructType = schemas.INCIDENT) -> Table:
     """The warehouse's newest version of each incident."""
-    return Table(spark, path, schemas.INCIDENT, schemas.INCIDENTS.key)
+    return Table(spark, path, record, schemas.INCIDENTS.key)
 
 
-def history_table(spark: SparkSession, path: str) -> Table:
+def history_table(spark: SparkSession, path: str, record: StructType = schemas.INCIDENT) -> Table:
     """The warehouse's interval history: each recorded version with the range in which it was valid."""
-    return Table(spark, path, schemas.INTERVAL_HISTORY, schemas.INCIDENTS.key)
+    return Table(spark, path, schemas.interval_history_of(record), schemas.INCIDENTS.key, _BY_ACTIVE_FLAG)
 
 
-def flag_history_table(spark: SparkSession, path: str) -> Table:
+def flag_history_table(spark: SparkSession, path: str, record: StructType = schemas.FLAG_RECORD) -> Table:
     """The stand-alone history: each recorded version with an active flag and an arrest date."""
-    return Table(spark, path, schemas.FLAG_HISTORY, schemas.INCIDENTS.key)
+    return Table(spark, path, schemas.flag_history_of(record), schemas.INCIDENTS.key, _BY_ACTIVE_FLAG)
 
 
 class Sandbox:

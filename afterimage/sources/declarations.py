@@ -2,17 +2,20 @@
 
 import json
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from afterimage.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME
+from afterimage.storage import Folder
 
 # The scalar type names that a declaration may use, besides NUMERIC.
 _SCALARS = {"STRING": TEXT, "INTEGER": LONG, "FLOAT": DOUBLE, "BOOLEAN": BOOLEAN, "DATE": DATE, "DATETIME": TIME}
 _MODES = ("NULLABLE", "REQUIRED")
-_EXACT_DECIMAL = DecimalType(38, 9)
 
+EXACT_DECIMAL = DecimalType(38, 9)
 
-def parse_declaration(text: str, numeric: DataType = _EXACT_DECIMAL) -> StructType:
+
+def parse_declaration(text: str, numeric: DataType = EXACT_DECIMAL) -> StructType:
     """The Spark schema of a declaration; `REQUIRED` fields are not nullable.
 
     `numeric` is the type of `NUMERIC` fields. Pass `LongType()` where they hold whole numbers.
@@ -20,6 +23,26 @@ def parse_declaration(text: str, numeric: DataType = _EXACT_DECIMAL) -> StructTy
     return _record(json.loads(text), {**_SCALARS, "NUMERIC": numeric})
 
 
+def read_declaration(spark: SparkSession, path: str) -> StructType:
+    """The schema that a file declares, on any file system that Spark reads."""
+    folder, _, name = path.rpartition("/")
+    return parse_declaration(Folder(spark, folder or ".").read_text(name))
+
+
+def write_declaration(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Declare a schema in a new file, for example as the starting point for one's own."""
+    folder, _, name = path.rpartition("/")
+    Folder(spark, folder or ".").write_text(name, json.dumps([_declared(field) for field in schema], indent=2))
+
+
+def _declared(field: StructField) -> dict:
+    described = {"name": field.name, "mode": "NULLABLE" if field.nullable else "REQUIRED"}
+    if isinstance(field.dataType, StructType):
+        return {**described, "type": "RECORD", "fields": [_declared(inner) for inner in field.dataType]}
+    names = {kind: name for name, kind in {**_SCALARS, "NUMERIC": EXACT_DECIMAL}.items()}
+    return {**described, "type": names[field.dataType]}
+
+
 def _record(fields: list[dict], scalars: dict[str, DataType]) -> StructType:
     return StructType([_field(declared, scalars) for declared in fields])
 

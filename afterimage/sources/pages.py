@@ -8,34 +8,40 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from afterimage.functions.times import lookback_floor
-from afterimage.functions.wire import as_text_fields, read_json, read_scalar
+from afterimage.functions.wire import read_json, read_scalar, sent_text
 from afterimage.operators.changes import first_per_group
-from afterimage.operators.decode import evaluate_once, parse_nested_json, spread
-from afterimage.schemas import BUSINESS_COLUMNS, TEXT, TIME, VERSION_KEY, WIRE_LOCATION, WIRE_RECORD
+from afterimage.operators.decode import decode_json, evaluate_once, spread
+from afterimage.schemas import BUSINESS_COLUMNS, TEXT, TIME, WIRE_RECORD
 
 _OK = 200
 
 
+def page_objects(responses: DataFrame) -> DataFrame:
+    """The JSON text, `payload`, of every object in each page's last good response, and its `position` there."""
+    parsed = evaluate_once(spread(responses, "page_no"), {"items": _items()})
+    pages = first_per_group(parsed.where(F.isnotnull("items")), ["page_no"], [F.desc("response_no")])
+    items = pages.select("page_no", F.posexplode("items").alias("position", "item"))
+    objects = items.where(F.col("item").startswith("{"))
+    return objects.select("page_no", "position", sent_text(F.col("item")).alias("payload"))
+
+
 def page_records(responses: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
     """The records in each page's last good response that were stamped within the lookback, as sent.
 
     `position` is a record's place on its page. One that the portal repeated on another page is
     returned again.
     """
-    parsed = evaluate_once(spread(responses, "page_no"), {"items": _items(WIRE_RECORD)})
-    pages = first_per_group(parsed.where(F.isnotnull("items")), ["page_no"], [F.desc("response_no")])
-    items = pages.select("page_no", F.posexplode("items").alias("position", "item"))
-    recent = items.where(read_scalar(F.col("item.updated_on"), TIME) >= lookback_floor(run_date, lookback_days))
-    sent = parse_nested_json(recent.select("page_no", "position", "item.*"), "location", WIRE_LOCATION)
-    return sent.select("page_no", "position", *BUSINESS_COLUMNS)
+    sent = decode_json(page_objects(responses), "payload", WIRE_RECORD, sent_as_text=())
+    recent = sent.where(read_scalar(F.col("updated_on"), TIME) >= lookback_floor(run_date, lookback_days))
+    return recent.select("page_no", "position", *BUSINESS_COLUMNS)
 
 
 def lost_pages(responses: DataFrame) -> DataFrame:
     """The pages that were asked for but have no good response, with an account of their tries."""
-    checked = spread(responses, "page_no").withColumn("good", _items(VERSION_KEY).isNotNull())
+    checked = spread(responses, "page_no").withColumn("good", _items().isNotNull())
     pages = checked.groupBy("page_no").agg(
         F.bool_or("good").alias("answered"),
         F.count("*").alias("tries"),
@@ -45,9 +51,6 @@ def lost_pages(responses: DataFrame) -> DataFrame:
     return pages.where(~F.col("answered")).drop("answered")
 
 
-def _items(schema: StructType) -> Column:
-    """The items of a good response, null where they are no objects; null altogether for any other response."""
-    body, record = F.col("body"), as_text_fields(schema)
-    # One stray number fails the quick parse of the whole array, so such a page is read item by item.
-    one_by_one = F.transform(read_json(body, ArrayType(TEXT)), lambda item: read_json(item, record))
-    return F.when(F.col("http_status") == _OK, F.coalesce(read_json(body, ArrayType(record)), one_by_one))
+def _items() -> Column:
+    """The items of a good response; null for any other response."""
+    return F.when(F.col("http_status") == _OK, read_json(F.col("body"), ArrayType(TEXT)))

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from afterimage.operators.conform import conform
-from afterimage.operators.joins import lookup
+from afterimage.operators.joins import broadcast_if_few, lookup
+from afterimage.operators.matching import having_keys
 from afterimage.storage import Folder, counting
 
-# After this many patches a table is rewritten in one piece, which keeps reads cheap.
-MAX_PATCHES = 16
+# From this many patches on, compacting a table saves its readers more than it costs.
+MAX_PATCHES = 64
+
+# The annotation of rows that a commit only carries over from earlier ones.
+CARRIED_OVER = "_carried_over"
 
 _COMMIT = "commit"
 _MANIFEST = "_manifest.json"
@@ -34,7 +38,8 @@ class _Manifest:
     """A table's definition and contents as of one commit.
 
     The table consists of the commits `base` to `version`, plus the adopted dataset `origin`.
-    `patches` names those of the commits that displace earlier rows, each with its scope.
+    `patches` names those of the commits that displace earlier rows, each with its scope; they have
+    `patch_rows` rows. If `base` is a rewrite, `rewritten_from` is the last commit before it with news.
     """
 
     table_id: str
@@ -43,8 +48,10 @@ class _Manifest:
     partitions: Mapping[str, str]
     version: int = 0
     base: int = 1
+    rewritten_from: int | None = None
     origin: str | None = None
     patches: Sequence[tuple[int, str]] = ()
+    patch_rows: int = 0
     notes: Notes = field(default_factory=dict)
 
     def changed(self, **values: object) -> "_Manifest":
@@ -70,7 +77,7 @@ class Increment:
 
     Attributes:
         rows: The rows written since it last looked, or all rows if `is_whole`.
-        is_whole: It never looked, or the table was rewritten since.
+        is_whole: It never looked, or the table was replaced or rewritten with rows that it had not seen.
         note: To be published with the follower's write, as the mark of its progress.
     """
 
@@ -91,7 +98,7 @@ class Table:
         schema: Its columns; by default those of the first write.
         key: The columns, never null, by which `patch` replaces rows.
         partitions: Partition columns, each with the SQL expression that derives it from a row.
-        optional: Declared columns that an adopted dataset may lack; they are null in its rows.
+        optional: Declared columns that an adopted dataset or a write may lack; they are null in its rows.
     """
 
     def __init__(
@@ -124,10 +131,38 @@ class Table:
         """The notes published since the table was last replaced."""
         return self._manifest().notes
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of its last commit, or an earlier one. Later writes do not affect the result."""
+    @property
+    def schema(self) -> StructType:
+        """The table's columns, or those that it is declared to get, without any that only partition it."""
+        return StructType.fromJson(self._manifest().schema)
+
+    @property
+    def origin(self) -> str | None:
+        """The dataset that the table was adopted from, if any."""
+        return self._manifest(1).origin if _commit_name(1) in self._commit_names() else None
+
+    @property
+    def mark(self) -> Notes:
+        """What a follower publishes when it has taken in the table as it is now."""
+        manifest = self._existing()
+        return {_mark_name(manifest): manifest.version}
+
+    def read(self, version: int | None = None, annotations: Sequence[StructField] = ()) -> DataFrame:
+        """The table as of its last commit, or an earlier one. Later writes do not affect the result.
+
+        `annotations` adds such columns of earlier writes; they are null where a write had none.
+        """
         manifest = self._existing(version)
-        return self._rows(manifest, manifest.base)
+        return self._rows(manifest, manifest.base, annotations)
+
+    def rows_of(self, batch: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows, if any, whose key or else `columns` occur in a batch. Others are dropped where they are read."""
+        manifest = self._manifest()
+        if not manifest.version:
+            return self.read_or_empty()
+        if columns and manifest.patches:
+            raise ValueError(f"{self.path} has patches, so its rows can only be picked by key")
+        return self._rows(manifest, manifest.base, only=having_keys(batch, columns or manifest.key))
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows of its declared schema if the caller is about to create it."""
@@ -136,8 +171,10 @@ class Table:
     def increment_for(self, follower: "Table") -> Increment | None:
         """What a table that is derived from this one still has to take in; None if nothing."""
         manifest = self._existing()
-        mark = f"table {manifest.table_id}"
+        mark = _mark_name(manifest)
         seen = follower.notes.get(mark, 0)
+        if manifest.rewritten_from and seen >= manifest.rewritten_from:
+            seen = max(seen, manifest.base)
         if seen == manifest.version:
             return None
         rows = self._rows(manifest, max(seen + 1, manifest.base))
@@ -155,7 +192,7 @@ class Table:
         columns = {
             column.name: StructField(column.name, column.dataType, declared.get(column.name, column).nullable)
             for column in self.spark.read.parquet(dataset).schema
-            if column.name not in manifest.partitions
+            if column.name in declared or column.name not in manifest.partitions
         }
         schema = StructType([*columns.values(), *(declared[name] for name in self._optional if name not in columns)])
         origin = Folder(self.spark, dataset).absolute_path()
@@ -163,23 +200,36 @@ class Table:
             self._publish(draft, manifest.changed(version=1, schema=schema.jsonValue(), origin=origin))
         return self
 
-    def append(self, rows: DataFrame, notes: Notes | None = None, rows_per_file: int = 0) -> Written:
-        """Add rows, repeats included, in files of at most `rows_per_file` rows (0 for no limit)."""
-        return self._write(rows, self._next(notes), rows_per_file=rows_per_file, always=bool(notes))
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        rows_per_file: int = 0,
+        annotations: Sequence[str] = (),
+        widen: bool = False,
+    ) -> Written:
+        """Add rows, repeats included, in files of at most `rows_per_file` rows (0 for no limit).
+
+        With `widen`, columns that the table lacks are added to it; they are null in earlier rows.
+        """
+        manifest = self._next(notes)
+        if widen:
+            known = self.schema
+            added = [column for column in rows.schema.toNullable() if column.name not in known.names]
+            manifest = manifest.changed(schema=StructType([*known, *added]).jsonValue())
+        return self._write(rows, manifest, bool(notes), annotations, rows_per_file)
 
     def patch(self, rows: DataFrame, notes: Notes | None = None, scope: str = "true") -> Written:
         """Let `rows` take the place of the stored rows of their keys, without rewriting any others.
 
-        `scope` is a SQL condition that narrows which stored rows of these keys give way.
+        `scope` is a SQL condition that narrows which stored rows of these keys give way. Patches pile
+        up until the table is compacted.
         """
         manifest = self._next(notes)
         if not manifest.key:
             raise ValueError(f"{self.path} has no key to patch by")
         manifest = manifest.changed(patches=[*manifest.patches, (manifest.version, scope)])
-        written = self._write(rows, manifest, always=bool(notes))
-        if len(manifest.patches) > MAX_PATCHES:
-            self.compact()
-        return written
+        return self._write(rows, manifest, always=bool(notes))
 
     def replace(
         self,
@@ -195,13 +245,29 @@ class Table:
                 stay in its files and in the result, but are not part of the table.
             check: Sees the written rows before anyone else does, and raises to withhold them.
         """
-        manifest = self._next(None)
-        manifest = manifest.changed(base=manifest.version, origin=None, patches=[], notes=dict(notes or {}))
+        manifest = _as_base(self._next(None), rewritten_from=None).changed(notes=dict(notes or {}))
         return self._write(rows, manifest, annotations=annotations, check=check, always=True)
 
+    def rewrite(
+        self, kept: DataFrame, notes: Notes | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> Written:
+        """Make some or all of the table's own rows the whole table.
+
+        Nothing in them is news: the notes stay, streams skip them, and followers that had seen
+        everything keep their place.
+        """
+        last = self._existing()
+        manifest = _as_base(self._next(notes), (last.version == last.base and last.rewritten_from) or last.version)
+        return self._write(kept.withColumn(CARRIED_OVER, F.lit(True)), manifest, True, [CARRIED_OVER], check=check)
+
     def compact(self) -> Written:
         """Rewrite the table as one commit. Earlier commit folders then only serve reads of the past."""
-        return self.replace(self.read(), self.notes)
+        return self.rewrite(self.read())
+
+    def compact_if_due(self) -> None:
+        """Compact the table if patches have piled up. This is for streams, which leave no pause to do it in."""
+        if len(self._manifest().patches) >= MAX_PATCHES:
+            self.compact()
 
     def superseded_folders(self) -> list[str]:
         """The commit folders that the present state no longer needs, for a retention policy to act on."""
@@ -229,10 +295,17 @@ class Table:
         manifest = self._manifest()
         return manifest.changed(version=manifest.version + 1, notes={**manifest.notes, **(notes or {})})
 
-    def _rows(self, manifest: _Manifest, first: int) -> DataFrame:
-        """The rows of the commits from `first` on, less those that a later patch displaced."""
-        schema = StructType.fromJson(manifest.schema)
-        stored = self._no_rows(manifest).schema if manifest.partitions else schema
+    def _rows(
+        self,
+        manifest: _Manifest,
+        first: int,
+        annotations: Sequence[StructField] = (),
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of the commits from `first` on that pass `only`, less those that a later patch displaced."""
+        schema = StructType([*StructType.fromJson(manifest.schema), *annotations])
+        derived = [name for name in manifest.partitions if name not in schema.names]
+        stored = StructType([*schema, *(self._no_rows(manifest).select(*derived).schema if derived else ())])
 
         def scan(commits: Sequence[int]) -> DataFrame:
             reader = self.spark.read.schema(StructType([*stored, StructField(_COMMIT, IntegerType())]))
@@ -247,11 +320,12 @@ class Table:
         else:
             rows = scan(commits)
 
+        rows = only(rows)
         patches = {number: scope for number, scope in manifest.patches if number > first}
         for scope in sorted(set(patches.values())):
             numbers = [number for number in patches if patches[number] == scope]
-            rows = _without_displaced(rows, scan(numbers), manifest.key, scope)
-        return rows.drop(_COMMIT)
+            rows = _without_displaced(rows, only(scan(numbers)), manifest, scope)
+        return rows.select(*stored.names)
 
     def _no_rows(self, manifest: _Manifest) -> DataFrame:
         row = F.lit(None).cast(StructType.fromJson(manifest.schema))
@@ -270,6 +344,8 @@ class Table:
         if manifest.schema is None:
             columns = [StructField(column.name, column.dataType) for column in rows.drop(*annotations).schema]
             manifest = manifest.changed(schema=StructType(columns).toNullable().jsonValue())
+        if absent := [name for name in self._optional if name not in rows.columns]:
+            rows = rows.withColumns({name: F.lit(None).cast(self._declared[name].dataType) for name in absent})
         rows = manifest.partitioned(conform(rows, StructType.fromJson(manifest.schema), annotations))
         reader = self.spark.read.schema(rows.schema)
         counted, size = counting(rows, written=F.lit(True))
@@ -281,8 +357,9 @@ class Table:
                 return Written(rows.limit(0), 0)
             if check:
                 check(reader.parquet(self._folder.child(draft)))
-            self._publish(draft, manifest)
-        return Written(reader.parquet(self._commit_path(manifest.version)), count)
+            is_patch = manifest.version in dict(manifest.patches)
+            self._publish(draft, manifest.changed(patch_rows=manifest.patch_rows + count * is_patch))
+        return Written(reader.parquet(self._commit_path(manifest.version)).select(*rows.columns), count)
 
     def _publish(self, draft: str, manifest: _Manifest) -> None:
         self._folder.write_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
@@ -292,9 +369,18 @@ class Table:
         return self._folder.child(_commit_name(number))
 
 
-def _without_displaced(rows: DataFrame, patches: DataFrame, key: Sequence[str], scope: str) -> DataFrame:
-    patched = patches.groupBy(*key).agg(F.max(_COMMIT).alias(_COMMIT)).alias("patched")
-    same_key = [f"kept.`{name}` = patched.`{name}`" for name in key]
+def _as_base(manifest: _Manifest, rewritten_from: int | None) -> _Manifest:
+    return manifest.changed(base=manifest.version, rewritten_from=rewritten_from, origin=None, patches=[], patch_rows=0)
+
+
+def _mark_name(manifest: _Manifest) -> str:
+    return f"table {manifest.table_id}"
+
+
+def _without_displaced(rows: DataFrame, patches: DataFrame, manifest: _Manifest, scope: str) -> DataFrame:
+    last_patches = patches.groupBy(*manifest.key).agg(F.max(_COMMIT).alias(_COMMIT))
+    patched = broadcast_if_few(last_patches, manifest.patch_rows).alias("patched")
+    same_key = [f"kept.`{name}` = patched.`{name}`" for name in manifest.key]
     displaced = [*same_key, f"kept.{_COMMIT} < patched.{_COMMIT}", scope]
     return lookup(rows.alias("kept"), patched, [F.expr(condition) for condition in displaced], "left_anti")
 

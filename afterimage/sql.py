@@ -4,7 +4,7 @@ The statements stand beside their queries, in the `sql` modules of each package.
 for clarity and not for scale, and the tests compare every query with its statement.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from afterimage.schemas import BUSINESS_COLUMNS, CONTENT_COLUMNS
 
@@ -29,7 +29,10 @@ LAKE_TYPES = {
 }
 FLAG_TYPES = {**LAKE_TYPES, "x_coordinate": "DOUBLE", "y_coordinate": "DOUBLE"}
 
+DECIMAL = "DECIMAL(38, 9)"
+
 _FORMS = {
+    DECIMAL: r"-?([0-9]+(\.[0-9]{0,9}0*)?|\.[0-9]{1,9}0*)([eE]\+?[0-9]+)?",
     "BIGINT": "-?[0-9]+",
     "DOUBLE": r"NaN|-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?",
     "BOOLEAN": "true|false",
@@ -108,10 +111,15 @@ def recent(days: int) -> str:
     return f"updated_on >= pulled_at::DATE - {days}"
 
 
-PULLED = f"""(
+def unpacked(pulls: str) -> str:
+    """Landed records with their payloads spread over wire columns."""
+    return f"""(
     SELECT record_no, pulled_at, doc IS NOT NULL AS is_object, {wire_columns("doc")},
            json_extract_string(doc, '$.location') AS location_text
-    FROM (SELECT *, {json_of("payload")} AS doc FROM portal_pulls))"""
+    FROM (SELECT *, {json_of("payload")} AS doc FROM {pulls}))"""
+
+
+PULLED = unpacked("portal_pulls")
 
 DOWNLOADED = f"""(
     SELECT line_no AS record_no, TIMESTAMP '2024-06-30 21:00:00' AS pulled_at, true AS is_object, {BUSINESS},
@@ -131,9 +139,9 @@ FAULTY = f"({' OR '.join(LAKE_FAULTS.values())})"
 SOUND = f"is_object AND NOT {FAULTY}"
 
 
-def typed_records(landed: str, condition: str = SOUND) -> str:
-    """The landed records `wire` that meet the condition, in the lake's types."""
-    casts = ", ".join(f"{read_as(f'wire.{name}', kind)} AS {name}" for name, kind in LAKE_TYPES.items())
+def typed_records(landed: str, condition: str = SOUND, types: Mapping[str, str] = LAKE_TYPES) -> str:
+    """The landed records `wire` that meet the condition, by default in the lake's types."""
+    casts = ", ".join(f"{read_as(f'wire.{name}', kind)} AS {name}" for name, kind in types.items())
     return f"""(
         SELECT * EXCLUDE (is_object, location_text) REPLACE ({casts}, {typed_location("wire.location")} AS location)
         FROM {landed} wire WHERE {condition})"""

@@ -8,12 +8,14 @@ batch it has taken, in the same commit as the rows, and skips it.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from afterimage.sources.tables import Notes, Table
+from afterimage.sources.tables import CARRIED_OVER, Notes, Table
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,16 @@ class Schedule:
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear at or below `path`, oldest first.
 
-    `path` may be a landing folder or an append-only table such as the lake. Jobs that depend on the
-    order of arrival need whole pulls or loads in a batch, so limit `files_per_batch` for them only
-    if each is a single file.
+    `path` may be a landing folder or an append-only table such as the lake. A table gives every row
+    that was ever added to it once: those of the dataset that it adopted, but none that a rewrite only
+    carried over. Jobs that depend on the order of arrival need whole pulls or loads in a batch, so
+    limit `files_per_batch` for them only in a plain folder in which each is a single file.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    marked = StructType([*schema, StructField(CARRIED_OVER, BooleanType())])
+    reader = spark.readStream.schema(marked).option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark takes a single file as a stream source only if the path is a pattern.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    places = [place.rstrip("/").rpartition("/") for place in (Table(spark, path).origin, path) if place]
+    rows = reduce(DataFrame.union, [reader.parquet(f"{folder or '.'}/{{{name}}}") for folder, _, name in places])
+    return rows.where(F.isnull(CARRIED_OVER)).drop(CARRIED_OVER)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.plans import warehouse
-from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, flag_records, record_pull_by_pull
-from afterimage.plans.lake import LOOKBACK_DAYS, append_pulls, as_lake_rows, lake_records, pending_pulls, records_of
+from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, offered_to, record_pull_by_pull
+from afterimage.plans.intake import accepted_records
+from afterimage.plans.lake import LOOKBACK_DAYS, ingest
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
 from afterimage.streaming.batches import Batch, Schedule
@@ -26,8 +27,9 @@ def refresh_flag_history(
     """
 
     def process(batch: Batch) -> None:
-        with flag_records(batch.rows, quarantine, lookback_days) as records:
+        with accepted_records(offered_to(history, batch.rows, lookback_days), quarantine) as records:
             record_pull_by_pull(records, history)
+        history.compact_if_due()
 
     return schedule.start(pulls, process)
 
@@ -35,14 +37,11 @@ def refresh_flag_history(
 def ingest_lake(
     pulls: DataFrame, lake: Table, quarantine: Quarantine, schedule: Schedule, lookback_days: int = LOOKBACK_DAYS
 ) -> StreamingQuery:
-    """Append each accepted record to the lake exactly once, in whatever order and batches records come."""
+    """Append each accepted record to the lake exactly once, in whatever order and batches records come.
 
-    def process(batch: Batch) -> None:
-        if not batch.is_in(lake):
-            with lake_records(batch.rows, quarantine, lookback_days) as records:
-                lake.append(as_lake_rows(records), batch.note)
-
-    return schedule.start(pulls, process)
+    This is the batch job run on each batch, so the two can take turns on one lake.
+    """
+    return schedule.start(pulls, lambda batch: ingest(batch.rows, lake, quarantine, lookback_days))
 
 
 def upsert_current(lake: DataFrame, current: Table, quarantine: Quarantine, schedule: Schedule) -> StreamingQuery:
@@ -51,6 +50,7 @@ def upsert_current(lake: DataFrame, current: Table, quarantine: Quarantine, sche
     def process(batch: Batch) -> None:
         if not batch.is_in(current):
             warehouse.merge_into_current(batch.rows, [F.asc("db_updated")], current, quarantine, batch.note)
+            current.compact_if_due()
 
     return schedule.start(lake, process)
 
@@ -67,12 +67,8 @@ def load_warehouse(
     """Carry each pull through the lake into the current table and the history before taking the next."""
 
     def process(batch: Batch) -> None:
-        if lake.version:
-            # A pull that reached only the lake before a stop is finished first, so that it keeps its own load.
-            warehouse.load(lake, current, history, quarantine)
-        with lake_records(batch.rows, quarantine, lookback_days) as records:
-            for pull in pending_pulls(batch.rows, lake):
-                append_pulls(records_of(records, [pull]), [pull], lake)
-                warehouse.load(lake, current, history, quarantine)
+        warehouse.load_pull_by_pull(batch.rows, lake, current, history, quarantine, lookback_days)
+        current.compact_if_due()
+        history.compact_if_due()
 
     return schedule.start(pulls, process)

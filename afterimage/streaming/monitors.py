@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.functions.flags import is_true
-from afterimage.functions.times import epoch_micros, lookback_floor, moment
+from afterimage.functions.times import lookback_floor, month_of
 from afterimage.incidents import latest_incidents, usable
-from afterimage.operators.changes import dated, missing_versions, one_per_version, rows_of_keys
+from afterimage.operators.changes import dated, one_per_version
 from afterimage.operators.joins import lookup
 from afterimage.operators.timeline import Timeline, earlier_max
 from afterimage.plans.summary import Summary
@@ -22,17 +22,24 @@ from afterimage.sources.tables import Increment, Table
 from afterimage.storage import materialized
 from afterimage.streaming.batches import Batch, Schedule
 
+# Seen versions are filed by the month of their stamp, so that one stale row makes a batch read one more month.
+_BY_STAMP_MONTH = {"stamp_month": "trunc(to_date(updated_on), 'month')"}
+
 
 class VersionFeed:
     """Turns overlapping loads into the table `feed`, which carries each version once, as first loaded."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.feed = Table(spark, f"{path}/feed", LAKE)
+        self.feed = Table(spark, f"{path}/feed", LAKE, partitions=_BY_STAMP_MONTH)
 
     def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of lake rows."""
         return schedule.start(dated(lake, INCIDENTS), lambda batch: _append_unseen(batch, batch.rows, self.feed))
 
+    def read(self) -> DataFrame:
+        """The feed in the columns of the lake."""
+        return self.feed.read().drop(*_BY_STAMP_MONTH)
+
 
 class ArrestAlerts:
     """Appends to the table `alerts` whenever an incident gains or loses its arrest.
@@ -57,7 +64,8 @@ class ArrestAlerts:
         state = F.struct("updated_on", "arrest")
         arrivals = one_per_version(batch.rows, INCIDENTS, [F.asc("db_updated")])
         is_newer = F.isnull("standing") | (F.col("updated_on") > F.col("standing.updated_on"))
-        with materialized(lookup(arrivals, self._standings.read_or_empty(), ["id"], "left").where(is_newer)) as news:
+        standings = self._standings.rows_of(batch.rows)
+        with materialized(lookup(arrivals, standings, ["id"], "left").where(is_newer)) as news:
             # The standings go last: until they are published, a replay finds the same news.
             if not batch.is_in(self.alerts):
                 timeline = Timeline.fit(news, INCIDENTS.key, "db_updated", ties=["updated_on"])
@@ -68,6 +76,7 @@ class ArrestAlerts:
                 alert = F.when(F.col("arrest"), "arrest").otherwise("reversal")
                 self.alerts.append(turned.withColumn("alert", alert), batch.note)
             self._standings.patch(news.groupBy("id").agg(F.max(state).alias("standing")), batch.note)
+        self._standings.compact_if_due()
 
 
 class UpdateWindows:
@@ -86,7 +95,7 @@ class UpdateWindows:
         self.counts = Table(spark, f"{path}/counts", columns, key=["window_start"])
         self._watched = subset(LAKE, "id", "updated_on", "db_updated", "district", "arrest")
         self.late_rows = Table(spark, f"{path}/late_rows", self._watched)
-        self._versions = Table(spark, f"{path}/versions", self._watched)
+        self._versions = Table(spark, f"{path}/versions", self._watched, partitions=_BY_STAMP_MONTH)
 
     def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of lake rows."""
@@ -102,9 +111,10 @@ class UpdateWindows:
             added = increment.rows.groupBy(window["start"].alias("window_start"), "district").agg(
                 F.count("*").alias("versions"), F.count_if("arrest").alias("with_arrest")
             )
-            so_far = _built_on(self.counts, increment).join(added, "window_start", "left_semi")
+            so_far = _built_on(self.counts, increment, added)
             sums = [F.sum(name).alias(name) for name in ("versions", "with_arrest")]
             self.counts.patch(so_far.unionByName(added).groupBy("window_start", "district").agg(*sums), increment.note)
+            self.counts.compact_if_due()
 
 
 class DistrictTotals:
@@ -136,7 +146,7 @@ class RevisionSessions:
         self._gap = gap
         columns = struct(id=LONG, session_start=TIME, session_end=TIME, versions=LONG)
         self.sessions = Table(spark, f"{path}/sessions", columns, INCIDENTS.key)
-        self._versions = Table(spark, f"{path}/versions", VERSION_KEY)
+        self._versions = Table(spark, f"{path}/versions", VERSION_KEY, partitions=_BY_STAMP_MONTH)
 
     def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of lake rows."""
@@ -149,49 +159,45 @@ class RevisionSessions:
             single = increment.rows.select(
                 "id", stamp.alias("session_start"), stamp.alias("session_end"), F.lit(1).alias("versions")
             )
-            spans = rows_of_keys(_built_on(self.sessions, increment), single, INCIDENTS).unionByName(single)
+            spans = _built_on(self.sessions, increment, single).unionByName(single)
             bursts = Timeline.fit(spans, INCIDENTS.key, "session_start").bursts(spans, self._gap, "session_end")
             merged = bursts.groupBy("id", F.col("burst_start").alias("session_start")).agg(
                 F.max("session_end").alias("session_end"), F.sum("versions").alias("versions")
             )
             self.sessions.patch(merged, increment.note)
+            self.sessions.compact_if_due()
 
 
 class LoadHealth:
     """Keeps each night's load volume, unusable rows and newest stamp in the table `nights`.
 
-    It shows a thin or stale load while it is still coming in. Load times only move forward, so this
-    is a windowed aggregation in Spark's state store, from which a watermark drops finished nights.
-    Rows that arrive after loads more than `patience` younger are not counted.
+    It shows a thin or stale load while it is still coming in. The totals are an aggregation in Spark's
+    state store. It has a row per night, so it needs no watermark, and rows count however late they come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, patience: str = "7 days"):
-        self._patience = patience
+    def __init__(self, spark: SparkSession, path: str):
         columns = struct(load_date=DATE, lake_rows=LONG, keyless_rows=LONG, undated_rows=LONG, newest_stamp=TIME)
         self.nights = Table(spark, f"{path}/nights", columns, key=["load_date"])
 
     def start(self, lake: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of lake rows."""
-        # Watermarks need zoned times. Read as UTC, load times fall into windows that are calendar days.
-        timed = lake.withColumn("loaded", F.timestamp_micros(epoch_micros(F.col("db_updated"))))
-        nights = (
-            timed.withWatermark("loaded", self._patience)
-            .groupBy(F.window("loaded", "1 day"))
-            .agg(
-                F.to_date(F.min("db_updated")).alias("load_date"),
-                F.count("*").alias("lake_rows"),
-                F.count_if(F.col("id") == KEYLESS_ID).alias("keyless_rows"),
-                F.count_if(F.isnull("updated_on")).alias("undated_rows"),
-                F.max("updated_on").alias("newest_stamp"),
-            )
+        nights = lake.groupBy(F.to_date("db_updated").alias("load_date")).agg(
+            F.count("*").alias("lake_rows"),
+            F.count_if(F.col("id") == KEYLESS_ID).alias("keyless_rows"),
+            F.count_if(F.isnull("updated_on")).alias("undated_rows"),
+            F.max("updated_on").alias("newest_stamp"),
         )
+        return schedule.start(nights, self._process)
+
+    def _process(self, batch: Batch) -> None:
         # A batch carries the new totals of the nights it touched, so a replay writes the same rows again.
-        return schedule.start(nights, lambda batch: self.nights.patch(batch.rows))
+        self.nights.patch(batch.rows)
+        self.nights.compact_if_due()
 
 
-def _built_on(results: Table, increment: Increment) -> DataFrame:
+def _built_on(results: Table, increment: Increment, added: DataFrame) -> DataFrame:
     """The earlier results that an increment adds to: none if it brings all versions anew."""
-    return results.read_or_empty().limit(0) if increment.is_whole else results.read()
+    return results.read_or_empty().limit(0) if increment.is_whole else results.rows_of(added)
 
 
 def _append_unseen(batch: Batch, rows: DataFrame, versions: Table) -> None:
@@ -199,7 +205,8 @@ def _append_unseen(batch: Batch, rows: DataFrame, versions: Table) -> None:
     if batch.is_in(versions):
         return
     arrivals = one_per_version(rows, INCIDENTS, [F.asc("db_updated")])
-    if versions.version and (oldest := rows.agg(F.min("updated_on")).first()[0]):
-        # The bound lets Parquet statistics skip the files that are too old to hold a repeat.
-        arrivals = missing_versions(arrivals, versions.read().where(F.col("updated_on") >= moment(oldest)), INCIDENTS)
+    if versions.version:
+        months = [month for (month,) in rows.select(month_of("updated_on")).distinct().collect()]
+        seen = versions.rows_of(rows, INCIDENTS.version_key).where(F.col("stamp_month").isin(months))
+        arrivals = arrivals.join(seen, INCIDENTS.version_key, "left_anti")
     versions.append(arrivals, batch.note)

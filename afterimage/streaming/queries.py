@@ -48,7 +48,7 @@ def stream_warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_version_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of the lake once, as it was first loaded."""
-    return _drained(monitors.VersionFeed, spark, data_dir).feed.read()
+    return _drained(monitors.VersionFeed, spark, data_dir).read()
 
 
 def stream_arrest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

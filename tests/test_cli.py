@@ -1,14 +1,18 @@
 """The command line, from landed pulls to a past snapshot."""
 
 import inspect
+import json
 from unittest import mock
 
 import pytest
 
 from afterimage import cli
+from afterimage.plans.intake import FaultyPull
 from afterimage.queries import named_queries
 from afterimage.schemas import INCIDENT, PULLS
 from afterimage.sources.catalog import dataset_path, read_path
+from afterimage.sources.declarations import parse_declaration
+from tests.fake_portal import FakePortal
 from tests.support import frame, pulled, tuples
 
 
@@ -33,6 +37,42 @@ def test_nightly_loads_and_a_look_back(spark, tmp_path, run):
     assert tuples(read_path(spark, str(tmp_path / "output")), "ward") == [("4",)]
 
 
+def test_one_command_pulls_and_loads_and_can_be_repeated(spark, tmp_path, run):
+    # The address is made up for this test, and the portal behind it lives in memory.
+    options = {"url": "https://portal.invalid", "run_date": "2024-06-24", "readers": 2, "requests_per_second": 10_000}
+    with mock.patch.object(cli, "HttpPortal", return_value=FakePortal(20, fail_every=1000)):
+        for _ in range(2):
+            run("nightly", "landing", "lake", "flag_history", "quarantine", **options)
+    landed, loaded, recorded = (read_path(spark, str(tmp_path / name)) for name in ("landing", "lake", "flag_history"))
+    assert landed.count() == loaded.count() >= 16 and tuples(loaded, "id") == tuples(recorded, "id")
+
+
+def test_a_strict_command_fails_on_a_repeated_id(spark, tmp_path):
+    landed = pulled("2024-01-01 21:00", 1, *[{"id": 1, "updated_on": "2024-01-01"}] * 2)
+    frame(spark, PULLS, landed).write.parquet(str(tmp_path / "pulls"))
+    command = ["ingest-lake", *[f"--{name}={tmp_path / name}" for name in ("pulls", "lake", "quarantine")]]
+    with pytest.raises(FaultyPull, match="record 1"):
+        cli.main([*command, "--strict"])
+    cli.main(command)
+    assert read_path(spark, str(tmp_path / "lake")).count() == 2
+
+
+def test_a_declaration_shapes_the_tables_that_loads_create(spark, tmp_path, run):
+    declared = {"id": "NUMERIC", "updated_on": "DATETIME", "floor": "INTEGER"}
+    (tmp_path / "declaration").write_text(json.dumps([{"name": name, "type": kind} for name, kind in declared.items()]))
+    for night in (1, 2):
+        stamp = f"2024-01-0{night} 21:00"
+        landed = pulled(stamp, night, {"id": 1.5, "updated_on": stamp, "floor": night})
+        frame(spark, PULLS, landed).write.parquet(str(tmp_path / "pulls"), mode="append")
+        run("load-pulls", "pulls", "lake", "current", "history", "quarantine", *["declaration"] * (night == 1))
+    history = read_path(spark, str(tmp_path / "history"))
+    assert history.columns == ["id", "is_active", "updated_on", "floor", "record_expr_date"]
+    assert tuples(history, "id", "floor", "is_active") == [(1.5, 1, False), (1.5, 2, True)]
+
+    run("declare", output=tmp_path / "incident.json")
+    assert parse_declaration((tmp_path / "incident.json").read_text()) == INCIDENT
+
+
 def test_an_adopted_table_can_be_mended(spark, tmp_path, awkward_dir, run):
     run("adopt", kind="history", dataset=dataset_path(awkward_dir, "incident_history"), output=tmp_path / "history")
     run("repair-history", "history", "quarantine")

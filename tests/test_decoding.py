@@ -16,8 +16,9 @@ from afterimage.functions.wire import read_scalar
 from afterimage.operators import normalize
 from afterimage.operators.conform import SchemaMismatch, conform, project
 from afterimage.operators.decode import decode_json, each_fault, fail_on_faults, is_sound, required_paths
-from afterimage.schemas import BOOLEAN, DOUBLE, FLAG_RECORD, INCIDENT, LONG, TEXT, TIME, struct
+from afterimage.schemas import BOOLEAN, DOUBLE, FLAG_RECORD, INCIDENT, LONG, PAGES, SENT_AS_TEXT, TEXT, TIME, struct
 from afterimage.sources.declarations import parse_declaration
+from afterimage.sources.pages import page_records
 from tests.support import at, frame, plan_of, settings, tuples
 
 DECLARATION = json.dumps(
@@ -33,9 +34,14 @@ def payloads(spark, *texts):
     return frame(spark, "no int, payload string", list(enumerate(texts)))
 
 
+def paged(spark, body):
+    return page_records(frame(spark, PAGES, [(1, 1, at("2024-06-30"), 200, body)]), date(2024, 6, 30), 1)
+
+
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
+        (DecimalType(5, 2), {"12.5000": Decimal("12.5"), "-0": 0, "1e2": 100}, ["0.001", "1.005", "1000", "NaN"]),
         (LONG, {"-7": -7, "007": 7, str(2**63 - 1): 2**63 - 1}, ["", "1.5", "+1", " 1", "1\n", "1e3", str(2**63)]),
         (DOUBLE, {"-41.5": -41.5, "3": 3.0, "1.0E-5": 1e-5}, ["", "33,24", "nan", "Infinity", "1f", "west"]),
         (BOOLEAN, {"true": True, "false": False}, ["", "TRUE", "yes", "1", "truefalse"]),
@@ -55,6 +61,7 @@ def test_only_the_wire_form_is_readable(spark, kind, readable, unreadable):
 
 def test_anything_but_one_complete_object_is_one_fault(spark):
     broken = [None, "", "null", "1", "[{}]", '{"id": "1"', '{"id": "1"}]', '{"id": "1"},{}', "{} {}", "{'id': '1'}"]
+    broken += ['{"id": "1"},null] junk', '{"id": "1"},{"id": 2}] junk', '{"id": 01}', '{"id": "1", 2: 3}']
     decoded = decode_json(payloads(spark, *broken), "payload", INCIDENT, ["id"])
     assert tuples(decoded.select("no", each_fault())) == [(no, "payload", "not_object") for no in range(len(broken))]
 
@@ -69,6 +76,32 @@ def test_scalars_may_be_bare_or_quoted(spark):
     assert (bare.ward, quoted.ward) == ("4", None)
 
 
+@pytest.mark.parametrize("token", ["-87.60", "1e3", "0.00012", "1.50", "NaN", "-0", "123456789012345678901234567890"])
+def test_bare_numbers_are_kept_as_sent(spark, token):
+    note = 'a "quoted": 1.0, and [2.0] \\'
+    record = (
+        f'{{"description": {json.dumps(note * 2000)}, "ward" : {token} , "location": {{"latitude":{token}}}, '
+        '"updated_on": "2024-06-30T00:00:00.000"}'
+    )
+    loaded = decode_json(payloads(spark, record), "payload", FLAG_RECORD).first()
+    assert (loaded.description, loaded.ward, loaded.location) == (note * 2000, token, f'{{"latitude":{token}}}')
+    assert tuples(paged(spark, f"[{record}]"), "ward", "location.latitude") == [(token, token)]
+
+
+def test_only_objects_on_a_page_are_records(spark):
+    record = {"id": "1", "updated_on": "2024-06-30T00:00:00.000", "block": "[1]", "ward": '{"a": 1}'}
+    body = json.dumps([json.dumps(record), 1.5, [record], record])
+    assert tuples(paged(spark, body), "position", "block", "ward") == [(3, "[1]", '{"a": 1}')]
+
+
+def test_nested_records_must_come_in_their_wire_form(spark):
+    locations = [{"human_address": "{}"}, "{}", {"human_address": {}}]
+    texts = [*[json.dumps({"location": location}) for location in locations], r'{"location": "\u007b}"}']
+    decoded = decode_json(payloads(spark, *texts), "payload", INCIDENT, sent_as_text=SENT_AS_TEXT)
+    faults = ["", "location: unreadable", "location.human_address: unreadable", "location: unreadable"]
+    assert tuples(decoded, "no", "faults") == list(enumerate(faults))
+
+
 def test_faults_depend_on_the_types_of_the_target(spark):
     location = {"latitude": "n/a", "human_address": "{bad", "floor": None}
     record = payloads(spark, json.dumps({"x_coordinate": "12.5", "year": "x", "location": location, "extra": []}))

@@ -17,7 +17,7 @@ from afterimage.plans import flag_history, history, lake, landing, queries, sql,
 from afterimage.plans.intake import REJECTED_RECORDS
 from afterimage.reports.queries import case_renumbering_chains
 from afterimage.reports.sql import CASE_RENUMBERING_CHAINS
-from afterimage.schemas import INCIDENT, LAKE, PAGES, PULLS, SNAPSHOT
+from afterimage.schemas import INCIDENT, LAKE, LINEAGE, PAGES, PULLS, SNAPSHOT
 from afterimage.sources import tables
 from afterimage.sources.catalog import Sandbox
 from tests.support import (
@@ -96,9 +96,8 @@ def test_a_load_stopped_at_every_stage_in_turn_ends_as_an_undisturbed_one(box, a
     load()
     assert [table.version for table in (box.lake, box.current, box.history)] == [2, 2, 2]
     assert_same_rows(box.history.read(), run_sql(sql.PORTAL_TO_WAREHOUSE, awkward_dir))
-    assert_same_rows(
-        box.lake.read().where("record_no is not null").drop("record_no"), run_sql(sql.LAKE_INGEST, awkward_dir)
-    )
+    appended = box.lake.read().where("record_no is not null").drop(*LINEAGE.names)
+    assert_same_rows(appended, run_sql(sql.LAKE_INGEST, awkward_dir))
     sources = {warehouse.UNDATED_LAKE_ROWS: "incident_lake", warehouse.UNDATED_CURRENT_ROWS: "incident_current"}
     for kind, name in sources.items():
         assert_same_rows(box.quarantine.table(kind).read(), box.read(name).where("updated_on is null"))
@@ -225,10 +224,10 @@ def test_a_damaged_record_is_salvaged_once_however_many_jobs_rejected_it(spark,
     damaged = {"id": "7", "updated_on": "2020-09-01 10:00", "year": "2x20", "x_coordinate": "1.5", "ward": "4"}
     landed = frame(spark, PULLS, FIRST_PULL + pulled("2020-09-01 21:00", 6, damaged))
     lake.ingest(landed, fresh.lake, fresh.quarantine)
-    salvaged = lake.salvage(fresh.quarantine, fresh.lake)
+    salvaged = lake.salvage(fresh.quarantine, fresh.lake, date(2020, 9, 5))
     assert tuples(salvaged.rows, "id", "year", "x_coordinate", "ward") == [(7, None, 0, "4")]
     flag_history.refresh(landed, fresh.flag_history, fresh.quarantine)
-    assert lake.salvage(fresh.quarantine, fresh.lake).count == 0
+    assert lake.salvage(fresh.quarantine, fresh.lake, date(2020, 9, 5)).count == 0
 
 
 def test_mending_the_flag_history_keeps_all_its_columns(box):
@@ -268,7 +267,8 @@ def test_a_summary_counts_changes_once_despite_stops(spark, box, awkward_dir, pa
 def test_validation_quarantines_untouched_payloads(spark, quarantine):
     faults = validate(frame(spark, PULLS, FIRST_PULL), INCIDENT, quarantine)
     assert tuples(faults, "record_no", "field", "problem") == [(4, "id", "unreadable"), (5, "payload", "not_object")]
-    assert_same_rows(quarantine.table(REJECTED_RECORDS).read().drop("faults"), frame(spark, PULLS, FIRST_PULL[3:]))
+    as_landed = frame(spark, PULLS, FIRST_PULL[3:]).withColumn("source", F.lit("pull"))
+    assert_same_rows(quarantine.table(REJECTED_RECORDS).read().drop("faults"), as_landed)
 
 
 def test_pages_without_a_good_response_are_reported(spark, quarantine):

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from afterimage.plans import sql as jobs_sql
-from afterimage.schemas import INCIDENT, LAKE, PULLS
+from afterimage.schemas import INCIDENT, LAKE, LINEAGE, PULLS
 from afterimage.sources.catalog import Sandbox
 from afterimage.streaming import loads, monitors, sql
 from afterimage.streaming.batches import Schedule, read_arrivals
@@ -96,7 +96,7 @@ def test_the_lake_takes_each_record_once_even_if_a_finished_batch_is_replayed(
     replay = start(read_arrivals(spark, str(tmp_path / "arrivals"), PULLS), Schedule(str(tmp_path / "progress")))
     replay.awaitTermination()
     assert [progress.batchId for progress in replay.recentProgress] == [1]
-    assert_same_rows(box.lake.read().drop("load_date"), run_sql(sql.STREAM_LAKE_INGEST, awkward_dir))
+    assert_same_rows(box.lake.read().drop("source", "load_date"), run_sql(sql.STREAM_LAKE_INGEST, awkward_dir))
 
 
 def test_the_current_table_follows_the_lake(spark, awkward_dir, loads_in_order, run_with_stops):
@@ -118,7 +118,7 @@ def test_the_warehouse_is_loaded_after_every_pull(spark, awkward_dir, pulls_in_o
     run_with_stops(start, PULLS, [*pulls_in_order, pulls_in_order[0]], ["current", "history"])
     assert_same_rows(box.history.read(), run_sql(sql.STREAM_WAREHOUSE_HISTORY, awkward_dir))
     assert_same_rows(box.current.read(), box.history.read().where("is_active").select(*INCIDENT.names))
-    assert_same_rows(box.lake.read().drop("record_no"), run_sql(jobs_sql.LAKE_INGEST, awkward_dir))
+    assert_same_rows(box.lake.read().drop(*LINEAGE.names), run_sql(jobs_sql.LAKE_INGEST, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -137,7 +137,7 @@ def test_batch_boundaries_and_stops_do_not_show_in_a_monitor(
 ):
     monitor = kind(spark, str(tmp_path / "monitor"))
     run_with_stops(monitor.start, LAKE, loads_in_order, stop_before)
-    assert_same_rows(getattr(monitor, output).read(), run_sql(statement, awkward_dir))
+    assert_same_rows(getattr(monitor, output).read().drop("stamp_month"), run_sql(statement, awkward_dir))
 
 
 def test_totals_do_not_depend_on_the_order_of_arrival(spark, tmp_path, awkward, awkward_dir, run_with_stops):
@@ -164,7 +164,7 @@ def test_a_late_version_in_a_followed_lake_table_joins_sessions_but_misses_the_w
     assert tuples(windows.counts.read(), "versions") == [(1,)] * 8
 
 
-def test_a_running_stream_picks_up_new_loads_and_lets_go_of_finished_nights(spark, tmp_path):
+def test_a_running_stream_counts_new_loads_however_old_they_are(spark, tmp_path):
     def load(*days: str) -> list[list[dict]]:
         return [[{"id": 1, "db_updated": at(day)} for day in days]]
 
@@ -175,7 +175,8 @@ def test_a_running_stream_picks_up_new_loads_and_lets_go_of_finished_nights(spar
         running.processAllAvailable()
         deliver(folder, LAKE, load("2024-03-01 23:59:59", "2024-03-02"))
         running.processAllAvailable()
-        assert running.lastProgress.stateOperators[0].numRowsTotal == 2
+        deliver(folder, LAKE, load("2023-01-01", "2024-01-01"))
+        running.processAllAvailable()
     finally:
         running.stop()
-    assert [rows for _, rows in tuples(health.nights.read(), "load_date", "lake_rows")] == [1, 2, 1]
+    assert [rows for _, rows in tuples(health.nights.read(), "load_date", "lake_rows")] == [1, 2, 2, 1]

@@ -45,9 +45,10 @@ def test_a_patch_leaves_rows_outside_its_scope_in_place(table, rows):
 
 
 def test_piled_up_patches_are_compacted_and_keep_their_notes(table, rows):
-    with mock.patch.object(tables, "MAX_PATCHES", 2):
+    with mock.patch.object(tables, "MAX_PATCHES", 3):
         for number in range(3):
             table.patch(rows((0, str(number)), (number + 1, "kept")), {"step": number})
+            table.compact_if_due()
     assert tuples(table.read()) == [(0, "2"), (1, "kept"), (2, "kept"), (3, "kept")]
     assert table.notes == {"step": 2} and "Join" not in plan_of(table.read())
     assert [os.path.basename(path) for path in table.superseded_folders()] == [f"commit=0000000{n}" for n in (1, 2, 3)]
@@ -108,6 +109,26 @@ def test_a_follower_gets_only_what_it_has_not_seen(spark, tmp_path, table, rows)
     assert table.increment_for(follower).is_whole
 
 
+def test_a_follower_that_had_seen_everything_keeps_its_place_across_compactions(spark, tmp_path, table, rows):
+    follower = Table(spark, str(tmp_path / "follower"))
+    follower.append(table.append(rows((1, "a"), (2, "b"))).rows, table.mark)
+    for _ in range(2):
+        table.compact()
+        assert table.increment_for(follower) is None
+    table.patch(rows((2, "c")))
+    later = table.increment_for(follower)
+    assert not later.is_whole and tuples(later.rows) == [(2, "c")]
+    table.replace(rows((3, "d")))
+    assert table.increment_for(follower).is_whole
+
+
+def test_the_rows_of_a_batch_s_keys_are_those_of_the_whole_table(table, rows):
+    assert table.rows_of(rows((1, None))).isEmpty()
+    table.append(rows((1, "a"), (2, "b"), (2, "b"), (3, "c")))
+    table.patch(rows((1, "x"), (4, "d")))
+    assert tuples(table.rows_of(rows((1, None), (2, None), (2, None), (5, None)))) == [(1, "x"), (2, "b"), (2, "b")]
+
+
 def test_an_adopted_dataset_gives_the_columns_and_stays_untouched(spark, tmp_path, table):
     dataset = str(tmp_path / "dataset")
     frame(spark, "other int, key long", [(7, 1), (8, 2)]).write.parquet(dataset)
