@@ -1,11 +1,13 @@
 """What the corpus operators share: the rule for ids, sizing, and intermediate tables."""
 
 import math
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, together with its class."""
+    return spark.sparkContext.broadcast(_WithItsCode(cloudpickle.dumps(model)))
+
+
 def parts_for(spark: SparkSession, total: int, per_part: int) -> int:
     """How many parts of about `per_part` make up `total`, but enough to occupy every core."""
     return max(math.ceil(total / per_part), spark.sparkContext.defaultParallelism)
@@ -68,6 +75,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class _WithItsCode(bytes):
+    """A value pickled by `cloudpickle`. Broadcasts use plain `pickle`, which would only name its class."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def _saved_below(folder: str, rows: DataFrame) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     # Once the table is written, nothing needs the shuffle files behind it.

@@ -14,17 +14,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from afterimage.llm import rans
 from afterimage.llm.arrays import binary_array, list_array, offsets_of, run_lengths
-from afterimage.llm.corpus import parts_for, scratch
+from afterimage.llm.corpus import parts_for, scratch, share
 from afterimage.llm.tokenizing import TextEncoder
 from afterimage.llm.words import concatenated, slice_bounds, text_slices
 from afterimage.storage import Folder
@@ -39,7 +37,7 @@ _BLOCK_SCHEMA = (
 )
 # Small row groups let several tasks read one shard, and bound what a reader holds at once.
 _FRAMING = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -67,13 +65,13 @@ def write_token_store(
     empty store.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    encoder = TextEncoder(tokenizer_file)
+    n_ids = max(encoder.n_ids, end_id + 1)
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.isnotnull("doc_id"))
     folder = Folder(spark, path)
     with scratch(spark) as save:
-        encoded = save(_tokenized(texts, definition, end_id, id_type))
+        encoded = save(_tokenized(texts, encoder, end_id, id_type))
         counts = _token_counts(encoded, n_ids, id_type)
         frequencies = rans.scaled_frequencies(counts)
         shards = parts_for(spark, counts.sum(), shard_tokens)
@@ -126,11 +124,13 @@ def _read_blocks(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.schema(_BLOCK_SCHEMA).parquet(folder.child(_BLOCKS))
 
 
-def _tokenized(texts: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenized(texts: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder remembers.
+    shared = share(texts.sparkSession, encoder)
+
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
-            ids, lengths = encoder.encode(batch["text"])
+            ids, lengths = shared.value.encode(batch["text"])
             ended = np.insert(ids.astype(id_type), np.cumsum(lengths), end_id)
             yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": binary_array(ended, lengths + 1)})
 

@@ -1,12 +1,13 @@
-"""Token ids from a `tokenizers` definition, with every distinct word encoded only once where that is safe."""
+"""Token ids from a `tokenizers` file, with every distinct word encoded only once where that is safe."""
 
 import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from afterimage.llm.arrays import binary_array, list_array
+from afterimage.llm.arrays import binary_array, list_array, offsets_of
 from afterimage.llm.words import concatenated
 
 MAX_REMEMBERED_PIECES = 1 << 20
@@ -25,19 +26,21 @@ class TextEncoder:
     gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
+        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        # In a byte-level vocabulary, each character stands for a byte.
+        self._widths = np.array([len(self._tokenizer.id_to_token(number) or "") for number in range(self.n_ids)])
         self._pieces = pa.array([], pa.binary())
         self._piece_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A null text counts as empty."""
         if not self._by_pieces:
-            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            ids = self._encode_each(texts.to_pylist())
             return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy())
         pieces, bounds = _cut(texts)
         ids = self._ids_of(pieces)
@@ -54,10 +57,18 @@ class TextEncoder:
         return self._piece_ids.take(numbered.indices[known:])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode pieces in one call, and tell their ids apart by the bytes that they stand for."""
         words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(encoding.ids, np.int32), lengths)
+        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        id_ends, piece_ends = offsets_of(self._widths[ids]), offsets_of(pc.binary_length(pieces).to_numpy())
+        if id_ends[-1] != piece_ends[-1]:
+            return self._encode_each(words)
+        return list_array(ids, np.diff(np.searchsorted(id_ends, piece_ends)))
+
+    def _encode_each(self, texts: list[str | None]) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
