@@ -34,7 +34,8 @@ _FURNITURE_WORDS = re.compile(
     r"|social|sponsor\w*|subscribe|tags|toolbar|topbar|widget"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_FURNITURE_DISCOUNT = 0.01
+_LEGAL_OPENINGS = ("©", "(c)", "Copyright")
+_FURNITURE_DISCOUNT, _HEADLINE_BONUS = 0.01, 5
 
 
 @dataclass(slots=True)
@@ -46,6 +47,7 @@ class Node:
     names: tuple[str, ...] = ()
     text: str = ""
     link_chars: int = 0
+    hidden: bool = False
 
 
 def parse(html: str | None) -> list[Node]:
@@ -64,7 +66,7 @@ def describe(nodes: list[Node]) -> list[list[str]]:
         for totals in (chars, links, sizes):
             totals[nodes[number].parent] += totals[number]
     hints = [_hint(node) for node in nodes]
-    core = _densest_prose(nodes, hints)
+    core = _densest_prose(nodes, hints, chars)
     headlines = [number for number in range(core + sizes[core]) if nodes[number].tag == "h1"]
     headline = next((number for number in headlines if number >= core), headlines[-1] if headlines else None)
 
@@ -75,11 +77,14 @@ def describe(nodes: list[Node]) -> list[list[str]]:
             return "is" if number == other else "around" if other < number + sizes[number] else "before"
         return "inside" if number < other + sizes[other] else "after"
 
-    described = []
+    described, sections = [], {-1: "none"}
     for number, node in enumerate(nodes):
         kind = f"text in {nodes[node.parent].tag}" if node.tag == TEXT else node.tag
         place, linked = relative_to(core, number), 4 * links[number] // max(chars[number], 1)
         level = "text" if node.tag == TEXT else "element"
+        # The outermost hint on the way down from the prose or its ancestors, whose own names say little.
+        inherited = hints[number] if sections[node.parent] in ("none", "article") else sections[node.parent]
+        sections[number] = "none" if place in ("is", "around") else inherited
         features = [
             f"tag {kind}",
             f"tag {kind}, {place} prose",
@@ -89,6 +94,8 @@ def describe(nodes: list[Node]) -> list[list[str]]:
             f"{level} size {min(chars[number].bit_length() // 2, 5)}",
             f"{level} hint {hints[number]}",
             f"{level} hint {hints[number]}, {place} prose",
+            f"{level} in section {sections[number]}",
+            f"{level} legal {node.text.startswith(_LEGAL_OPENINGS)}",
         ]
         described.append(features + [f"name {name}" for name in node.names])
     return described
@@ -102,16 +109,16 @@ def _hint(node: Node) -> str:
     return "article" if article else "none"
 
 
-def _densest_prose(nodes: list[Node], hints: list[str]) -> int:
-    """The element with the most unlinked text in and just below it; text in furniture counts for little."""
-    weights, scores = [1.0] * len(nodes), [0.0] * len(nodes)
+def _densest_prose(nodes: list[Node], hints: list[str], chars: list[int]) -> int:
+    """The element that directly joins the most unlinked text; less so in furniture, more so under a headline."""
+    weights, scores, holders = [1.0] * len(nodes), [0.0] * len(nodes), [0] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
         weights[number] = weights[node.parent] * (_FURNITURE_DISCOUNT if hints[number] in ("furniture", "both") else 1)
-        if node.tag == TEXT:
-            prose, block = (len(node.text) - node.link_chars) * weights[number], nodes[node.parent]
-            scores[node.parent] += prose * 0.99
-            scores[max(block.parent, 0)] += prose
-    return scores.index(max(scores))
+        is_only_wrapped = chars[node.parent] == chars[number] and hints[node.parent] != "article"
+        holders[number] = holders[node.parent] if is_only_wrapped else node.parent
+        scores[holders[number]] += (len(node.text) - node.link_chars) * weights[number]
+    titled = {holders[number] for number, node in enumerate(nodes) if node.tag == "h1"}
+    return max(range(len(nodes)), key=lambda number: scores[number] * (_HEADLINE_BONUS if number in titled else 1))
 
 
 class _TreeBuilder(HTMLParser):
@@ -125,7 +132,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen_tag
-        elif tag in _UNSEEN or tag in ("div", "section", "span") and _is_hidden(attrs):
+        elif tag in _UNSEEN or (tag == "span" and _is_hidden(attrs)):
             self._unseen_tag, self._unseen_depth = tag, 1
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -135,7 +142,8 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
             while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self._close_innermost()
-            self.nodes.append(Node(self._open[-1], tag, _names(attrs)))
+            hidden = self.nodes[self._open[-1]].hidden or (tag != "body" and _is_hidden(attrs))
+            self.nodes.append(Node(self._open[-1], tag, _names(attrs), hidden=hidden))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
 
@@ -164,7 +172,8 @@ class _TreeBuilder(HTMLParser):
         return tag
 
     def _end_text(self) -> None:
-        if text := " ".join("".join(self._text).split()):
+        text = " ".join("".join(self._text).split())
+        if text and not self.nodes[self._open[-1]].hidden:
             self.nodes.append(Node(self._open[-1], TEXT, (), text, min(self._link_chars, len(text))))
         self._text, self._link_chars = [], 0
 
