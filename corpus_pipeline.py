@@ -5,14 +5,18 @@ Every stage takes a session, the documents that the stage before kept, and the d
 `one_row_per_id`; other columns are dropped, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterimage.llm.corpus import broadcast_if_few, one_row_per_id, settle
+from afterimage.llm.corpus import one_row_per_id, settle
 from afterimage.llm.decontamination import find_contamination
 from afterimage.llm.jaccard_join import jaccard_join
 from afterimage.llm.quality import classify_quality, trusted_ids
 from afterimage.llm.queries import read_table, stored_token_index, weighted_mix
+from afterimage.operators.joins import broadcast_if_few
+from afterimage.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -20,24 +24,25 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is unusual for their language, and those with a null or blank text."""
     verdicts = classify_quality(docs, trusted_ids(read_table(spark, sf_dir, "labels")))
-    return _chosen(docs, verdicts.where("keep").select("doc_id"))
+    return _without(docs, verdicts.where(~F.col("keep")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that is linked by 80% of five-word shingles. Texts without words all stay."""
     groups = jaccard_join(docs, shingle_words=5, threshold=0.8, count_links=False)
-    return _chosen(docs, groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which 5% or more is benchmark text. Texts without words stay."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _chosen(docs, found.where(~F.col("contaminated")).select("doc_id"))
+    return _without(docs, found.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document, under its own id, as often as the weighted mix takes it. Null is a source too."""
-    chosen = _chosen(docs, weighted_mix(docs).where(F.col("copies") > 0).select("doc_id", "copies"))
+    taken = weighted_mix(docs).where(F.col("copies") > 0).select("doc_id", "copies")
+    chosen = _documents(docs).join(broadcast_if_few(taken), "doc_id")
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
@@ -64,5 +69,18 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     return last_stage(spark, docs, sf_dir, store)
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return one_row_per_id(docs, *DOCUMENT_COLUMNS[1:]).join(broadcast_if_few(decisions), "doc_id")
+def _documents(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs, *DOCUMENT_COLUMNS[1:])
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return _documents(docs).join(broadcast_if_few(dropped.select("doc_id")), "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--store", required=True, help="new folder for the token store")
+    options = parser.parse_args()
+    index = run(build_session(), options.data_dir, options.store)
+    index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
