@@ -16,6 +16,7 @@ An n-gram is a number: its symbols in fields of equal width, the last one lowest
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from afterimage.operators.joins import lookup
 from afterimage.storage import counting
 
 BROADCAST_GRAMS = 1 << 20
+JOIN_PASSES = 2
 
 # For corpora too small or too regular to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -79,8 +81,13 @@ def train(texts: DataFrame, order: int, vocabulary_size: int, keep: Save) -> Lan
         )
 
 
-def score(model: LanguageModel, docs: DataFrame, keep: Save, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
-    """`doc_id`, `n_tokens` and the natural `log_probability` of each whole text and its end, stored by `keep`."""
+def score(
+    model: LanguageModel, docs: DataFrame, keep: Save, broadcast_grams: int = BROADCAST_GRAMS, passes: int = JOIN_PASSES
+) -> DataFrame:
+    """`doc_id`, `n_tokens` and the natural `log_probability` of each whole text and its end, stored by `keep`.
+
+    The n-grams are joined in `passes`, a share at a time, which divides the disk that the shuffle needs.
+    """
     vocabulary, order, floor = model.vocabulary, model.order, model.floor
     is_frequent = F.col("seen") >= _frequent_from(model.weights, broadcast_grams)
     columns = model.weights.where(is_frequent).select("gram", "weight").toArrow().columns
@@ -106,10 +113,13 @@ def score(model: LanguageModel, docs: DataFrame, keep: Save, broadcast_grams: in
         schema = "doc_id long, n_tokens long, partial double, grams array<long>"
         begun = save(docs.select("doc_id", "text").mapInArrow(look_up, schema))
         frequent.unpersist()
-        asked = begun.select("doc_id", F.explode("grams").alias("gram"))
-        rest = lookup(asked, model.weights.where(~is_frequent), ["gram"])
+        asked, rare = begun.select("doc_id", F.explode("grams").alias("gram")), model.weights.where(~is_frequent)
         # Fixed-point sums do not depend on the order of their terms.
-        sums = rest.groupBy("doc_id").agg((F.sum((F.col("weight") * 2.0**24).cast("long")) / 2**24).alias("rest"))
+        fixed_point = F.sum((F.col("weight") * 2.0**24).cast("long")).alias("rest")
+        shares = (F.pmod(F.xxhash64("gram"), F.lit(passes)) == number for number in range(passes))
+        joins = (lookup(asked.where(share), rare.where(share), ["gram"]) for share in shares)
+        parts = reduce(DataFrame.union, [save(joined.groupBy("doc_id").agg(fixed_point)) for joined in joins])
+        sums = parts.groupBy("doc_id").agg((F.sum("rest") / 2**24).alias("rest"))
         total = F.col("partial") + F.coalesce("rest", F.lit(0.0))
         return keep(begun.join(sums, "doc_id", "left").select("doc_id", "n_tokens", total.alias("log_probability")))
 

@@ -8,11 +8,11 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.llm import kneser_ney
-from afterimage.llm.corpus import broadcast_if_few, one_row_per_id, scratch, settle
+from afterimage.llm.corpus import Save, broadcast_if_few, one_row_per_id, scratch, settle
 from afterimage.operators.joins import lookup
 
 # Quantiles of the log perplexity are exact to one part in this many.
@@ -63,22 +63,32 @@ def classify_quality(
     """
     spark = docs.sparkSession
     docs = one_row_per_id(docs, "text", "lang").withColumn("digest", F.xxhash64("text"))
+    worded = docs.where(_has_words()).withColumn("fold", F.pmod("digest", F.lit(folds)))
     with scratch(spark) as save:
-        is_trusted = broadcast_if_few(trusted.select("doc_id"))
-        training = save(docs.join(is_trusted, "doc_id", "left_semi").where(_has_words()).select("digest", "text"))
         scores = [spark.createDataFrame([], "doc_id long, n_tokens long, log_probability double")]
-        for fold in range(folds):
-            in_fold = F.pmod("digest", F.lit(folds)) == fold
-            if not training.where(~in_fold).isEmpty():
-                with scratch(spark) as save_model:
-                    model = kneser_ney.train(training.where(~in_fold), order, vocabulary_size, save_model)
-                    scores.append(kneser_ney.score(model, docs.where(in_fold & _has_words()), save))
+        for fold, model in _models_by_fold(worded, trusted, order, vocabulary_size, folds, save).items():
+            scores.append(kneser_ney.score(model, worded.where(F.col("fold") == fold), save))
         described = docs.select("doc_id", "digest", F.struct("lang").alias("language"), _has_words().alias("has_words"))
         scored = described.join(reduce(DataFrame.union, scores), "doc_id", "left")
         surprise = -F.col("log_probability") / (F.col("n_tokens") + 1)
         return settle(_judged(save(scored.withColumn("surprise", surprise)), fence))
 
 
+def _models_by_fold(
+    docs: DataFrame, trusted: DataFrame, order: int, vocabulary_size: int, folds: int, keep: Save
+) -> dict[int, kneser_ney.LanguageModel]:
+    """A model for each fold for which the others have trusted text."""
+    with scratch(docs.sparkSession) as save:
+        is_trusted = broadcast_if_few(trusted.select("doc_id"))
+        texts = save(docs.join(is_trusted, "doc_id", "left_semi").select("fold", "text"))
+        others = {fold: texts.where(F.col("fold") != fold) for fold in range(folds)}
+        return {
+            fold: kneser_ney.train(training, order, vocabulary_size, keep)
+            for fold, training in others.items()
+            if training.count()
+        }
+
+
 def _has_words() -> Column:
     return F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
 
@@ -98,12 +108,9 @@ def _judged(scored: DataFrame, fence: Fence) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame) -> DataFrame:
-    """The lower quartile and median over all distinct texts of each language, read off a histogram."""
-    texts = scored.where(F.isnotnull("surprise")).groupBy("language", "digest").agg(F.min("surprise").alias("surprise"))
-    bins = texts.groupBy("language", (F.ceil(F.col("surprise") * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("bin")).count()
-    language = Window.partitionBy("language")
-    reached = bins.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
-    return reached.groupBy("language").agg(
-        F.min(F.when(F.col("share") >= 0.25, F.col("bin"))).alias("lower_quartile"),
-        F.min(F.when(F.col("share") >= 0.5, F.col("bin"))).alias("median"),
+    """The lower quartile and median over all distinct texts of each language. Rounding bounds their histograms."""
+    texts = scored.groupBy("language", "digest").agg(F.min("surprise").alias("surprise"))
+    binned = F.ceil(F.col("surprise") * _BINS_PER_UNIT) / _BINS_PER_UNIT
+    return texts.groupBy("language").agg(
+        F.percentile(binned, 0.25).alias("lower_quartile"), F.percentile(binned, 0.5).alias("median")
     )
