@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from afterimage.llm.corpus import Save, broadcast_if_few, scratch, session_settings
+from afterimage.llm.corpus import Save, scratch, session_settings
 from afterimage.operators.joins import lookup
+from afterimage.operators.matching import having_keys
 from afterimage.sources.tables import Table
 from afterimage.streaming.batches import Batch, Schedule, read_arrivals
 
@@ -116,7 +117,9 @@ def _differing(hits: DataFrame, save: Save) -> DataFrame:
     if not files:
         return wanted.withColumn("other_text", F.lit(None).cast("string"))
     stored = hits.sparkSession.read.schema(_ARRIVING).parquet(*files).select(_locator(), "text")
-    fetched = stored.join(broadcast_if_few(wanted, limit=200_000), "locator", "left_semi")
+    # A locator's hash makes a narrow key. A text that it lets through by chance just finds no partner below.
+    key = F.xxhash64("locator")
+    fetched = having_keys(wanted.withColumn("key", key), ["key"])(stored.withColumn("key", key))
     texts = save(fetched.select("locator", normalized("text").alias("other_text")))
     compared = lookup(hits.join(texts, "locator"), texts.toDF("first_locator", "first_text"), ["first_locator"])
     return save(compared.where(F.col("other_text") != F.col("first_text")).select("locator", "other_text"))

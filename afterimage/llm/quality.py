@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.llm import kneser_ney
-from afterimage.llm.corpus import Save, broadcast_if_few, one_row_per_id, scratch, settle
+from afterimage.llm.corpus import Save, one_row_per_id, scratch, settle
 from afterimage.operators.joins import lookup
+from afterimage.operators.matching import having_keys
 
 # Quantiles of the log perplexity are exact to one part in this many.
 _BINS_PER_UNIT = 256
@@ -79,8 +80,7 @@ def _models_by_fold(
 ) -> dict[int, kneser_ney.LanguageModel]:
     """A model for each fold for which the others have trusted text."""
     with scratch(docs.sparkSession) as save:
-        is_trusted = broadcast_if_few(trusted.select("doc_id"))
-        texts = save(docs.join(is_trusted, "doc_id", "left_semi").select("fold", "text"))
+        texts = save(having_keys(trusted, ["doc_id"])(docs).select("fold", "text"))
         others = {fold: texts.where(F.col("fold") != fold) for fold in range(folds)}
         return {
             fold: kneser_ney.train(training, order, vocabulary_size, keep)

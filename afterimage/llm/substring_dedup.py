@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from afterimage.llm.arrays import binary_array, is_run_start, list_array, ranges, run_lengths
 from afterimage.llm.chaining import Match, align, chains, merge_seeds
-from afterimage.llm.corpus import Save, broadcast_if_few, one_row_per_id, scratch, settle
+from afterimage.llm.corpus import Save, one_row_per_id, scratch, settle
 from afterimage.llm.words import NON_SPACE, Words, text_slices, word_spans
-from afterimage.operators.joins import lookup
+from afterimage.operators.joins import broadcast_if_few, lookup
+from afterimage.operators.matching import having_keys
 
 _CODE = np.dtype("<u4")
 _PASSAGES = pa.list_(pa.struct(dict.fromkeys(["start", "end", "source_id", "n_edits"], pa.int64())))
@@ -69,9 +70,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     docs = one_row_per_id(docs, "text")
     with scratch(docs.sparkSession) as save:
-        with scratch(docs.sparkSession) as save_seeds:
-            chained = save(_chained(_seed_matches(docs, rule, save_seeds), rule))
-        candidates = settle(_with_excerpts(chained, docs, rule, save))
+        chained = save(_chained(_seed_matches(docs, rule, save), rule))
+        candidates = settle(_with_excerpts(chained, docs, rule))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_batch(batch, rule) for batch in text_slices(batches))
@@ -142,7 +142,7 @@ def _chained(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return pairs.mapInArrow(chain, "doc_id long, source_id long, chain array<int>")
 
 
-def _with_excerpts(chained: DataFrame, docs: DataFrame, rule: PassageRule, save: Save) -> DataFrame:
+def _with_excerpts(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document its `chains`, each with the hashed source words that it covers and a margin to extend into."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +151,8 @@ def _with_excerpts(chained: DataFrame, docs: DataFrame, rule: PassageRule, save:
             codes = binary_array(words.hashes.astype(_CODE), words.counts)
             yield pa.record_batch({"source_id": batch["doc_id"], "codes": codes})
 
-    needed = broadcast_if_few(save(chained.select(F.col("source_id").alias("doc_id")).distinct()))
-    sources = docs.join(needed, "doc_id", "left_semi").mapInArrow(encode, "source_id long, codes binary")
+    needed = having_keys(chained.select(F.col("source_id").alias("doc_id")).distinct(), ["doc_id"])
+    sources = needed(docs).mapInArrow(encode, "source_id long, codes binary")
     margin = 2 * rule.min_words
     start = F.greatest(F.col("chain")[1] - margin, F.lit(0))
     end = F.element_at("chain", -2) + F.element_at("chain", -1) + margin
