@@ -28,6 +28,7 @@ from afterimage.plans import history as mending
 from afterimage.plans import lake as lakes
 from afterimage.plans import landing as pulling
 from afterimage.plans.nightly import NightlyRun
+from afterimage.plans.withdrawals import MAX_WITHDRAWN_SHARE
 from afterimage.queries import named_queries
 from afterimage.session import build_session
 from afterimage.sources import catalog
@@ -128,6 +129,14 @@ def pull(
     pulling.pull(_portal(url, token_variable), landing, at, lookback_days, paging)
 
 
+@_command
+def pull_from_download(
+    download: DataFrame, landing: Table, at: datetime, lookback_days: int = pulling.LOOKBACK_DAYS
+) -> None:
+    """Land a bulk download's recently updated records as the pull of the given time."""
+    pulling.pull_from_download(download, landing, at, lookback_days)
+
+
 @_command
 def nightly(
     url: str,
@@ -229,9 +238,9 @@ def catch_up_flag_history(
 
 
 @_command
-def retire_withdrawn(download: DataFrame, flag_history: Table) -> None:
+def retire_withdrawn(download: DataFrame, flag_history: Table, max_share: float = MAX_WITHDRAWN_SHARE) -> None:
     """Deactivate the incidents that the portal no longer publishes."""
-    flags.retire_withdrawn(download, flag_history)
+    flags.retire_withdrawn(download, flag_history, max_share)
 
 
 @_command
@@ -372,7 +381,7 @@ def replay_history(lake: Table, history: Table, current: Table) -> None:
 
 @_command
 def close_withdrawn(
-    download: DataFrame, at: datetime, history: Table, current: Table, max_share: float = mending.MAX_WITHDRAWN_SHARE
+    download: DataFrame, at: datetime, history: Table, current: Table, max_share: float = MAX_WITHDRAWN_SHARE
 ) -> None:
     """End the history of the incidents that a download taken at the given time no longer holds."""
     mending.close_withdrawn(download, at, history, current, max_share)

@@ -1,5 +1,5 @@
 """DataFrame transformations that work on any keyed, versioned table.
 
-Most only build a plan. Timelines, the as-of join and the graph operators also run jobs when called,
-and the last two keep intermediate results in shared scratch space.
+Most only build a plan. Key matching, timelines, the as-of join, the bitemporal history and the graph
+operators also run jobs when called, and may keep intermediate results in shared scratch space.
 """

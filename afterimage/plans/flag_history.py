@@ -18,10 +18,11 @@ from afterimage.operators.normalize import nan_to_null
 from afterimage.operators.timeline import following, previous
 from afterimage.plans import intake
 from afterimage.plans.lake import with_lake_defaults
+from afterimage.plans.withdrawals import MAX_WITHDRAWN_SHARE, withdrawn_ids
 from afterimage.schemas import INCIDENT, INCIDENTS, LONG, record_of, subset
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table, Written
-from afterimage.storage import materialize, materialized
+from afterimage.storage import materialized
 
 NIGHTLY_LOOKBACK_DAYS = 2
 CATCH_UP_LOOKBACK_DAYS = 8
@@ -89,14 +90,13 @@ def record_pull_by_pull(records: DataFrame, history: Table) -> None:
     _record(nightly.withColumn("step", epoch_micros(F.col("pulled_at"))), history.rows_of(records), history, notes={})
 
 
-def retire_withdrawn(download: DataFrame, history: Table) -> Written:
-    """Deactivate the incidents that a full download no longer holds.
+def retire_withdrawn(download: DataFrame, history: Table, max_share: float = MAX_WITHDRAWN_SHARE) -> Written:
+    """Deactivate the incidents that a full download no longer holds, unless they are over `max_share` of all.
 
     The result marks the rows that lost their active flag as `retired`.
     """
     stored = history.read()
-    # Written down first, so that Spark sees how few they are and need not shuffle the history.
-    withdrawn = materialize(intake.withdrawn_ids(stored, download))
+    withdrawn = withdrawn_ids(stored.where(f"{INCIDENTS.active} IS NOT FALSE"), download, max_share)
     revised = deactivate_keys(stored.withColumn("was_active", is_true("is_active")), withdrawn, INCIDENTS)
     retired = F.col("was_active") & ~is_true("is_active")
     return history.replace(revised.withColumn("retired", retired), history.notes, annotations=["retired"])

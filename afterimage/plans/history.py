@@ -12,20 +12,13 @@ from afterimage.operators.changes import rising_versions
 from afterimage.operators.intervals import chain_versions, collapse_unchanged, range_until, version_timeline
 from afterimage.operators.timeline import following, overall_sum
 from afterimage.plans import withdrawals
-from afterimage.plans.intake import withdrawn_ids
 from afterimage.plans.warehouse import UNDATED_LAKE_ROWS, rebuild_current
-from afterimage.plans.withdrawals import ended_by_withdrawal
+from afterimage.plans.withdrawals import MAX_WITHDRAWN_SHARE, ended_by_withdrawal, withdrawn_ids
 from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table, Written
-from afterimage.storage import materialized
 
 UNDATED_HISTORY_ROWS = "undated_history_rows"
-MAX_WITHDRAWN_SHARE = 0.5
-
-
-class IncompleteDownload(ValueError):
-    """A download lacks so many incidents that it is more likely broken than right."""
 
 
 def repair_ranges(history: Table, quarantine: Quarantine) -> Written:
@@ -86,12 +79,9 @@ def close_withdrawn(
     stored, newest = history.read(), current.read()
     stamps = [rows.select(*INCIDENTS.version_key) for rows in (stored.where(F.col(INCIDENTS.active)), newest)]
     expected = keyed(DataFrame.union(*stamps)).where(F.col(INCIDENTS.version) <= moment(downloaded_at))
-    with materialized(withdrawn_ids(expected, download)) as gone:
-        lacking, incidents = gone.count(), expected.select("id").distinct().count()
-        if lacking > max_share * incidents:
-            raise IncompleteDownload(f"the download lacks {lacking} of {incidents} incidents")
-        for table in (current, history):
-            withdrawals.record(gone, downloaded_at, table)
+    gone = withdrawn_ids(expected, download, max_share)
+    for table in (current, history):
+        withdrawals.record(gone, downloaded_at, table)
     current.rewrite(withdrawals.still_published(newest, current))
     return history.replace(ended_by_withdrawal(stored, history), history.notes, annotations=["withdrawn"])
 

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterimage.functions.times import lookback_floor, moment
-from afterimage.functions.wire import read_scalar
 from afterimage.operators.decode import FAULTS, decode, decode_json, is_sound, spread
 from afterimage.operators.joins import lookup
 from afterimage.operators.normalize import encode_json
-from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, LONG, PULLS, SENT_AS_TEXT, TEXT
+from afterimage.schemas import BUSINESS_COLUMNS, INCIDENTS, PULLS, SENT_AS_TEXT, TEXT
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table
 from afterimage.storage import cached
@@ -56,14 +55,6 @@ def land_download(download: DataFrame, downloaded_at: datetime) -> DataFrame:
     return landed.withColumns({"pulled_at": moment(downloaded_at), "source": F.lit(DOWNLOAD)})
 
 
-def withdrawn_ids(stored: DataFrame, download: DataFrame) -> DataFrame:
-    """The stored ids that no row of a full download has. Pulls never reveal such a withdrawal."""
-    published = download.select(read_scalar(F.col("id"), LONG).alias("id"), F.lit(True).alias("published"))
-    sightings = published.union(stored.select("id", F.lit(False)))
-    ids = sightings.groupBy("id").agg(F.bool_or("published").alias("published"))
-    return ids.where(~F.col("published")).select("id")
-
-
 def pending_pulls(landed: DataFrame, table: Table, lookback_days: int | None = None) -> list[Pull]:
     """The landed pulls, oldest first, but for those of which the table last took the very same records.
 

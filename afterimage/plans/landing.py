@@ -1,14 +1,16 @@
 """Landing pulls: the portal's records are written down untouched before any job interprets them."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import moment
+from afterimage.functions.wire import read_scalar
 from afterimage.plans.intake import PAGES
-from afterimage.schemas import PULLS
+from afterimage.schemas import BUSINESS_COLUMNS, PULLS, TIME
 from afterimage.sources.pages import lost_pages, page_objects, page_records
 from afterimage.sources.portal import Paging, Portal, read_portal
 from afterimage.sources.quarantine import Quarantine
@@ -41,15 +43,21 @@ def pull(
     """
     if paging.readers > _MAX_READERS:
         raise ValueError(f"a pull can have at most {_MAX_READERS} readers")
-    name = f"pull {pulled_at.isoformat()}"
-    if name in landing.notes:
-        return Written(landing.read().limit(0), 0)
-    since = datetime.combine(pulled_at.date() - timedelta(days=lookback_days), time())
-    record_no = F.monotonically_increasing_id() + (landing.version << _PULL_SHIFT)
-    records = read_portal(landing.spark, portal, since, paging).withColumn("record_no", record_no)
-    written = landing.append(records.withColumn("pulled_at", moment(pulled_at)), {name: True})
-    log.info("landed %d records stamped since %s in %s", written.count, since, landing.path)
-    return written
+    return _land(lambda since: read_portal(landing.spark, portal, since, paging), landing, pulled_at, lookback_days)
+
+
+def pull_from_download(
+    download: DataFrame, landing: Table, pulled_at: datetime, lookback_days: int = LOOKBACK_DAYS
+) -> Written:
+    """Land the same pull from a bulk download, for a portal that offers nothing else or is too slow to page."""
+
+    def recent_records(since: datetime) -> DataFrame:
+        # Wire stamps sort as text, so this first test reaches the scan and skips old row groups.
+        recent = download.where(F.col("updated_on") >= since.isoformat())
+        readable = recent.where(read_scalar(F.col("updated_on"), TIME).isNotNull())
+        return readable.select(F.to_json(F.struct(*BUSINESS_COLUMNS)).alias("payload")).coalesce(_MAX_READERS)
+
+    return _land(recent_records, landing, pulled_at, lookback_days)
 
 
 def scan_responses(
@@ -76,6 +84,18 @@ def land_responses(responses: DataFrame, quarantine: Quarantine, pulled_at: date
     return landed.withColumns({"pulled_at": moment(pulled_at), "source": F.lit(PAGES)})
 
 
+def _land(fetch: Callable[[datetime], DataFrame], landing: Table, pulled_at: datetime, lookback_days: int) -> Written:
+    name = f"pull {pulled_at.isoformat()}"
+    if name in landing.notes:
+        return Written(landing.read().limit(0), 0)
+    since = datetime.combine(pulled_at.date() - timedelta(days=lookback_days), time())
+    record_no = F.monotonically_increasing_id() + (landing.version << _PULL_SHIFT)
+    records = fetch(since).withColumns({"record_no": record_no, "pulled_at": moment(pulled_at)})
+    written = landing.append(records, {name: True})
+    log.info("landed %d records stamped since %s in %s", written.count, since, landing.path)
+    return written
+
+
 def _report_lost_pages(responses: DataFrame, quarantine: Quarantine) -> None:
     if lost := quarantine.add(LOST_PAGES, lost_pages(responses)):
         log.warning("%d pages have no good response", lost)

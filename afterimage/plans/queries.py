@@ -43,7 +43,7 @@ def flag_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_history_retire_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags of the flag history after deactivating the incidents that the portal withdrew."""
     box = Sandbox(spark, data_dir)
-    written = flag_history.retire_withdrawn(box.read("portal_snapshot"), box.flag_history)
+    written = flag_history.retire_withdrawn(box.read("portal_snapshot"), box.flag_history, max_share=1)
     return written.rows.select("id", "updated_on", "arrest_date", "is_active", "retired")
 
 

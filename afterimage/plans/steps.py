@@ -9,12 +9,21 @@ from afterimage.functions import flags
 from afterimage.operators import changes, conform, decode, merges, normalize
 from afterimage.operators.intervals import version_timeline
 from afterimage.operators.timeline import previous
-from afterimage.plans import lake
+from afterimage.plans import lake, landing
 from afterimage.plans.flag_history import CATCH_UP_LOOKBACK_DAYS
 from afterimage.plans.queries import DOWNLOADED_AT, RUN_DATE
 from afterimage.plans.warehouse import CHUNK_ROWS
 from afterimage.schemas import BUSINESS_COLUMNS, INCIDENT, INCIDENTS
 from afterimage.sources.catalog import Sandbox, read_dataset
+from afterimage.storage import materialize
+
+
+def source_incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wire records that an eight-day pull from the portal's download lands."""
+    box = Sandbox(spark, data_dir)
+    table = landing.landing_table(spark, box.path("landing"))
+    landed = landing.pull_from_download(box.read("portal_snapshot"), table, DOWNLOADED_AT)
+    return decode.decode_json(landed.rows, "payload", schemas.WIRE_RECORD).select(*BUSINESS_COLUMNS)
 
 
 def source_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +99,13 @@ def open_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the download as new, changed or ignored for the flag history."""
-    classified = changes.classify_changes(_download(spark, data_dir), active_snapshot(spark, data_dir), INCIDENTS)
-    return classified.select("line_no", *INCIDENTS.version_key, changes.CHANGE_CLASS)
+    versions = materialize(_download(spark, data_dir).select("line_no", *INCIDENTS.version_key))
+    return changes.classify_changes(versions, active_snapshot(spark, data_dir), INCIDENTS).drop(changes.STORED)
 
 
 def insert_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the download that are new or changed for the flag history."""
-    news = changes.insert_set(_download(spark, data_dir), active_snapshot(spark, data_dir), INCIDENTS)
+    news = changes.insert_set(materialize(_download(spark, data_dir)), active_snapshot(spark, data_dir), INCIDENTS)
     return news.drop(changes.STORED)
 
 

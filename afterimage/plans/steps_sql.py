@@ -28,6 +28,9 @@ _CLASSIFIED = f"""(
                      ELSE 'ignored' END AS change_class
     FROM {_DOWNLOAD} d LEFT JOIN {ACTIVE_FLAG_ROWS} a ON a.id = d.id)"""
 
+SOURCE_INCREMENTAL_SCAN = f"""
+SELECT {BUSINESS} FROM portal_snapshot WHERE {read_as("updated_on", "TIMESTAMP")} >= TIMESTAMP '2024-06-22'"""
+
 SOURCE_JSON_RECORDS = f"SELECT record_no, {BUSINESS} FROM {PULLED} WHERE is_object"
 
 SOURCE_TABLE_SCAN = "SELECT *, db_updated::DATE AS load_date FROM incident_lake"

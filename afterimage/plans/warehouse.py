@@ -168,7 +168,8 @@ def append_new_ids(lake: DataFrame, current: Table, chunk_rows: int = CHUNK_ROWS
     The rows are written in chunks of at most `chunk_rows`. If one of them breaks the table's
     schema, none is appended.
     """
-    unknown = new_keys(latest_per_key(lake, INCIDENTS, [F.desc("db_updated")]), current.read_or_empty(), INCIDENTS)
+    latest = latest_per_key(still_published(lake, current), INCIDENTS, [F.desc("db_updated")])
+    unknown = new_keys(latest, current.read_or_empty(), INCIDENTS)
     # An id may have no stamp in any of its rows, so the next merge has to look at the whole table.
     notes = {_TIDY: False} if current.notes.get(_TIDY) else None
     written = current.append(unknown, notes, rows_per_file=chunk_rows)

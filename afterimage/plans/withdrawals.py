@@ -13,14 +13,33 @@ from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true
 from afterimage.functions.times import moment
+from afterimage.functions.wire import read_scalar
 from afterimage.operators.joins import lookup
-from afterimage.schemas import INCIDENTS, TIME
+from afterimage.schemas import INCIDENTS, LONG, TIME
+from afterimage.sources.catalog import withdrawals_of
 from afterimage.sources.tables import Table
+from afterimage.storage import counting, materialize
 
+MAX_WITHDRAWN_SHARE = 0.5
 
-def withdrawals_of(table: Table) -> Table:
-    """The `id` and `withdrawn_at` of the withdrawals that a warehouse table honours."""
-    return Table(table.spark, f"{table.path}/_withdrawals")
+
+class IncompleteDownload(ValueError):
+    """A download lacks so many incidents that it is more likely broken than right."""
+
+
+def withdrawn_ids(stored: DataFrame, download: DataFrame, max_share: float) -> DataFrame:
+    """The stored ids that no row of a full download has, unless they are more than `max_share` of all.
+
+    They are written down, so that Spark sees how few they are and need not shuffle a history for them.
+    """
+    published = download.select(read_scalar(F.col("id"), LONG).alias("id"), F.lit(True).alias("published"))
+    sightings = published.union(stored.select("id", F.lit(False)))
+    ids = sightings.groupBy("id").agg(F.bool_or("published").alias("published"), F.bool_and("published").alias("new"))
+    ids, seen = counting(ids.where(~F.col("new")), stored=F.lit(True), lacking=~F.col("published"))
+    withdrawn = materialize(ids.where(~F.col("published")).select("id"))
+    if seen.get["lacking"] > max_share * seen.get["stored"]:
+        raise IncompleteDownload("the download lacks {lacking} of {stored} incidents".format(**seen.get))
+    return withdrawn
 
 
 def record(ids: DataFrame, withdrawn_at: datetime, table: Table) -> None:
@@ -41,7 +60,7 @@ def with_next_withdrawal(rows: DataFrame, table: Table) -> DataFrame:
         return rows.withColumn("withdrawn_at", F.lit(None).cast(TIME))
     # An id is withdrawn once per download at most, so the calendar bounds its list.
     times = listed.read().groupBy("id").agg(F.collect_set("withdrawn_at").alias("_times"))
-    later = F.filter("_times", lambda time: time >= F.col(INCIDENTS.version))
+    later = F.filter("_times", lambda time: ~is_true(time < F.col(INCIDENTS.version)))
     return lookup(rows, times, ["id"], "left").withColumn("withdrawn_at", F.array_min(later)).drop("_times")
 
 
@@ -53,8 +72,8 @@ def still_published(rows: DataFrame, table: Table) -> DataFrame:
 def ended_by_withdrawal(rows: DataFrame, history: Table) -> DataFrame:
     """History rows with each range cut at the first withdrawal in it; `withdrawn` marks the active ones so ended."""
     active, expiry, time = F.col(INCIDENTS.active), F.col(INCIDENTS.expiry), F.col("withdrawn_at")
-    withdrawn = is_true(active) & time.isNotNull()
-    reopened_later = (expiry > time) & (expiry < moment(INCIDENTS.open_end))
+    withdrawn = is_true(active & (F.col(INCIDENTS.version) <= time))
+    reopened_later = time.between(F.col(INCIDENTS.version), expiry) & (expiry < moment(INCIDENTS.open_end))
     ends = {
         "withdrawn": withdrawn,
         INCIDENTS.active: F.when(withdrawn, False).otherwise(active),

@@ -74,6 +74,11 @@ def flag_history_table(spark: SparkSession, path: str, record: StructType = sche
     return Table(spark, path, schemas.flag_history_of(record), schemas.INCIDENTS.key, _BY_ACTIVE_FLAG)
 
 
+def withdrawals_of(table: Table) -> Table:
+    """The `id` and `withdrawn_at` of the withdrawals that a warehouse table honours."""
+    return Table(table.spark, f"{table.path}/_withdrawals")
+
+
 class Sandbox:
     """Writable tables in shared scratch space, for running a job without touching the data folder.
 
@@ -121,5 +126,7 @@ class Sandbox:
             return table
         if original := maintained_table(self._spark, self._data_dir, dataset):
             table.replace(original.read(), original.notes)
+            if (withdrawn := withdrawals_of(original)).version:
+                withdrawals_of(table).append(withdrawn.read())
             return table
         return table.adopt(dataset_path(self._data_dir, dataset))

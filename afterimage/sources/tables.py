@@ -8,6 +8,7 @@ that renames folders atomically.
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -32,6 +33,8 @@ _MANIFEST = "_manifest.json"
 
 Notes = Mapping[str, object]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -229,6 +232,8 @@ class Table:
         if not manifest.key:
             raise ValueError(f"{self.path} has no key to patch by")
         manifest = manifest.changed(patches=[*manifest.patches, (manifest.version, scope)])
+        if len(manifest.patches) > MAX_PATCHES:
+            log.warning("%s has %d patches; compact it to keep reads quick", self.path, len(manifest.patches))
         return self._write(rows, manifest, always=bool(notes))
 
     def replace(

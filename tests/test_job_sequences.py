@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterimage.plans import history, intake, lake, retention, sql, warehouse
+from afterimage.plans.withdrawals import IncompleteDownload
 from afterimage.queries import queries_of
 from afterimage.schemas import INCIDENT, INTERVAL_HISTORY, LAKE, LINEAGE, PULLS, SNAPSHOT
 from afterimage.sources import catalog
@@ -127,6 +128,7 @@ def ranges_of_the_third(box: Sandbox) -> list[tuple]:
 
 LATER_JOBS = {
     "load": load,
+    "append": lambda box: warehouse.append_new_ids(box.lake.read(), box.current),
     "repair": lambda box: history.repair_ranges(box.history, box.quarantine),
     "late versions": lambda box: history.merge_late_versions(box.lake.read(), box.history, box.quarantine),
     "collapse": lambda box: history.collapse_restamps(box.history),
@@ -159,7 +161,7 @@ def test_rolling_back_to_before_a_withdrawal_undoes_it(closed):
 
 def test_an_empty_download_is_refused(spark, closed):
     versions = (closed.current.version, closed.history.version)
-    with pytest.raises(history.IncompleteDownload, match="lacks 2 of 2 incidents"):
+    with pytest.raises(IncompleteDownload, match="lacks 2 of 2 incidents"):
         history.close_withdrawn(frame(spark, SNAPSHOT, []), at("2020-09-12"), closed.history, closed.current)
     assert (closed.current.version, closed.history.version) == versions
     load(closed)
