@@ -72,6 +72,8 @@ class Vocabulary:
         """The log probability of a token given its symbol. Without it, a text of unknown words would seem likely."""
         shares = np.zeros(self.n_symbols)
         shares[_FIRST_SHAPE:_FIRST_TOKEN] = -np.log1p(self.shape_sizes)
+        # One long run in the training text would teach that runs go on for free, so these words pay for themselves.
+        shares[TEXT_END + _LONGEST_RUN] = -np.log(self.n_symbols)
         return shares[symbols]
 
 
