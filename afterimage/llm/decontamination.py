@@ -10,7 +10,6 @@ is capped; a benchmark that outgrows it only lets more through.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,10 @@ from pyspark.sql import functions as F
 
 from afterimage.llm.arrays import list_array
 from afterimage.llm.corpus import one_row_per_id, scratch, settle
+from afterimage.llm.screen import MAX_SCREEN_BITS, Screen
 from afterimage.llm.words import ALPHANUMERIC, Words, text_slices
 from afterimage.operators.joins import lookup
 
-MAX_SCREEN_BITS = 1 << 27
-
-_SCREEN_BITS_PER_FINGERPRINT = 1024
 _PRINTS = "n_words long, prints array<struct<fingerprint: long, place: long, around: array<long>>>"
 # What stands for a word beyond either end of a text. The two differ, so no match runs past an end.
 _OUTSIDE_DOCUMENT, _OUTSIDE_ITEM = 0, 1
@@ -53,9 +50,8 @@ def find_contamination(
         items = save(_item_prints(benchmark.select("item_id", F.col("text").cast("string")), window_words))
         needed = F.least("n_words", F.lit(window_words)).alias("needed")
         wanted = items.select("item_id", needed, F.inline("prints")).withColumnRenamed("around", "item_around")
-        by_length = dict(wanted.groupBy("needed").count().collect())
-        tiers = sorted({_tier(length, window_words) for length in by_length})
-        screen = _Screen.of(wanted, min(sum(by_length.values()) * _SCREEN_BITS_PER_FINGERPRINT, max_screen_bits))
+        tiers = sorted({_tier(row.needed, window_words) for row in wanted.select("needed").distinct().collect()})
+        screen = Screen.of(wanted.select("fingerprint"), max_screen_bits)
 
         probed = save(_document_prints(one_row_per_id(docs, "text"), tiers, window_words, screen))
         hits = lookup(probed.select("doc_id", F.inline("prints")), wanted.drop("place"), ["fingerprint"])
@@ -73,25 +69,6 @@ def find_contamination(
         )
 
 
-@dataclass(frozen=True)
-class _Screen:
-    """A bit set that holds all fingerprints of the benchmark, and few others."""
-
-    cells: np.ndarray
-
-    @classmethod
-    def of(cls, prints: DataFrame, bits: int) -> "_Screen":
-        cells = np.zeros(max(bits // 64, 1), np.int64)
-        cell = F.shiftrightunsigned("fingerprint", 6) % len(cells)
-        bit = F.expr("shiftleft(1L, CAST(fingerprint & 63 AS INT))")
-        numbers, values = prints.groupBy(cell).agg(F.bit_or(bit)).toArrow().columns
-        cells[numbers.to_numpy()] = values.to_numpy()
-        return cls(cells.view(np.uint64))
-
-    def admits(self, fingerprints: np.ndarray) -> np.ndarray:
-        return self.cells[(fingerprints >> 6) % len(self.cells)] >> (fingerprints & 63) & 1 == 1
-
-
 def _tier(n_words: int, window_words: int) -> int:
     """The passage length that an item is winnowed for. Short items share a few, as each costs a pass over the words."""
     return window_words if n_words >= window_words else (1 << n_words.bit_length()) // 2
@@ -118,7 +95,7 @@ def _item_prints(items: DataFrame, window_words: int) -> DataFrame:
     return items.mapInArrow(fingerprint, f"item_id {dict(items.dtypes)['item_id']}, {_PRINTS}")
 
 
-def _document_prints(docs: DataFrame, tiers: Sequence[int], window_words: int, screen: _Screen) -> DataFrame:
+def _document_prints(docs: DataFrame, tiers: Sequence[int], window_words: int, screen: Screen) -> DataFrame:
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], ALPHANUMERIC)

@@ -5,9 +5,9 @@
    passage in a million documents makes a million matches and not their pairs.
 3. The matches of a document with one source are chained (`chaining`).
 4. Each chain fetches its stretch of the source and is aligned with it, word by word.
-
-Short seeds find edited passages. But their first occurrences may lie in scattered fragments, none
-long enough to count. So there are also seeds as long as a passage, whose every match does count.
+5. The first occurrences of a passage's seeds can lie in scattered fragments, too short to count. So
+   the few windows whose seeds all matched, but that no alignment covers, are looked up in the whole
+   corpus. No exact repeat is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,36 +16,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterimage.llm.arrays import binary_array, is_run_start, list_array, ranges, run_lengths
+from afterimage.llm.arrays import binary_array, is_run_start, list_array, offsets_of, ranges, run_lengths
 from afterimage.llm.chaining import Match, align, chains, merge_seeds
 from afterimage.llm.corpus import Save, one_row_per_id, scratch, settle
+from afterimage.llm.screen import Screen
 from afterimage.llm.words import NON_SPACE, Words, text_slices, word_spans
 from afterimage.operators.joins import broadcast_if_few, lookup
 from afterimage.operators.matching import having_keys
 
 _CODE = np.dtype("<u4")
-_PASSAGES = pa.list_(pa.struct(dict.fromkeys(["start", "end", "source_id", "n_edits"], pa.int64())))
-_RESULT = (
-    "doc_id long, n_words long, n_removed long, "
-    "passages array<struct<start: long, end: long, source_id: long, n_edits: long>>, text string"
-)
+_PASSAGES = "passages array<struct<start: long, end: long, source_id: long, n_edits: long>>"
 
 
 @dataclass(frozen=True)
 class PassageRule:
-    """A word is a repeat if it lies in `min_words` words that align with a source at `min_identity` or better.
-
-    Any `seed_words + seed_window - 1` shared words in a row hold a seed.
-    """
+    """A word is a repeat if it lies in `min_words` words that align with a source at `min_identity` or better."""
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 8
     seed_window: int = 12
 
+    def __post_init__(self) -> None:
+        if self.seeded_words > self.min_words:
+            raise ValueError(f"only passages of {self.seeded_words} words are sure to hold a seed")
+
+    @property
+    def seeded_words(self) -> int:
+        """This many shared words in a row always hold a shared seed."""
+        return self.seed_words + self.seed_window - 1
+
     @property
     def max_edits(self) -> int:
         """How many words of a shortest passage may be replaced, inserted or deleted."""
@@ -70,63 +73,57 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     docs = one_row_per_id(docs, "text")
     with scratch(docs.sparkSession) as save:
-        chained = save(_chained(_seed_matches(docs, rule, save), rule))
-        candidates = settle(_with_excerpts(chained, docs, rule))
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_batch(batch, rule) for batch in text_slices(batches))
-
-    ids = broadcast_if_few(candidates.select("doc_id"))
-    touched = docs.join(ids, "doc_id", "left_semi").join(candidates, "doc_id")
-    untouched = docs.join(ids, "doc_id", "left_anti")
-    return touched.unionByName(untouched, allowMissingColumns=True).mapInArrow(cut, _RESULT)
-
-
-def _seed_matches(docs: DataFrame, rule: PassageRule, save: Save) -> DataFrame:
+        matches = _seed_matches(docs, rule, save)
+        candidates = save(_with_excerpts(save(_chained(matches, rule)), docs, rule))
+        aligned = save(_aligned(docs, save(_matched_starts(matches, rule)), candidates, rule))
+        passages = aligned.select("doc_id", F.inline("passages")).union(_exact_repeats(aligned, docs, rule))
+        listed = F.sort_array(F.collect_list(F.struct(*_Passage._fields))).alias("passages")
+        found = settle(passages.groupBy("doc_id").agg(listed))
+    # Only the texts that lose something are shuffled.
+    ids = broadcast_if_few(found.select("doc_id"))
+    touched = docs.join(ids, "doc_id", "left_semi").join(found, "doc_id")
+    marked = touched.union(docs.join(ids, "doc_id", "left_anti").withColumn("passages", F.array()))
+    return marked.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, {_PASSAGES}, text string")
+
+
+def _seed_matches(docs: DataFrame, rule: PassageRule, keep: Save) -> DataFrame:
     """Each seed that an earlier document has too, with its place here and in the first such document."""
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"], NON_SPACE)
-            yield _seeds(batch["doc_id"], words, rule.seed_words, rule.seed_window)
-            yield _seeds(batch["doc_id"], words, rule.min_words, 2 * rule.seed_window)
-
-    seeds = save(docs.mapInArrow(seeds_of, "doc_id long, seed long, start int, first_start int, length int"))
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("first_start", "doc_id").alias("source_start"),
-        F.count("*").alias("count"),
-    )
-    shared = save(firsts.where("count > 1").drop("count"))
-    return lookup(seeds, shared, ["seed"]).where(F.col("doc_id") > F.col("source_id"))
+        return (_seeds(batch, rule) for batch in text_slices(batches))
 
-
-def _seeds(doc_ids: pa.Array, words: Words, length: int, window: int) -> pa.RecordBatch:
-    positions, seeds = words.winnow(length, window)
+    with scratch(docs.sparkSession) as save:
+        seeds = save(docs.mapInArrow(seeds_of, "doc_id long, seed long, start int, first_start int"))
+        firsts = seeds.groupBy("seed").agg(
+            F.min("doc_id").alias("source_id"),
+            F.min_by("first_start", "doc_id").alias("source_start"),
+            F.count("*").alias("count"),
+        )
+        matches = lookup(seeds, save(firsts.where("count > 1")), ["seed"]).where("doc_id > source_id")
+        return keep(matches.select("doc_id", "start", "source_id", "source_start"))
+
+
+def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    words = Words.of(batch["text"], NON_SPACE)
+    positions, seeds = words.winnow(rule.seed_words, rule.seed_window)
     owners = words.texts_at(positions)
     starts = (positions - words.bounds[owners]).astype(np.int32)
     order = np.argsort(seeds, kind="stable")
     same_seed = (seeds[order], owners[order])
     first_starts = np.empty_like(starts)
     first_starts[order] = np.repeat(starts[order][is_run_start(*same_seed)], run_lengths(*same_seed))
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owners),
-            "seed": seeds.view(np.int64),
-            "start": starts,
-            "first_start": first_starts,
-            "length": np.full(len(seeds), length, np.int32),
-        }
-    )
+    columns = [batch["doc_id"].take(owners), seeds.view(np.int64), starts, first_starts]
+    return pa.record_batch(columns, names=["doc_id", "seed", "start", "first_start"])
 
 
 def _chained(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The chains that reach further than two seeds could by chance, each as the fields of its matches in a row."""
-    shortest = min(2 * rule.seed_words, rule.min_words)
+    """The chains that span two seeds' length, each as the fields of its matches in a row."""
+    shortest = 2 * rule.seed_words
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds = np.column_stack(batch["seeds"].values.flatten())
+            places = batch["seeds"].values
+            seeds = np.column_stack([*places.flatten(), np.full(len(places), rule.seed_words)])
             bounds, rows, found = batch["seeds"].offsets.to_numpy(), [], []
             for row in range(len(batch)):
                 for links in chains(merge_seeds(seeds[bounds[row] : bounds[row + 1]].tolist())):
@@ -136,8 +133,8 @@ def _chained(matches: DataFrame, rule: PassageRule) -> DataFrame:
             pairs = batch.select(["doc_id", "source_id"]).take(pa.array(rows, pa.int64()))
             yield pairs.append_column("chain", pa.array(found, pa.list_(pa.int32())))
 
-    seeds = F.collect_list(F.struct("start", "source_start", "length")).alias("seeds")
-    reach = (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("reach")
+    seeds = F.collect_list(F.struct("start", "source_start")).alias("seeds")
+    reach = (F.max("start") + rule.seed_words - F.min("start")).alias("reach")
     pairs = matches.groupBy("doc_id", "source_id").agg(seeds, reach).where(F.col("reach") >= shortest)
     return pairs.mapInArrow(chain, "doc_id long, source_id long, chain array<int>")
 
@@ -162,17 +159,30 @@ def _with_excerpts(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> Da
     return excerpts.groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
 
 
-def _cut_batch(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    words, texts = Words.of(batch["text"], NON_SPACE), batch["text"].to_pylist()
-    passages, n_removed = [[] for _ in texts], np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(batch["chains"].is_valid()):
-        codes = words.hashes[words.bounds[row] : words.bounds[row + 1]].astype(_CODE).tolist()
-        found = sorted({passage for chain in batch["chains"][row].as_py() for passage in _passages(codes, chain, rule)})
-        if found:
-            passages[row] = [passage._asdict() for passage in found]
-            texts[row], n_removed[row] = _without(texts[row], found)
-    columns = [batch["doc_id"], words.counts, n_removed, pa.array(passages, _PASSAGES), pa.array(texts, pa.string())]
-    return pa.record_batch(columns, names=["doc_id", "n_words", "n_removed", "passages", "text"])
+def _matched_starts(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The places of the matched seeds, for the documents that have enough of them for a chain or an exact repeat."""
+    starts = matches.groupBy("doc_id").agg(F.collect_list("start").alias("matched"))
+    return starts.where(F.size("matched") >= min(2, (rule.min_words - rule.seed_words + 1) // rule.seed_window))
+
+
+def _aligned(docs: DataFrame, matched: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document with matches, the `passages` that its chains give and the windows that they leave `open`."""
+
+    def align_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct(dict.fromkeys(_Passage._fields, pa.int64())))
+        for batch in text_slices(batches):
+            words, passages = Words.of(batch["text"], NON_SPACE), []
+            covered = np.zeros(len(words.hashes), bool)
+            for first, end, own in zip(words.bounds, words.bounds[1:], batch["chains"].to_pylist()):
+                codes = words.hashes[first:end].astype(_CODE).tolist()
+                passages.append(list({passage for chain in own or () for passage in _passages(codes, chain, rule)}))
+                for passage in passages[-1]:
+                    covered[first + passage.start : first + passage.end] = True
+            windows = _open_windows(words, batch["matched"], covered, rule)
+            yield pa.record_batch([batch["doc_id"], pa.array(passages, kind), windows], ["doc_id", "passages", "open"])
+
+    touched = having_keys(matched, ["doc_id"])(docs).join(matched, "doc_id").join(candidates, "doc_id", "left")
+    return touched.mapInArrow(align_all, f"doc_id long, {_PASSAGES}, open array<struct<start: long, hash: long>>")
 
 
 def _passages(codes: list[int], candidate: dict, rule: PassageRule) -> Iterator[_Passage]:
@@ -187,13 +197,74 @@ def _passages(codes: list[int], candidate: dict, rule: PassageRule) -> Iterator[
     edits = np.ones(n_words, np.int64)
     edits[matched] = 0
     edits[starts[1:] - origin] += np.maximum(np.diff(source_starts - starts), 0)
-    total = np.concatenate(([0], np.cumsum(edits)))
-    good = np.flatnonzero(total[rule.min_words :] - total[: -rule.min_words] <= rule.max_edits)
+    good = np.flatnonzero(_window_sums(edits, rule.min_words) <= rule.max_edits)
     for start, end in _union(good, good + rule.min_words):
         inside = matched[np.searchsorted(matched, start) : np.searchsorted(matched, end)]
         if len(inside) and inside[-1] + 1 - inside[0] >= rule.min_words:
             start, end = inside[0], inside[-1] + 1
-            yield _Passage(origin + start, origin + end, candidate["source_id"], total[end] - total[start + 1])
+            yield _Passage(origin + start, origin + end, candidate["source_id"], edits[start + 1 : end].sum())
+
+
+def _open_windows(words: Words, matched: pa.ListArray, covered: np.ndarray, rule: PassageRule) -> pa.ListArray:
+    """Per text, `start` and `hash` of the windows that may be exact repeats but are not wholly covered."""
+    is_new = np.ones(len(words.hashes), bool)
+    is_new[np.repeat(words.bounds[:-1], matched.value_lengths()) + matched.flatten().to_numpy()] = False
+    chosen = words.minimizers(words.grams(rule.seed_words), rule.seed_words, rule.seed_window)
+    has_new_seed = np.zeros(len(words.hashes), bool)
+    has_new_seed[words.window_starts(rule.seeded_words)] = is_new[chosen]
+    starts = words.window_starts(rule.min_words)
+    starts = starts[_window_sums(has_new_seed, rule.min_words - rule.seeded_words + 1)[starts] == 0]
+    starts = starts[_window_sums(covered, rule.min_words)[starts] < rule.min_words]
+    owners = words.texts_at(starts)
+    fields = {"start": starts - words.bounds[owners], "hash": words.grams(rule.min_words)[starts].view(np.int64)}
+    return list_array(pa.record_batch(fields).to_struct_array(), np.bincount(owners, minlength=len(matched)))
+
+
+def _exact_repeats(aligned: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The open windows that an earlier document has, those in a row from one source as one passage."""
+    windows = aligned.select("doc_id", F.inline("open"))
+    screen = Screen.of(windows.select("hash"))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words.of(batch["text"], NON_SPACE)
+            grams, starts = words.grams(rule.min_words), words.window_starts(rule.min_words)
+            starts = starts[screen.admits(grams[starts])]
+            doc_ids = batch["doc_id"].take(words.texts_at(starts))
+            yield pa.record_batch({"hash": grams[starts].view(np.int64), "doc_id": doc_ids})
+
+    firsts = docs.mapInArrow(search, "hash long, doc_id long").groupBy("hash").agg(F.min("doc_id").alias("source_id"))
+    repeats = lookup(windows, firsts, ["hash"]).where("doc_id > source_id")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
+    extent = [F.min("start").alias("start"), (F.max("start") + rule.min_words).alias("end")]
+    runs = repeats.withColumn("run", run).groupBy("doc_id", "source_id", "run").agg(*extent)
+    return runs.withColumn("n_edits", F.lit(0)).select("doc_id", *_Passage._fields)
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        texts, n_removed = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
+        for row in np.flatnonzero(batch["passages"].value_lengths()):
+            starts, ends, *_ = batch["passages"][row].values.flatten()
+            removed = _union(starts.to_numpy(), ends.to_numpy())
+            texts[row], n_removed[row] = _without(texts[row], removed), sum(end - start for start, end in removed)
+        n_words = Words.of(batch["text"], NON_SPACE).counts
+        columns = [batch["doc_id"], n_words, n_removed, batch["passages"], pa.array(texts, pa.string())]
+        yield pa.record_batch(columns, names=["doc_id", "n_words", "n_removed", "passages", "text"])
+
+
+def _without(text: str, removed: list[tuple[int, int]]) -> str:
+    """The text without these ranges of words and the white space after them."""
+    data = text.encode()
+    starts = np.append(word_spans((data + b" ").translate(NON_SPACE))[0], len(data))
+    cuts = [0, *(starts[place] for span in removed for place in span), len(data)]
+    kept = b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    return (kept.rstrip() if cuts[-2] == len(data) else kept).decode()
+
+
+def _window_sums(values: np.ndarray, length: int) -> np.ndarray:
+    totals = offsets_of(values)
+    return totals[length:] - totals[:-length]
 
 
 def _union(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -202,13 +273,3 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > reached[:-1]
     return list(zip(starts[opens], reached[np.roll(opens, -1)]))
-
-
-def _without(text: str, passages: list[_Passage]) -> tuple[str, int]:
-    """The text without the passages and the white space after them, and how many words that removes."""
-    data = text.encode()
-    starts = np.append(word_spans((data + b" ").translate(NON_SPACE))[0], len(data))
-    removed = _union(*np.array(passages)[:, :2].T)
-    cuts = [0, *(starts[place] for span in removed for place in span), len(data)]
-    kept = b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-    return (kept.rstrip() if cuts[-2] == len(data) else kept).decode(), sum(end - start for start, end in removed)

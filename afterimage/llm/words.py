@@ -102,10 +102,15 @@ class Words:
         (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Ties go to the leftmost.
         """
         grams = self.grams(length)
+        chosen = self.minimizers(grams, length, window)
+        positions = chosen[is_run_start(chosen)]
+        return positions, grams[positions]
+
+    def minimizers(self, grams: np.ndarray, length: int, window: int) -> np.ndarray:
+        """The position that winnowing chooses among `grams(length)`, for each window that lies in one text."""
         ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
         least = _over_windows(ranked, window, np.minimum)[self.window_starts(length + window - 1)]
-        positions = (least[is_run_start(least)] & _LOW_HALF).astype(np.int64)
-        return positions, grams[positions]
+        return (least & _LOW_HALF).view(np.int64)
 
 
 def _over_windows(values: np.ndarray, length: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,10 +64,17 @@ def test_edited_passages_are_found_and_rewritten_ones_are_not(spark):
 
 
 def test_a_passage_is_found_although_earlier_documents_have_all_its_fragments(spark):
-    passage = invented_words(random.Random(2), 120)
-    fragments = [passage[start : start + 30] for start in range(0, 120, 5)]
+    passage = invented_words(random.Random(2), 50)
+    fragments = [passage[start : start + 30] for start in range(0, 50, 5)]
     found = by_id(remove_repeated_passages(documents(spark, map(" ".join, [*fragments, passage, passage]))))
-    assert [found[key].n_removed for key in sorted(found)] == [0] * (len(fragments) + 1) + [120]
+    assert [found[key].n_removed for key in sorted(found)] == [0] * (len(fragments) + 1) + [50]
+
+
+def test_periodic_text_is_removed_however_short_its_source(spark):
+    phrases = [invented_words(random.Random(period), period) for period in (1, 3, 10, 30)]
+    texts = [" ".join((phrase * 3000)[:size]) for size in (60, 3000) for phrase in phrases]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[key].n_removed for key in range(8)] == [0] * 4 + [3000] * 4
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
@@ -85,4 +91,4 @@ def test_the_query_removes_what_an_exhaustive_search_finds(spark, data_dir):
         assert split_words(found[key].text) == [word for place, word in enumerate(words) if place not in removed]
         repeated, missed = repeated + len(exact), missed + len(exact - removed)
         seen.update(windows)
-    assert repeated > 0 and missed == pytest.approx(0, abs=repeated / 1000)
+    assert repeated > 0 and missed == 0
