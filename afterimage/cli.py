@@ -364,7 +364,7 @@ def repair_history(history: Table, quarantine: Quarantine) -> None:
 @_command
 def merge_late_versions(lake: Table, history: Table, quarantine: Quarantine) -> None:
     """Put every lake version that the interval history lacks into its place."""
-    mending.merge_late_versions(lake.read(), history, quarantine)
+    mending.merge_late_versions(lakes.with_archives(lake), history, quarantine)
 
 
 @_command
@@ -376,7 +376,7 @@ def collapse_history(history: Table) -> None:
 @_command
 def replay_history(lake: Table, history: Table, current: Table) -> None:
     """Rebuild the warehouse from the lake as nightly loads would have left it."""
-    mending.replay(lake.read(), history, current)
+    mending.replay(lakes.with_archives(lake), history, current)
 
 
 @_command
@@ -434,7 +434,7 @@ def snapshot(history: Table, at: datetime, output: str) -> None:
 @_command
 def build_bitemporal(lake: Table, output: str) -> None:
     """Write a history that also knows on which dates each range was believed."""
-    mending.build_bitemporal(lake.read(), Table(lake.spark, output))
+    mending.build_bitemporal(lakes.with_archives(lake), Table(lake.spark, output))
 
 
 @_command

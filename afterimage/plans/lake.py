@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from afterimage.functions.times import lookback_floor
 from afterimage.operators.changes import missing_versions, one_per_version, within_lookback
 from afterimage.operators.decode import is_sound, required_paths
+from afterimage.operators.matching import having_keys
 from afterimage.operators.normalize import default_struct, fill_defaults, stamp_load_time
 from afterimage.plans import intake
 from afterimage.schemas import INCIDENT, INCIDENTS, LAKE_DEFAULTS, LONG, PULLS, TIME, extend, record_of
@@ -21,6 +23,9 @@ from afterimage.storage import materialized
 
 LOOKBACK_DAYS = 3
 
+# The note in which a lake lists the tables that it has moved old rows to.
+ARCHIVES = "archives"
+
 log = logging.getLogger(__name__)
 
 
@@ -48,6 +53,12 @@ def ingest(
     return written
 
 
+def with_archives(lake: Table) -> DataFrame:
+    """Every row that the lake ever took, whether it still holds it or has archived it."""
+    archives = [Table(lake.spark, path).read() for path in lake.notes.get(ARCHIVES, ())]
+    return reduce(DataFrame.unionByName, archives, lake.read())
+
+
 def new_records(
     landed: DataFrame,
     pulls: Sequence[intake.Pull],
@@ -59,7 +70,7 @@ def new_records(
     """The records of these pulls that the lake accepts and lacks. Only their load dates are looked at."""
     records, schema = intake.records_of(landed, pulls), record_of(lake.schema)
     if lake.version and pulls:
-        nights = lake.read().where(F.col("load_date").isin([pull.pulled_at.date() for pull in pulls]))
+        nights = with_archives(lake).where(F.col("load_date").isin([pull.pulled_at.date() for pull in pulls]))
         held = intake.records_of(nights.withColumnRenamed("db_updated", "pulled_at"), pulls)
         records = intake.without_held(records, held)
     required = {INCIDENTS.version, *required_paths(schema)} - LAKE_DEFAULTS.keys()
@@ -93,7 +104,8 @@ def salvage(quarantine: Quarantine, lake: Table, run_date: date, lookback_days:
     damaged = records.where(~is_sound() & F.isnotnull("id") & is_final).drop("payload")
     recent = within_lookback(damaged, INCIDENTS, F.col("pulled_at"), lookback_days)
     with materialized(one_per_version(recent, INCIDENTS, [F.desc("record_no")])) as versions:
-        lacking = missing_versions(versions, lake.rows_of(versions, INCIDENTS.version_key), INCIDENTS)
+        held = having_keys(versions, INCIDENTS.version_key)(with_archives(lake))
+        lacking = missing_versions(versions, held, INCIDENTS)
         written = lake.append(as_lake_rows(lacking).withColumn("source", F.lit(intake.SALVAGE)))
     log.info("salvaged %d records into %s", written.count, lake.path)
     return written

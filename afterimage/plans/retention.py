@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from afterimage.operators.changes import newest_versions
 from afterimage.operators.joins import lookup
-from afterimage.plans.lake import RowsLost
+from afterimage.plans.lake import ARCHIVES, RowsLost
 from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.catalog import BY_LOAD_DATE
 from afterimage.sources.tables import Table
+from afterimage.storage import Folder
 
 RETENTION_DAYS = 90
 
@@ -79,4 +80,5 @@ def _drop_archived(lake: Table, archive: Table) -> None:
     same = [F.equal_null(f"kept.{name}", f"moved.{name}") for name in _SAME_ROW]
     archived = increment.rows.select(*_SAME_ROW).distinct().alias("moved")
     held = lookup(rows.where(affected).alias("kept"), archived, same, "left_anti").hint("rebalance", "load_date")
-    lake.rewrite(rows.where(~affected).union(held), increment.note, check_counts)
+    archives = sorted({*lake.notes.get(ARCHIVES, ()), Folder(lake.spark, archive.path).absolute_path()})
+    lake.rewrite(rows.where(~affected).union(held), {**increment.note, ARCHIVES: archives}, check_counts)

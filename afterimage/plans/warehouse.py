@@ -25,7 +25,7 @@ from afterimage.operators.merges import (
     upsert,
 )
 from afterimage.plans import intake
-from afterimage.plans.lake import LOOKBACK_DAYS, as_lake_rows, ingest, new_records
+from afterimage.plans.lake import LOOKBACK_DAYS, as_lake_rows, ingest, new_records, with_archives
 from afterimage.plans.withdrawals import ended_by_withdrawal, still_published
 from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.quarantine import Quarantine
@@ -120,7 +120,9 @@ def upsert_current(lake: Table, current: Table, quarantine: Quarantine) -> None:
     """Give each incident its newest lake row; of one version, the sound row that landed last."""
     if increment := lake.increment_for(current):
         landed_last = [F.col("source").eqNullSafe(intake.SALVAGE), F.desc_nulls_last("record_no"), F.desc("db_updated")]
-        merge_into_current(increment.rows, landed_last, current, quarantine, increment.note)
+        # A table that starts over, as after a rollback, may lack versions that were archived since.
+        arrivals = with_archives(lake) if increment.is_whole else increment.rows
+        merge_into_current(arrivals, landed_last, current, quarantine, increment.note)
 
 
 def merge_into_current(

@@ -168,6 +168,18 @@ def test_an_empty_download_is_refused(spark, closed):
     assert tuples(closed.current.read(), "id") == [(1,), (2,)]
 
 
+def test_archived_rows_are_not_loaded_again_and_restore_a_warehouse_that_was_rolled_back(spark, fresh):
+    landed = pulled("2020-09-01 21:00", 1, *[{"id": key, "updated_on": "2020-09-01"} for key in "12"])
+    warehouse.load_pulls(frame(spark, PULLS, landed[:1]), fresh.lake, fresh.current, fresh.history, fresh.quarantine)
+    archive = retention.archive_table(spark, fresh.path("archive"))
+    retention.archive_absorbed(fresh.lake, fresh.current.read(), fresh.history.read(), archive, RUN_DATE)
+    lake.ingest(frame(spark, PULLS, landed), fresh.lake, fresh.quarantine)
+    assert [tuples(table.read(), "id") for table in (archive, fresh.lake)] == [[(1,)], [(2,)]]
+    history.roll_back(fresh.history, fresh.current, at("2020-01-01"))
+    load(fresh)
+    assert tuples(fresh.history.read(), "id") == [(1,), (2,)]
+
+
 def test_archiving_survives_a_stop_and_hides_from_followers_and_streams(spark, awkward_dir):
     box = Sandbox(spark, awkward_dir)
     archive, health = retention.archive_table(spark, box.path("archive")), monitors.LoadHealth(spark, box.path("h"))
