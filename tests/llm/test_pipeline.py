@@ -10,9 +10,9 @@ from afterimage.llm.corpus import settle
 from afterimage.llm.token_store import read_token_store
 from tests.llm.support import DOCUMENTS, untidy
 from tests.llm.test_quality import prose
-from tests.support import frame, side_by_side, tuples
+from tests.support import frame, losing_executor_state, side_by_side, tuples
 
-JUNK, NO_TEXT, NEAR_COPY, LEAKED = range(90, 94)
+JUNK, NEAR_COPY, LEAKED = 90, 92, 93
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +43,9 @@ def test_each_stage_takes_effect_on_an_untidy_input(spark, folder):
     assert Counter(key % 3 for key in kept[3]) == pytest.approx({0: 90 * 5 / 8, 1: 90 * 2 / 8, 2: 90 / 8}, abs=1)
 
 
-def test_a_run_ends_in_a_gapless_token_store(spark, folder, tmp_path):
-    index = tuples(corpus_pipeline.run(spark, folder, str(tmp_path)), "doc_id", "start", "n_tokens")
+def test_a_run_that_keeps_losing_its_executors_ends_in_a_gapless_token_store(spark, folder, tmp_path):
+    with losing_executor_state(spark):
+        index = tuples(corpus_pipeline.run(spark, folder, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert index == tuples(read_token_store(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     assert len(index) == pytest.approx(90, abs=2) and index[-1][0] < JUNK
     assert [start for _, start, _ in index] == [0, *[start + length for _, start, length in index[:-1]]]
