@@ -77,27 +77,36 @@ def newest_versions(rows: DataFrame, spec: HistorySpec, name: str) -> DataFrame:
     return dated(rows, spec).groupBy(*spec.key).agg(F.max(spec.version).alias(name))
 
 
-def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec, narrowed: bool = False) -> DataFrame:
+def newest_stored(stored: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each key with the other columns of its newest row as the struct `stored`."""
+    values = [name for name in stored.columns if name not in spec.key]
+    return latest_per_key(stored, spec).select(*spec.key, F.struct(*values).alias(STORED))
+
+
+def change_class(spec: HistorySpec) -> Column:
+    """For a row beside its key's `newest_stored`: `new` without one, `changed` if strictly newer, else `ignored`."""
+    is_newer = F.col(spec.version) > F.col(STORED)[spec.version]
+    return F.when(F.isnull(STORED), NEW).when(is_newer, CHANGED).otherwise(IGNORED)
+
+
+def classify_changes(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     """Compare each incoming row alone with the newest stored row of its key.
 
-    Adds `change_class` (`new` without such a row, `changed` if strictly newer, else `ignored`) and
-    that row as the struct `stored`. Pass only the stored columns that are needed afterwards.
-    Unless the caller has `narrowed` it already, `stored` is first cut down with `rows_of_keys`.
+    Adds `change_class` and that row as the struct `stored`. Only the stored rows of incoming keys are
+    shuffled. Pass only the stored columns that are needed afterwards.
     """
-    stored = stored if narrowed else rows_of_keys(stored, incoming, spec)
-    values = [name for name in stored.columns if name not in spec.key]
-    newest = latest_per_key(stored, spec).select(*spec.key, F.struct(*values).alias(STORED))
-    verdict = (
-        F.when(F.isnull(STORED), NEW)
-        .when(F.col(spec.version) > F.col(STORED)[spec.version], CHANGED)
-        .otherwise(IGNORED)
-    )
-    return lookup(incoming, newest, spec.key, "left").withColumn(CHANGE_CLASS, verdict)
+    newest = newest_stored(rows_of_keys(stored, incoming, spec), spec)
+    return lookup(incoming, newest, spec.key, "left").withColumn(CHANGE_CLASS, change_class(spec))
 
 
-def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec, narrowed: bool = False) -> DataFrame:
+def insert_set(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     """The classified incoming rows that are new or changed, repeats included."""
-    return classify_changes(incoming, stored, spec, narrowed).where(F.col(CHANGE_CLASS) != IGNORED)
+    return classify_changes(incoming, stored, spec).where(F.col(CHANGE_CLASS) != IGNORED)
+
+
+def news_among(offers: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
+    """`insert_set` for a few offers per key and just the stored rows of those keys, in one shuffle of each."""
+    return offers.join(newest_stored(stored, spec), list(spec.key), "left").where(change_class(spec) != IGNORED)
 
 
 def changed_keys(incoming: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -17,10 +17,10 @@ from afterimage.operators.changes import (
     NEW,
     STORED,
     active_snapshot,
-    insert_set,
     latest_per_key,
     missing_versions,
     new_keys,
+    news_among,
 )
 from afterimage.operators.conform import project
 from afterimage.operators.joins import lookup
@@ -157,7 +157,7 @@ def flag_versions(pulled: DataFrame, history: DataFrame, spec: HistorySpec, step
     `pulled` holds the `rising_versions` of the pulls that its column `step` puts in order; for a
     single pull that is simply one row per key. Pass only the history rows of the pulled keys.
     """
-    news = insert_set(pulled, active_snapshot(history, spec), spec, narrowed=True)
+    news = news_among(pulled, active_snapshot(history, spec), spec)
     in_order = Window.partitionBy(*spec.key).orderBy(step)
     stored = F.when(F.isnotnull(STORED), F.struct(f"{STORED}.{spec.flag}"))
     # Stored rows are deactivated by a key's first version, or by its second if none of them was active.

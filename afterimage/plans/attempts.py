@@ -1,6 +1,8 @@
 """Refreshing the flag history strictly, pull by pull, with a log of every attempt."""
 
-from datetime import datetime
+import logging
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
 from afterimage.plans import intake
-from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, offered_to, record_newest
+from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, offered_to, record_pull_by_pull
 from afterimage.schemas import BOOLEAN, LONG, TIME, struct
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
-from afterimage.storage import materialized
+from afterimage.storage import cached, materialized
 
 ATTEMPTS = struct(
     pulled_at=TIME,
@@ -25,6 +27,8 @@ ATTEMPTS = struct(
     history_rows=LONG,
 )
 
+log = logging.getLogger(__name__)
+
 
 def attempt_log(spark: SparkSession, path: str) -> Table:
     """The table with a row for every attempt: what it was offered, its faults, and the history's size afterwards."""
@@ -32,38 +36,35 @@ def attempt_log(spark: SparkSession, path: str) -> Table:
 
 
 def load_strictly(
-    landed: DataFrame, history: Table, quarantine: Quarantine, log: Table, lookback_days: int = NIGHTLY_LOOKBACK_DAYS
+    landed: DataFrame,
+    history: Table,
+    quarantine: Quarantine,
+    attempts: Table,
+    lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
 ) -> None:
     """Offer each new pull whole. If that is refused, quarantine its faulty records and offer it without them.
 
-    All pulls are parsed once. The attempts are logged at the end, also if the run is ended by an error.
+    Whether a pull is refused depends on that pull alone. So all are parsed and checked in one pass,
+    and the history is read once for all their commits. The attempts are logged after the last of these.
     """
     pulls = intake.pending_pulls(landed, history, lookback_days)
-    landed = intake.records_of(landed, pulls)
-    attempts: list[tuple[datetime | int | None, ...]] = []
-    history_rows = history.read_or_empty().count()
-
-    def attempt(number: int, pull: intake.Pull, records: DataFrame, size: int) -> int:
-        """Try to load the records, and return how many of them are faulty."""
-        nonlocal history_rows
-        try:
-            with intake.accepted_records(intake.records_of(records, [pull]), quarantine, strict=True) as accepted:
-                history_rows += record_newest(accepted, history, pull.note)[1]
-            malformed, surplus, first = 0, 0, None
-        except intake.FaultyPull as refusal:
-            malformed, surplus, first = refusal.malformed, refusal.surplus, refusal.record_no
-        attempts.append((pull.pulled_at, number, first is None, size, malformed, surplus, first, history_rows))
-        return malformed + surplus
-
+    landed, history_rows = intake.records_of(landed, pulls), history.read_or_empty().count()
     with (
-        materialized(offered_to(history, landed, lookback_days)) as offered,
+        cached(offered_to(history, landed, lookback_days)) as offered,
         materialized(intake.strict_faults(offered)) as faults,
     ):
+        refusals = intake.refusals(faults)
         intake.reject_faulty(landed.join(faults, intake.IDENTITY), quarantine)
-        try:
-            for pull in pulls:
-                if faulty := attempt(1, pull, offered, pull.records):
-                    attempt(2, pull, offered.join(faults, intake.IDENTITY, "left_anti"), pull.records - faulty)
-        finally:
-            rows = [dict(zip(ATTEMPTS.names, values)) for values in attempts]
-            log.append(log.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(ATTEMPTS)), ATTEMPTS))
+        inserted = record_pull_by_pull(offered.join(faults, intake.IDENTITY, "left_anti"), history, pulls)
+
+    made = []
+    for at, same_time in groupby(pulls, attrgetter("pulled_at")):
+        size = sum(pull.records for pull in same_time)
+        if refusal := refusals.get(at):
+            log.warning("refused the pull of %s: %s", at, refusal)
+            made.append((at, 1, False, size, refusal.malformed, refusal.surplus, refusal.record_no, history_rows))
+            size -= refusal.malformed + refusal.surplus
+        history_rows += inserted.get(at, 0)
+        made.append((at, 2 if refusal else 1, True, size, 0, 0, None, history_rows))
+    rows = pa.Table.from_pylist([dict(zip(ATTEMPTS.names, values)) for values in made], to_arrow_schema(ATTEMPTS))
+    attempts.append(attempts.spark.createDataFrame(rows, ATTEMPTS))

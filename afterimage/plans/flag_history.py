@@ -1,15 +1,18 @@
 """The flag history: every version seen, with an active flag and the date on which an arrest appeared."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.flags import is_true, transition_date
-from afterimage.functions.times import epoch_micros
+from afterimage.functions.times import EPOCH, moment
 from afterimage.operators.changes import CHANGE_CLASS, CHANGED, active_snapshot, latest_per_key, rising_versions
 from afterimage.operators.decode import FAULTS, decode, required_paths
 from afterimage.operators.intervals import chain_versions, version_timeline
@@ -78,16 +81,15 @@ def offered_to(history: Table, landed: DataFrame, lookback_days: int) -> DataFra
     return intake.offered_records(landed, schema, {*INCIDENTS.version_key, *required_paths(schema)}, lookback_days)
 
 
-def record_newest(records: DataFrame, history: Table, notes: Notes) -> tuple[int, int]:
-    """Publish each id's newest accepted record if it is news; return the incidents deactivated and rows inserted."""
-    newest = latest_per_key(records, INCIDENTS, [F.desc("record_no")])
-    return _record(newest.withColumn("step", F.lit(0)), history.rows_of(records), history, notes)
+def record_pull_by_pull(records: DataFrame, history: Table, pulls: Sequence[intake.Pull] = ()) -> dict[datetime, int]:
+    """Publish the history as it is after each pull among accepted records, so that it holds every night's version.
 
-
-def record_pull_by_pull(records: DataFrame, history: Table) -> None:
-    """Publish the history as it is after each pull among accepted records, so that it holds every night's version."""
+    Any `pulls` are noted as taken in their commits. Returns the rows inserted by each pull that brought any.
+    """
     nightly = rising_versions(records, INCIDENTS, "pulled_at", [F.desc("record_no")])
-    _record(nightly.withColumn("step", epoch_micros(F.col("pulled_at"))), history.rows_of(records), history, notes={})
+    notes = {at: intake.notes_of(list(same)) for at, same in groupby(pulls, attrgetter("pulled_at"))}
+    counts = _record(nightly.withColumn("step", F.col("pulled_at")), history.rows_of(records), history, notes)
+    return {at: inserted for at, (_, inserted) in counts.items()}
 
 
 def retire_withdrawn(download: DataFrame, history: Table, max_share: float = MAX_WITHDRAWN_SHARE) -> Written:
@@ -132,29 +134,34 @@ def migrate_to_intervals(flag_history: DataFrame, interval_history: Table) -> Wr
 
 
 def _refresh(records: DataFrame, pulled: int, history: Table, notes: Notes) -> RefreshReport:
+    # This reads only the partition of active rows, and of those only the ids.
     active = active_snapshot(history.read_or_empty(), INCIDENTS).count()
-    report = RefreshReport(pulled, active, *record_newest(records, history, notes))
+    newest = latest_per_key(records, INCIDENTS, [F.desc("record_no")]).withColumn("step", moment(EPOCH))
+    counts = _record(newest, history.rows_of(records), history, {EPOCH: notes})
+    report = RefreshReport(pulled, active, *counts.get(EPOCH, (0, 0)))
     log.info("refreshed %s: %s", history.path, report)
     return report
 
 
-def _record(pulled: DataFrame, stored: DataFrame, history: Table, notes: Notes) -> tuple[int, int]:
-    """Publish what pulled versions add to the `stored` rows of their ids; return the counts of `record_newest`.
+def _record(
+    pulled: DataFrame, stored: DataFrame, history: Table, notes: Mapping[datetime, Notes]
+) -> dict[datetime, tuple[int, int]]:
+    """Publish what pulled versions add to the `stored` rows of their ids; count ids deactivated and rows inserted.
 
-    There is one commit for each value of the column `step`, in ascending order, which writes only the
+    There is one commit for each time in the column `step`, in ascending order, which writes only the
     rows that this step adds or deactivates. However many steps there are, the history is read as for one.
     """
     with materialized(flag_versions(nan_to_null(pulled), stored, INCIDENTS, "step")) as versions:
-        counts = [F.count_if(F.col(CHANGE_CLASS) == CHANGED).alias("deactivated"), F.count("*").alias("inserted")]
-        steps = sorted(versions.groupBy("step").agg(*counts).collect())
+        by_step = versions.groupBy("step").agg(F.count_if(F.col(CHANGE_CLASS) == CHANGED), F.count("*"))
+        counts = {step: (deactivated, inserted) for step, deactivated, inserted in by_step.collect()}
         revision = revise_flag_history(stored, versions, INCIDENTS, "step")
-        with materialized(revision.rows) if len(steps) > 1 else nullcontext(revision.rows) as rows:
-            for number, deactivated, inserted in steps:
-                history.patch(rows.where(F.col("step") == number), notes, revision.scope)
-                log.info("deactivated %d incidents and inserted %d rows in %s", deactivated, inserted, history.path)
-    if not steps and (notes or not history.version):
-        history.append(stored.limit(0), notes)
-    return sum(done.deactivated for done in steps), sum(done.inserted for done in steps)
+        with materialized(revision.rows) if len(counts) > 1 else nullcontext(revision.rows) as rows:
+            for step in sorted(counts.keys() | notes.keys()):
+                own = rows.where(F.col("step") == moment(step)) if step in counts else rows.limit(0)
+                history.patch(own, notes.get(step), revision.scope)
+    if not history.version:
+        history.append(stored)
+    return counts
 
 
 def _whole_feet(name: str) -> Column:

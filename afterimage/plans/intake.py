@@ -45,7 +45,8 @@ class FaultyPull(ValueError):
     """A strict load was offered malformed or surplus records, and has published nothing."""
 
     def __init__(self, record_no: int, faults: str, malformed: int, surplus: int):
-        super().__init__(f"record {record_no} is faulty ({faults}); {malformed} malformed, {surplus} surplus in all")
+        counts = f"{malformed} malformed, {surplus} surplus"
+        super().__init__(f"record {record_no} is faulty ({faults}); {counts} in its pull")
         self.record_no, self.malformed, self.surplus = record_no, malformed, surplus
 
 
@@ -124,6 +125,15 @@ def strict_faults(offered: DataFrame) -> DataFrame:
     return offered.where(~is_sound()).select(*IDENTITY, FAULTS).union(surplus.select(*IDENTITY, F.lit(SURPLUS)))
 
 
+def refusals(faulty: DataFrame) -> dict[datetime, FaultyPull]:
+    """The error with which a strict load ends, for the time of each pull that has `strict_faults`."""
+    is_surplus = F.col(FAULTS) == SURPLUS
+    by_pull = faulty.groupBy("pulled_at").agg(
+        F.min(F.struct("record_no", FAULTS)), F.count_if(~is_surplus), F.count_if(is_surplus)
+    )
+    return {at: FaultyPull(*first, malformed, surplus) for at, first, malformed, surplus in by_pull.collect()}
+
+
 @contextmanager
 def accepted_records(offered: DataFrame, quarantine: Quarantine, strict: bool = False) -> Iterator[DataFrame]:
     """Yield the sound ones among offered records and quarantine the others, parsing each only once.
@@ -131,20 +141,12 @@ def accepted_records(offered: DataFrame, quarantine: Quarantine, strict: bool =
     A `strict` load raises `FaultyPull` instead if there are any `strict_faults`.
     """
     with cached(offered) as records:
-        if strict:
-            _refuse(strict_faults(records))
-        else:
+        if not strict:
             reject_faulty(records, quarantine)
+        elif refused := refusals(strict_faults(records)):
+            raise refused[min(refused)]
         yield records.where(is_sound()).drop("payload", FAULTS)
 
 
-def _refuse(faulty: DataFrame) -> None:
-    is_surplus = F.col(FAULTS) == SURPLUS
-    counts = [F.count_if(~is_surplus), F.count_if(is_surplus)]
-    first, malformed, surplus = faulty.agg(F.min(F.struct("record_no", FAULTS)), *counts).first()
-    if first:
-        raise FaultyPull(*first, malformed, surplus)
-
-
 def _identified(landed: DataFrame) -> DataFrame:
     return landed if "source" in landed.columns else landed.withColumn("source", F.lit(PULL))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.functions.times import moment
-from afterimage.operators.changes import dated, latest_per_key, new_keys, rising_versions, undated
+from afterimage.operators.changes import dated, latest_per_key, new_keys, news_among, rising_versions, undated
 from afterimage.operators.merges import (
     Expire,
     merge_interval_history,
@@ -184,11 +184,8 @@ def rebuild_current(history: Table, current: Table) -> Written:
     return current.replace(history.read().where(F.col(INCIDENTS.active)), {_TIDY: True})
 
 
-def _news(offers: DataFrame, tidy: DataFrame) -> DataFrame:
-    """The offers, a few per id at most, that are newer than their id's row of a tidy table or have none."""
-    stamps = tidy.select(*INCIDENTS.key, F.col(INCIDENTS.version).alias("_stored"))
-    compared = offers.join(stamps, list(INCIDENTS.key), "left")
-    return compared.where(F.isnull("_stored") | (F.col(INCIDENTS.version) > F.col("_stored"))).drop("_stored")
+def _news(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    return news_among(offers, stored.select(*INCIDENTS.version_key), INCIDENTS).select(*offers.columns)
 
 
 def _is_tidy(current: Table) -> bool:
