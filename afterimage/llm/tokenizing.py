@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from afterimage.llm.arrays import binary_array, list_array, offsets_of
 from afterimage.llm.words import concatenated
 
-MAX_REMEMBERED_PIECES = 1 << 20
+MAX_REMEMBERED_PIECES = 750_000
 
 _PIECES_PER_CALL = 512
 _BREAK = bytes(byte in b" \n" for byte in range(256))
