@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -59,17 +58,3 @@ def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """The bytes of consecutive runs of values as an Arrow binary column."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize).cast(pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers below 2**32 for a shuffle. Bytes of equal weight go together, so small values cost little."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(4 * len(values))
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The integers that `pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)

@@ -14,11 +14,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.llm import prefixes
-from afterimage.llm.arrays import combine, is_run_start, list_array, mix, owners_of, pack, run_lengths, unpack
+from afterimage.llm.arrays import combine, is_run_start, list_array, mix, owners_of, run_lengths
 from afterimage.llm.corpus import parts_for
 from afterimage.llm.words import NON_SPACE, Words
 
@@ -27,6 +28,7 @@ BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_SHARD = 3
 # Shingles are counted in slots, of which a shard has 2**30. The few that share one only seem more frequent.
 _SLOT_BITS = 30
+_ADDRESS = "shard long, asker long"
 
 
 def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -43,14 +45,14 @@ def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fractio
         return _Block.of(block, shingle_words, shards).questions(block["block"][0].as_py())
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
-        classes = [unpack(answer) for answer in answers.sort_by("shard")["classes"].to_pylist()]
-        return _Block.of(block, shingle_words, shards).sets(np.concatenate([np.empty(0, int), *classes]), threshold)
+        classes = pc.list_flatten(answers.sort_by("shard")["classes"]).to_numpy()
+        return _Block.of(block, shingle_words, shards).sets(classes, threshold)
 
     def by_block() -> DataFrame:
         return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
 
-    questions = by_block().groupBy("block").applyInArrow(ask, "shard long, asker long, gaps binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "shard long, asker long, classes binary")
+    questions = by_block().groupBy("block").applyInArrow(ask, f"{_ADDRESS}, slots array<int>, counts array<int>")
+    answers = questions.groupBy("shard").applyInArrow(_answer, f"{_ADDRESS}, classes array<tinyint>")
     schema = "doc_id long, n_shingles long, digest binary, tokens array<long>, signatures array<long>, min_hash long"
     return by_block().groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
 
@@ -76,15 +78,14 @@ class _Block:
 
     def questions(self, block: int) -> pa.Table:
         slots, counts = self.slots[is_run_start(self.slots)], run_lengths(self.slots)
-        starts = np.flatnonzero(is_run_start(slots >> _SLOT_BITS))
-        gaps = np.diff(slots, prepend=0)
-        gaps[starts] = slots[starts] % (1 << _SLOT_BITS)
+        shards = slots >> _SLOT_BITS
+        per_shard = run_lengths(shards)
         return pa.table(
             {
-                "shard": slots[starts] >> _SLOT_BITS,
-                "asker": np.full(len(starts), block),
-                "gaps": pa.array(map(pack, np.split(gaps, starts)[1:]), pa.binary()),
-                "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
+                "shard": shards[is_run_start(shards)],
+                "asker": np.full(len(per_shard), block),
+                "slots": list_array((slots % (1 << _SLOT_BITS)).astype(np.int32), per_shard),
+                "counts": list_array(counts.astype(np.int32), per_shard),
             }
         )
 
@@ -135,9 +136,8 @@ def _shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Tell every block the classes of the slots that it asked a shard about, in the order asked."""
-    slots = [np.cumsum(unpack(gaps), dtype=np.int32) for gaps in questions["gaps"].to_pylist()]
-    counts = np.concatenate([unpack(counts) for counts in questions["counts"].to_pylist()])
-    numbers = np.unique(np.concatenate(slots), return_inverse=True)[1]
-    classes = prefixes.classes_of(np.bincount(numbers, counts))[numbers]
-    answers = np.split(classes, np.cumsum([len(asked) for asked in slots])[:-1])
-    return questions.select(["shard", "asker"]).append_column("classes", pa.array(map(pack, answers), pa.binary()))
+    slots, counts = (pc.list_flatten(questions[name]).to_numpy() for name in ("slots", "counts"))
+    numbers = np.unique(slots, return_inverse=True)[1]
+    classes = prefixes.classes_of(np.bincount(numbers, counts)).astype(np.int8)[numbers]
+    answers = list_array(classes, pc.list_value_length(questions["slots"]).to_numpy())
+    return questions.select(["shard", "asker"]).append_column("classes", answers)

@@ -5,7 +5,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from afterimage.llm.arrays import pack, unpack
 from afterimage.llm.words import ALPHANUMERIC, NON_SPACE, Words, slice_bounds
 from tests.llm.support import split_words
 
@@ -34,11 +33,6 @@ def test_winnowing_keeps_the_leftmost_least_gram_of_every_window(texts, length,
     assert words.winnow(length, window)[0].tolist() == sorted(expected)
 
 
-@given(st.lists(st.integers(0, 2**32 - 1), min_size=1))
-def test_packing_loses_nothing(values):
-    assert unpack(pack(np.array(values))).tolist() == values
-
-
 def test_slices_cover_all_rows_and_never_hold_two_long_texts():
     texts = pa.array(["x" * 500, "x" * 500, None, "x" * 500, ""])
     assert list(slice_bounds(texts, limit=400)) == [(0, 1), (1, 3), (3, 5)]
