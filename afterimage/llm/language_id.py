@@ -29,10 +29,11 @@ _SLICES_PER_COUNT = 64
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The rank of each of `grams` in each language, as a row of `ranks` per language; -1 where it has none."""
+    """All profiles as one list, sorted by n-gram: each entry with the number of its language and its rank there."""
 
     languages: list[str]
     grams: np.ndarray
+    language_numbers: np.ndarray
     ranks: np.ndarray
     size: int
 
@@ -48,12 +49,10 @@ def learn_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     # Spark cuts every partition down to `size` rows per language before it shuffles them for this window.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    top = counts.withColumn("place", place).where(F.col("place") <= size).toArrow().to_pandas()
+    top = counts.withColumn("place", place).where(F.col("place") <= size).toArrow().to_pandas().sort_values("gram")
     languages = top.groupby("lang")["count"].sum().sort_values(ascending=False, kind="stable").index
-    grams, columns = np.unique(top["gram"], return_inverse=True)
-    ranks = np.full((len(languages), len(grams)), -1, np.int32)
-    ranks[languages.get_indexer(top["lang"]), columns] = top["place"] - 1
-    return LanguageProfiles(list(languages), grams, ranks, size)
+    numbers = languages.get_indexer(top["lang"])
+    return LanguageProfiles(list(languages), top["gram"].to_numpy(), numbers, top["place"].to_numpy() - 1, size)
 
 
 def identify_language(text: Column | str, profiles: LanguageProfiles, document_size: int = 400) -> Column:
@@ -67,32 +66,41 @@ def identify_language(text: Column | str, profiles: LanguageProfiles, document_s
 
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        columns = pd.Index(profiles.grams)
+        distinct = np.flatnonzero(is_run_start(profiles.grams))
+        entries = pd.DataFrame({"first": distinct, "count": run_lengths(profiles.grams)}, profiles.grams[distinct])
         for texts in batches:
             slices = (texts[start:end] for start, end in slice_bounds(texts, _TEXT_BYTES_AT_ONCE))
-            yield pa.concat_arrays([_nearest(part, profiles, columns, document_size) for part in slices])
+            yield pa.concat_arrays([_nearest(part, profiles, entries, document_size) for part in slices])
 
     return identify((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
-def _nearest(texts: pa.Array, profiles: LanguageProfiles, columns: pd.Index, document_size: int) -> pa.StructArray:
+def _nearest(texts: pa.Array, profiles: LanguageProfiles, entries: pd.DataFrame, document_size: int) -> pa.StructArray:
+    """`entries` tells for each known n-gram where its entries start in the profiles, and how many they are."""
+    owners, grams, ranks = _document_profiles(texts, document_size)
+    worst = np.maximum(np.bincount(owners, minlength=len(texts)), 1) * profiles.size
+    found = entries.index.get_indexer(grams)
+    first, count = entries.to_numpy()[found[found >= 0]].T
+    ours, theirs = np.repeat(np.flatnonzero(found >= 0), count), ranges(first, count)
+
+    names = pa.array([*profiles.languages, UNDETERMINED])
+    closeness = profiles.size - np.abs(profiles.ranks[theirs] - ranks[ours])
+    cells = owners[ours] * len(names) + profiles.language_numbers[theirs]
+    scores = np.bincount(cells, closeness, len(texts) * len(names)).reshape(len(texts), -1) / worst[:, None]
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+    best = np.where(has_letter, scores.argmax(axis=1), len(profiles.languages))
+    return pa.StructArray.from_arrays([names.take(best), scores[np.arange(len(texts)), best]], ["lang", "score"])
+
+
+def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, n-grams and ranks of each text's `size` most frequent n-grams."""
     owners, grams, counts = _count_grams(texts, np.arange(len(texts)))
     most = counts.max(initial=0)
+    # Sorting one number that holds text, falling count and place is far quicker than sorting by three keys.
     order = np.sort((owners * most + most - counts) * len(counts) + np.arange(len(counts)))
     ranks = ranges(0, run_lengths(owners))
-    top = ranks < document_size
-    owners, ranks, found = owners[top], ranks[top], columns.get_indexer(grams[order[top] % max(len(counts), 1)])
-    worst = np.maximum(np.bincount(owners, minlength=len(texts)), 1) * profiles.size
-    owners, ranks, found = owners[found >= 0], ranks[found >= 0], found[found >= 0]
-
-    scores = np.zeros((len(profiles.languages) + 1, len(texts)))
-    for language, theirs in enumerate(profiles.ranks[:, found]):
-        closeness = np.where(theirs < 0, 0, profiles.size - np.abs(theirs - ranks))
-        scores[language] = np.bincount(owners, closeness, len(texts)) / worst
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-    best = np.where(has_letter, scores.argmax(axis=0), len(profiles.languages))
-    names = pa.array([*profiles.languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, scores[best, np.arange(len(texts))]], ["lang", "score"])
+    top = ranks < size
+    return owners[top], grams[order[top] % max(len(counts), 1)], ranks[top]
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
