@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from afterimage.storage import scratch_folder, shared_folder
 
-# Narrow rows take some 50 bytes each in a hash table, so this many fit a modest executor.
-BROADCAST_ROWS = 2_000_000
-
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -31,9 +28,11 @@ def one_row_per_id(docs: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row")).select("doc_id", "row.*")
 
 
-def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow, stored rows for broadcast if there are at most `limit`; more are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The `size` rows with the least hash of these columns. The cut is found first, so that only they are gathered."""
+    place = F.xxhash64(*columns)
+    cut = rows.select(place.alias("place")).orderBy("place").limit(size).agg(F.max("place")).first()[0]
+    return rows.where(place <= cut).orderBy(place).limit(size)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

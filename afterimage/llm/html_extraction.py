@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterimage.llm.corpus import bounded_sample
 from afterimage.llm.dom import TEXT, Node, describe, parse
 from afterimage.llm.tree_crf import Forest, TreeModel, fit
 from afterimage.llm.words import slice_bounds
@@ -31,7 +32,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     model that has seen no page keeps all visible text.
     """
     pages = labelled.select(F.col("html").cast("string"), F.col("main_text").cast("string")).dropna()
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = bounded_sample(pages, max_pages, "html", "main_text")
     trees = sample.mapInArrow(_labelled_trees, f"tree {_TREE}, labels array<long>").toArrow()
     labels = pc.list_flatten(trees["labels"]).to_numpy()
     return fit(_forest(trees["tree"].combine_chunks()), labels, _N_FEATURES)
