@@ -2,22 +2,27 @@
 
 A model finds its own training text too likely. So the corpus is split into folds by a hash of the
 text, which keeps copies together, and each fold is scored by a model of the other folds' trusted text.
+Models can know a rare language to very different degrees, so each fold has its own quantiles.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.llm import kneser_ney
 from afterimage.llm.corpus import Save, one_row_per_id, scratch, settle
+from afterimage.llm.words import NON_SPACE, Words, slice_bounds
 from afterimage.operators.joins import lookup
 from afterimage.operators.matching import having_keys
 
 # Quantiles of the log perplexity are exact to one part in this many.
 _BINS_PER_UNIT = 256
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,7 @@ class Fence:
     For a symmetric distribution, the default is Tukey's fence.
 
     Attributes:
-        min_ratio: The limit is at least this many times the median, even if near copies leave no spread.
+        min_ratio: The limit is at least this many times the median, however small the spread.
         max_ratio: It is at most this many times the median.
         prior_tokens: A document is judged as if it had this many more tokens of median perplexity,
             so that one rare word does not condemn a short text.
@@ -59,17 +64,19 @@ def classify_quality(
     Returns `doc_id`, `lang`, `n_tokens`, `perplexity`, the `max_perplexity` that its language and
     length allow, and `keep`. A null, empty or blank text has no perplexity and is rejected. Null is a
     language like any other. A fold without trusted text to learn from has no perplexities either, and
-    keeps all its documents that have words. Copies count once in the quantiles. Ids follow
-    `one_row_per_id`, and an empty table gives an empty result.
+    keeps all its documents that have words. Copies and near copies count once in the quantiles. Ids
+    follow `one_row_per_id`, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = one_row_per_id(docs, "text", "lang").withColumn("digest", F.xxhash64("text"))
-    worded = docs.where(_has_words()).withColumn("fold", F.pmod("digest", F.lit(folds)))
+    docs = docs.withColumn("fold", F.pmod("digest", F.lit(folds)))
+    worded = docs.where(_has_words())
     with scratch(spark) as save:
         scores = [spark.createDataFrame([], "doc_id long, n_tokens long, log_probability double")]
         for fold, model in _models_by_fold(worded, trusted, order, vocabulary_size, folds, save).items():
             scores.append(kneser_ney.score(model, worded.where(F.col("fold") == fold), save))
-        described = docs.select("doc_id", "digest", F.struct("lang").alias("language"), _has_words().alias("has_words"))
+        peers = F.struct("lang", "fold").alias("peers")
+        described = docs.select("doc_id", "digest", peers, _family().alias("family"), _has_words().alias("has_words"))
         scored = described.join(reduce(DataFrame.union, scores), "doc_id", "left")
         surprise = -F.col("log_probability") / (F.col("n_tokens") + 1)
         return settle(_judged(save(scored.withColumn("surprise", surprise)), fence))
@@ -93,13 +100,27 @@ def _has_words() -> Column:
     return F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
 
 
+def _family() -> Column:
+    """The least hash of a text's shingles, which its copies and most of its near copies share."""
+
+    @F.arrow_udf("long")
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        for start, end in slice_bounds(texts):
+            owners, hashes = Words.of(texts[start:end], NON_SPACE).shingles(_SHINGLE_WORDS)
+            np.minimum.at(least, start + owners, hashes.view(np.int64))
+        return pa.array(least)
+
+    return least_hashes("text")
+
+
 def _judged(scored: DataFrame, fence: Fence) -> DataFrame:
     spread = fence.spreads * (F.col("median") - F.col("lower_quartile"))
     margin = F.greatest(F.least(spread, F.lit(math.log(fence.max_ratio))), F.lit(math.log(fence.min_ratio)))
     limit = F.col("median") + margin * (1 + fence.prior_tokens / (F.col("n_tokens") + 1))
-    return lookup(scored, _quantiles(scored), ["language"], "left").select(
+    return lookup(scored, _quantiles(scored), ["peers"], "left").select(
         "doc_id",
-        "language.lang",
+        "peers.lang",
         "n_tokens",
         F.exp("surprise").alias("perplexity"),
         F.exp(limit).alias("max_perplexity"),
@@ -108,9 +129,14 @@ def _judged(scored: DataFrame, fence: Fence) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame) -> DataFrame:
-    """The lower quartile and median over all distinct texts of each language. Rounding bounds their histograms."""
-    texts = scored.groupBy("language", "digest").agg(F.min("surprise").alias("surprise"))
+    """The lower quartile and median of each language and fold, from histograms.
+
+    The model has learned a large family of near copies by heart. Counted one by one, they would
+    make all other documents of their language look unusual.
+    """
+    texts = scored.dropna(subset="surprise").groupBy("peers", "family")
+    texts = texts.agg(F.min_by("surprise", "digest").alias("surprise"))
     binned = F.ceil(F.col("surprise") * _BINS_PER_UNIT) / _BINS_PER_UNIT
-    return texts.groupBy("language").agg(
+    return texts.groupBy("peers").agg(
         F.percentile(binned, 0.25).alias("lower_quartile"), F.percentile(binned, 0.5).alias("median")
     )

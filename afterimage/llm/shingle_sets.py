@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterimage.llm import prefixes
-from afterimage.llm.arrays import combine, is_run_start, list_array, mix, owners_of, run_lengths
+from afterimage.llm.arrays import is_run_start, list_array, mix, run_lengths
 from afterimage.llm.corpus import parts_for
 from afterimage.llm.words import NON_SPACE, Words
 
@@ -69,7 +69,7 @@ class _Block:
     @classmethod
     def of(cls, rows: pa.Table, shingle_words: int, shards: int) -> "_Block":
         rows = rows.sort_by("doc_id")
-        owners, shingles = _shingles(Words.of(rows["text"].combine_chunks(), NON_SPACE), shingle_words)
+        owners, shingles = Words.of(rows["text"].combine_chunks(), NON_SPACE).shingles(shingle_words)
         order = np.argsort(shingles, kind="stable")
         owners, shingles = owners[order], shingles[order]
         distinct = is_run_start(shingles, owners)
@@ -122,18 +122,6 @@ class _Block:
         return halves.T
 
 
-def _shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and hashes of all shingles. A text with fewer words than a shingle, but some, is one shingle."""
-    counts = words.counts
-    short = np.flatnonzero((counts > 0) & (counts < shingle_words))
-    wholes = counts[short].astype(np.uint64)
-    for place in range(shingle_words - 1):
-        wholes = combine(wholes, words.hashes[words.bounds[short] + np.minimum(place, counts[short] - 1)])
-    owners = owners_of(np.maximum(counts - shingle_words + 1, 0))
-    hashes = words.grams(shingle_words)[words.window_starts(shingle_words)]
-    return np.concatenate((owners, short)), np.concatenate((hashes, wholes))
-
-
 def _answer(questions: pa.Table) -> pa.Table:
     """Tell every block the classes of the slots that it asked a shard about, in the order asked."""
     slots, counts = (pc.list_flatten(questions[name]).to_numpy() for name in ("slots", "counts"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from afterimage.llm.arrays import combine, is_run_start, mix, offsets_of, ranges, run_lengths
+from afterimage.llm.arrays import combine, is_run_start, mix, offsets_of, owners_of, ranges, run_lengths
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -95,6 +95,16 @@ class Words:
         """The hash of the `length` words from each position on; meaningful only at `window_starts(length)`."""
         return _over_windows(self.hashes, length, combine)
 
+    def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Texts and hashes of all runs of `length` words. A text with fewer words, but some, is one such run."""
+        counts = self.counts
+        short = np.flatnonzero((counts > 0) & (counts < length))
+        wholes = counts[short].astype(np.uint64)
+        for place in range(length - 1):
+            wholes = combine(wholes, self.hashes[self.bounds[short] + np.minimum(place, counts[short] - 1)])
+        owners, hashes = owners_of(np.maximum(counts - length + 1, 0)), self.grams(length)[self.window_starts(length)]
+        return np.concatenate((owners, short)), np.concatenate((hashes, wholes))
+
     def winnow(self, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the n-grams that have the least hash among `window` consecutive ones.
 

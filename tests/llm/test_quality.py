@@ -88,6 +88,13 @@ def test_junk_and_wordless_texts_go_from_an_untidy_table_and_all_prose_stays(spa
     assert verdicts[len(verdicts) - 1].perplexity is None
 
 
+def test_a_flood_of_trusted_near_copies_does_not_condemn_the_other_documents(spark):
+    chance = random.Random(1)
+    template = prose(chance, 150)
+    docs = documents(spark, [prose(chance, 150) for _ in range(60)] + [f"{template} x{n}" for n in range(400)])
+    assert classify_quality(docs, docs).where(~F.col("keep")).count() == 0
+
+
 def test_without_trusted_text_or_documents_nothing_is_judged(spark):
     nobody = frame(spark, "doc_id long", [])
     verdicts = classify_quality(documents(spark, ["a b", None]), nobody)
