@@ -11,6 +11,7 @@ _QUERIES = [
     queries.document_quality,
     queries.exact_duplicates,
     queries.similar_documents,
+    queries.document_link_counts,
     queries.repeated_passages,
     queries.benchmark_contamination,
     queries.source_mix,

@@ -90,9 +90,9 @@ class _Index:
         name = F.xxhash64("min_hash", F.pmod(F.xxhash64("doc_id"), "parts"))
         # Sets travel to the greater cell, so the leading bits make that the one of the larger family.
         home = F.shiftleft(F.ceil(F.log2("size")), 56) + F.shiftrightunsigned(name, 8)
-        homes = lookup(candidates, families, ["min_hash"]).select("doc_id", "copies", "weight", home.alias("home"))
-        self._sets = save(sets.select("doc_id", "n_shingles", "tokens", "signatures").join(homes, "doc_id"))
-        self._postings = self._sets.select("doc_id", "home", "weight", F.explode("signatures").alias("signature"))
+        homes = lookup(candidates, families, ["min_hash"]).select(*candidates.columns, home.alias("home"))
+        self._sets = save(sets.select("doc_id", "tokens", "signatures").join(homes, "doc_id"))
+        self._postings = save(self._promising_postings())
 
     def groups_and_links(self) -> DataFrame:
         """`doc_id`, `component` and `n_links`, from verifying each candidate pair once."""
@@ -108,8 +108,7 @@ class _Index:
         hits = lookup(self._postings, tops.where("count > 1"), ["signature"])
         known = _components(self._verify(hits, F.array("home", "top")).select("doc_id", "root"))
 
-        labelled = self._save(self._labelled(known))
-        postings = labelled.withColumn("signature", F.explode("signatures")).drop("signatures")
+        postings = lookup(self._postings, self._save(self._ranks(known)), ["doc_id"])
         extremes = postings.groupBy("signature").agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
         disputed = self._save(lookup(postings, extremes.where("lowest < highest"), ["signature"]))
         cells = disputed.groupBy("signature", F.col("home").alias("other")).agg(F.max("rank").alias("other_rank"))
@@ -118,12 +117,21 @@ class _Index:
         links = self._verify(stays.unionByName(visits.drop("other_rank")), F.array("other"))
         return _components(known.union(links.select("doc_id", "root")))
 
-    def _labelled(self, components: DataFrame) -> DataFrame:
-        """The signatures of each set and its component's `rank`: by size, so that the many never visit the few."""
-        sets = self._sets.select("doc_id", "home", "weight", "signatures").join(components, "doc_id", "left")
+    def _promising_postings(self) -> DataFrame:
+        """Each shared signature's sets, but for those with too many unique tokens to reach even its smallest."""
+        postings = self._sets.withColumn("signature", F.explode("signatures"))
+        lists = postings.groupBy("signature").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
+        union = F.col("n_shingles") + F.col("smallest") - F.col("n_tokens")
+        can_reach = F.col("n_tokens").cast("long") * self._threshold.denominator >= union * self._threshold.numerator
+        listed = lookup(postings, lists.where("count > 1"), ["signature"])
+        return listed.where(can_reach).select("signature", "doc_id", "home", "weight")
+
+    def _ranks(self, components: DataFrame) -> DataFrame:
+        """The `rank` of each set's component. It goes by size, so that the many never visit the few."""
+        sets = self._sets.select("doc_id").join(components, "doc_id", "left")
         sets = sets.withColumn("component", F.coalesce("component", "doc_id"))
         sized = lookup(sets, components.groupBy("component").count(), ["component"], "left").fillna({"count": 0})
-        return sized.withColumn("rank", F.struct("count", "component")).drop("count", "component")
+        return sized.select("doc_id", F.struct("count", "component").alias("rank"))
 
     def _verify(self, hits: DataFrame, cells: Column) -> DataFrame:
         """Bring each hit's set to its `cells`, and compare it with the sets that were brought home there."""

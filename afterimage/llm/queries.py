@@ -40,7 +40,12 @@ def stored_token_index(docs: DataFrame, path: str | None = None, tokenizer_dir:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link takes 85% of all four-word shingles in common."""
+    """Each document's group, where a link takes 85% of all four-word shingles in common."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85, count_links=False)
+
+
+def document_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups with each document's number of links, which costs more in large groups of near copies."""
     return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 

@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 _FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
-SIMILAR_DOCUMENTS = rf"""
+DOCUMENT_LINK_COUNTS = rf"""
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS (
@@ -26,6 +26,8 @@ SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
 
+SIMILAR_DOCUMENTS = f"SELECT doc_id, n_shingles, component_id FROM ({DOCUMENT_LINK_COUNTS})"
+
 _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""

@@ -50,9 +50,10 @@ def test_groups_and_link_counts_are_exact(spark, texts, shingle_words, threshold
     assert tuples(found) == brute_force(texts, shingle_words, threshold)
 
 
-def test_groups_are_the_same_without_counting_and_on_an_untidy_table(spark, texts):
-    found = jaccard_join(untidy(documents(spark, texts)), count_links=False, tile_tokens=3000)
-    assert tuples(found) == [row[:3] for row in brute_force(texts, 5, 0.8)]
+@pytest.mark.parametrize(("shingle_words", "threshold"), [(5, 0.8), (3, 0.7)])
+def test_groups_are_the_same_without_counting_and_on_an_untidy_table(spark, texts, shingle_words, threshold):
+    found = jaccard_join(untidy(documents(spark, texts)), shingle_words, threshold, count_links=False, tile_tokens=1500)
+    assert tuples(found) == [row[:3] for row in brute_force(texts, shingle_words, threshold)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
@@ -79,13 +80,17 @@ def test_frequent_tokens_are_indexed_only_in_combinations_and_in_proportion():
     assert len(signatures) < 3 * len(tokens) and not np.isin(signatures, tokens).any()
 
 
-def test_a_large_group_of_near_copies_is_connected_without_shuffling_its_pairs(spark, tmp_path):
+def test_a_large_group_of_near_copies_is_connected_with_shuffles_that_grow_like_its_size(spark, tmp_path):
     chance = random.Random(2)
     base = invented_words(chance, 150)
-    docs = documents(spark, [" ".join(edited(chance, base, 1)) for _ in range(3000)])
-    with shuffled_rows(spark, tmp_path) as shuffled:
-        assert set(tuples(jaccard_join(docs, count_links=False), "component_id")) == {(0,)}
-    assert sum(shuffled) < 3000 * 100
+    rows_per_copy = []
+    for size in (1000, 4000):
+        docs, folder = documents(spark, [" ".join(edited(chance, base, 1)) for _ in range(size)]), tmp_path / str(size)
+        folder.mkdir()
+        with shuffled_rows(spark, folder) as shuffled:
+            assert set(tuples(jaccard_join(docs, count_links=False, tile_tokens=50_000), "component_id")) == {(0,)}
+        rows_per_copy.append(sum(shuffled) / size)
+    assert rows_per_copy[1] < min(1.5 * rows_per_copy[0], 100)
 
 
 def test_a_difference_at_the_end_of_a_very_long_text_counts(spark):
@@ -101,5 +106,6 @@ def test_an_empty_table_gives_an_empty_result(spark, count_links):
     assert jaccard_join(documents(spark, []), count_links=count_links).count() == 0
 
 
-def test_the_query_returns_what_its_statement_says(spark, data_dir):
+def test_the_queries_return_what_their_statements_say(spark, data_dir):
+    assert_same_rows(queries.document_link_counts(spark, data_dir), run_sql(sql.DOCUMENT_LINK_COUNTS, data_dir))
     assert_same_rows(queries.similar_documents(spark, data_dir), run_sql(sql.SIMILAR_DOCUMENTS, data_dir))

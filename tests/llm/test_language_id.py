@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from afterimage.llm import queries
+from afterimage.llm.__main__ import main
 from afterimage.llm.language_id import LONGEST_GRAM, identify_language, learn_profiles
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, untidy
 from tests.support import frame, tuples
@@ -61,8 +62,9 @@ def test_empty_tables(spark):
     assert guesses(documents(spark, []), profiles) == []
 
 
-def test_held_out_documents_get_their_language(spark, data_dir):
+def test_held_out_documents_get_their_language_from_the_command_line(spark, data_dir, tmp_path):
+    main(["document-languages", f"--data-dir={data_dir}", f"--output={tmp_path}/languages"])
     docs = queries.read_table(spark, data_dir, "documents")
-    held_out = queries.document_languages(spark, data_dir).where("held_out").join(docs, "doc_id")
+    held_out = spark.read.parquet(f"{tmp_path}/languages").where("held_out").join(docs, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
     assert 0.2 < count / docs.count() < 0.3 and accuracy > 0.98
