@@ -56,29 +56,19 @@ def train(texts: DataFrame, order: int, vocabulary_size: int, keep: Save) -> Lan
         bits, uniform = vocabulary.n_symbols.bit_length(), 1 / (vocabulary.n_symbols - TEXT_END)
         if not 0 < bits * order < 64:
             raise ValueError(f"{order} symbols of {bits} bits do not make an n-gram of up to 63 bits")
-        terms, lower = [], None
+        backoffs, orders = [], []
         for length, (counts, discounts) in enumerate(_counts_by_order(texts, vocabulary, order, save), 1):
-            discount = F.array(*map(F.lit, discounts))[F.least("count", F.lit(3)).cast("int") - 1]
-            counts = counts.withColumns({"context": F.shiftright("gram", bits), "discount": discount})
-            backoff = F.sum("discount") / F.sum("count")
-            contexts = save(counts.groupBy("context").agg(F.sum("count").alias("total"), backoff.alias("backoff")))
-            grams = lookup(counts, contexts, ["context"]).select(
-                "gram", "seen", "backoff", ((F.col("count") - F.col("discount")) / F.col("total")).alias("own")
-            )
-            if lower is None:
-                grams = grams.withColumn("lower", F.lit(uniform))
-            else:
-                grams = lookup(grams, lower, [F.col("gram") % (1 << bits * (length - 1)) == F.col("suffix")])
-            grams = grams.select("gram", "seen", "own", (F.col("backoff") * F.col("lower")).alias("inherited"))
-            if length < order:
-                grams = save(grams)
-                lower = grams.select(F.col("gram").alias("suffix"), (F.col("own") + F.col("inherited")).alias("lower"))
-            terms.append(contexts.select(F.col("context").alias("gram"), F.lit(0).alias("seen"), F.log("backoff")))
-            terms.append(grams.select("gram", "seen", F.log1p(F.col("own") / F.col("inherited"))))
-        unigram_backoff = terms[0].first()
-        return LanguageModel(
-            vocabulary, order, keep(_summed(terms)), math.log(uniform) + (unigram_backoff[2] if unigram_backoff else 0)
-        )
+            contexts, grams = _discounted(counts.withColumn("context", F.shiftright("gram", bits)), discounts, save)
+            if orders:
+                shorter = orders[-1].select(F.col("gram").alias("suffix"), F.expr("own + inherited").alias("lower"))
+                grams = lookup(grams, shorter, [F.col("gram") % (1 << bits * (length - 1)) == F.col("suffix")])
+            inherited = F.col("backoff") * (F.col("lower") if orders else uniform)
+            grams = grams.select("gram", "seen", "own", inherited.alias("inherited"))
+            backoffs.append(contexts)
+            orders.append(save(grams) if length < order else grams)
+        empty_context = backoffs[0].first()
+        floor = math.log(uniform * (empty_context.backoff if empty_context else 1))
+        return LanguageModel(vocabulary, order, keep(_weights(backoffs[1:], orders)), floor)
 
 
 def score(
@@ -172,13 +162,23 @@ def _counts_by_order(
     return levels
 
 
-def _summed(terms: Sequence[DataFrame]) -> DataFrame:
-    """One weight per n-gram. Those of the highest order come last; they are no contexts and have one term only."""
-    shorter, *others, longest = (term.toDF("gram", "seen", "weight") for term in terms)
-    for term in others:
-        shorter = shorter.union(term)
-    summed = shorter.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("weight").alias("weight"))
-    return summed.union(longest).withColumn("weight", F.col("weight").cast("float"))
+def _discounted(counts: DataFrame, discounts: Sequence[float], save: Save) -> tuple[DataFrame, DataFrame]:
+    """Each `context` with its `backoff`, and each n-gram with that and the probability that is its `own`."""
+    discount = F.array(*map(F.lit, discounts))[F.least("count", F.lit(3)).cast("int") - 1]
+    total, backoff = F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("backoff")
+    contexts = save(counts.groupBy("context").agg(total, backoff))
+    own = ((F.col("count") - discount) / F.col("total")).alias("own")
+    return contexts, lookup(counts, contexts, ["context"]).select("gram", "seen", "backoff", own)
+
+
+def _weights(backoffs: Sequence[DataFrame], orders: Sequence[DataFrame]) -> DataFrame:
+    """Each n-gram's gain plus its log backoff. Those of the highest order are no contexts, and skip the shuffle."""
+    gain = F.log1p(F.col("own") / F.col("inherited")).alias("weight")
+    *terms, weights = [grams.select("gram", "seen", gain) for grams in orders]
+    terms += [contexts.select("context", F.lit(0), F.log("backoff")) for contexts in backoffs]
+    if terms:
+        weights = weights.union(reduce(DataFrame.union, terms).groupBy("gram").sum("seen", "weight"))
+    return weights.withColumn("weight", F.col("weight").cast("float"))
 
 
 def _frequent_from(weights: DataFrame, limit: int) -> int:
