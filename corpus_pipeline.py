@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterimage.llm.corpus import one_row_per_id, settle
+from afterimage.llm.corpus import one_row_per_id, scratch
 from afterimage.llm.decontamination import find_contamination
 from afterimage.llm.jaccard_join import jaccard_join
 from afterimage.llm.quality import classify_quality, trusted_ids
@@ -64,9 +64,10 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     """Apply all stages to the folder's documents. The token store goes to `store`, or else to scratch space."""
     *document_stages, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in document_stages:
-        docs = settle(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir, store)
+    with scratch(spark) as save:
+        for _, stage in document_stages:
+            docs = save(stage(spark, docs, sf_dir))
+        return last_stage(spark, docs, sf_dir, store)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
