@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterimage.llm.arrays import is_run_start, owners_of, ranges, run_lengths
+from afterimage.llm.corpus import scratch
 from afterimage.llm.words import SPACE, concatenated, slice_bounds, text_slices
+from afterimage.operators.joins import lookup
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -25,6 +27,7 @@ LONGEST_GRAM = 4
 _GRAM_BITS = 8 * LONGEST_GRAM
 _TEXT_BYTES_AT_ONCE = 1 << 17
 _SLICES_PER_COUNT = 64
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,11 @@ def learn_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     partial_counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, count long")
-    counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # Spark cuts every partition down to `size` rows per language before it shuffles them for this window.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    top = counts.withColumn("place", place).where(F.col("place") <= size).toArrow().to_pandas().sort_values("gram")
+    with scratch(docs.sparkSession) as save:
+        counts = save(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        ranked = _frequent_enough(counts, size).withColumn("place", place).where(F.col("place") <= size)
+        top = ranked.toArrow().to_pandas().sort_values("gram")
     languages = top.groupby("lang")["count"].sum().sort_values(ascending=False, kind="stable").index
     numbers = languages.get_indexer(top["lang"])
     return LanguageProfiles(list(languages), top["gram"].to_numpy(), numbers, top["place"].to_numpy() - 1, size)
@@ -75,6 +79,14 @@ def identify_language(text: Column | str, profiles: LanguageProfiles, document_s
     return identify((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def _frequent_enough(counts: DataFrame, size: int) -> DataFrame:
+    """The levels of frequency that hold each language's first `size` n-grams, so that little more is ranked."""
+    levelled = counts.withColumn("level", F.floor(_LEVELS_PER_DOUBLING * F.log2("count")))
+    higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))) - F.col("count")
+    levels = levelled.groupBy("lang", "level").count().withColumn("higher", higher).where(F.col("higher") < size)
+    return lookup(levelled, levels, ["lang", "level"], "left_semi")
+
+
 def _nearest(texts: pa.Array, profiles: LanguageProfiles, entries: pd.DataFrame, document_size: int) -> pa.StructArray:
     """`entries` tells for each known n-gram where its entries start in the profiles, and how many they are."""
     owners, grams, ranks = _document_profiles(texts, document_size)
