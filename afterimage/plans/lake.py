@@ -71,7 +71,8 @@ def new_records(
     records, schema = intake.records_of(landed, pulls), record_of(lake.schema)
     if lake.version and pulls:
         nights = with_archives(lake).where(F.col("load_date").isin([pull.pulled_at.date() for pull in pulls]))
-        held = intake.records_of(nights.withColumnRenamed("db_updated", "pulled_at"), pulls)
+        numbered = nights.where(F.isnotnull("record_no")).fillna({"source": intake.PULL})
+        held = intake.records_of(numbered.withColumnRenamed("db_updated", "pulled_at"), pulls)
         records = intake.without_held(records, held)
     required = {INCIDENTS.version, *required_paths(schema)} - LAKE_DEFAULTS.keys()
     return intake.accepted_records(intake.offered_records(records, schema, required, lookback_days), quarantine, strict)

@@ -10,7 +10,7 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,12 @@ class _Manifest:
     def changed(self, **values: object) -> "_Manifest":
         return dataclasses.replace(self, **values)
 
+    def widened(self, columns: Iterable[StructField]) -> "_Manifest":
+        """The definition with those of the columns added that it lacks."""
+        known = StructType.fromJson(self.schema)
+        added = [column for column in columns if column.name not in known.names]
+        return self.changed(schema=StructType([*known, *added]).jsonValue())
+
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition columns."""
         derived = {name: F.expr(expression) for name, expression in self.partitions.items()}
@@ -101,7 +107,7 @@ class Table:
         schema: Its columns; by default those of the first write.
         key: The columns, never null, by which `patch` replaces rows.
         partitions: Partition columns, each with the SQL expression that derives it from a row.
-        optional: Declared columns that an adopted dataset or a write may lack; they are null in its rows.
+        optional: Declared columns that stored or written rows may lack; they are null in those.
     """
 
     def __init__(
@@ -192,15 +198,14 @@ class Table:
         if manifest.version:
             raise FileExistsError(f"{self.path} already holds a table")
         declared = self._declared
-        columns = {
-            column.name: StructField(column.name, column.dataType, declared.get(column.name, column).nullable)
+        columns = [
+            StructField(column.name, column.dataType, declared.get(column.name, column).nullable)
             for column in self.spark.read.parquet(dataset).schema
             if column.name in declared or column.name not in manifest.partitions
-        }
-        schema = StructType([*columns.values(), *(declared[name] for name in self._optional if name not in columns)])
+        ]
         origin = Folder(self.spark, dataset).absolute_path()
         with self._folder.draft() as draft:
-            self._publish(draft, manifest.changed(version=1, schema=schema.jsonValue(), origin=origin))
+            self._publish(draft, manifest.changed(version=1, schema=StructType(columns).jsonValue(), origin=origin))
         return self
 
     def append(
@@ -215,11 +220,7 @@ class Table:
 
         With `widen`, columns that the table lacks are added to it; they are null in earlier rows.
         """
-        manifest = self._next(notes)
-        if widen:
-            known = self.schema
-            added = [column for column in rows.schema.toNullable() if column.name not in known.names]
-            manifest = manifest.changed(schema=StructType([*known, *added]).jsonValue())
+        manifest = self._next(notes).widened(rows.schema.toNullable()) if widen else self._next(notes)
         return self._write(rows, manifest, bool(notes), annotations, rows_per_file)
 
     def patch(self, rows: DataFrame, notes: Notes | None = None, scope: str = "true") -> Written:
@@ -285,7 +286,8 @@ class Table:
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version if version is None else version
         if version:
-            return _Manifest(**json.loads(self._folder.read_text(f"{_commit_name(version)}/{_MANIFEST}")))
+            stored = _Manifest(**json.loads(self._folder.read_text(f"{_commit_name(version)}/{_MANIFEST}")))
+            return stored.widened([self._declared[name] for name in self._optional])
         if any(not name.startswith(("_", ".", f"{_COMMIT}=")) for name in self._folder.names()):
             raise ValueError(f"{self.path} holds files but no table; adopt them into a table elsewhere")
         return self._unwritten

@@ -50,19 +50,31 @@ def ingest_with_a_short_lookback(box: Sandbox, data_dir: str) -> None:
     lake.ingest(box.read("portal_pulls"), box.lake, box.quarantine, lookback_days=1)
 
 
+def ingest_without_naming_the_source(box: Sandbox, data_dir: str) -> None:
+    rows = lake.ingest(box.read("portal_pulls"), catalog.lake_table(box.lake.spark, box.path("other")), box.quarantine)
+    Table(box.lake.spark, box.lake.path, partitions=catalog.BY_LOAD_DATE).append(rows.rows.drop("source", "load_date"))
+
+
 def stream_all(box: Sandbox, data_dir: str) -> None:
     pulls = read_arrivals(box.lake.spark, dataset_path(data_dir, "portal_pulls"), PULLS)
     loads.ingest_lake(pulls, box.lake, box.quarantine, Schedule(box.path("progress"))).awaitTermination()
 
 
 @pytest.mark.parametrize(
-    "earlier", [load_download_of_the_last_night, ingest_odd_numbers, ingest_with_a_short_lookback, stream_all]
+    "earlier",
+    [
+        load_download_of_the_last_night,
+        ingest_odd_numbers,
+        ingest_with_a_short_lookback,
+        ingest_without_naming_the_source,
+        stream_all,
+    ],
 )
 def test_the_lake_holds_each_kept_record_once_whatever_was_loaded_before(fresh, data_dir, earlier):
     earlier(fresh, data_dir)
     lake.ingest(fresh.read("portal_pulls"), fresh.lake, fresh.quarantine)
     ingest_odd_numbers(fresh, data_dir)
-    from_pulls = fresh.lake.read().where(F.col("source") == intake.PULL).drop(*LINEAGE.names)
+    from_pulls = fresh.lake.read().where(~F.col("source").eqNullSafe(intake.DOWNLOAD)).drop(*LINEAGE.names)
     assert_same_rows(from_pulls, run_sql(sql.LAKE_INGEST, data_dir))
 
 
