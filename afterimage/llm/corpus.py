@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from afterimage.storage import scratch_folder, shared_folder
 
+_WHILE_SAVING = {
+    # Once a table is written, nothing needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of text lie outside the heap, in several copies for every task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
+
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -83,7 +90,6 @@ class _WithItsCode(bytes):
 
 def _saved_below(folder: str, rows: DataFrame) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    # Once the table is written, nothing needs the shuffle files behind it.
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(spark, _WHILE_SAVING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

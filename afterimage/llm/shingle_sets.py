@@ -23,7 +23,7 @@ from afterimage.llm.arrays import is_run_start, list_array, mix, run_lengths
 from afterimage.llm.corpus import parts_for
 from afterimage.llm.words import NON_SPACE, Words
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BLOCKS_PER_SHARD = 3
 # Shingles are counted in slots, of which a shard has 2**30. The few that share one only seem more frequent.

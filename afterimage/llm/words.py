@@ -35,6 +35,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, end in slice_bounds(batch["text"], limit):
             yield batch[start:end]
+    # Workers outlive their tasks, and would carry the peak of one stage into the next.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def concatenated(texts: pa.Array, after_each: bytes = b"") -> tuple[bytes, np.ndarray]:
