@@ -37,6 +37,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def window_sums(values: np.ndarray, length: int) -> np.ndarray:
+    """The sum of each `length` consecutive values."""
+    totals = offsets_of(values)
+    return totals[length:] - totals[:-length]
+
+
 def is_run_start(*keys: np.ndarray) -> np.ndarray:
     """Whether each position differs from the one before in any of the keys."""
     starts = np.ones(len(keys[0]), bool)

@@ -5,9 +5,9 @@
    passage in a million documents makes a million matches and not their pairs.
 3. The matches of a document with one source are chained (`chaining`).
 4. Each chain fetches its stretch of the source and is aligned with it, word by word.
-5. The first occurrences of a passage's seeds can lie in scattered fragments, too short to count. So
-   the few windows whose seeds all matched, but that no alignment covers, are looked up in the whole
-   corpus. No exact repeat is missed.
+5. That settles most repeated words cheaply, but not all: the first occurrences of a passage's seeds
+   can lie in fragments too short to count. So what is left uncovered is compared with all earlier
+   documents that could hold it (`passage_search`).
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.llm.arrays import binary_array, is_run_start, list_array, offsets_of, ranges, run_lengths
+from afterimage.llm.anchoring import Tolerance
+from afterimage.llm.arrays import binary_array, is_run_start, ranges, run_lengths, window_sums
 from afterimage.llm.chaining import Match, align, chains, merge_seeds
 from afterimage.llm.corpus import Save, one_row_per_id, scratch, settle
-from afterimage.llm.screen import Screen
+from afterimage.llm.passage_search import remaining_passages
 from afterimage.llm.words import NON_SPACE, Words, text_slices, word_spans
 from afterimage.operators.joins import broadcast_if_few, lookup
 from afterimage.operators.matching import having_keys
@@ -75,8 +76,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     with scratch(docs.sparkSession) as save:
         matches = _seed_matches(docs, rule, save)
         candidates = save(_with_excerpts(save(_chained(matches, rule)), docs, rule))
-        aligned = save(_aligned(docs, save(_matched_starts(matches, rule)), candidates, rule))
-        passages = aligned.select("doc_id", F.inline("passages")).union(_exact_repeats(aligned, docs, rule))
+        aligned = save(_aligned(docs, candidates, rule))
+        rest = remaining_passages(docs, aligned, Tolerance(rule.min_words, rule.max_edits, rule.seed_words), save)
+        passages = aligned.select("doc_id", F.inline("passages")).union(rest)
         listed = F.sort_array(F.collect_list(F.struct(*_Passage._fields))).alias("passages")
         found = settle(passages.groupBy("doc_id").agg(listed))
     # Only the texts that lose something are shuffled.
@@ -159,30 +161,20 @@ def _with_excerpts(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> Da
     return excerpts.groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
 
 
-def _matched_starts(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The places of the matched seeds, for the documents that have enough of them for a chain or an exact repeat."""
-    starts = matches.groupBy("doc_id").agg(F.collect_list("start").alias("matched"))
-    return starts.where(F.size("matched") >= min(2, (rule.min_words - rule.seed_words + 1) // rule.seed_window))
-
-
-def _aligned(docs: DataFrame, matched: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document with matches, the `passages` that its chains give and the windows that they leave `open`."""
+def _aligned(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document with chains, the `passages` that they give."""
 
     def align_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct(dict.fromkeys(_Passage._fields, pa.int64())))
         for batch in text_slices(batches):
             words, passages = Words.of(batch["text"], NON_SPACE), []
-            covered = np.zeros(len(words.hashes), bool)
             for first, end, own in zip(words.bounds, words.bounds[1:], batch["chains"].to_pylist()):
                 codes = words.hashes[first:end].astype(_CODE).tolist()
-                passages.append(list({passage for chain in own or () for passage in _passages(codes, chain, rule)}))
-                for passage in passages[-1]:
-                    covered[first + passage.start : first + passage.end] = True
-            windows = _open_windows(words, batch["matched"], covered, rule)
-            yield pa.record_batch([batch["doc_id"], pa.array(passages, kind), windows], ["doc_id", "passages", "open"])
+                passages.append(list({passage for chain in own for passage in _passages(codes, chain, rule)}))
+            yield pa.record_batch([batch["doc_id"], pa.array(passages, kind)], ["doc_id", "passages"])
 
-    touched = having_keys(matched, ["doc_id"])(docs).join(matched, "doc_id").join(candidates, "doc_id", "left")
-    return touched.mapInArrow(align_all, f"doc_id long, {_PASSAGES}, open array<struct<start: long, hash: long>>")
+    touched = having_keys(candidates, ["doc_id"])(docs).join(candidates, "doc_id")
+    return touched.mapInArrow(align_all, f"doc_id long, {_PASSAGES}")
 
 
 def _passages(codes: list[int], candidate: dict, rule: PassageRule) -> Iterator[_Passage]:
@@ -197,7 +189,7 @@ def _passages(codes: list[int], candidate: dict, rule: PassageRule) -> Iterator[
     edits = np.ones(n_words, np.int64)
     edits[matched] = 0
     edits[starts[1:] - origin] += np.maximum(np.diff(source_starts - starts), 0)
-    good = np.flatnonzero(_window_sums(edits, rule.min_words) <= rule.max_edits)
+    good = np.flatnonzero(window_sums(edits, rule.min_words) <= rule.max_edits)
     for start, end in _union(good, good + rule.min_words):
         inside = matched[np.searchsorted(matched, start) : np.searchsorted(matched, end)]
         if len(inside) and inside[-1] + 1 - inside[0] >= rule.min_words:
@@ -205,42 +197,6 @@ def _passages(codes: list[int], candidate: dict, rule: PassageRule) -> Iterator[
             yield _Passage(origin + start, origin + end, candidate["source_id"], edits[start + 1 : end].sum())
 
 
-def _open_windows(words: Words, matched: pa.ListArray, covered: np.ndarray, rule: PassageRule) -> pa.ListArray:
-    """Per text, `start` and `hash` of the windows that may be exact repeats but are not wholly covered."""
-    is_new = np.ones(len(words.hashes), bool)
-    is_new[np.repeat(words.bounds[:-1], matched.value_lengths()) + matched.flatten().to_numpy()] = False
-    chosen = words.minimizers(words.grams(rule.seed_words), rule.seed_words, rule.seed_window)
-    has_new_seed = np.zeros(len(words.hashes), bool)
-    has_new_seed[words.window_starts(rule.seeded_words)] = is_new[chosen]
-    starts = words.window_starts(rule.min_words)
-    starts = starts[_window_sums(has_new_seed, rule.min_words - rule.seeded_words + 1)[starts] == 0]
-    starts = starts[_window_sums(covered, rule.min_words)[starts] < rule.min_words]
-    owners = words.texts_at(starts)
-    fields = {"start": starts - words.bounds[owners], "hash": words.grams(rule.min_words)[starts].view(np.int64)}
-    return list_array(pa.record_batch(fields).to_struct_array(), np.bincount(owners, minlength=len(matched)))
-
-
-def _exact_repeats(aligned: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The open windows that an earlier document has, those in a row from one source as one passage."""
-    windows = aligned.select("doc_id", F.inline("open"))
-    screen = Screen.of(windows.select("hash"))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"], NON_SPACE)
-            grams, starts = words.grams(rule.min_words), words.window_starts(rule.min_words)
-            starts = starts[screen.admits(grams[starts])]
-            doc_ids = batch["doc_id"].take(words.texts_at(starts))
-            yield pa.record_batch({"hash": grams[starts].view(np.int64), "doc_id": doc_ids})
-
-    firsts = docs.mapInArrow(search, "hash long, doc_id long").groupBy("hash").agg(F.min("doc_id").alias("source_id"))
-    repeats = lookup(windows, firsts, ["hash"]).where("doc_id > source_id")
-    run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
-    extent = [F.min("start").alias("start"), (F.max("start") + rule.min_words).alias("end")]
-    runs = repeats.withColumn("run", run).groupBy("doc_id", "source_id", "run").agg(*extent)
-    return runs.withColumn("n_edits", F.lit(0)).select("doc_id", *_Passage._fields)
-
-
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts, n_removed = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
@@ -262,11 +218,6 @@ def _without(text: str, removed: list[tuple[int, int]]) -> str:
     return (kept.rstrip() if cuts[-2] == len(data) else kept).decode()
 
 
-def _window_sums(values: np.ndarray, length: int) -> np.ndarray:
-    totals = offsets_of(values)
-    return totals[length:] - totals[:-length]
-
-
 def _union(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Merge ranges, sorted by their starts, that overlap or touch."""
     reached = np.maximum.accumulate(ends)

@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from afterimage.llm import chaining, queries
+from afterimage.llm import chaining, passage_search, queries
 from afterimage.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, invented_words, split_words, untidy
 
@@ -70,6 +70,25 @@ def test_a_passage_is_found_although_earlier_documents_have_all_its_fragments(sp
     assert [found[key].n_removed for key in sorted(found)] == [0] * (len(fragments) + 1) + [50]
 
 
+def test_an_edited_passage_is_found_although_earlier_documents_have_all_its_fragments(spark):
+    passage = invented_words(random.Random(2), 50)
+    fragments = [passage[start : start + 30] for start in range(0, 50, 5)]
+    copy = [*passage[:25], "changed", *passage[26:]]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, [*fragments, passage, copy]))))
+    assert [found[key].n_removed for key in sorted(found)] == [0] * 11 + [50]
+    assert [tuple(passage) for passage in found[11].passages] == [(0, 50, 10, 1)]
+
+
+def test_an_edited_passage_of_two_frequent_lines_is_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passage_search, "TILE_ROWS", 16)
+    chance = random.Random(3)
+    lines = [invented_words(chance, 35) for _ in range(2)]
+    texts = [invented_words(chance, 20) + line + invented_words(chance, 20) for line in lines * 40]
+    texts += [lines[0] + lines[1], [*lines[0], "changed", *lines[1][1:]]]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert [found[key].n_removed for key in sorted(found)] == [0] * 81 + [70]
+
+
 def test_periodic_text_is_removed_however_short_its_source(spark):
     phrases = [invented_words(random.Random(period), period) for period in (1, 3, 10, 30)]
     texts = [" ".join((phrase * 3000)[:size]) for size in (60, 3000) for phrase in phrases]
