@@ -7,13 +7,13 @@ anchor in its middle. Cost tables have a row per distance from the anchor and a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
 from afterimage.llm.arrays import is_run_start, mix, offsets_of, ranges, run_lengths
 
-_PAIRS_PER_STEP = 1 << 13
+_POSTINGS_PER_STEP = 1 << 15
 _GROWTH = 4
 
 
@@ -59,52 +59,92 @@ class Contexts:
     def first_copies(self) -> "Contexts":
         """The earliest of each set of equal contexts, in the order of their documents."""
         order = np.argsort(self.doc_ids, kind="stable")
-        digests = self.codes @ mix(np.arange(1, self.codes.shape[1] + 1, dtype=np.uint64)) + self.keys
+        digests = _digests(self.codes) + self.keys
         firsts = order[np.unique(digests[order], return_index=True)[1]]
         return self[firsts[np.argsort(self.doc_ids[firsts], kind="stable")]]
 
 
-def repeats(asked: Contexts, is_open: np.ndarray, holders: Contexts, rule: Tolerance) -> Iterator[np.ndarray]:
-    """Repeats that cover every open word that any earlier holder's could.
+def repeats(asked: Contexts, is_open: np.ndarray, holders: Contexts, rule: Tolerance) -> np.ndarray:
+    """At most two repeats per asker, that cover every open word that any earlier holder's could.
 
-    Yields columns of the row in `asked`, start and end in its context, the source's id and the edits.
+    Returns columns of the row in `asked`, start and end in its context, the source's id and the edits.
     Holders are tried in growing rounds, so a passage that many hold is settled by the first few.
     """
     holders, is_open = holders[np.isin(holders.keys, asked.keys)].first_copies(), is_open.copy()
-    bits = len(holders.keys).bit_length()
-    index = holders.word_pairs() >> bits << bits | np.arange(len(holders.keys), dtype=np.uint64)[:, None]
-    index = np.sort(index, axis=None)
-    index = index[is_run_start(index)]
-    earlier = np.searchsorted(holders.doc_ids, asked.doc_ids).astype(np.uint64)
-    firsts, counts = _postings(index, asked.word_pairs() >> bits << bits, earlier)
-    rows, tried, places = np.arange(len(counts)), 0, np.arange(rule.width)
-    probes = _probes(counts, is_open, rule)
-    while len(rows := rows[(probes[rows] & (counts[rows] > tried)).any(1)]):
+    index = _Index(holders, rule)
+    firsts, counts = index.postings(asked)
+    our_flanks, their_flanks = _flanks(asked, is_open, holders, rule)
+    places, tried, probes = np.arange(rule.width), 0, _probes(counts, is_open, rule)
+    first, last = np.zeros((2, 5, len(counts)), np.int64)
+    first[1] = rule.width
+    while (pending := probes & (counts > tried)).any():
         limit, has_grown = _GROWTH * max(tried, 1), np.zeros(len(counts), bool)
-        taken = np.where(probes[rows], counts[rows].clip(tried, limit) - tried, 0)
-        totals = taken.sum(1)
-        for low, high in pairwise(offsets_of(run_lengths(np.cumsum(totals) // _PAIRS_PER_STEP))):
-            at = np.nonzero(taken[low:high])
-            entries = index[ranges(firsts[rows[low:high]][at] + tried, taken[low:high][at])].view(np.int64)
-            pairs = np.sort(np.repeat(rows[low:high], totals[low:high]) << bits | entries & (1 << bits) - 1)
-            ours, theirs = np.divmod(pairs[is_run_start(pairs)], 1 << bits)
-            same = asked.keys[ours] == holders.keys[theirs]
-            for found in _widest(ours[same], asked[ours[same]], holders[theirs[same]], rule):
+        taken = np.minimum(counts[pending], limit) - tried
+        for ours, theirs in index.candidates(*np.nonzero(pending), firsts[pending] + tried, taken):
+            wanted = (asked.keys[ours] == holders.keys[theirs]) & (our_flanks[ours] != their_flanks[theirs])
+            for found in _widest(ours[wanted], asked[ours[wanted]], holders[theirs[wanted]], rule):
                 gained = is_open[found[0]] & (places >= found[1, :, None]) & (places < found[2, :, None])
                 is_open[found[0]] &= ~gained
-                has_grown[found[0]] |= gained.any(1)
-                yield found[:, gained.any(1)]
+                rows, starts, ends, *_ = found = found[:, gained.any(1)]
+                has_grown[rows] = True
+                # All of an asker's repeats hold its anchor, so the outermost two cover the others.
+                for kept, wider in ((first, starts < first[1, rows]), (last, ends > last[2, rows])):
+                    kept[:, rows[wider]] = found[:, wider]
         probes[has_grown], tried = _probes(counts[has_grown], is_open[has_grown], rule), limit
+    return np.hstack([first[:, first[2] > 0], last[:, last[2] > first[2]]])
+
+
+class _Index:
+    """The holders of each word pair, earliest first, with its place in them, or -1 if it has several."""
+
+    def __init__(self, holders: Contexts, rule: Tolerance):
+        self._doc_ids, self._max_shift = holders.doc_ids, rule.max_edits
+        self._row_bits, self._place_bits = len(holders.keys).bit_length(), rule.width.bit_length()
+        entries = self._keys(holders) | np.arange(len(holders.keys), dtype=np.uint64)[:, None]
+        placed = np.sort(entries << self._place_bits | np.arange(rule.width - 1, dtype=np.uint64), axis=None)
+        entries = placed >> self._place_bits
+        is_first = is_run_start(entries)
+        places = (placed & (1 << self._place_bits) - 1).astype(np.int32)
+        self._entries, self._places = entries[is_first], np.where(np.roll(is_first, -1), places, -1)[is_first]
+
+    def postings(self, asked: Contexts) -> tuple[np.ndarray, np.ndarray]:
+        """Where the holders of each word pair start, and how many of them are earlier."""
+        wanted, earlier = self._keys(asked), np.searchsorted(self._doc_ids, asked.doc_ids).astype(np.uint64)
+        order, (firsts, ends) = np.argsort(wanted, axis=None), np.empty((2, wanted.size), np.int32)
+        keys = wanted.ravel()[order]
+        firsts[order] = np.searchsorted(self._entries, keys)
+        ends[order] = np.searchsorted(self._entries, keys | earlier[order // wanted.shape[1]])
+        return firsts.reshape(wanted.shape), (ends - firsts).reshape(wanted.shape)
+
+    def candidates(
+        self, rows: np.ndarray, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded steps, the askers' rows with each of these holders that has the word pair near their place."""
+        _, kept, times = np.unique(rows << 32 | firsts, return_index=True, return_counts=True)
+        rows, places, firsts, counts = rows[kept], np.where(times > 1, -1, places[kept]), firsts[kept], counts[kept]
+        for step in starmap(slice, pairwise(offsets_of(run_lengths(np.cumsum(counts) // _POSTINGS_PER_STEP)))):
+            entries = ranges(firsts[step], counts[step])
+            ours, theirs = np.repeat(places[step], counts[step]), self._places[entries]
+            near = (np.abs(ours - theirs) <= self._max_shift) | (ours < 0) | (theirs < 0)
+            holders = self._entries[entries[near]].view(np.int64) & (1 << self._row_bits) - 1
+            pairs = np.sort(np.repeat(rows[step], counts[step])[near] << self._row_bits | holders)
+            yield np.divmod(pairs[is_run_start(pairs)], 1 << self._row_bits)
+
+    def _keys(self, contexts: Contexts) -> np.ndarray:
+        return contexts.word_pairs() >> self._place_bits + self._row_bits << self._row_bits
+
+
+def _flanks(asked: Contexts, is_open: np.ndarray, holders: Contexts, rule: Tolerance) -> tuple[np.ndarray, np.ndarray]:
+    """Digests that are equal if an anchor lies among covered words within a longer common run.
+
+    The anchors at the ends of that run, or at its open words, find the same repeats.
+    """
+    middle = slice(max(rule.reach - rule.anchor_words, 0), rule.reach + 2 * rule.anchor_words)
+    return _digests(asked.codes[:, middle]) + is_open[:, middle].any(1), _digests(holders.codes[:, middle])
 
 
-def _postings(index: np.ndarray, wanted: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word pair's holders start in the index, and how many of them are earlier."""
-    order = np.argsort(wanted, axis=None)
-    firsts, ends = np.empty((2, wanted.size), np.int32)
-    keys = wanted.ravel()[order]
-    firsts[order] = np.searchsorted(index, keys)
-    ends[order] = np.searchsorted(index, keys | earlier[order // wanted.shape[1]])
-    return firsts.reshape(wanted.shape), (ends - firsts).reshape(wanted.shape)
+def _digests(codes: np.ndarray) -> np.ndarray:
+    return codes @ mix(np.arange(1, codes.shape[1] + 1, dtype=np.uint64))
 
 
 def _probes(counts: np.ndarray, is_open: np.ndarray, rule: Tolerance) -> np.ndarray:

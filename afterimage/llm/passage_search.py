@@ -184,8 +184,7 @@ def _compared(tiles: DataFrame, rule: Tolerance, shards: int) -> DataFrame:
         asked, holders = shard.filter(pc.is_valid(shard["open"])), shard.filter(pc.is_null(shard["open"]))
         bits = _unpacked(asked["open"], np.dtype(np.uint8)).reshape(-1, math.ceil(rule.width / 8))
         is_open = np.unpackbits(bits, axis=1, count=rule.width).view(bool)
-        found = repeats(contexts_of(asked), is_open, contexts_of(holders), rule)
-        rows, starts, ends, *rest = np.hstack([np.empty((5, 0), np.int64), *found])
+        rows, starts, ends, *rest = repeats(contexts_of(asked), is_open, contexts_of(holders), rule)
         origins = asked["start"].to_numpy()[rows]
         return pa.table([asked["doc_id"].to_numpy()[rows], origins + starts, origins + ends, *rest], _FOUND)
 

@@ -6,8 +6,9 @@
 3. The matches of a document with one source are chained (`chaining`).
 4. Each chain fetches its stretch of the source and is aligned with it, word by word.
 5. That settles most repeated words cheaply, but not all: the first occurrences of a passage's seeds
-   can lie in fragments too short to count. So what is left uncovered is compared with all earlier
-   documents that could hold it (`passage_search`).
+   can lie in fragments too short to count, and edits can break every seed. So what is left uncovered
+   is compared with all earlier documents that could hold it (`passage_search`). No stretch is missed
+   that is within `max_edits` of an earlier one and begins and ends with the same two words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,6 +56,11 @@ class PassageRule:
         """How many words of a shortest passage may be replaced, inserted or deleted."""
         return int(round((1 - self.min_identity) * self.min_words, 6))
 
+    @property
+    def anchor_words(self) -> int:
+        """In a text cut into runs of this length, a shortest passage holds more whole runs than it may have edits."""
+        return max((self.min_words + 1) // (self.max_edits + 2), 1)
+
 
 class _Passage(NamedTuple):
     start: int
@@ -77,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         matches = _seed_matches(docs, rule, save)
         candidates = save(_with_excerpts(save(_chained(matches, rule)), docs, rule))
         aligned = save(_aligned(docs, candidates, rule))
-        rest = remaining_passages(docs, aligned, Tolerance(rule.min_words, rule.max_edits, rule.seed_words), save)
+        rest = remaining_passages(docs, aligned, Tolerance(rule.min_words, rule.max_edits, rule.anchor_words), save)
         passages = aligned.select("doc_id", F.inline("passages")).union(rest)
         listed = F.sort_array(F.collect_list(F.struct(*_Passage._fields))).alias("passages")
         found = settle(passages.groupBy("doc_id").agg(listed))

@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable, Mapping
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +61,26 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
+def repeated_places(words: list, source: list, min_words: int = 50, max_edits: int = 10) -> set[int]:
+    """By brute force, the places in long enough stretches within `max_edits` of one of the source's with like ends."""
+    places = set()
+    for start, source_start in product(range(len(words) - min_words + 1), range(len(source) - 1)):
+        if words[start : start + 2] != source[source_start : source_start + 2]:
+            continue
+        ours, theirs = words[start + 2 :], source[source_start + 2 :]
+        row = list(range(len(theirs) + 1))
+        for at, word in enumerate(ours[:-1]):
+            near = [there for there, edits in enumerate(row) if edits <= max_edits]
+            if not near:
+                break
+            if at + 4 >= min_words and any(ours[at : at + 2] == theirs[there : there + 2] for there in near):
+                places.update(range(start, start + at + 4))
+            above, row = row, [at + 1]
+            for there, other in enumerate(theirs):
+                row.append(min(above[there] + (word != other), above[there + 1] + 1, row[-1] + 1))
+    return places
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder's documents and benchmark."""
     with duckdb.connect() as connection:

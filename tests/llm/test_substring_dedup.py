@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from afterimage.llm import chaining, passage_search, queries
-from afterimage.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, invented_words, split_words, untidy
+from afterimage.llm.anchoring import Tolerance
+from afterimage.llm.corpus import settle
+from afterimage.llm.substring_dedup import PassageRule, remove_repeated_passages
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, invented_words, repeated_places, split_words, untidy
 
 SEEDS = st.lists(st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 12)), max_size=25)
 
@@ -89,6 +91,35 @@ def test_an_edited_passage_of_two_frequent_lines_is_found_across_tiles(spark, mo
     assert [found[key].n_removed for key in sorted(found)] == [0] * 81 + [70]
 
 
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    chance = random.Random(4)
+    passages = {step: invented_words(chance, 60) for step in (10, 8, 5, 4)}
+    copies = [["x" if at % step == 2 else word for at, word in enumerate(words)] for step, words in passages.items()]
+    texts = [words + [f"end{step}"] for words, step in zip([*passages.values(), *copies], [*passages] * 2)]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert [found[key].n_removed for key in range(8)] == [0] * 4 + [61, 61, 61, 0]
+
+
+def test_every_word_that_brute_force_alignment_finds_is_removed(spark):
+    chance, texts, expected = random.Random(5), [], []
+    for family in range(20):
+        passage = [f"{word}-{family}" for word in invented_words(chance, chance.randrange(50, 80), 30)]
+        copies = [invented_words(chance, 3 * n) + edited(chance, passage, chance.randrange(11)) for n in range(3)]
+        for number, words in enumerate(copies):
+            expected.append({place for source in copies[:number] for place in repeated_places(words, source)})
+        texts += copies
+    docs, rule = documents(spark, map(" ".join, texts)).select("doc_id", "text"), PassageRule()
+    result = remove_repeated_passages(docs)
+    for key, row in by_id(result).items():
+        assert expected[key] <= {place for passage in row.passages for place in range(passage.start, passage.end)}
+
+    alone, nothing = [set() for _ in texts], result.select("doc_id", "passages").limit(0)
+    tolerance = Tolerance(rule.min_words, rule.max_edits, rule.anchor_words)
+    for row in passage_search.remaining_passages(docs, nothing, tolerance, settle).collect():
+        alone[row.doc_id].update(range(row.start, row.end))
+    assert alone == expected and 10 < sum(map(bool, expected)) < 40
+
+
 def test_periodic_text_is_removed_however_short_its_source(spark):
     phrases = [invented_words(random.Random(period), period) for period in (1, 3, 10, 30)]
     texts = [" ".join((phrase * 3000)[:size]) for size in (60, 3000) for phrase in phrases]
