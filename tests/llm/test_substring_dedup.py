@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -127,6 +128,51 @@ def test_periodic_text_is_removed_however_short_its_source(spark):
     assert [found[key].n_removed for key in range(8)] == [0] * 4 + [3000] * 4
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of contexts that are shuffled for comparison, with tiles so small that a few texts crowd them."""
+    counts, compare = [], passage_search._compared
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(passage_search, "_compared", counting)
+    monkeypatch.setattr(passage_search, "TILE_ROWS", 8)
+    return counts
+
+
+def test_the_holders_of_a_frequent_line_are_not_all_paired(spark, compared):
+    chance = random.Random(6)
+    line = invented_words(chance, 15)
+    texts = [invented_words(chance, 40 + number % 4) + line + invented_words(chance, 40) for number in range(200)]
+    texts += [
+        ["x" if at % 4 == 3 and word not in line else word for at, word in enumerate(words[20:70])]
+        for words in texts[:10]
+    ]
+    expected = [len(repeated_places(copy, source)) for copy, source in zip(texts[200:], texts)]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert [found[key].n_removed for key in sorted(found)] == [0] * 200 + expected and set(expected) == {50}
+    assert sum(compared) < 8 * len(texts)
+
+
+def test_stuttering_text_in_crowded_tiles_loses_what_brute_force_finds(spark, compared):
+    chance = random.Random(7)
+    phrases = [chance.sample("abc", 3) for _ in range(16)]
+    texts = [[word for word in phrase for _ in range(chance.randrange(12, 28))] for phrase in phrases]
+    expected = [
+        {place for source in texts[:number] for place in repeated_places(words, source)}
+        for number, words in enumerate(texts)
+    ]
+    docs, found = documents(spark, map(" ".join, texts)).select("doc_id", "text"), [set() for _ in texts]
+    passages = "array<struct<start: long, end: long, source_id: long, n_edits: long>>"
+    nothing = spark.createDataFrame([], f"doc_id long, passages {passages}")
+    for row in passage_search.remaining_passages(docs, nothing, Tolerance(50, 10, 4), settle).collect():
+        found[row.doc_id].update(range(row.start, row.end))
+    assert found == expected and 1 < sum(map(bool, expected)) < 13
+    assert sum(compared) < sum(map(len, texts)) / 2
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
