@@ -25,10 +25,13 @@ from afterimage.storage import materialize
 
 # Keys with more rows than this setting are hot. If it is unset, keys are hot that have more rows than
 # half an average shuffle partition, and enough of them to be worth a second pass. So the number of
-# shuffle partitions, and no constant, bounds the numbers of hot keys and slices.
+# shuffle partitions, and no constant, bounds the number of hot keys.
 HOT_KEY_ROWS_SETTING = "spark.afterimage.hotKeyRows"
 MIN_SLICE_ROWS = 50_000
 
+# A task sorts one slice, so a larger table gets more slices and not larger ones.
+MAX_SLICE_ROWS = 250_000
+
 _SLICE = "_slice"
 
 
@@ -131,7 +134,7 @@ class Timeline:
         uncut = cls(tuple(key), time, tuple(ties), tuple(sizes))
         if not sizes:
             return uncut
-        slices = math.ceil(sum(sizes.values()) / slice_rows)
+        slices = math.ceil(sum(sizes.values()) / min(slice_rows, MAX_SLICE_ROWS))
         times = rows.where(uncut._is_hot()).select(epoch_micros(F.col(time)).alias("at"))
         cuts = times.approxQuantile("at", [step / slices for step in range(1, slices)], 0.25 / slices)
         return replace(uncut, cuts=tuple(sorted(set(cuts))), crowded=len(set(cuts)) < len(cuts))
@@ -208,7 +211,9 @@ class Timeline:
         return rows.withColumns({name: measure.look(measure.value, window) for name, measure in measures.items()})
 
     def _scan_across(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        group, place, within = self._group(), F.struct(self.time, *self.ties), self._scan_within(rows, measures)
+        group, place = self._group(), F.struct(self.time, *self.ties)
+        # The rows of one key compress so well that adaptive execution would put all slices back into one task.
+        within = self._scan_within(rows.repartitionById(len(self.cuts) + 1, _SLICE), measures)
         reductions = [measure.summarize(measure.value, place).alias(name) for name, measure in measures.items()]
         summaries = rows.groupBy(*group).agg(*reductions)
         across = Window.partitionBy(*self.key).orderBy(_SLICE)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterimage.operators import changes, merges
+from afterimage.operators import changes, merges, timeline
 from afterimage.operators.intervals import as_of_join, chain_versions
 from afterimage.operators.timeline import HOT_KEY_ROWS_SETTING
 from afterimage.spec import HistorySpec
@@ -68,6 +68,23 @@ def test_a_hot_key_is_spread_over_tasks(spark, name):
     assert largest_task(result.select(F.to_json(F.struct("*")).alias("text"))) < ROWS / 6
 
 
+def test_slices_stay_apart_when_small_partitions_are_merged(spark):
+    merging = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+    }
+    with settings(spark, merging):
+        chained = chain_versions(versions(spark).withColumn("text", F.lit("stuck")), SPEC)
+        tasks = chained.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == HOT), F.max("valid_until"))
+        assert max(hot_rows for _, hot_rows, _ in tasks.collect()) < 2000
+
+
+def test_a_larger_hot_key_gets_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_SLICE_ROWS", 500)
+    assert len(timeline.Timeline.fit(versions(spark), SPEC.key, SPEC.version).cuts) + 1 == ROWS / 3 / 500
+
+
 def test_copies_of_one_version_are_dropped_before_they_are_shuffled(spark):
     chained = chain_versions(versions(spark, copies=True), SPEC)
     before_first_shuffle = plan_of(chained).split("Range")[0].rpartition("Exchange")[2]
