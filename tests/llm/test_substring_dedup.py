@@ -173,6 +173,43 @@ def test_stuttering_text_in_crowded_tiles_loses_what_brute_force_finds(spark, co
     assert sum(compared) < sum(map(len, texts)) / 2
 
 
+def test_the_holders_of_a_common_phrase_stay_out_unless_they_share_more(spark, compared, monkeypatch):
+    monkeypatch.setattr(passage_search, "TILE_ROWS", 1000)
+    chance = random.Random(8)
+    phrase, line = invented_words(chance, 4), invented_words(chance, 16)
+    texts = [invented_words(chance, 40) + phrase + invented_words(chance, 40) for _ in range(300)]
+    texts += [invented_words(chance, 40) + line, invented_words(chance, 32) + phrase + invented_words(chance, 4) + line]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert not any(row.n_removed for row in found.values())
+    assert 0 < sum(compared) < 20
+
+
+def test_a_passage_is_found_although_each_intact_run_is_first_seen_elsewhere(spark):
+    chance = random.Random(9)
+    passage = invented_words(chance, 54)
+    copy = ["x" if at % 5 == 4 else word for at, word in enumerate(passage)]
+    texts = [passage[start : start + 4] + invented_words(chance, 50) for start in range(51)]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, [*texts, passage, copy]))))
+    assert [found[key].n_removed for key in sorted(found)] == [0] * 52 + [54]
+
+
+def test_a_large_corpus_shuffles_its_runs_a_share_at_a_time(spark, monkeypatch):
+    chance, shuffled, later = random.Random(10), [], passage_search._later
+
+    def counting(sightings, shards):
+        shuffled.append(sightings.groupBy().sum("size").first()[0])
+        return later(sightings, shards)
+
+    monkeypatch.setattr(passage_search, "_later", counting)
+    monkeypatch.setattr(passage_search, "_LEAST_BYTES_PER_PASS", 1 << 16)
+    passages = [invented_words(chance, 60) for _ in range(60)]
+    copies = [["x" if at % 6 == 2 else word for at, word in enumerate(words)] for words in passages]
+    texts = {(number - 40) * 10**12: " ".join(words) for number, words in enumerate(passages + copies)}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[key].n_removed for key in sorted(found)] == [0] * 60 + [60] * 60
+    assert sum(shuffled) == 120 * 57 and max(shuffled) < 0.6 * sum(shuffled)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
