@@ -26,6 +26,8 @@ from afterimage.operators.conform import project
 from afterimage.operators.joins import lookup
 from afterimage.spec import HistorySpec
 
+SUPERSEDED_BY = "_superseded_by"
+
 
 class Expire(StrEnum):
     """Which rows of an interval history a newer version closes."""
@@ -129,20 +131,41 @@ def revise_interval_history(
     return Revision(_with_opened(closed, new_keys(current, recorded, spec), spec), scope)
 
 
+def with_successors(versions: DataFrame, spec: HistorySpec, step: str) -> DataFrame:
+    """Note on `rising_versions` the step and version that follow each. They are already sorted for that."""
+    in_order = Window.partitionBy(*spec.key).orderBy(step)
+    following = {"_superseded_in": F.lead(step).over(in_order), "_successor": F.lead(spec.version).over(in_order)}
+    return versions.withColumns(following)
+
+
+def in_steps(versions: DataFrame, step: str) -> DataFrame:
+    """Versions `with_successors`, each in its own step and again, with `SUPERSEDED_BY` set, in its successor's."""
+    twice, again = versions.withColumn("_again", F.explode(F.lit([False, True]))), F.col("_again")
+    placed = {
+        step: F.when(again, F.col("_superseded_in")).otherwise(F.col(step)),
+        SUPERSEDED_BY: F.when(again, F.col("_successor")),
+    }
+    needed = twice.where(~again | F.isnotnull("_successor"))
+    return needed.withColumns(placed).drop("_again", "_superseded_in", "_successor")
+
+
 def revise_in_steps(history: DataFrame, versions: DataFrame, spec: HistorySpec, step: str) -> Revision:
     """The revisions, closing only active rows, for `rising_versions` that the column `step` puts in order.
 
     Each step rewrites its keys' rows that are active when it begins and the one that it opens. A row
     is active until a step brings a newer version. The number of steps bounds a key's part of the join.
+    Versions that are already `in_steps` are not shuffled again to find their successors.
     """
     scope = f"`{spec.active}`"
-    opened = open_versions(missing_versions(versions, history, spec), spec).withColumnRenamed(step, "_opened_in")
-    rows = history.where(scope).unionByName(project(opened, [*history.columns, "_opened_in"]), allowMissingColumns=True)
+    if SUPERSEDED_BY not in versions.columns:
+        versions = in_steps(with_successors(versions, spec, step), step)
+    opened = open_versions(missing_versions(versions, history, spec), spec).withColumnRenamed(SUPERSEDED_BY, "_current")
     before = F.lag(spec.version).over(Window.partitionBy(*spec.key).orderBy(step))
-    steps = versions.select(*spec.key, step, F.col(spec.version).alias("_current"), before.alias("_before"))
-    absent = is_true(F.col("_opened_in") > F.col(step)) | is_true(F.col(spec.version) < F.col("_before"))
-    revised = _closed(lookup(rows, steps, spec.key).where(~absent), spec, Expire.ACTIVE)
-    return Revision(revised.select(*history.columns, step), scope)
+    arrivals = versions.where(F.isnull(SUPERSEDED_BY))
+    steps = arrivals.select(*spec.key, step, F.col(spec.version).alias("_current"), before.alias("_before"))
+    stored = lookup(history.where(scope), steps, spec.key).where(~is_true(F.col(spec.version) < F.col("_before")))
+    rows = stored.unionByName(project(opened, [*history.columns, step, "_current"]), allowMissingColumns=True)
+    return Revision(_closed(rows, spec, Expire.ACTIVE).select(*history.columns, step), scope)
 
 
 def deactivate_keys(history: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from afterimage.functions.times import moment
 from afterimage.operators.changes import dated, latest_per_key, new_keys, news_among, rising_versions, undated
 from afterimage.operators.merges import (
+    SUPERSEDED_BY,
     Expire,
+    in_steps,
     merge_interval_history,
     require_unique_keys,
     revise_in_steps,
     revise_interval_history,
     upsert,
+    with_successors,
 )
 from afterimage.plans import intake
 from afterimage.plans.lake import LOOKBACK_DAYS, as_lake_rows, ingest, new_records, with_archives
@@ -30,7 +33,7 @@ from afterimage.plans.withdrawals import ended_by_withdrawal, still_published
 from afterimage.schemas import INCIDENTS, LINEAGE
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table, Written
-from afterimage.storage import materialized
+from afterimage.storage import materialized, materialized_by
 
 CHUNK_ROWS = 5_000
 
@@ -88,7 +91,7 @@ def load_pull_by_pull(
 ) -> None:
     """Publish all three tables after each new pull, so that the history holds every night's version.
 
-    What each pull changes is worked out once for all of them. Its commits then only copy those rows.
+    What each pull changes is worked out once for all of them. Its commits then read and copy only those rows.
     """
     if not lake.version and (current.version or history.version):
         lake.append(lake.read_or_empty())
@@ -97,11 +100,21 @@ def load_pull_by_pull(
         load(lake, current, history, quarantine)
     pulls = intake.pending_pulls(landed, lake, lookback_days)
     with ExitStack() as stack:
+
+        def by_pull(changes: DataFrame) -> DataFrame:
+            kept = materialized_by(changes, "pulled_at") if len(pulls) > 1 else materialized(changes)
+            return stack.enter_context(kept)
+
         rows = as_lake_rows(stack.enter_context(new_records(landed, pulls, lake, quarantine, lookback_days)))
         offers = rising_versions(still_published(rows, current), INCIDENTS, "pulled_at", [F.desc("record_no")])
-        news = stack.enter_context(materialized(_news(offers, current.rows_of(rows))))
-        revision = revise_in_steps(history.rows_of(news), news, INCIDENTS, "pulled_at")
-        revised = stack.enter_context(materialized(revision.rows))
+        # Versions rise, so the successor of one that is news is news as well.
+        linked = _news(with_successors(offers, INCIDENTS, "pulled_at"), current.rows_of(rows))
+        lake_only = set(rows.columns) - {*current.schema.names, *history.schema.names, "pulled_at"}
+        versions = by_pull(in_steps(linked.drop(*lake_only), "pulled_at"))
+        news = versions.where(F.isnull(SUPERSEDED_BY))
+        revision = revise_in_steps(history.rows_of(news), versions, INCIDENTS, "pulled_at")
+        # Without a stored history there is no join that each commit would repeat.
+        revised = by_pull(revision.rows) if history.version else revision.rows
         for pull in pulls:
             of_pull = F.col("pulled_at") == moment(pull.pulled_at)
             lake.append(intake.records_of(rows, [pull]), pull.note)

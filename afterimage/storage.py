@@ -120,6 +120,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(rows, folder.child(name))
 
 
+@contextmanager
+def materialized_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """As `materialized`, with a folder for each value of `column`, so that a filter on it reads no other rows.
+
+    The write sorts by that column. Rebalancing keeps that sort out of the tasks that make the rows,
+    splits a frequent value over tasks of the advisory size, and leaves few files in each folder.
+    """
+    spark, folder = rows.sparkSession, shared_folder(rows.sparkSession)
+    with folder.draft() as name:
+        rows.hint("rebalance", column).write.parquet(folder.child(name), mode="append", partitionBy=column)
+        yield spark.read.schema(rows.schema).parquet(folder.child(name)).select(*rows.columns)
+
+
 def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that tells, once they are written, how many met each condition."""
     seen = Observation()

@@ -82,9 +82,9 @@ def losing_executor_state(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
-    """A list that afterwards holds how many rows each task of the block wrote to a shuffle, by Spark's event log."""
-    context, jvm, logs, written = spark.sparkContext._jsc.sc(), spark._jvm, folder / "events", []
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the metrics of each task of the block, by Spark's event log."""
+    context, jvm, logs, tasks = spark.sparkContext._jsc.sc(), spark._jvm, folder / "events", []
     logs.mkdir()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -94,13 +94,21 @@ def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(listener)
     try:
-        yield written
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (logs / "log").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each task of the block wrote to a shuffle."""
+    written = []
+    with task_metrics(spark, folder) as tasks:
+        yield written
     written += [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
 
 
