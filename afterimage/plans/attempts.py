strict_pull_load: compute each intermediate result once

Symptom: A strict load parsed records repeatedly, picked the stored rows out of the history twice, and read the changes of all pulls for each pull's commit.
Evidence: For 181,645 records in 7 pulls it read 2,564,716 rows; three stages raced to fill the same cache, the faults were joined out four times, and 7 commits each scanned all 103,796 revised rows.
Fix: Write down the history rows of the pulled ids first, which also fills the cache, send the accepted records through one join and one shuffle by id, and keep the revision in a folder per pull.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 687 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 2.71 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 142 -> 185 MB; at 6 GB of input CPU 2556 -> 2036 s, shuffle 4.73 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 39.84 -> 18.21 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 453 -> 319 MB; with hot keys, at 1 GB of input CPU 800 -> 681 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.71 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 142 -> 185 MB.

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
 from afterimage.plans import intake
-from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, offered_to, record_pull_by_pull
-from afterimage.schemas import BOOLEAN, LONG, TIME, struct
+from afterimage.plans.flag_history import NIGHTLY_LOOKBACK_DAYS, changeable_rows, offered_to, record_pull_by_pull
+from afterimage.schemas import BOOLEAN, INCIDENTS, LONG, TIME, struct
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Table
 from afterimage.storage import cached, materialized
@@ -51,11 +51,15 @@ def load_strictly(
     landed, history_rows = intake.records_of(landed, pulls), history.read_or_empty().count()
     with (
         cached(offered_to(history, landed, lookback_days)) as offered,
+        # This fills the cache before the scans for faults, which start together and would each parse the records.
+        materialized(changeable_rows(history, offered)) as stored,
         materialized(intake.strict_faults(offered)) as faults,
     ):
         refusals = intake.refusals(faults)
         intake.reject_faulty(landed.join(faults, intake.IDENTITY), quarantine)
-        inserted = record_pull_by_pull(offered.join(faults, intake.IDENTITY, "left_anti"), history, pulls)
+        # Without surplus records no id is hot, so one shuffle by id can serve all the windows that follow.
+        accepted = offered.join(faults, intake.IDENTITY, "left_anti").repartition(*INCIDENTS.key)
+        inserted = record_pull_by_pull(accepted, history, pulls, stored)
 
     made = []
     for at, same_time in groupby(pulls, attrgetter("pulled_at")):

@@ -25,7 +25,7 @@ from afterimage.plans.withdrawals import MAX_WITHDRAWN_SHARE, withdrawn_ids
 from afterimage.schemas import INCIDENT, INCIDENTS, LONG, record_of, subset
 from afterimage.sources.quarantine import Quarantine
 from afterimage.sources.tables import Notes, Table, Written
-from afterimage.storage import materialized
+from afterimage.storage import materialized, materialized_by
 
 NIGHTLY_LOOKBACK_DAYS = 2
 CATCH_UP_LOOKBACK_DAYS = 8
@@ -81,14 +81,23 @@ def offered_to(history: Table, landed: DataFrame, lookback_days: int) -> DataFra
     return intake.offered_records(landed, schema, {*INCIDENTS.version_key, *required_paths(schema)}, lookback_days)
 
 
-def record_pull_by_pull(records: DataFrame, history: Table, pulls: Sequence[intake.Pull] = ()) -> dict[datetime, int]:
+def changeable_rows(history: Table, records: DataFrame) -> DataFrame:
+    """The rows that records can change: those of their ids that are not inactive."""
+    return history.rows_of(records.select(*INCIDENTS.key).distinct()).where(f"{INCIDENTS.active} IS NOT FALSE")
+
+
+def record_pull_by_pull(
+    records: DataFrame, history: Table, pulls: Sequence[intake.Pull] = (), stored: DataFrame | None = None
+) -> dict[datetime, int]:
     """Publish the history as it is after each pull among accepted records, so that it holds every night's version.
 
-    Any `pulls` are noted as taken in their commits. Returns the rows inserted by each pull that brought any.
+    Any `pulls` are noted as taken in their commits. Given the `changeable_rows` as `stored`, the history
+    is not read again. Returns the rows inserted by each pull that brought any.
     """
     nightly = rising_versions(records, INCIDENTS, "pulled_at", [F.desc("record_no")])
     notes = {at: intake.notes_of(list(same)) for at, same in groupby(pulls, attrgetter("pulled_at"))}
-    counts = _record(nightly.withColumn("step", F.col("pulled_at")), history.rows_of(records), history, notes)
+    stored = history.rows_of(records) if stored is None else stored
+    counts = _record(nightly.withColumn("step", F.col("pulled_at")), stored, history, notes)
     return {at: inserted for at, (_, inserted) in counts.items()}
 
 
@@ -148,14 +157,14 @@ def _record(
 ) -> dict[datetime, tuple[int, int]]:
     """Publish what pulled versions add to the `stored` rows of their ids; count ids deactivated and rows inserted.
 
-    There is one commit for each time in the column `step`, in ascending order, which writes only the
+    There is one commit for each time in the column `step`, in ascending order, which reads and writes only the
     rows that this step adds or deactivates. However many steps there are, the history is read as for one.
     """
     with materialized(flag_versions(nan_to_null(pulled), stored, INCIDENTS, "step")) as versions:
         by_step = versions.groupBy("step").agg(F.count_if(F.col(CHANGE_CLASS) == CHANGED), F.count("*"))
         counts = {step: (deactivated, inserted) for step, deactivated, inserted in by_step.collect()}
         revision = revise_flag_history(stored, versions, INCIDENTS, "step")
-        with materialized(revision.rows) if len(counts) > 1 else nullcontext(revision.rows) as rows:
+        with materialized_by(revision.rows, "step") if len(counts) > 1 else nullcontext(revision.rows) as rows:
             for step in sorted(counts.keys() | notes.keys()):
                 own = rows.where(F.col("step") == moment(step)) if step in counts else rows.limit(0)
                 history.patch(own, notes.get(step), revision.scope)

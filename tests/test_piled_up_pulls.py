@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from afterimage.operators.merges import revise_in_steps
-from afterimage.plans import warehouse
+from afterimage.plans import attempts, warehouse
 from afterimage.plans.intake import REJECTED_RECORDS
-from afterimage.schemas import INCIDENTS, PULLS
+from afterimage.schemas import FLAG_HISTORY, INCIDENTS, PULLS
 from afterimage.sources.catalog import Sandbox
 from afterimage.spec import HistorySpec
 from tests.support import at, frame, pulled, task_metrics, tuples
@@ -104,3 +104,44 @@ def test_steps_carry_undated_rows_along_and_open_no_version_twice(spark):
         (3, two, three - spec.gap),
         (3, three, OPEN),
     ]
+
+
+def load_strictly(landed: DataFrame, box: Sandbox) -> DataFrame:
+    log = attempts.attempt_log(landed.sparkSession, box.path("log"))
+    attempts.load_strictly(landed, box.flag_history, box.quarantine, log)
+    return log.read()
+
+
+def test_a_strict_load_reads_the_history_and_the_changes_of_each_pull_once(spark, tmp_path, box):
+    stored = [{"id": key, "updated_on": at("2024-01-01"), "is_active": True} for key in range(10 * RECORDS)]
+    box.flag_history.append(frame(spark, FLAG_HISTORY, stored))
+    with task_metrics(spark, tmp_path) as tasks:
+        log = load_strictly(nightly_revisions(spark), box)
+    assert tuples(log, "history_rows")[-1] == (len(stored) + RECORDS,)
+    # The history is also counted, for the log.
+    assert rows_read(tasks) < 2 * len(stored) + 8 * RECORDS
+
+
+def test_odd_pulls_leave_the_flag_history_right_after_every_strict_commit(spark, box):
+    same_number = [pulled("2024-03-11 21:00", 33, sent) for sent in ("[]", {"id": "3", "updated_on": "2024-03-11"})]
+    assert load_strictly(frame(spark, PULLS, []), box).isEmpty()
+    box.flag_history.append(frame(spark, FLAG_HISTORY, [{"id": 1, "updated_on": at("2024-03-01")}] * 2))
+    log = load_strictly(frame(spark, PULLS, sum([*ODD_PULLS, ODD_PULLS[-1], *same_number], [])), box)
+    assert [attempt[1:] for attempt in tuples(log)] == [
+        (1, True, 2, 0, 0, None, 4),
+        (1, False, 4, 1, 1, 11, 4),
+        (2, True, 2, 0, 0, None, 5),
+        (1, False, 3, 3, 0, 21, 5),
+        (2, True, 0, 0, 0, None, 5),
+        (1, False, 6, 1, 0, 33, 5),
+        (2, True, 5, 0, 0, None, 7),
+    ]
+
+    def published(version: int) -> list[tuple]:
+        rows = tuples(box.flag_history.read(version), "id", "updated_on", "is_active")
+        return [(key, stamp.day, is_active) for key, stamp, is_active in rows]
+
+    assert published(3) == [(1, 1, None), (1, 1, None), (1, 9, True), (2, 9, True)]
+    closed = [(1, 1, False), (1, 1, False), (1, 9, False)]
+    assert published(4) == published(5) == [*closed, (1, 10, True), (2, 9, True)]
+    assert published(6) == [*closed, (1, 10, False), (1, 11, True), (2, 9, False), (2, 11, True)]
