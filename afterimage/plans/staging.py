@@ -94,9 +94,13 @@ def column_for(key: str) -> str:
 
 
 def _cells(objects: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def member(key: Column | str, members: str) -> Column:
-        return F.get(members, (F.array_position("keys", key) - 1).cast("int"))
+    def place_of(key: Column | str) -> Column:
+        return (F.array_position("keys", key) - 1).cast("int")
 
-    nested = F.array_distinct(F.filter("keys", lambda key: is_container(member(key, "values"))))
-    read = evaluate_once(objects, {"texts": F.transform("values", sent_text), _NESTED_KEYS: nested})
-    return read.select(*_UNWIDENED.names, *[member(key, "texts").alias(column_for(key)) for key in keys])
+    def is_nested(key: Column, place: Column) -> Column:
+        return is_container(F.get("values", place)) & (place == place_of(key))
+
+    read = evaluate_once(objects, {"texts": F.transform("values", sent_text)})
+    cells = [F.get("texts", place_of(key)).alias(column_for(key)) for key in keys]
+    # In a projection of their own, the cells would be fused into one method too large for the JVM to compile.
+    return read.select(*intake.IDENTITY, F.filter("keys", is_nested).alias(_NESTED_KEYS), *cells)

@@ -5,6 +5,7 @@ The broken payloads and values are made up for these tests.
 
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -22,7 +23,7 @@ from afterimage.sources.catalog import Sandbox
 from afterimage.sources.tables import Table
 from afterimage.spec import HistorySpec
 from afterimage.storage import materialize
-from tests.support import Stop, at, frame, pulled, settings, stopping_before_commit_to, tuples
+from tests.support import Stop, at, frame, plan_of, pulled, settings, stopping_before_commit_to, tuples
 
 NIGHT, NEXT_NIGHT = "2020-09-05 21:00", "2020-09-06 21:00"
 FLAWED = pulled(
@@ -145,6 +146,28 @@ def test_a_table_widens_for_any_key_and_keeps_values_as_sent(spark, tmp_path, qu
     assert tuples(quarantine.table(REJECTED_RECORDS).read(), "record_no", "payload") == [(2, "[]")]
 
 
+def test_a_wide_table_searches_each_key_once_in_code_that_the_jvm_compiles(spark, capsys):
+    columns = "source string, pulled_at timestamp_ntz, record_no long, keys array<string>, values array<string>"
+    keys = [f"key{number}" for number in range(40)]
+    cells = staging._cells(materialize(frame(spark, columns, [("pull", at(NIGHT), 1, keys, keys)])), keys)
+    cells.explain("codegen")
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    assert plan_of(cells).count("array_position") == len(keys) + 1
+
+
+def test_the_last_value_of_a_repeated_key_decides_whether_its_cell_is_nested(spark, tmp_path, quarantine):
+    repeats = '{"a": [], "a": "[]", "b": 1, "b": {}, "c": [1], "c": [2], "d": {}, "d": null}'
+    landed = pulled(NIGHT, 1, None, "", "{}") + pulled(NEXT_NIGHT, 4, repeats) * 2
+    table = staging.widening_table(spark, str(tmp_path / "wide"))
+    staging.land_widening(frame(spark, PULLS, landed), table, quarantine)
+    assert tuples(table.read(), "record_no", "nested_keys", *"abcd") == [
+        (3, [], None, None, None, None),
+        *[(4, ["c", "b"], "[]", "{}", "[2]", None)] * 2,
+    ]
+    assert tuples(quarantine.table(REJECTED_RECORDS).read(), "record_no", "payload") == [(1, None), (2, "")]
+
+
 @pytest.mark.parametrize("hot_key_rows", ["10", "1000"])
 def test_a_past_report_is_what_the_loads_up_to_then_would_have_given(spark, hot_key_rows):
     spec, chance, start = HistorySpec(key=("key",), version="stamp"), random.Random(5), datetime(2024, 1, 1)
